@@ -1,0 +1,124 @@
+"""A boosted tree ensemble as a few small arrays, and how it scores a block of rows."""
+
+from dataclasses import asdict, dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+
+# Bin 0 holds the missing values and bins 1 to 31 the others, in order.
+N_BINS = 32
+# A node with this threshold doesn't split: it sends every row left.
+NO_SPLIT = 255
+MAX_DEPTH = 6
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """How an ensemble is grown. ``loss`` is "squared", or "logistic" for a 0/1 target."""
+
+    n_trees: int = 300
+    depth: int = 5
+    learning_rate: float = 0.05
+    l2: float = 0.0
+    min_leaf_rows: int = 20
+    column_share: float = 0.25
+    trees_per_pass: int = 30
+    loss: str = "squared"
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.loss not in ("squared", "logistic"):
+            raise ValueError(f"unknown loss {self.loss!r}")
+        if not (1 <= self.depth <= MAX_DEPTH and 0 < self.learning_rate <= 1 and self.l2 >= 0):
+            raise ValueError(f"need a depth of 1 to {MAX_DEPTH}, a rate in (0, 1] and l2 >= 0")
+        if min(self.n_trees, self.min_leaf_rows, self.trees_per_pass) < 1:
+            raise ValueError("counts of trees and rows must be positive")
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Complete binary trees over binned columns.
+
+    ``edges[column]`` are the upper ends of its bins. ``splits[tree, node]`` is (column, threshold,
+    whether missing values go right), with the nodes numbered level by level, and
+    ``values[tree, leaf]`` is what the leaf adds to ``base``.
+    """
+
+    settings: Boosting
+    base: float
+    edges: list[np.ndarray]
+    splits: np.ndarray
+    values: np.ndarray
+
+    def bin(self, matrix: np.ndarray) -> np.ndarray:
+        """The bin of every cell of a columns-by-rows matrix."""
+        bins = np.empty(matrix.shape, np.uint8)
+        for column, (edges, cells) in enumerate(zip(self.edges, matrix, strict=True)):
+            bins[column] = np.where(np.isnan(cells), 0, edges.searchsorted(cells) + 1)
+        return bins
+
+    def nodes(self, tree: int, bins: np.ndarray, level: int) -> np.ndarray:
+        """Which of a level's nodes, counted from the left, each row reaches."""
+        if level == 0:
+            return np.zeros(bins.shape[1], np.uint8)
+        above = self.splits[tree, : 2**level - 1]
+        threshold, missing_right = above.T[1:, :, None].astype(np.uint8)
+        # Subtracting 1 wraps the missing bin around to the top.
+        goes_right = (bins[above[:, 0]] - missing_right > threshold).view(np.uint8)
+        reached = goes_right[2 ** (level - 1) - 1 :]
+        for upper in reversed(range(level - 1)):
+            left, right = reached[::2], reached[1::2] + np.uint8(2 ** (level - 1 - upper))
+            reached = left + goes_right[2**upper - 1 : 2 ** (upper + 1) - 1] * (right - left)
+        return reached[0]
+
+    def step(self, tree: int, bins: np.ndarray) -> np.ndarray:
+        """What one tree adds to each row's margin."""
+        return self.values[tree].take(self.nodes(tree, bins, self.settings.depth))
+
+    def margins(self, bins: np.ndarray, trees: range, start: np.ndarray | None = None) -> np.ndarray:
+        """The given trees' steps added to ``start``, or to the base."""
+        margins = np.full(bins.shape[1], self.base) if start is None else start.copy()
+        for tree in trees:
+            margins += self.step(tree, bins)
+        return margins
+
+    def respond(self, margins: np.ndarray) -> np.ndarray:
+        """Margins on the scale of the target."""
+        return (1 + np.tanh(margins / 2)) / 2 if self.settings.loss == "logistic" else margins
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """The forecast, or the chance of a 1, for each row of a columns-by-rows matrix."""
+        return self.respond(self.margins(self.bin(matrix), range(len(self.values))))
+
+    def split_counts(self) -> list[int]:
+        """How many nodes split on each column."""
+        column, threshold, _ = self.splits.reshape(-1, 3).T
+        return np.bincount(column[threshold != NO_SPLIT], minlength=len(self.edges)).tolist()
+
+    def to_json(self) -> dict:
+        """The ensemble as plain lists and numbers."""
+        return {
+            "settings": asdict(self.settings),
+            "base": self.base,
+            "edges": [edges.tolist() for edges in self.edges],
+            "splits": self.splits.tolist(),
+            "values": self.values.tolist(),
+        }
+
+    @classmethod
+    def from_json(cls, saved: dict) -> Self:
+        """The inverse of ``to_json``."""
+        return cls(
+            Boosting(**saved["settings"]),
+            saved["base"],
+            [np.array(edges, float) for edges in saved["edges"]],
+            np.array(saved["splits"], np.int16),
+            np.array(saved["values"], float),
+        )
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a columns-by-rows matrix, nulls as NaN."""
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return whole.flatten().to_numpy(zero_copy_only=False).reshape(len(whole), -1).T

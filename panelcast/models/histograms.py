@@ -1,0 +1,185 @@
+"""The two halves of a training pass: summing up a block of rows, and deciding from the sums.
+
+A pass over a large table is costly, so one pass serves many trees. Trees start in cohorts, one
+cohort per pass and each tree on its own draw of columns, and every pass deepens all unfinished
+trees by a level. A cohort's last pass fits its leaves in order, each tree to what all earlier trees
+leave unexplained. So 300 trees of depth 5 take 15 passes, not 1,500, and no tree raises the loss.
+
+Residuals are summed as integers. The sums, and so the model, don't depend on how the rows are
+partitioned or on which tasks were run twice.
+"""
+
+import math
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+
+from panelcast.models.ensemble import N_BINS, NO_SPLIT, Boosting, Ensemble
+
+# A block's residual sum and row count share one double: 15 + 22 bits of sum above 16 bits of count.
+BLOCK_ROWS = 2**15
+COUNT_BITS = 16
+MAX_RESIDUAL = 2**21
+UNITS_PER_DEVIATION = 2**14
+# An upper bound on each loss's second derivative; stepping by it can only lower the loss.
+CURVATURE = {"squared": 1.0, "logistic": 0.25}
+
+
+def blank_ensemble(sample: np.ndarray, target_mean: float, settings: Boosting) -> Ensemble:
+    """An ensemble that predicts the mean, with bins cut from a columns-by-rows sample."""
+    base = target_mean
+    if settings.loss == "logistic":
+        share = min(max(target_mean, 1e-15), 1 - 1e-15)
+        base = math.log(share / (1 - share))
+    n_leaves = 2**settings.depth
+    splits = np.tile(np.array([0, NO_SPLIT, 0], np.int16), (settings.n_trees, n_leaves - 1, 1))
+    values = np.zeros((settings.n_trees, n_leaves))
+    return Ensemble(settings, base, [_bin_edges(cells) for cells in sample], splits, values)
+
+
+@dataclass(frozen=True)
+class Growth:
+    """An ensemble in training, with the columns each tree may use and the unit of its residuals."""
+
+    ensemble: Ensemble
+    columns: np.ndarray
+    unit: float
+
+    @classmethod
+    def begin(cls, ensemble: Ensemble, target_variance: float) -> Self:
+        """Draw the trees' columns from those that vary."""
+        settings = ensemble.settings
+        usable = np.flatnonzero([len(edges) for edges in ensemble.edges])
+        n_drawn = max(math.ceil(settings.column_share * len(usable)), 4)
+        draws = np.random.default_rng(settings.seed).random((len(usable), settings.n_trees))
+        columns = usable[np.sort(draws.T.argsort()[:, :n_drawn])]
+        _, exponent = math.frexp(math.sqrt(target_variance) / CURVATURE[settings.loss])
+        return cls(ensemble, columns, 2.0**exponent / UNITS_PER_DEVIATION)
+
+    @property
+    def n_passes(self) -> int:
+        """How many passes the training takes."""
+        settings = self.ensemble.settings
+        return math.ceil(settings.n_trees / settings.trees_per_pass) + settings.depth
+
+    def cohort(self, number: int, level: int) -> range:
+        """The trees that pass ``number`` finds grown down to ``level``."""
+        settings = self.ensemble.settings
+        start = (number - level) * settings.trees_per_pass
+        return range(max(start, 0), min(start + settings.trees_per_pass, settings.n_trees))
+
+    def finished(self, number: int) -> range:
+        """The trees that are complete when pass ``number`` starts."""
+        return range(self.cohort(number, self.ensemble.settings.depth).start)
+
+    def sum_up(
+        self, number: int, bins: np.ndarray, target: np.ndarray, margins: np.ndarray
+    ) -> dict[int, np.ndarray]:
+        """Per level, the sums of at most ``BLOCK_ROWS`` rows; those of several blocks add up."""
+        settings = self.ensemble.settings
+        errors = (target - self.ensemble.respond(margins)) / CURVATURE[settings.loss]
+        residuals = np.rint(errors / self.unit)
+        packed = residuals.clip(-MAX_RESIDUAL, MAX_RESIDUAL) * 2**COUNT_BITS + 1
+        sums = {
+            level: self._histograms(trees, level, bins, packed)
+            for level in range(settings.depth)
+            if (trees := self.cohort(number, level)) and self.columns.size
+        }
+        if trees := self.cohort(number, settings.depth):
+            sums[settings.depth] = self._leaf_overlaps(trees, bins, residuals)
+        return sums
+
+    def decide(self, number: int, level: int, sums: np.ndarray) -> np.ndarray:
+        """A level's splits, or the leaf values, from the sums over all training rows."""
+        trees = self.cohort(number, level)
+        if level == self.ensemble.settings.depth:
+            return self._leaf_values(trees, sums)
+        histograms = sums.reshape(len(trees), 2, self.columns.shape[1], 2**level, N_BINS)
+        return np.stack([self._best_splits(tree, own) for tree, own in zip(trees, histograms)])
+
+    def record(self, number: int, level: int, decision: np.ndarray) -> None:
+        """Write a decision into the ensemble."""
+        trees = self.cohort(number, level)
+        if level == self.ensemble.settings.depth:
+            self.ensemble.values[trees] = decision.reshape(len(trees), -1)
+        else:
+            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+            self.ensemble.splits[trees, nodes] = decision.reshape(len(trees), -1, 3)
+
+    def on_one_block(self, matrix: np.ndarray, target: np.ndarray) -> Ensemble:
+        """Run all passes in place, for training rows that fit a single block."""
+        bins = self.ensemble.bin(matrix)
+        margins = self.ensemble.margins(bins, range(0))
+        for number in range(self.n_passes):
+            for level, sums in self.sum_up(number, bins, target, margins).items():
+                self.record(number, level, self.decide(number, level, sums))
+            completed = self.cohort(number, self.ensemble.settings.depth)
+            margins = self.ensemble.margins(bins, completed, margins)
+        return self.ensemble
+
+    def _histograms(self, trees: range, level: int, bins: np.ndarray, packed: np.ndarray) -> np.ndarray:
+        """Residual sums and row counts per tree, column, node and bin."""
+        cells = np.empty((len(trees), self.columns.shape[1], 2**level * N_BINS), np.int64)
+        for own, tree in zip(cells, trees):
+            offsets = self.ensemble.nodes(tree, bins, level) * np.uint16(N_BINS)
+            for place, column in enumerate(self.columns[tree]):
+                own[place] = np.bincount(offsets + bins[column], packed, cells.shape[2])
+        return np.stack([cells >> COUNT_BITS, cells & (2**COUNT_BITS - 1)], axis=1).ravel()
+
+    def _best_splits(self, tree: int, histograms: np.ndarray) -> np.ndarray:
+        settings = self.ensemble.settings
+        splits = np.tile([0, NO_SPLIT, 0], (histograms.shape[2], 1))
+        (nodes,) = np.nonzero(histograms[1, 0].sum(axis=1) >= 2 * settings.min_leaf_rows)
+        if not len(nodes):
+            return splits
+        cells = histograms[:, :, nodes].swapaxes(1, 2)
+        # Every threshold is tried with the missing bin first, going left, and last, going right.
+        sums, counts = np.stack([cells, np.roll(cells, -1, axis=-1)], axis=3).cumsum(-1, dtype=float)
+        total, n_rows = sums[..., -1:], counts[..., -1:]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            fit = sums**2 / (counts + settings.l2)
+            fit += (total - sums) ** 2 / (n_rows - counts + settings.l2)
+        allowed = (counts >= settings.min_leaf_rows) & (counts <= n_rows - settings.min_leaf_rows)
+        gains = np.where(allowed, fit - total**2 / (n_rows + settings.l2), 0).reshape(len(nodes), -1)
+        place, missing_right, threshold = np.unravel_index(gains.argmax(axis=1), sums.shape[1:])
+        best = np.column_stack([self.columns[tree, place], threshold, missing_right])
+        helps = gains.max(axis=1) > 0
+        splits[nodes[helps]] = best[helps]
+        return splits
+
+    def _leaf_overlaps(self, trees: range, bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """Per tree, its leaves' residual sums, sizes and rows shared with each earlier tree's leaves."""
+        depth = self.ensemble.settings.depth
+        leaves = [self.ensemble.nodes(tree, bins, depth) for tree in trees]
+        parts = []
+        for index, own in enumerate(leaves):
+            parts.append(np.bincount(own, residuals, 2**depth).astype(np.int64))
+            parts.append(np.bincount(own, minlength=2**depth))
+            pairs = (earlier * np.uint16(2**depth) + own for earlier in leaves[:index])
+            parts.extend(np.bincount(pair, minlength=4**depth) for pair in pairs)
+        return np.concatenate(parts)
+
+    def _leaf_values(self, trees: range, sums: np.ndarray) -> np.ndarray:
+        settings = self.ensemble.settings
+        penalty = settings.l2 / CURVATURE[settings.loss]
+        values = np.zeros((len(trees), 2**settings.depth))
+        lines = sums.reshape(-1, values.shape[1])
+        for index, tree in enumerate(trees):
+            (residuals, sizes), overlaps, lines = np.split(lines, [2, 2 + values[:index].size])
+            if (self.ensemble.splits[tree, :, 1] != NO_SPLIT).any():
+                remaining = residuals * self.unit - values[:index].ravel() @ overlaps
+                values[index] = settings.learning_rate * remaining / (np.maximum(sizes, 1) + penalty)
+        return values
+
+
+def _bin_edges(cells: np.ndarray) -> np.ndarray:
+    """Upper bin ends at even quantiles; none for a column that can't tell any two rows apart."""
+    known = np.sort(cells[~np.isnan(cells)])
+    distinct = np.unique(known)
+    if len(distinct) == 1 and len(known) < len(cells):
+        return np.array([np.finfo(float).max])
+    if len(distinct) < N_BINS:
+        return distinct[:-1]
+    quantiles = known[np.arange(1, N_BINS - 1) * len(known) // (N_BINS - 1)]
+    return np.unique(np.minimum(quantiles, distinct[-2]))
