@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import month_start
-from panelcast.operators.selection import pick, with_memberships
 from panelcast.schema import DATE, ENTITY
 
 # A rank is off by at most 1 / QUANTILE_ACCURACY of the values.
@@ -36,14 +35,15 @@ def monthly_coverage(rows: DataFrame, families: Mapping[str, Sequence[str]]) ->
 
     The trailing year merges the monthly sketches, so the rows are read only once.
     """
-    carried = [F.coalesce(*scores).isNotNull() for scores in families.values()]
+    carried = [F.when(F.coalesce(*scores).isNotNull(), name) for name, scores in families.items()]
 
     def sketch(*keys: str):
         # Hashing first keeps the empty id, which a sketch of strings would ignore.
         return F.hll_sketch_agg(F.xxhash64(*keys), DISTINCT_PRECISION)
 
     months = (
-        with_memberships(rows, carried, "family")
+        rows.select(DATE, ENTITY, F.explode(F.array(*carried)).alias("family"))
+        .where(F.col("family").isNotNull())
         .groupBy("family", month_start(DATE).alias("month"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -61,5 +61,4 @@ def monthly_coverage(rows: DataFrame, families: Mapping[str, Sequence[str]]) ->
             F.hll_sketch_estimate(F.hll_union_agg("entities")).alias("approx_entities_12m"),
         )
         .where(F.col("n_rows").isNotNull())
-        .withColumn("family", pick("family", list(families), "string"))
     )

@@ -1,12 +1,13 @@
 """What the jobs return, stated in plain DuckDB SQL. The tests compare each job with its statement.
 
-A file is named for what it computes and may read another as ``{name}``.
+A file is named for what it computes. It may read another as ``{name}``, and pass a table through
+files that read ``$rows`` as ``{table | first_step | second_step}``.
 """
 
 import re
 from importlib.resources import files
 
-USES = re.compile(r"\{(\w+)\}")
+USE = re.compile(r"\{([\w |]+)\}")
 
 
 def definition_names() -> list[str]:
@@ -16,16 +17,18 @@ def definition_names() -> list[str]:
 
 
 def definition(name: str) -> str:
-    """A self-contained statement: the named one, after those it reads as common table expressions."""
-    statements: dict[str, str] = {}
-
-    def load(wanted: str) -> None:
-        text = files(__name__).joinpath(f"{wanted}.sql").read_text()
-        for used in USES.findall(text):
-            if used not in statements:
-                load(used)
-        statements[wanted] = USES.sub(r"\1", text)
-
-    load(name)
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in statements.items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """The named statement, made self-contained by common table expressions."""
+    steps: dict[str, str] = {}
+
+    def include(*chain: str) -> str:
+        *source, last = chain
+        label = "__".join(chain)
+        if label not in steps and last in definition_names():
+            text = files(__name__).joinpath(f"{last}.sql").read_text()
+            text = USE.sub(lambda use: include(*use[1].split(" | ")), text)
+            steps[label] = text.replace("$rows", include(*source)) if source else text
+        return label
+
+    include(name)
+    expressions = ",\n".join(f"{label} AS MATERIALIZED (\n{text})" for label, text in steps.items())
+    return f"WITH {expressions}\nSELECT * FROM {name}"
