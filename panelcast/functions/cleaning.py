@@ -13,7 +13,7 @@ def quoted(name: str) -> str:
 
 def finite_sql(value: str) -> str:
     """SQL for ``value`` with NaN and infinities as null; Spark ranks NaN above infinity."""
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def finite(name: str) -> Column:

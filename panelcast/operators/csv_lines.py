@@ -33,11 +33,15 @@ def classify(lines: DataFrame, n_fields: int = len(CSV_FIELDS)) -> DataFrame:
 
 def records(classified: DataFrame, schema: StructType = CSV_FIELDS) -> DataFrame:
     """The loaded lines with their fields typed; absent and unreadable fields are null."""
+    # One loop over the fields keeps the generated code small enough for the JVM to compile.
+    numbers = F.expr(f"transform(fields, field -> {number_sql('field')})")
     typed = []
     for place, field in enumerate(schema):
-        read = text_sql if isinstance(field.dataType, StringType) else number_sql
-        typed.append(f"{read(f'get(fields, {place})')} AS {quoted(field.name)}")
-    return _loaded(classified).selectExpr(FILE_NAME, LINE_NO, LINE_TEXT, *typed)
+        is_text = isinstance(field.dataType, StringType)
+        value = text_sql(f"get(fields, {place})") if is_text else f"get(numbers, {place})"
+        typed.append(f"{value} AS {quoted(field.name)}")
+    parsed = _loaded(classified).withColumn("numbers", numbers)
+    return parsed.selectExpr(FILE_NAME, LINE_NO, LINE_TEXT, *typed)
 
 
 def with_row_ids(loaded: DataFrame) -> DataFrame:

@@ -59,10 +59,9 @@ def added_columns(result: DataFrame, inputs: DataFrame) -> list[str]:
 def add_calendar(series: Series) -> Series:
     """Days since the entity's previous row, year, weekday name and month."""
     date = series.segments.order[0]
-    (previous,) = series.lags(date, 1)
     return series.add(
         {
-            "delta_date": F.datediff(date, previous),
+            "delta_date": F.datediff(date, series.lag(date)),
             YEAR: F.year(date),
             "day": weekday_name(date),
             "month": F.month(date),
@@ -71,26 +70,35 @@ def add_calendar(series: Series) -> Series:
 
 
 def add_lags(series: Series, count: int = LAG_COUNT) -> Series:
-    """The returns of the ``count`` rows before."""
-    lags = series.lags(series.value, count)
-    return series.add({f"{series.value}_{k}": lag for k, lag in enumerate(lags, start=1)})
+    """The returns of the ``count`` rows before, fetched six at a time to need few window frames."""
+    stride = RECENT_LAGS + 1
+    series = _with_recent(series)
+    distances = range(stride, count + 1, stride)
+    series = series.add({f"_recent_{back}": series.lag("_recent_0", back) for back in distances})
+    return series.add(
+        {
+            f"{series.value}_{k}": F.col(f"_recent_{k - k % stride}.back_{k % stride}")
+            for k in range(1, count + 1)
+        }
+    )
 
 
 def add_momentum(series: Series) -> Series:
     """Products of today's raw return with the last one to five; null if any factor is."""
-    _, *products = accumulate(_recent_returns(series), operator.mul)
-    return series.add({f"ratio_0_{k}": product for k, product in enumerate(products, start=1)})
+    _, *products = accumulate(_recent_returns(), operator.mul)
+    return _with_recent(series).add({f"ratio_0_{k}": product for k, product in enumerate(products, start=1)})
 
 
 def add_trend_flags(series: Series) -> Series:
     """Flags for six strictly shrinking returns, three losses and three gains in a row."""
-    recent = _recent_returns(series)
+    recent = _recent_returns()
     patterns = {
         "slow_invest_pace": [later < earlier for later, earlier in pairwise(recent)],
         "downtrend_3d": [value < 0 for value in recent[:3]],
         "uptrend_3d": [value > 0 for value in recent[:3]],
     }
-    return series.add({name: flag(reduce(operator.and_, all_of)) for name, all_of in patterns.items()})
+    flags = {name: flag(reduce(operator.and_, all_of)) for name, all_of in patterns.items()}
+    return _with_recent(series).add(flags)
 
 
 def add_recent_stats(series: Series) -> Series:
@@ -160,8 +168,7 @@ def add_relative_strength(
     series: Series, sizes: Sequence[int] = SMOOTHING_ROWS, price: str = PRICE
 ) -> Series:
     """The share of rises in all exponentially weighted price changes so far, in percent."""
-    (previous,) = series.lags(price, 1)
-    series = series.add({"_change": F.col(price) - previous})
+    series = series.add({"_change": F.col(price) - series.lag(price)})
     change = F.col("_change")
     terms, indexes = {}, {}
     for size in sizes:
@@ -204,5 +211,13 @@ def _log_return(returns: str) -> Column:
     return F.log(1 + F.col(returns))
 
 
-def _recent_returns(series: Series) -> list[Column]:
-    return [F.col(series.value), *series.lags(series.value, RECENT_LAGS)]
+def _with_recent(series: Series) -> Series:
+    """Gather today's return and the five before it, once for all features that read them."""
+    if "_recent_0" in series.rows.columns:
+        return series
+    lags = (series.lag(series.value, k).alias(f"back_{k}") for k in range(1, RECENT_LAGS + 1))
+    return series.add({"_recent_0": F.struct(F.col(series.value).alias("back_0"), *lags)})
+
+
+def _recent_returns() -> list[Column]:
+    return [F.col(f"_recent_0.back_{k}") for k in range(RECENT_LAGS + 1)]

@@ -27,18 +27,16 @@ def fill_groups(rows: DataFrame, segments: Segments) -> DataFrame:
     values = [name for name in rows.columns if name not in (*segments.keys, *segments.order)]
     partition = ", ".join(map(quoted, segments.partition))
     backwards = ", ".join(f"{quoted(name)} DESC" for name in segments.order)
-    frame = f"PARTITION BY {partition} ORDER BY {backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    filled = segments.assign(rows).selectExpr(
-        *map(quoted, (*segments.partition, *segments.order)),
-        *(
-            f"last({quoted(name)}, true) OVER ({frame} CURRENT ROW) AS _later_{i}"
-            for i, name in enumerate(values)
-        ),
-        *(
-            f"first({quoted(name)}, true) OVER ({frame} UNBOUNDED FOLLOWING) AS _final_{i}"
-            for i, name in enumerate(values)
-        ),
-    )
+    window = f"PARTITION BY {partition} ORDER BY {backwards}"
+    seen = f"{window} ROWS UNBOUNDED PRECEDING"
+    # Over a ROWS frame Spark would compile and run a separate frame for every column's ``first``.
+    whole = f"{window} RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    candidates = []
+    for i, name in enumerate(map(quoted, values)):
+        candidates.append(f"last({name}, true) OVER ({seen}) AS _later_{i}")
+        candidates.append(f"first({name}, true) OVER ({whole}) AS _final_{i}")
+    keys = map(quoted, (*segments.partition, *segments.order))
+    filled = segments.assign(rows).selectExpr(*keys, *candidates)
     choices = "_later_{0}, _final_{0}"
     if segments.is_split:
         beyond = F.broadcast(_values_beyond_segments(rows, segments, values))
@@ -50,13 +48,13 @@ def fill_groups(rows: DataFrame, segments: Segments) -> DataFrame:
 
 def _values_beyond_segments(rows: DataFrame, segments: Segments, values: list[str]) -> DataFrame:
     """Per segment of a long group, what fills the nulls that have no later value inside it."""
-    firsts, lasts = [], []
-    for i, name in enumerate(values):
-        place = F.when(F.col(quoted(name)).isNotNull(), _place(segments.order))
-        firsts.append(F.min_by(quoted(name), place).alias(f"_first_{i}"))
-        lasts.append(F.max_by(quoted(name), place).alias(f"_last_{i}"))
+    extremes = (
+        F.expr(f"{pick}({name}, if({name} IS NULL, NULL, {_place(segments.order)})) AS {label}_{i}")
+        for i, name in enumerate(map(quoted, values))
+        for pick, label in (("min_by", "_first"), ("max_by", "_last"))
+    )
     long_groups = segments.assign(rows).where(F.col(SEGMENT).isNotNull())
-    ends = long_groups.groupBy(*segments.partition).agg(*firsts, *lasts)
+    ends = long_groups.groupBy(*segments.partition).agg(*extremes)
 
     backwards = Window.partitionBy(*segments.keys).orderBy(F.desc(SEGMENT))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
@@ -81,11 +79,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def keep_first_counted(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row per key, with the number of rows it stands for in ``n_copies``."""
     others = [name for name in rows.columns if name not in keys]
-    firsts = (F.min_by(name, _place(order)).alias(name) for name in others)
+    firsts = (F.min_by(name, F.expr(_place(order))).alias(name) for name in others)
     counted = rows.groupBy(*keys).agg(*firsts, F.count("*").alias("n_copies"))
     return counted.select(*rows.columns, "n_copies")
 
 
-def _place(order: Sequence[str]):
-    """The sort key as one value; a lone column stays bare so that Spark can hash-aggregate it."""
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+def _place(order: Sequence[str]) -> str:
+    """SQL for the sort key as one value; a lone column stays bare, which Spark can hash-aggregate."""
+    return quoted(order[0]) if len(order) == 1 else f"struct({', '.join(map(quoted, order))})"

@@ -122,7 +122,7 @@ def label_problems(reports: DataFrame) -> DataFrame:
 def missing_places(series: Series) -> DataFrame:
     """The places, from 0, where a series has no value, and the place just before each."""
     shown = (*reversed(series.segments.order), series.value)
-    before = (series.lags(name, 1)[0].alias(name) for name in shown)
+    before = (series.lag(name).alias(name) for name in shown)
     here = F.struct((F.col(POSITION) - 1).alias("place"), *shown, F.lit(True).alias("is_missing"))
     previous = F.struct((F.col(POSITION) - 2).alias("place"), *before, F.lit(False).alias("is_missing"))
     gaps = series.add({"here": here, "previous": previous}).close()

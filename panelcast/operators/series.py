@@ -85,11 +85,10 @@ class Series:
         self._require_lookback(size - 1)
         return self.window.rowsBetween(1 - size, 0)
 
-    def lags(self, name: str, count: int) -> list[Column]:
-        """The named column 1 to ``count`` rows earlier."""
-        self._require_lookback(count)
-        window = self.window
-        return [F.lag(name, distance).over(window) for distance in range(1, count + 1)]
+    def lag(self, name: str, distance: int = 1) -> Column:
+        """The named column ``distance`` rows earlier."""
+        self._require_lookback(distance)
+        return F.lag(name, distance).over(self.window)
 
     def add(self, columns: Mapping[str, Column]) -> Self:
         """Add or replace columns."""

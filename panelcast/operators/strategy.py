@@ -4,7 +4,6 @@ Everything is reduced to one row per date (and group) by ordinary aggregation fi
 here run on those daily rows only, so the calendar bounds them however many positions there are.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -71,33 +70,35 @@ def scored_dates(held: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return daily_returns(held, by).where(F.col("log_return").isNotNull())
 
 
-def ratio_figures(frame: WindowSpec | None = None) -> dict[str, Column]:
-    """The annualised figures of daily rows, as aggregates or over a window frame."""
+def log_return_moments(frame: WindowSpec | None = None) -> Column:
+    """The count, mean, variance and range of the log returns in a group or a window frame."""
+    aggregates = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    figures = {name: aggregate("log_return") for name, aggregate in aggregates.items()}
+    return F.struct(*((f if frame is None else f.over(frame)).alias(n) for n, f in figures.items()))
 
-    def of_log_returns(aggregate) -> Column:
-        figure = aggregate("log_return")
-        return figure if frame is None else figure.over(frame)
 
-    n_dates = of_log_returns(F.count)
-    differ = of_log_returns(F.min) < of_log_returns(F.max)
-    deviation = F.when(differ, of_log_returns(F.stddev_pop)).when(n_dates > 0, 0.0)
-    annual_return = TRADING_DAYS * of_log_returns(F.avg)
-    annual_volatility = math.sqrt(TRADING_DAYS) * deviation
-    return {
-        "n_dates": n_dates,
+def annualised(rows: DataFrame) -> DataFrame:
+    """Replace the ``moments`` column by the annual return, the volatility and their ratio."""
+    moments = F.col("moments")
+    variance = F.when(moments["low"] < moments["high"], moments["variance"]).when(moments["n"] > 0, 0.0)
+    annual_return, annual_volatility = TRADING_DAYS * moments["mean"], F.sqrt(TRADING_DAYS * variance)
+    figures = {
+        "n_dates": moments["n"],
         "annual_return": annual_return,
         "annual_volatility": annual_volatility,
         "information_ratio": F.try_divide(annual_return, annual_volatility),
     }
+    return rows.withColumns(figures).drop("moments")
 
 
 def summarise(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group of scored dates, its counts, annual return and volatility, and their ratio."""
-    return daily.groupBy(*by).agg(
+    totals = daily.groupBy(*by).agg(
         F.zeroifnull(F.sum("n_positions")).alias("n_positions"),
         F.zeroifnull(F.sum(F.col("n_long") + F.col("n_short"))).alias("n_trades"),
-        *(figure.alias(name) for name, figure in ratio_figures().items()),
+        log_return_moments().alias("moments"),
     )
+    return annualised(totals)
 
 
 def score_signal(rows: DataFrame, by: Sequence[str] = (), **names: str) -> DataFrame:
@@ -126,10 +127,30 @@ def compare_ratios(rows: DataFrame, by: str, pairs: Mapping[str, tuple[str, str]
     )
 
 
-def trailing_ratio(daily: DataFrame, by: Sequence[str] = (), size: int | None = None) -> DataFrame:
-    """Add the figures over each scored date and the ``size - 1`` before it, or all before it."""
-    start = Window.unboundedPreceding if size is None else 1 - size
-    return daily.withColumns(ratio_figures(Window.partitionBy(*by).orderBy(DATE).rowsBetween(start, 0)))
+def ratio_to_date(daily: DataFrame) -> DataFrame:
+    """Add the figures over each scored date and all before it."""
+    so_far = Window.orderBy(DATE).rowsBetween(Window.unboundedPreceding, 0)
+    return annualised(daily.withColumn("moments", log_return_moments(so_far)))
+
+
+def trailing_ratio(daily: DataFrame, by: Sequence[str], size: int = TRADING_DAYS) -> DataFrame:
+    """Add the figures over each scored date and the ``size - 1`` before it in its group.
+
+    Spark would aggregate a sliding frame anew for every row. With the dates in blocks of ``size``,
+    a frame is the rest of one block and the start of the next, and both are running aggregates.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(DATE)) - 1
+    block = Window.partitionBy(*by, "block")
+    rest = log_return_moments(block.orderBy(F.desc(DATE)).rowsBetween(Window.unboundedPreceding, -1))
+    start = log_return_moments(block.orderBy(DATE).rowsBetween(Window.unboundedPreceding, 0))
+    pooled = (
+        daily.withColumn("block", F.floor(place / size))
+        .withColumn("rest", rest)
+        .withColumn("start", start)
+        .withColumn("rest", F.lag("rest", size).over(Window.partitionBy(*by).orderBy("block", DATE)))
+        .withColumn("moments", _pooled(F.col("start"), F.col("rest")))
+    )
+    return annualised(pooled.drop("block", "start", "rest"))
 
 
 def ratio_by_year_span(daily: DataFrame) -> DataFrame:
@@ -137,7 +158,7 @@ def ratio_by_year_span(daily: DataFrame) -> DataFrame:
     years = F.collect_set(YEAR).over(Window.partitionBy())
     through_year = Window.partitionBy("first_year").orderBy(YEAR)
     through_year = through_year.rangeBetween(Window.unboundedPreceding, 0)
-    return (
+    return annualised(
         daily.withColumn(YEAR, F.year(DATE))
         .withColumn("_years", years)
         .withColumn("first_year", F.explode("_years"))
@@ -146,7 +167,7 @@ def ratio_by_year_span(daily: DataFrame) -> DataFrame:
             "first_year",
             F.col(YEAR).alias("last_year"),
             F.sum("n_positions").over(through_year).alias("n_positions"),
-            *(figure.alias(name) for name, figure in ratio_figures(through_year).items()),
+            log_return_moments(through_year).alias("moments"),
         )
         .dropDuplicates(["first_year", "last_year"])
     )
@@ -162,3 +183,18 @@ def equity_curve(daily: DataFrame) -> DataFrame:
         .withColumn("worst_drawdown", F.max("drawdown").over(so_far))
         .select(DATE, "avg_return", "equity", "peak", "drawdown", "worst_drawdown")
     )
+
+
+def _pooled(some: Column, more: Column) -> Column:
+    """The moments of two sets of dates together; the second may be empty or null."""
+    n = some["n"] + more["n"]
+    share, gap = more["n"] / n, more["mean"] - some["mean"]
+    within = (1 - share) * some["variance"] + share * more["variance"]
+    together = F.struct(
+        n.alias("n"),
+        (some["mean"] + share * gap).alias("mean"),
+        (within + share * (1 - share) * gap * gap).alias("variance"),
+        F.least(some["low"], more["low"]).alias("low"),
+        F.greatest(some["high"], more["high"]).alias("high"),
+    )
+    return F.when(more["n"] > 0, together).otherwise(some)

@@ -58,7 +58,7 @@ def ir_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_information_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each entity's information ratio over its trailing trading year."""
     daily = strategy.scored_dates(_positions(spark, data_dir), [ENTITY])
-    rolling = strategy.trailing_ratio(daily, [ENTITY], strategy.TRADING_DAYS)
+    rolling = strategy.trailing_ratio(daily, [ENTITY])
     return rolling.select(DATE, ENTITY, F.col("n_dates").cast("int"), "log_return", RATIO)
 
 

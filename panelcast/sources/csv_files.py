@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.schema import FILE_NAME, LINE_NO, LINE_TEXT
-from panelcast.sources.folders import materialize
+from panelcast.sources.folders import list_names, materialize
 
 FIRST_LINE = "first_line"
 LINES_PER_PART = 50_000
@@ -52,7 +52,8 @@ def scan_files(
 ) -> DataFrame:
     """The lines under ``path`` with the split they come from; a stream if ``batch_bytes`` is given."""
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.read
-    if in_parts:
+    # Without a single part there are no folder names to read, and nothing to tell the layouts apart.
+    if in_parts and (batch_bytes or any(FILE_NAME in name for name in list_names(spark, path))):
         schema = f"value string, {FILE_NAME} string, {FIRST_LINE} long"
         text = reader.schema(schema).option("lineSep", "\n").text(path)
         name, first_line = F.coalesce(FILE_NAME, F.lit("")), F.col(FIRST_LINE)

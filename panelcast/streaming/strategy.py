@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.cleaning import with_year, years_of
-from panelcast.operators.strategy import daily_returns, positions, trailing_ratio
+from panelcast.operators.strategy import daily_returns, positions, ratio_to_date
 from panelcast.schema import DATE
 from panelcast.streaming.batches import StreamJob, not_yet_stored
 
@@ -28,5 +28,5 @@ class StrategyStream(StreamJob):
 
     def current(self) -> DataFrame:
         """Each scored date with the information ratio of all dates up to it."""
-        to_date = trailing_ratio(self.daily.read().where(F.col("log_return").isNotNull()))
+        to_date = ratio_to_date(self.daily.read().where(F.col("log_return").isNotNull()))
         return to_date.select(DATE, "n_positions", "n_dates", "log_return", "information_ratio")
