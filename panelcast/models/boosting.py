@@ -13,12 +13,13 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import batched, groupby
-from operator import itemgetter, or_
+from operator import iadd, itemgetter, or_
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.draws import uniform_draw
@@ -36,6 +37,9 @@ PIECE_ROWS = 2048
 # A task should hold enough rows to outweigh its histograms, and few enough to be cheap to redo.
 MIN_TASK_ROWS = 8192
 MAX_TASK_ROWS = 2**23
+# With more tasks than this their sums are added in two steps, so that no reducer reads them all.
+MAX_FAN_IN = 64
+SUMS = f"{MODEL} long, level long, task long, type string, sums binary"
 
 
 @dataclass(frozen=True, eq=False)
@@ -113,10 +117,11 @@ def fit_models(rows: DataFrame, specs: Sequence[ModelSpec], key: str = ROW_ID) -
     large = {index: row for index, row in summaries.items() if row.n > BLOCK_ROWS}
     if large:
         growths = {index: Growth.begin(ensembles[index], row.variance) for index, row in large.items()}
-        pieces = _binned_pieces(examples, growths, places, sum(row.n for row in large.values()))
+        n_tasks = _task_count(rows.sparkSession, sum(row.n for row in large.values()))
+        pieces = _binned_pieces(examples, growths, places, n_tasks)
         try:
             for number in range(max(growth.n_passes for growth in growths.values())):
-                _run_pass(pieces, growths, number)
+                _run_pass(pieces, n_tasks, growths, number)
         finally:
             pieces.unpersist()
     return [
@@ -204,8 +209,13 @@ def _first_block(
     return {index: Ensemble.from_json(json.loads(saved)) for index, saved in begun}
 
 
+def _task_count(spark: SparkSession, n_rows: int) -> int:
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
+    return max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))
+
+
 def _binned_pieces(
-    examples: DataFrame, growths: Mapping[int, Growth], places: Sequence[list[int]], n_rows: int
+    examples: DataFrame, growths: Mapping[int, Growth], places: Sequence[list[int]], n_tasks: int
 ) -> DataFrame:
     """Every model's training rows as binned pieces, cached with each model's pieces side by side.
 
@@ -223,14 +233,12 @@ def _binned_pieces(
                     cells = {"bins": [bins[:, piece].tobytes()], "target": [target[piece].tobytes()]}
                     yield pa.record_batch({MODEL: [index], **cells})
 
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
     pieces = examples.drop("draw").mapInArrow(bin_pieces, f"{MODEL} long, bins binary, target binary")
     spread = materialize(pieces).repartitionByRange(n_tasks, MODEL, F.xxhash64("target", "bins"))
     return spread.sortWithinPartitions(MODEL).persist()
 
 
-def _run_pass(pieces: DataFrame, growths: Mapping[int, Growth], number: int) -> None:
+def _run_pass(pieces: DataFrame, n_tasks: int, growths: Mapping[int, Growth], number: int) -> None:
     """Deepen every unfinished tree of every model by one level."""
     active = {index: growth for index, growth in growths.items() if number < growth.n_passes}
 
@@ -243,26 +251,42 @@ def _run_pass(pieces: DataFrame, growths: Mapping[int, Growth], number: int) ->
                 for level, sums in growth.sum_up(number, bins, target, margins).items():
                     totals[level] = totals[level] + sums if level in totals else sums
             for level, sums in totals.items():
-                yield pa.record_batch({MODEL: [index], "level": [level], "sums": [sums.tobytes()]})
+                yield _sums_row(index, level, sums)
 
-    def decide(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, level = (part.as_py() for part in key)
-        parts = (part for batch in batches for part in batch["sums"])
-        sums = sum(np.frombuffer(part.as_buffer(), np.int64) for part in parts)
-        decision = active[index].decide(number, level, sums).astype(float)
+        decision = active[index].decide(number, level, _added(batches)).astype(float)
         yield pa.record_batch({MODEL: [index], "level": [level], "decision": [decision.tobytes()]})
 
-    decisions = (
-        pieces.mapInArrow(sum_up, f"{MODEL} long, level long, sums binary")
-        .groupBy(MODEL, "level")
-        .applyInArrow(decide, f"{MODEL} long, level long, decision binary")
-    )
-    for index, level, decision in decisions.collect():
+    partial = pieces.mapInArrow(sum_up, SUMS)
+    if n_tasks > MAX_FAN_IN:
+        neighbours = F.floor(F.col("task") / math.isqrt(n_tasks))
+        partial = partial.groupBy(MODEL, "level", neighbours).applyInArrow(_add_up, SUMS)
+    decided = f"{MODEL} long, level long, decision binary"
+    for index, level, decision in partial.groupBy(MODEL, "level").applyInArrow(decide, decided).collect():
         active[index].record(number, level, np.frombuffer(decision))
 
 
+def _sums_row(index: int, level: int, sums: np.ndarray) -> pa.RecordBatch:
+    """One row of ``SUMS``, in the narrowest integer type that holds them."""
+    narrow = sums.astype(np.min_scalar_type(min(sums.min(), -sums.max() - 1)))
+    origin = {MODEL: [index], "level": [level], "task": [TaskContext.get().partitionId()]}
+    return pa.record_batch({**origin, "type": [narrow.dtype.str], "sums": [narrow.tobytes()]})
+
+
+def _added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    parts = (
+        np.frombuffer(sums.as_buffer(), kind.as_py())
+        for batch in batches
+        for kind, sums in zip(batch["type"], batch["sums"])
+    )
+    return reduce(iadd, parts, next(parts).astype(np.int64))
+
+
+def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _sums_row(key[0].as_py(), key[1].as_py(), _added(batches))
+
+
 def _blocks(pieces: Iterable[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for block in batched(pieces, BLOCK_ROWS // PIECE_ROWS):
         targets = [np.frombuffer(piece["target"]) for piece in block]

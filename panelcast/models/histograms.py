@@ -81,8 +81,9 @@ class Growth:
         errors = (target - self.ensemble.respond(margins)) / CURVATURE[settings.loss]
         residuals = np.rint(errors / self.unit)
         packed = residuals.clip(-MAX_RESIDUAL, MAX_RESIDUAL) * 2**COUNT_BITS + 1
+        overall = np.array([np.bincount(cells, packed, N_BINS) for cells in bins], np.int64)
         sums = {
-            level: self._histograms(trees, level, bins, packed)
+            level: np.concatenate([self._histograms(t, level, bins, packed, overall) for t in trees])
             for level in range(settings.depth)
             if (trees := self.cohort(number, level)) and self.columns.size
         }
@@ -118,14 +119,22 @@ class Growth:
             margins = self.ensemble.margins(bins, completed, margins)
         return self.ensemble
 
-    def _histograms(self, trees: range, level: int, bins: np.ndarray, packed: np.ndarray) -> np.ndarray:
-        """Residual sums and row counts per tree, column, node and bin."""
-        cells = np.empty((len(trees), self.columns.shape[1], 2**level * N_BINS), np.int64)
-        for own, tree in zip(cells, trees):
-            offsets = self.ensemble.nodes(tree, bins, level) * np.uint16(N_BINS)
-            for place, column in enumerate(self.columns[tree]):
-                own[place] = np.bincount(offsets + bins[column], packed, cells.shape[2])
-        return np.stack([cells >> COUNT_BITS, cells & (2**COUNT_BITS - 1)], axis=1).ravel()
+    def _histograms(
+        self, tree: int, level: int, bins: np.ndarray, packed: np.ndarray, overall: np.ndarray
+    ) -> np.ndarray:
+        """Residual sums and row counts per column, node and bin.
+
+        The fullest node isn't counted: it holds what the others leave of the ``overall`` histograms.
+        """
+        columns = self.columns[tree]
+        nodes = self.ensemble.nodes(tree, bins, level)
+        fullest = np.bincount(nodes[::16]).argmax()
+        rows = np.flatnonzero(nodes != fullest)
+        places, weights = nodes[rows] * np.uint16(N_BINS) + bins[columns].take(rows, axis=1), packed[rows]
+        cells = np.array([np.bincount(own, weights, 2**level * N_BINS) for own in places], np.int64)
+        cells = cells.reshape(len(columns), 2**level, N_BINS)
+        cells[:, fullest] = overall[columns] - cells.sum(axis=1)
+        return np.concatenate([cells >> COUNT_BITS, cells & (2**COUNT_BITS - 1)], axis=None)
 
     def _best_splits(self, tree: int, histograms: np.ndarray) -> np.ndarray:
         settings = self.ensemble.settings

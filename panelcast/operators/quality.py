@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import finite, finite_sql, quoted, strict_date
 from panelcast.operators.segments import Segments
+from panelcast.operators.selection import pick
 from panelcast.operators.series import POSITION, Series
 from panelcast.schema import DATE, ENTITY, PANEL, RETURN, ROW_ID, ROW_KEY, TARGET, VALUES
+from panelcast.sources.folders import materialize
 
 REJECTING_PROBLEMS = ("missing_entity", "bad_date")
 LABEL_TOLERANCE = 1e-9
@@ -50,11 +52,21 @@ def missing_counts(rows: DataFrame, values: Sequence[str], label: str) -> DataFr
 
 
 def value_conflicts(rows: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
-    """Each date, entity and column for which valid rows hold different values."""
+    """Each date, entity and column for which valid rows hold different values.
+
+    Conflicts are rare, so they are first found by each column's range within a group, and only
+    their cells are then counted value by value.
+    """
+    differs = ", ".join(f"min({name}) < max({name})" for name in map(quoted, values))
+    groups = rows.groupBy(*PANEL.group).agg(F.expr(f"array({differs})").alias("differs"))
+    conflicting = materialize(groups.where(F.array_contains("differs", True)))
+    packed = rows.select(*ROW_KEY, F.array(*values).alias("cells"))
     cell = (*PANEL.group, "column_name")
     return (
-        rows.unpivot(list(ROW_KEY), list(values), "column_name", "value")
-        .where(F.col("value").isNotNull())
+        Segments.plan(rows, PANEL.group, PANEL.order)
+        .join(packed, conflicting)
+        .select(*ROW_KEY, "differs", F.posexplode_outer("cells").alias("column_name", "value"))
+        .where(F.get("differs", "column_name") & F.col("value").isNotNull())
         .groupBy(*cell, "value")
         .agg(F.count("*").alias("n"), F.min(ROW_ID).alias("first"), F.max(ROW_ID).alias("last"))
         .groupBy(*cell)
@@ -65,7 +77,7 @@ def value_conflicts(rows: DataFrame, values: Sequence[str] = VALUES) -> DataFram
             F.max_by("value", "last").alias("latest_value"),
             (F.max("value") - F.min("value")).alias("spread"),
         )
-        .where("n_distinct > 1")
+        .withColumn("column_name", pick("column_name", values, "string"))
     )
 
 

@@ -128,16 +128,21 @@ class Series:
         )
         return replace(self, rows=rows.select(*held.rows.columns))
 
+    def tail(self, size: int) -> Self:
+        """Only the last ``size`` rows of each segment, to spare windows whose other rows aren't wanted."""
+        marked = self.add({"_in_tail": F.lead(POSITION, size).over(self.window).isNull()})
+        return replace(self, rows=marked.rows.where("_in_tail").drop("_in_tail"))
+
     def close(self) -> DataFrame:
         """The original rows with the added columns."""
         return self.rows.where(~F.col(COPY)).drop(COPY, SEGMENT, POSITION, *self.blocks)
 
     def last_rows(self, columns: Sequence[str]) -> DataFrame:
         """Per series, its length ``n_rows`` and the given columns of its last row."""
-        ends = self.add({"_is_end": F.lead(POSITION).over(self.window).isNull()})
         last = F.max_by(F.struct(F.col(POSITION).alias("n_rows"), *columns), POSITION)
         return (
-            ends.rows.where(F.col("_is_end") & ~F.col(COPY))
+            self.tail(1)
+            .rows.where(~F.col(COPY))
             .groupBy(*self.segments.keys)
             .agg(last.alias("_last"))
             .select(*self.segments.keys, "_last.*")

@@ -68,18 +68,19 @@ def missing_return_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each entity's most recent price and indicators, as a screen for the next trading day."""
     returns = _returns(spark, data_dir)
-    series = features.return_series(
-        returns,
-        features.add_price,
-        features.add_bands,
-        features.add_drawdowns,
-        features.add_relative_strength,
-        features.add_trend_flags,
-    )
-    indicators = features.added_columns(series.rows, returns)
+    series = features.return_series(returns, features.add_price, features.add_relative_strength)
+    price, *strength = features.added_columns(series.rows, returns)
+    ranges = features.add_drawdowns(features.add_bands(series.tail(features.BAND_ROWS)))
+    flagged = features.add_trend_flags(ranges)
+    indicators = [
+        price,
+        *features.added_columns(ranges.rows, series.rows),
+        *strength,
+        *features.added_columns(flagged.rows, ranges.rows),
+    ]
     days_stale = F.datediff(returns.agg(F.max(DATE)).scalar(), DATE).alias("days_stale")
     return (
-        series.last_rows([DATE, *indicators])
+        flagged.last_rows([DATE, *indicators])
         .join(read_table(spark, data_dir, "entities"), ENTITY, "left")
         .select(ENTITY, "entity_name", "sector", DATE, "n_rows", days_stale, *indicators)
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import quoted
 from panelcast.operators import csv_lines
 from panelcast.operators.selection import pick
 from panelcast.plans.stored import prepared_panel
@@ -76,9 +77,11 @@ def prepared_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def require_same_rows(original: DataFrame, copy: DataFrame) -> None:
     """Raise unless both tables have the same row count and the same checksum over all cells."""
+    # The hash skips nulls, so it is also told which cells are null.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, original.columns))
 
     def checksum(rows: DataFrame) -> Row:
-        return rows.agg(F.count("*"), F.sum(F.xxhash64(*original.columns).cast("decimal(20)"))).first()
+        return rows.selectExpr("count(*)", f"sum(cast(xxhash64({cells}) AS decimal(20)))").first()
 
     expected, found = checksum(original), checksum(copy)
     if expected != found:

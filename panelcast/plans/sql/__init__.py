@@ -17,7 +17,7 @@ def definition_names() -> list[str]:
 
 
 def definition(name: str) -> str:
-    """The named statement, made self-contained by common table expressions."""
+    """The named statement, or chain of steps, made self-contained by common table expressions."""
     steps: dict[str, str] = {}
 
     def include(*chain: str) -> str:
@@ -29,6 +29,6 @@ def definition(name: str) -> str:
             steps[label] = text.replace("$rows", include(*source)) if source else text
         return label
 
-    include(name)
+    result = include(*name.split(" | "))
     expressions = ",\n".join(f"{label} AS MATERIALIZED (\n{text})" for label, text in steps.items())
-    return f"WITH {expressions}\nSELECT * FROM {name}"
+    return f"WITH {expressions}\nSELECT * FROM {result}"

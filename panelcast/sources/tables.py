@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelcast.session import suit_wide_rows
+
 MAX_SETTINGS_ROWS = 10_000
 # A stream takes files of about this total size per batch.
 BATCH_BYTES = 2**36
@@ -18,7 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table."""
+    """The named table. Every job starts here, so this also applies ``suit_wide_rows``."""
+    suit_wide_rows(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
