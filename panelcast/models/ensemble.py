@@ -60,7 +60,7 @@ class Ensemble:
 
     def nodes(self, tree: int, bins: np.ndarray, level: int) -> np.ndarray:
         """Which of a level's nodes, counted from the left, each row reaches."""
-        if level == 0:
+        if level == 0 or not len(bins):
             return np.zeros(bins.shape[1], np.uint8)
         above = self.splits[tree, : 2**level - 1]
         threshold, missing_right = above.T[1:, :, None].astype(np.uint8)
