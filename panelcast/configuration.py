@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from panelcast.schema import TARGET
 from panelcast.sources.tables import MAX_SETTINGS_ROWS, collect_at_most, read_table
 
 try:
@@ -32,6 +33,8 @@ class RunConfiguration:
     features: Sequence[str] | None = None
     train_rule: str | None = None
     test_rule: str | None = None
+    target: str = TARGET
+    remove_outliers: bool = False
 
     @property
     def sides(self) -> dict[str, tuple[str | None, Sequence[str] | None]]:

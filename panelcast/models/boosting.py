@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import batched, groupby
-from operator import iadd, itemgetter, or_
+from operator import iadd, itemgetter
 from typing import Self
 
 import numpy as np
@@ -22,12 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import flag
 from panelcast.functions.draws import uniform_draw
 from panelcast.functions.statistics import exact_mean, population_variance
 from panelcast.models.ensemble import Boosting, Ensemble, as_matrix
 from panelcast.models.histograms import BLOCK_ROWS, Growth, blank_ensemble
 from panelcast.operators.encoding import Layout, learn_layouts
-from panelcast.operators.selection import pick, with_memberships
+from panelcast.operators.selection import any_of, pick
 from panelcast.schema import PREDICTION, ROW_ID, TARGET
 from panelcast.sources.folders import materialize
 
@@ -69,7 +70,7 @@ class Model:
 
     def prediction(self) -> Column:
         """The forecast for a row that holds the model's features, null ones included."""
-        return _prediction([self], F.lit(0))
+        return _predictions([self], [F.lit(True)])[0]
 
     def importance(self) -> list[tuple[int, str, int]]:
         """(index, name, number of splits) of every column, by falling number of splits."""
@@ -99,7 +100,7 @@ def fit_models(rows: DataFrame, specs: Sequence[ModelSpec], key: str = ROW_ID) -
     shared = Layout.union(layouts)
     places = [layout.places_in(shared) for layout in layouts]
     targets = F.array(*(F.when(spec.train, F.col(spec.target).cast("double")) for spec in specs))
-    examples = rows.where(reduce(or_, (spec.trains for spec in specs), F.lit(False))).select(
+    examples = rows.where(any_of(spec.trains for spec in specs)).select(
         shared.vector().alias("features"),
         targets.cast("array<double>").alias("targets"),
         uniform_draw(0, F.lit("bins"), key).alias("draw"),
@@ -139,8 +140,8 @@ def forecast(rows: DataFrame, **models: Model | None) -> DataFrame:
 
 def with_predictions(rows: DataFrame, models: Sequence[Model], scopes: Sequence[Column]) -> DataFrame:
     """Each row once per model whose scope holds it, with the ``model`` index and its prediction."""
-    members = with_memberships(rows, scopes, MODEL)
-    return members.withColumn(PREDICTION, _prediction(models, F.col(MODEL)))
+    forecasts = F.posexplode_outer(_predictions(models, scopes)).alias(MODEL, PREDICTION)
+    return rows.where(any_of(scopes)).select("*", forecasts).where(F.col(PREDICTION).isNotNull())
 
 
 def staged_errors(rows: DataFrame, model: Model, target: str = TARGET) -> list[float]:
@@ -165,20 +166,22 @@ def staged_errors(rows: DataFrame, model: Model, target: str = TARGET) -> list[f
     return [mse for _, mse in sorted(errors.collect())]
 
 
-def _prediction(models: Sequence[Model], which: Column) -> Column:
+def _predictions(models: Sequence[Model], scopes: Sequence[Column]) -> Column:
+    """An array with each model's forecast, null where the row is outside the model's scope."""
     shared = Layout.union([model.layout for model in models])
     scorers = [(model.ensemble, model.layout.places_in(shared)) for model in models]
 
-    @F.arrow_udf("double")
-    def predict(indexes: pa.Array, vectors: pa.Array) -> pa.Array:
-        chosen, matrix = indexes.to_numpy(), as_matrix(vectors)
-        forecasts = np.empty(len(chosen))
-        for index in np.unique(chosen):
-            ensemble, columns = scorers[index]
-            forecasts[chosen == index] = ensemble.predict(matrix[:, chosen == index][columns])
-        return pa.array(forecasts)
-
-    return predict(which, shared.vector())
+    @F.arrow_udf("array<double>")
+    def predict(in_scope: pa.Array, vectors: pa.Array) -> pa.Array:
+        wanted, matrix = as_matrix(in_scope) == 1, as_matrix(vectors)
+        forecasts = np.zeros(wanted.shape)
+        for (ensemble, columns), own, chosen in zip(scorers, forecasts, wanted):
+            if chosen.any():
+                own[chosen] = ensemble.predict(matrix[:, chosen][columns])
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(scorers)
+        return pa.ListArray.from_arrays(offsets, pa.array(forecasts.T.ravel(), mask=~wanted.T.ravel()))
+
+    return predict(F.array(*map(flag, scopes)).cast("array<int>"), shared.vector())
 
 
 def _first_block(

@@ -22,7 +22,7 @@ class Boosting:
     learning_rate: float = 0.05
     l2: float = 0.0
     min_leaf_rows: int = 20
-    column_share: float = 0.25
+    column_share: float = 0.16
     trees_per_pass: int = 30
     loss: str = "squared"
     seed: int = 0

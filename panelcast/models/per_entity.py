@@ -14,7 +14,7 @@ from panelcast.models.ensemble import as_matrix
 from panelcast.models.histograms import BLOCK_ROWS, Growth, blank_ensemble
 from panelcast.models.runs import RUNS_PER_WAVE
 from panelcast.operators.encoding import learn_layout
-from panelcast.operators.segments import Segments
+from panelcast.operators.segments import salted_join
 from panelcast.schema import ENTITY, PREDICTION, ROW_ID
 from panelcast.sources.folders import materialize
 
@@ -26,13 +26,11 @@ def entity_predictions(rows: DataFrame, spec: ModelSpec, test: Column, min_rows:
     one block is handled as one group; a larger one is trained across the cluster like any model.
     """
     rows = rows.where(spec.trains | test)
-    sizes = materialize(
-        rows.groupBy(ENTITY)
-        .agg(F.count("*").alias("_n"), F.count_if(spec.trains).alias("_n_train"), F.bool_or(test).alias("_wanted"))
-        .where((F.col("_n_train") >= min_rows) & F.col("_wanted"))
-    )
-    is_small = F.col("_n") <= BLOCK_ROWS
-    small = Segments.plan(rows, [ENTITY], [ROW_ID]).join(rows, sizes.where(is_small).select(ENTITY))
+    is_wanted = (F.count_if(spec.trains) >= min_rows) & F.bool_or(test)
+    sizes = rows.groupBy(ENTITY).agg(F.count("*").alias("n_rows"), is_wanted.alias("is_wanted"))
+    sizes = materialize(sizes.where("is_wanted"))
+    is_small = F.col("n_rows") <= BLOCK_ROWS
+    small = salted_join(rows, sizes.where(is_small).select(ENTITY), [ENTITY])
     forecasts = _small_entities(small, spec, test)
     large = (row[ENTITY] for row in sizes.where(~is_small).toLocalIterator())
     for wave in batched(large, RUNS_PER_WAVE):

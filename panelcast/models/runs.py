@@ -11,26 +11,34 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.boosting import MODEL, Model, ModelSpec, fit_models, with_predictions
+from panelcast.models.isolation import mark_outliers
 from panelcast.operators.metrics import regression_figures
-from panelcast.operators.selection import pick, with_memberships
+from panelcast.operators.selection import any_of, pick, with_memberships
 from panelcast.operators.strategy import compare_ratios
-from panelcast.schema import DATE, ENTITY, PREDICTION, ROW_ID, SCORING_COLUMNS, SIGNAL, TARGET
+from panelcast.schema import DATE, ENTITY, PREDICTION, ROW_ID, ROW_KEY, SCORING_COLUMNS, SIGNAL, TARGET
 from panelcast.sources import folders
 
 MODEL_FILE = "model.json"
 IMPORTANCE_FILE = "feature_importance.csv"
 FIGURES_FILE = "figures.json"
 PREDICTIONS = "table=predictions"
-PREDICTION_COLUMNS = (
-    f"{ROW_ID} long, {DATE} date, {ENTITY} string, {SIGNAL} double, {TARGET} double, {PREDICTION} double"
-)
+OUTLIER_MASK = "outlier_mask"
+# Beside the scoring columns a forecast row holds the value of the target that its model was fitted to.
+OUTCOME = "outcome"
+PREDICTION_TYPES = {
+    ROW_ID: "bigint",
+    DATE: "date",
+    ENTITY: "string",
+    **dict.fromkeys((SIGNAL, TARGET, OUTCOME, PREDICTION), "double"),
+}
 
 # How many runs share their passes over the data; it bounds the work that a stop can lose.
 RUNS_PER_WAVE = 25
@@ -54,27 +62,29 @@ class IncompleteRun(FileNotFoundError):
 class RunSpec:
     """A model, the rows that it forecasts, if any, and ``labels`` that name the run in reports.
 
-    With ``labelled`` false the forecast rows' targets are ignored and no errors are computed.
+    With ``labelled`` false the forecast rows' targets are ignored and no errors are computed. With
+    ``remove_outliers`` the most unusual tenth of the training rows is left out of the fit.
     """
 
     model: ModelSpec
     test: Column | None = None
     labels: Mapping[str, str | int | float] = field(default_factory=dict)
     labelled: bool = True
+    remove_outliers: bool = False
 
     @property
     def tests(self) -> Column:
         """Whether a row is forecast."""
         if self.test is None:
             return F.lit(False)
-        return self.test & F.col(TARGET).isNotNull() if self.labelled else self.test
+        return self.test & F.col(self.model.target).isNotNull() if self.labelled else self.test
 
     def key(self, panel_version: str) -> str:
         """A folder name that changes with anything that would change the run."""
-        model = self.model
-        definition = [list(model.features), str(model.trains), asdict(model.settings), str(self.tests)]
+        rows = [panel_version, str(self.model.trains), str(self.tests), self.remove_outliers]
+        model = [list(self.model.features), asdict(self.model.settings)]
         readable = re.sub(r"[^A-Za-z0-9]+", "_", " ".join(map(str, self.labels.values())) or "model")
-        digest = folders.short_digest([panel_version, dict(self.labels), *definition])
+        digest = folders.short_digest([dict(self.labels), rows, model])
         return f"{readable[:60]}-{digest}"
 
 
@@ -141,19 +151,22 @@ def execute_runs(
 
 def figures_table(spark: SparkSession, runs: Sequence[Run | None], **label_types: str) -> DataFrame:
     """One row per run with its stored figures and the labels whose SQL types are given."""
-    types = {"run": "string", **label_types, **FIGURE_TYPES}
-    reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    reader = spark.read.schema(_columns({"run": "string", **label_types, **FIGURE_TYPES}))
     return reader.json([f"{run.folder}/{FIGURES_FILE}" for run in runs if run])
 
 
 def predictions_table(spark: SparkSession, runs: Sequence[Run | None], **label_types: str) -> DataFrame:
     """The stored predictions of the runs, each row with its run's figures and labels."""
-    rows = spark.read.schema(PREDICTION_COLUMNS).parquet(
-        *(f"{run.folder}/{PREDICTIONS}" for run in runs if run)
-    )
+    reader = spark.read.schema(_columns(PREDICTION_TYPES))
+    rows = reader.parquet(*(f"{run.folder}/{PREDICTIONS}" for run in runs if run))
     key = F.regexp_extract("_metadata.file_path", f"/run=([^/]+)/{PREDICTIONS}/", 1)
     # One row per run: the list of runs bounds this broadcast.
-    return rows.withColumn("run", key).join(F.broadcast(figures_table(spark, runs, **label_types)), "run")
+    figures = F.broadcast(figures_table(spark, runs, **label_types))
+    return rows.withColumn("run", key).join(figures, "run")
+
+
+def _columns(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
 def _finished_runs(spark: SparkSession, folder: str, keys: Sequence[str]) -> dict[str, Run]:
@@ -181,42 +194,64 @@ def _execute_wave(
     panel: DataFrame, wave: Mapping[str, RunSpec], attempt: str, with_train_error: bool
 ) -> dict[str, Run]:
     keys, specs = list(wave), list(wave.values())
-    models = fit_models(panel, [spec.model for spec in specs])
-    trains = [spec.model.trains for spec in specs]
+    masks = {
+        key: mark_outliers(panel.where(spec.model.trains), spec.model.features, ROW_KEY)
+        for key, spec in wave.items()
+        if spec.remove_outliers
+    }
+    panel, fits = _without_outliers(panel, wave, masks)
+    models = fit_models(panel, fits)
+    trains = [fit.trains for fit in fits]
     run = pick(MODEL, keys, "string").alias("run")
+    outcome = pick(MODEL, [F.col(fit.target) for fit in fits], "double").alias(OUTCOME)
 
     training = with_memberships(panel, trains, MODEL).select(run, *SCORING_COLUMNS)
     reports = [compare_ratios(training, "run", {"ir_train": (SIGNAL, TARGET)})]
     if with_train_error:
-        error = F.avg((F.col(PREDICTION) - F.col(TARGET)) ** 2).alias("train_mse")
+        error = F.avg((F.col(PREDICTION) - outcome) ** 2).alias("train_mse")
         reports.append(with_predictions(panel, models, trains).groupBy(run).agg(error))
     if any(spec.test is not None for spec in specs):
-        forecasts = with_predictions(panel, models, [spec.tests for spec in specs])
         part, name = PREDICTIONS.split("=")
-        forecasts = forecasts.select(*SCORING_COLUMNS, PREDICTION, run, F.lit(name).alias(part))
+        forecasts = with_predictions(panel, models, [spec.tests for spec in specs])
+        forecasts = forecasts.select(*SCORING_COLUMNS, outcome, PREDICTION, run, F.lit(name).alias(part))
         reports.extend(_test_reports(folders.store(forecasts, attempt, "run", part)))
 
-    figures = defaultdict(dict)
-    for row in _stacked(reports).collect():
-        figures[row.run] |= {name: value for name, value in row.asDict().items() if value is not None}
-    runs = {}
+    figures, runs = _collect_by_run(reports), {}
     for key, spec, model in zip(keys, specs, models):
+        folder = f"{attempt}/run={key}"
+        if key in masks:
+            masks[key].write.parquet(f"{folder}/{OUTLIER_MASK}")
         skipped = () if spec.labelled else LABELLED_FIGURES
         own = {name: value for name, value in figures[key].items() if name not in skipped}
-        runs[key] = save_run(panel.sparkSession, f"{attempt}/run={key}", model, {**own, **spec.labels})
+        runs[key] = save_run(panel.sparkSession, folder, model, {**own, **spec.labels, "run": key})
     return runs
 
 
+def _without_outliers(
+    panel: DataFrame, wave: Mapping[str, RunSpec], masks: Mapping[str, DataFrame]
+) -> tuple[DataFrame, list[ModelSpec]]:
+    """The panel with a column per mask, and the wave's models restricted to their mask's inliers."""
+    fits = {key: spec.model for key, spec in wave.items()}
+    if masks:
+        panel = panel.where(any_of(spec.model.trains | spec.tests for spec in wave.values()))
+        for number, (key, mask) in enumerate(masks.items()):
+            mark = f"_is_inlier_{number}"
+            panel = panel.join(mask.select(ROW_ID, F.col("is_inlier").alias(mark)), ROW_ID, "left")
+            fits[key] = replace(fits[key], train=F.col(mark))
+        panel = folders.materialize(panel)
+    return panel, list(fits.values())
+
+
 def _test_reports(forecasts: DataFrame) -> list[DataFrame]:
-    errors = forecasts.groupBy("run").agg(F.count("*").alias("n_test"), *regression_figures())
-    pairs = {"ir_test": (SIGNAL, TARGET), "ir_valid": (SIGNAL, PREDICTION)}
+    errors = forecasts.groupBy("run").agg(F.count("*").alias("n_test"), *regression_figures(outcome=OUTCOME))
     errors = errors.withColumnRenamed("outcome_variance", "test_variance").drop("n_scored")
+    pairs = {"ir_test": (SIGNAL, TARGET), "ir_valid": (SIGNAL, PREDICTION)}
     return [errors, compare_ratios(forecasts, "run", pairs)]
 
 
-def _stacked(reports: Sequence[DataFrame]) -> DataFrame:
-    """The reports as one table, so that Spark computes them side by side."""
-    table, *others = reports
-    for other in others:
-        table = table.unionByName(other, allowMissingColumns=True)
-    return table
+def _collect_by_run(reports: Sequence[DataFrame]) -> dict[str, dict]:
+    """The figures of reports with a row per run, stacked so that Spark computes them side by side."""
+    figures = defaultdict(dict)
+    for row in reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports).collect():
+        figures[row.run] |= {name: value for name, value in row.asDict().items() if value is not None}
+    return figures

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from panelcast.functions.cleaning import quoted
 from panelcast.functions.csv_fields import is_present_sql, number_sql, split_fields, text_sql
-from panelcast.operators.segments import Segments
+from panelcast.operators.segments import salted_join
 from panelcast.schema import CSV_FIELDS, CSV_HEADER, FILE_NAME, LINE_NO, LINE_TEXT, ROW_ID
 
 KIND = "kind"
@@ -52,7 +52,7 @@ def with_row_ids(loaded: DataFrame) -> DataFrame:
         .agg(F.max(LINE_NO).alias("n_lines"))
         .select(FILE_NAME, F.zeroifnull(F.sum("n_lines").over(earlier)).alias("offset"))
     )
-    placed = Segments.plan(loaded, [FILE_NAME], [LINE_NO]).join(loaded, offsets)
+    placed = salted_join(loaded, offsets, [FILE_NAME], spread_by=LINE_NO)
     fields = [name for name in loaded.columns if name not in (FILE_NAME, LINE_NO)]
     return placed.select((F.col("offset") + F.col(LINE_NO)).alias(ROW_ID), *fields)
 

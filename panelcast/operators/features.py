@@ -192,10 +192,9 @@ def add_weighted_means(series: Series, sizes: Sequence[int] = SMOOTHING_ROWS) ->
     return series.add_decayed_sums(terms).add_held(means)
 
 
-# The recurrences come first: they take several window steps, which are cheaper on narrow rows.
-PANEL_FEATURES = (
-    add_price,
-    add_relative_strength,
+# The features that depend on a series' whole past, and those that see at most LAG_COUNT rows back.
+RECURRENT_FEATURES = (add_price, add_relative_strength)
+WINDOW_FEATURES = (
     add_calendar,
     add_log_return,
     add_lags,
@@ -205,6 +204,7 @@ PANEL_FEATURES = (
     add_trend_flags,
     add_recent_stats,
 )
+PANEL_FEATURES = (*RECURRENT_FEATURES, *WINDOW_FEATURES)
 
 
 def _log_return(returns: str) -> Column:

@@ -53,7 +53,7 @@ def _values_beyond_segments(rows: DataFrame, segments: Segments, values: list[st
         for i, name in enumerate(map(quoted, values))
         for pick, label in (("min_by", "_first"), ("max_by", "_last"))
     )
-    long_groups = segments.assign(rows).where(F.col(SEGMENT).isNotNull())
+    long_groups = segments.assign(rows.where(segments.is_long))
     ends = long_groups.groupBy(*segments.partition).agg(*extremes)
 
     backwards = Window.partitionBy(*segments.keys).orderBy(F.desc(SEGMENT))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.encoding import align_columns
-from panelcast.operators.features import PANEL_FEATURES, with_features
+from panelcast.operators.features import (
+    LAG_COUNT,
+    PANEL_FEATURES,
+    RECURRENT_FEATURES,
+    WINDOW_FEATURES,
+    with_features,
+)
 from panelcast.operators.flatten import flatten
 from panelcast.schema import PANEL, PanelColumns
 from panelcast.sources.folders import materialize
@@ -25,6 +31,12 @@ def prepare_new_rows(history: DataFrame, feed: DataFrame, columns: PanelColumns
     """
     aligned = align_columns(feed, history.schema, unknown=[columns.target])
     new = materialize(flatten(aligned, columns)).withColumn("is_new", F.lit(True))
-    rows = history.withColumn("is_new", F.lit(False)).unionByName(new)
-    continued = replace(columns, order=("is_new", *columns.order))
-    return with_features(rows, *PANEL_FEATURES, columns=continued).where("is_new").drop("is_new")
+    past = history.select(*columns.group, *columns.order, columns.returns, F.lit(False).alias("is_new"))
+    featured = with_features(
+        new.unionByName(past, allowMissingColumns=True),
+        *RECURRENT_FEATURES,
+        lambda series: series.since(F.col("is_new"), lead_in=LAG_COUNT),
+        *WINDOW_FEATURES,
+        columns=replace(columns, order=("is_new", *columns.order)),
+    )
+    return featured.where("is_new").drop("is_new")

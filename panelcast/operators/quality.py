@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import finite, finite_sql, quoted, strict_date
-from panelcast.operators.segments import Segments
+from panelcast.operators.segments import salted_join
 from panelcast.operators.selection import pick
 from panelcast.operators.series import POSITION, Series
 from panelcast.schema import DATE, ENTITY, PANEL, RETURN, ROW_ID, ROW_KEY, TARGET, VALUES
@@ -63,8 +63,7 @@ def value_conflicts(rows: DataFrame, values: Sequence[str] = VALUES) -> DataFram
     packed = rows.select(*ROW_KEY, F.array(*values).alias("cells"))
     cell = (*PANEL.group, "column_name")
     return (
-        Segments.plan(rows, PANEL.group, PANEL.order)
-        .join(packed, conflicting)
+        salted_join(packed, conflicting, PANEL.group)
         .select(*ROW_KEY, "differs", F.posexplode_outer("cells").alias("column_name", "value"))
         .where(F.get("differs", "column_name") & F.col("value").isNotNull())
         .groupBy(*cell, "value")
@@ -97,8 +96,7 @@ def history_coverage(rows: DataFrame) -> DataFrame:
         .withColumn("gap", F.datediff(F.lag(DATE).over(backwards), DATE))
     )
     return (
-        Segments.plan(rows, PANEL.group, PANEL.order)
-        .join(rows, dates)
+        salted_join(rows, dates, PANEL.group)
         .groupBy(ENTITY)
         .agg(
             F.count("*").alias("n_rows"),

@@ -1,11 +1,11 @@
 """Returns of sectors and of the whole market."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import correlation, exact_mean
 from panelcast.operators.matching import first_reports
-from panelcast.operators.segments import Segments
+from panelcast.operators.segments import salted_join
 from panelcast.schema import DATE, ENTITY, RETURN, ROW_KEY, YEAR
 
 SECTOR = "sector"
@@ -13,16 +13,15 @@ UNKNOWN_SECTOR = "unknown"
 MIN_COMMON_DATES = 3
 
 
-def with_sector(rows: DataFrame, entities: DataFrame, segments: Segments | None = None) -> DataFrame:
-    """Add each entity's sector; pass ``segments`` where one entity can hold very many rows."""
-    segments = segments or Segments((ENTITY,), ())
-    return segments.join(rows, entities.select(ENTITY, SECTOR), "left").fillna({SECTOR: UNKNOWN_SECTOR})
+def with_sector(returns: DataFrame, entities: DataFrame) -> DataFrame:
+    """Add the sector to rows as they were reported, where one entity can hold very many."""
+    return salted_join(returns, _sectors(entities), [ENTITY], "left").fillna({SECTOR: UNKNOWN_SECTOR})
 
 
 def entity_returns(returns: DataFrame, entities: DataFrame) -> DataFrame:
     """The first reported return of each entity and date, where it is finite, with the sector."""
-    reports = first_reports(returns.select(*ROW_KEY, RETURN))
-    return with_sector(reports.dropna(subset=[RETURN]), entities)
+    reports = first_reports(returns.select(*ROW_KEY, RETURN)).dropna(subset=[RETURN])
+    return reports.join(_sectors(entities), ENTITY, "left").fillna({SECTOR: UNKNOWN_SECTOR})
 
 
 def sector_returns(rows: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def yearly_correlations(sectors: DataFrame) -> DataFrame:
             (F.col("sector_return") - F.col("market_return")).alias(f"excess_{suffix}"),
         )
 
-    def between(name: str):
+    def between(name: str) -> Column:
         return correlation(F.col(f"{name}_a"), F.col(f"{name}_b"), MIN_COMMON_DATES)
 
     pairs = side("a").join(side("b"), DATE).where("sector_a < sector_b")
@@ -61,3 +60,7 @@ def yearly_correlations(sectors: DataFrame) -> DataFrame:
         between("return").alias("correlation"),
         between("excess").alias("excess_correlation"),
     )
+
+
+def _sectors(entities: DataFrame) -> DataFrame:
+    return entities.select(ENTITY, SECTOR)

@@ -2,7 +2,7 @@
 
 A sample of the keys shows which groups are long and where to cut them along their order. The cuts
 only spread the work: every row is still processed, and any set of cuts gives the same result.
-Where no group is long, the operators fall back on a plain window or join.
+Where no group is long, the operators use a plain window or join.
 """
 
 import math
@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from panelcast.schema import ROW_ID
 
 SEGMENT = "_segment"
 
@@ -24,14 +27,18 @@ SAMPLES_PER_SEGMENT = 32
 MAX_SEGMENTS = 65_536
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Segments:
-    """Where to cut the groups of ``keys`` along ``order``."""
+    """Where to cut the groups of ``keys`` along ``order``.
+
+    If any group is cut, ``is_long`` tells the rows of such groups and ``number`` gives their segment.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    most_segments: int = 1
+    is_long: Column | None = None
+    number: Column | None = None
 
     @classmethod
     def plan(
@@ -42,39 +49,34 @@ class Segments:
         ``rows`` is scanned, so pass a cheap stand-in with the same keys, such as the input table,
         in place of rows that are costly to compute. Give ``n_rows`` if it is already known.
         """
-        spark = rows.sparkSession
-        keys, order = tuple(keys), tuple(order)
+        keys, order, settings = tuple(keys), tuple(order), rows.sparkSession.conf
         n_rows = rows.count() if n_rows is None else n_rows
-        long_group = int(spark.conf.get(LONG_GROUP_SETTING, str(LONG_GROUP_ROWS)))
+        long_group = int(settings.get(LONG_GROUP_SETTING, str(LONG_GROUP_ROWS)))
         if n_rows <= long_group:
             return cls(keys, order)
 
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_segments = min(SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS)
+        n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        n_segments = min(SEGMENTS_PER_PARTITION * n_partitions, MAX_SEGMENTS)
         segment_rows = math.ceil(max(long_group / SEGMENTS_PER_LONG_GROUP, n_rows / n_segments))
-        samples = min(SAMPLES_PER_SEGMENT, segment_rows)
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        cuts = (
-            rows.select(*keys, *order)
-            .sample(samples / segment_rows, seed=0)
-            .withColumn(SEGMENT, F.floor((rank - 1) / samples))
-            .where(F.col(SEGMENT) > 0)
-            .groupBy(*keys, SEGMENT)
-            .agg(F.min(F.struct(*order)).alias("_cut"))
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-            .where(F.size("_cuts") >= SEGMENTS_PER_LONG_GROUP)
-        )
-        found = cuts.toArrow()
-        if not found.num_rows:
+        group = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        cuts = _sampled_cuts(rows, keys, order, segment_rows)
+        long_groups, most_cuts, all_cuts = cuts.agg(
+            F.collect_list(group),
+            F.max(F.size("cuts")),
+            F.to_json(F.sort_array(F.flatten(F.collect_list("cuts")))),
+        ).first()
+        if not long_groups:
             return cls(keys, order)
-        most_cuts = max(len(group) for group in found["_cuts"])
-        return cls(keys, order, spark.createDataFrame(found, cuts.schema), most_cuts)
+
+        # As a constant the cuts reach each executor once; joined on, they would be copied per row.
+        constant = F.from_json(F.lit(all_cuts), ArrayType(rows.select(*keys, *order).schema))
+        number = _count_up_to(constant, F.struct(*keys, *order), most_cuts * len(long_groups))
+        return cls(keys, order, most_cuts + 1, group.isin(long_groups), number)
 
     @property
     def is_split(self) -> bool:
         """Whether any group is cut."""
-        return self.cuts is not None
+        return self.most_segments > 1
 
     @property
     def partition(self) -> list[str]:
@@ -82,30 +84,48 @@ class Segments:
         return [*self.keys, SEGMENT] if self.is_split else list(self.keys)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Number the segments of long groups in order; the rows of other groups get null."""
-        if not self.is_split:
-            return rows
-        segment = F.col(SEGMENT)
-        rows = self._with_cuts(rows).withColumn(SEGMENT, F.when(F.col("_cuts").isNotNull(), 0))
-        # A binary search, one projection per step, which keeps it inside generated code.
-        for power in reversed(range(self.most_cuts.bit_length())):
-            step = 2**power
-            reached = F.get("_cuts", segment + (step - 1)) <= F.struct(*self.order)
-            rows = rows.withColumn(SEGMENT, F.when(reached, segment + step).otherwise(segment))
-        return rows.drop("_cuts")
+        """Add ``SEGMENT``, which ascends along the order of a long group and is null in the others."""
+        return rows.withColumn(SEGMENT, F.when(self.is_long, self.number)) if self.is_split else rows
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join with a table of one row per key, salting hot keys by segment."""
+        """Inner or left join with a table of one row per key, salting the keys of long groups."""
         if not self.is_split:
             return rows.join(lookup, list(self.keys), how)
-        last_segment = F.coalesce(F.array_size("_cuts"), F.lit(0))
-        copies = self._with_cuts(lookup).withColumn("_cuts", last_segment)
-        copies = copies.withColumn(SEGMENT, F.explode(F.sequence(F.lit(0), "_cuts"))).drop("_cuts")
-        salted = self.assign(rows).fillna({SEGMENT: 0})
+        n_salts = F.when(self.is_long, self.most_segments).otherwise(1).cast("long")
+        salted = rows.withColumn(SEGMENT, F.pmod(F.xxhash64(*self.order), n_salts))
+        copies = lookup.withColumn(SEGMENT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies, self.partition, how).drop(SEGMENT)
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        renamed = {key: f"_long_{key}" for key in self.keys}
-        same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-        cuts = F.broadcast(self.cuts.withColumnsRenamed(renamed))
-        return rows.join(cuts, same_group, "left").drop(*renamed.values())
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = ROW_ID
+) -> DataFrame:
+    """``Segments.join`` for rows that are cheap to scan; a hot key is spread by ``spread_by``."""
+    return Segments.plan(rows, keys, [spread_by]).join(rows, lookup, how)
+
+
+def _sampled_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int) -> DataFrame:
+    """Per long group, its ``cuts``: the keys and order of a sampled row about every ``segment_rows``."""
+    samples = min(SAMPLES_PER_SEGMENT, segment_rows)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    return (
+        rows.select(*keys, *order)
+        .sample(samples / segment_rows, seed=0)
+        .withColumn(SEGMENT, F.floor(place / samples))
+        .where(F.col(SEGMENT) > 0)
+        .groupBy(*keys, SEGMENT)
+        .agg(F.min(F.struct(*keys, *order)).alias("cut"))
+        .groupBy(*keys)
+        .agg(F.collect_list("cut").alias("cuts"))
+        .where(F.size("cuts") >= SEGMENTS_PER_LONG_GROUP)
+    )
+
+
+def _count_up_to(ascending: Column, value: Column, max_length: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    steps = [2**power for power in reversed(range(max_length.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

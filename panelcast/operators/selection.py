@@ -58,9 +58,9 @@ def rule_condition(panel: DataFrame, rule: str) -> Column:
     return condition
 
 
-def side_condition(panel: DataFrame, rule: str | None, years: Years) -> Column:
+def side_condition(panel: DataFrame, rule: str | None, years: Years, target: str = TARGET) -> Column:
     """The rule if there is one, else the labelled rows of the years."""
-    return rule_condition(panel, rule) if rule else labelled_years(years)
+    return rule_condition(panel, rule) if rule else labelled_years(years, target)
 
 
 def held_out(seed: int, test_share: float = TEST_SHARE, key: str = ROW_ID) -> Column:
@@ -68,17 +68,21 @@ def held_out(seed: int, test_share: float = TEST_SHARE, key: str = ROW_ID) -> Co
     return uniform_draw(seed, key) < test_share
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions is true."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def with_memberships(rows: DataFrame, conditions: Sequence[Column], name: str) -> DataFrame:
     """One copy of a row per condition that is true of it, with the condition's index in ``name``.
 
     Many overlapping selections so cost one scan, which still skips what none of them wants.
     """
     indexes = F.array(*(F.when(condition, i) for i, condition in enumerate(conditions)))
-    wanted = rows.where(reduce(or_, conditions, F.lit(False)))
-    members = wanted.withColumn(name, F.explode(indexes.cast("array<int>")))
+    members = rows.where(any_of(conditions)).withColumn(name, F.explode(indexes.cast("array<int>")))
     return members.where(F.col(name).isNotNull())
 
 
 def pick(index: Column | str, options: Sequence, kind: str) -> Column:
-    """The literal of SQL type ``kind`` that stands at ``index`` in ``options``."""
+    """The constant or column that stands at ``index`` in ``options``, as SQL type ``kind``."""
     return F.get(F.array(*map(F.lit, options)).cast(f"array<{kind}>"), index)

@@ -117,7 +117,7 @@ class Series:
 
         partition = self.segments.partition
         closing = (
-            marked.rows.where(F.col(SEGMENT).isNotNull())
+            marked.rows.where(self.segments.is_long)
             .groupBy(*partition)
             .agg(*(_last_known(name).alias(name) for name in columns))
         )
@@ -130,8 +130,13 @@ class Series:
 
     def tail(self, size: int) -> Self:
         """Only the last ``size`` rows of each segment, to spare windows whose other rows aren't wanted."""
-        marked = self.add({"_in_tail": F.lead(POSITION, size).over(self.window).isNull()})
-        return replace(self, rows=marked.rows.where("_in_tail").drop("_in_tail"))
+        return self._where(F.lead(POSITION, size).over(self.window).isNull())
+
+    def since(self, condition: Column, lead_in: int) -> Self:
+        """Only the rows from ``lead_in`` before the first one that meets the condition."""
+        whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        first = F.min(F.when(condition, F.col(POSITION))).over(whole)
+        return self._where(F.col(POSITION) >= first - lead_in)
 
     def close(self) -> DataFrame:
         """The original rows with the added columns."""
@@ -153,6 +158,9 @@ class Series:
         by_segment = Window.partitionBy(*self.segments.keys).orderBy(SEGMENT)
         return by_segment.rowsBetween(Window.unboundedPreceding, -1)
 
+    def _where(self, condition: Column) -> Self:
+        return replace(self, rows=self.rows.withColumn("_kept", condition).where("_kept").drop("_kept"))
+
     def _running_sum(self, step: Column) -> Column:
         return F.coalesce(F.sum(step).over(self.running), F.lit(0))
 
@@ -168,7 +176,7 @@ class Series:
         keys, partition = self.segments.keys, self.segments.partition
         resumed = [name for name in self.rows.columns if name.startswith(RESUME)]
         tails = materialize(
-            self.rows.where(F.col(SEGMENT).isNotNull())
+            self.rows.where(self.segments.is_long)
             .withColumns({name: self._running_sum(step) for name, step in steps.items()})
             .withColumn(COPY, F.lead(SEGMENT, max(self.lookback, 1)).over(self.window).isNull())
             .where(COPY)

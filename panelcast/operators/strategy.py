@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import exact_mean
 from panelcast.operators.cleaning import valid_rows
-from panelcast.schema import DATE, ENTITY, SIGNAL, TARGET, YEAR, PanelColumns
+from panelcast.schema import DATE, ENTITY, SIGNAL, TARGET, YEAR
 
 TRADING_DAYS = 252
 START_EQUITY = 100.0
@@ -26,21 +26,11 @@ def positions(
     target: str = TARGET,
 ) -> DataFrame:
     """The distinct, complete (date, entity, signal, target) per group, with ``side`` and ``earning``."""
-    quotes = valid_rows(rows.select(*by, date, entity, signal, target), PanelColumns(date, entity))
-    side = F.signum(signal)
-    return (
-        quotes.dropna(subset=[signal, target])
-        .distinct()
-        .select(
-            *by,
-            F.col(date).alias(DATE),
-            F.col(entity).alias(ENTITY),
-            F.col(signal).alias("signal"),
-            F.col(target).alias("outcome"),
-            side.alias("side"),
-            (side * F.col(target)).alias("earning"),
-        )
-    )
+    names = {DATE: date, ENTITY: entity, "signal": signal, "outcome": target}
+    quotes = valid_rows(rows.select(*by, *(F.col(given).alias(name) for name, given in names.items())))
+    complete = quotes.where("signal IS NOT NULL AND outcome IS NOT NULL").distinct()
+    side = F.signum("signal")
+    return complete.withColumns({"side": side, "earning": side * F.col("outcome")})
 
 
 def strategy_positions(rows: DataFrame, sides: Mapping[str, Column], name: str) -> DataFrame:
@@ -113,14 +103,11 @@ def score_signal(rows: DataFrame, by: Sequence[str] = (), **names: str) -> DataF
 
 def compare_ratios(rows: DataFrame, by: str, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Per group, one information ratio column for each named ``(signal, target)``, in one pass."""
-    views = F.array(
-        *(
-            F.struct(F.lit(name).alias("_ratio"), F.col(s).alias("_signal"), F.col(t).alias("_target"))
-            for name, (s, t) in pairs.items()
-        )
-    )
-    stacked = rows.select(by, DATE, ENTITY, F.inline(views))
-    ratios = score_signal(stacked, [by, "_ratio"], signal="_signal", target="_target")
+    views = [
+        F.struct(F.lit(name).alias("_ratio"), F.col(signal).alias(SIGNAL), F.col(target).alias(TARGET))
+        for name, (signal, target) in pairs.items()
+    ]
+    ratios = score_signal(rows.select(by, DATE, ENTITY, F.inline(F.array(*views))), [by, "_ratio"])
     ratio = F.col("information_ratio")
     return ratios.groupBy(by).agg(
         *(F.max(F.when(F.col("_ratio") == name, ratio)).alias(name) for name in pairs)

@@ -1,16 +1,16 @@
 """Jobs that trade on a signal's sign and score the result by its information ratio."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import market_regime
 from panelcast.operators import sectors, strategy
 from panelcast.operators.features import PRICE
-from panelcast.operators.segments import Segments
+from panelcast.operators.segments import salted_join
 from panelcast.plans.stored import flattened_panel, prepared_panel
-from panelcast.schema import DATE, ENTITY, RETURN, ROW_ID, SCORES, SIGNAL, TARGET, YEAR
+from panelcast.schema import DATE, ENTITY, RETURN, SCORES, SIGNAL, TARGET, YEAR
 from panelcast.sources.folders import materialize
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import read_table, small_table
 
 RATIO = "information_ratio"
 COUNTS = ("n_dates", "n_positions")
@@ -65,15 +65,15 @@ def rolling_information_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def ir_by_regime_and_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the signal per sector before, during and after the market crisis."""
     returns = read_table(spark, data_dir, "daily_returns")
-    segments = Segments.plan(returns.withColumnRenamed(TARGET, "outcome"), [ENTITY], [DATE, "outcome"])
-    held = sectors.with_sector(strategy.positions(returns), read_table(spark, data_dir, "entities"), segments)
-    held = materialize(held.withColumn("regime", market_regime(F.year(DATE))))
-
+    rows = sectors.with_sector(returns, read_table(spark, data_dir, "entities"))
     by = ["regime", sectors.SECTOR]
-    ruined = strategy.daily_returns(held, by).where(F.col("log_return").isNull())
-    scored = held.join(materialize(ruined), [*by, DATE], "left_anti")
+    held = materialize(strategy.positions(rows.withColumn("regime", market_regime(F.year(DATE))), by))
+    daily = materialize(strategy.daily_returns(held, by))
+
+    is_scored = F.col("log_return").isNotNull()
+    scored = held.join(daily.where(~is_scored), [*by, DATE], "left_anti")
     breadth = scored.groupBy(*by).agg(F.count_distinct(ENTITY).alias("n_entities"))
-    summary = strategy.summarise(strategy.scored_dates(held, by), by).join(breadth, by)
+    summary = strategy.summarise(daily.where(is_scored), by).join(breadth, by)
     return summary.select(*by, *COUNTS, "n_entities", "annual_return", RATIO)
 
 
@@ -82,7 +82,7 @@ def ir_all_signals(spark: SparkSession, data_dir: str, work_dir: str | None = No
     rows = flattened_panel(spark, data_dir, work_dir).rows
     held = strategy.strategy_positions(rows, {name: F.signum(name) for name in SCORES}, "signal_name")
     # A row without figures per score keeps scores that never trade in the report.
-    every_score = spark.range(1).select(F.explode(F.lit(list(SCORES))).alias("signal_name"))
+    every_score = small_table(spark, zip(SCORES), "signal_name string")
     daily = strategy.scored_dates(held, ["signal_name"]).unionByName(every_score, True)
     return strategy.summarise(daily, ["signal_name"]).select("signal_name", *COUNTS, "annual_return", RATIO)
 
@@ -90,7 +90,7 @@ def ir_all_signals(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def indicator_backtest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Trade on the trend, strength and band indicators beside the news signal, year by year."""
 
-    def side(buy, sell):
+    def side(buy: Column, sell: Column) -> Column:
         return buy.cast("int") - sell.cast("int")
 
     strength, price = F.col("rsi_price_est_14"), F.col(PRICE)
@@ -111,9 +111,8 @@ def indicator_backtest(spark: SparkSession, data_dir: str, work_dir: str | None
 def sector_return_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each entity's return beside that of its sector and of the market on the same date."""
     rows = materialize(_entity_returns(spark, data_dir))
-    segments = Segments.plan(rows, [DATE, sectors.SECTOR], [ROW_ID])
     excess = (F.col(RETURN) - F.col("sector_return")).alias("excess_return")
-    return segments.join(rows, sectors.sector_returns(rows)).select(
+    return salted_join(rows, sectors.sector_returns(rows), [DATE, sectors.SECTOR]).select(
         DATE, ENTITY, sectors.SECTOR, "n_in_sector", RETURN, "market_return", "sector_return", excess
     )
 

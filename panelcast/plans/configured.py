@@ -10,6 +10,7 @@ from panelcast.configuration import RunConfiguration, read_configurations
 from panelcast.models.boosting import ModelSpec
 from panelcast.models.ensemble import Boosting
 from panelcast.models.runs import RunSpec, execute_runs, figures_table
+from panelcast.operators.encoding import numeric_features
 from panelcast.operators.selection import side_condition
 from panelcast.plans.stored import prepared_panel
 from panelcast.plans.training import TEST_SETTINGS
@@ -77,11 +78,18 @@ def _scenarios(
 def _validated_spec(
     panel: DataFrame, configuration: RunConfiguration, set_name: str, features: Sequence[str]
 ) -> RunSpec:
-    mode = configuration.run_mode
+    mode, target = configuration.run_mode, configuration.target
     if mode not in MODE_SETTINGS:
         raise ValueError(f"unknown run mode {mode!r}")
     if unknown := [feature for feature in features if feature not in panel.columns]:
         raise ValueError(f"unknown features {unknown}")
-    train, test = (side_condition(panel, *side) for side in configuration.sides.values())
-    labels = {"config_name": configuration.config_name, "set_name": set_name}
-    return RunSpec(ModelSpec(features, train, MODE_SETTINGS[mode]), test, labels, mode == "test")
+    if not numeric_features(panel, [target]):
+        raise ValueError(f"the target {target!r} is not a numeric column")
+    train, test = (side_condition(panel, *side, target) for side in configuration.sides.values())
+    return RunSpec(
+        ModelSpec(features, train, MODE_SETTINGS[mode], target),
+        test,
+        {"config_name": configuration.config_name, "set_name": set_name},
+        labelled=mode == "test",
+        remove_outliers=configuration.remove_outliers,
+    )

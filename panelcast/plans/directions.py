@@ -36,7 +36,8 @@ def direction_model_test(spark: SparkSession, data_dir: str, work_dir: str | Non
         flag(F.col(PROB_UP) > CALL_THRESHOLD).alias("predicted_up"),
     )
     scored = store(scored, f"{folder}/{PREDICTIONS}")
-    summary = direction_figures(scored, Segments.plan(scored, ["n_train"], [PROB_UP]), "went_up")
+    one_group = scored.withColumn("side", F.lit("test"))
+    summary = direction_figures(one_group, Segments.plan(one_group, ["side"], [PROB_UP]), "went_up")
     summary = summary.select("accuracy", "precision_score", "auc", *CELLS)
     figures = next((row.asDict() for row in summary.collect()), {})
     if model:
@@ -72,7 +73,11 @@ def return_class_model(spark: SparkSession, data_dir: str, work_dir: str | None
     training, testing = _sides(spark, data_dir, work_dir)
     cut = F.lit(training.agg(exact_mean("size")).first()[0]).cast("double")
     features, gained = all_features(spark, data_dir), F.col("went_up") == 1
-    questions = {"gain": (F.lit(True), "went_up"), "if_gain": (gained, "large"), "if_loss": (~gained, "large")}
+    questions = {
+        "gain": (F.lit(True), "went_up"),
+        "if_gain": (gained, "large"),
+        "if_loss": (~gained, "large"),
+    }
     specs = [ModelSpec(features, rows, SMALL_CLASSIFIER, target) for rows, target in questions.values()]
     models = fit_models(training.withColumn("large", flag(F.col("size") > cut)), specs)
 

@@ -67,11 +67,8 @@ def _stored(
 ) -> StoredPanel:
     version = folders.fingerprint(spark, table_path(data_dir, "panel_raw"))
     folder = f"{work_dir or folders.session_folder(spark)}/{name}/{version}"
-    builds = [f"{folder}/{attempt}" for attempt in folders.list_names(spark, folder)]
-    complete = [path for path in builds if folders.exists(spark, f"{path}/{SCHEMA_FILE}")]
-    if complete and not rebuild:
-        path = complete[-1]
-    else:
+    path = None if rebuild else folders.latest_complete(spark, folder, SCHEMA_FILE)
+    if path is None:
         path, rows = f"{folder}/{folders.unique_name()}", build()
         rows.write.partitionBy(YEAR).parquet(path)
         folders.write_json(spark, f"{path}/{SCHEMA_FILE}", rows.schema.jsonValue())

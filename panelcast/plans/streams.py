@@ -11,7 +11,7 @@ from panelcast.operators.selection import TRAIN_YEARS, in_years
 from panelcast.plans.stored import flattened_panel
 from panelcast.schema import FAMILY_SCORES, FILE_NAME, LINE_NO, PANEL, PREDICTION, VALUES, YEAR
 from panelcast.sources.csv_files import lay_out_lines, scan_files
-from panelcast.sources.folders import exists, resumable_folder
+from panelcast.sources.folders import latest_complete, resumable_folder, unique_name
 from panelcast.sources.tables import BATCH_BYTES, read_table, stream_table
 from panelcast.streaming.flatten import FlattenStream, ScoringStream
 from panelcast.streaming.forecasts import ForecastErrorStream, both_feeds
@@ -23,8 +23,10 @@ from panelcast.streaming.strategy import StrategyStream
 def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load CSV files as they land, setting bad lines aside; the archived files land first."""
     job = CsvIngest(spark, resumable_folder(spark, "stream_csv_ingest", work_dir))
-    lines, landing = read_table(spark, data_dir, "panel_lines"), f"{job.folder}/landing"
-    if not exists(spark, f"{landing}/_SUCCESS"):
+    lines = read_table(spark, data_dir, "panel_lines")
+    landing = latest_complete(spark, f"{job.folder}/landing", "_SUCCESS")
+    if landing is None:
+        landing = f"{job.folder}/landing/{unique_name()}"
         lay_out_lines(lines, landing)
     job.catch_up(scan_files(spark, landing, in_parts=True, batch_bytes=BATCH_BYTES))
     panel = job.panel.read() if job.panel.batches() else accepted_records(lines.limit(0))

@@ -1,7 +1,5 @@
 """Jobs that train the next-day return model, forecast with it and store the run."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from panelcast.operators.prepare import prepare_new_rows
 from panelcast.operators.selection import TEST_YEARS, TRAIN_YEARS, in_years, labelled_years
 from panelcast.operators.strategy import score_signal
 from panelcast.plans.stored import all_features, flattened_panel, prepared_panel
-from panelcast.schema import PREDICTION, ROW_ID, ROW_KEY, SCORING_COLUMNS, SIGNAL, TARGET, YEAR
+from panelcast.schema import PREDICTION, ROW_KEY, SCORING_COLUMNS, SIGNAL, TARGET, YEAR
 from panelcast.sources.folders import job_folder, resumable_folder, store
 from panelcast.sources.tables import read_feature_sets, read_table, small_table
 
@@ -136,17 +134,15 @@ def outlier_mask(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 def outlier_filtered_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Test the return model with and without the most unusual tenth of its training rows."""
-    folder = job_folder(spark, "outlier_filtered_model", work_dir)
-    mask = store(outlier_mask(spark, data_dir, work_dir), f"{folder}/mask")
     panel = prepared_panel(spark, data_dir, work_dir).rows
-    panel = panel.join(mask.select(ROW_ID, "is_inlier"), ROW_ID, "left")
-    features, trains = all_features(spark, data_dir), in_years(TRAIN_YEARS)
+    model = ModelSpec(all_features(spark, data_dir), in_years(TRAIN_YEARS), TEST_SETTINGS)
     specs = [
-        RunSpec(ModelSpec(features, used, TEST_SETTINGS), in_years(TEST_YEARS), {"fit_name": name})
-        for name, used in {"all": trains, "inliers": trains & F.col("is_inlier")}.items()
+        RunSpec(model, in_years(TEST_YEARS), {"fit_name": "all"}),
+        RunSpec(model, in_years(TEST_YEARS), {"fit_name": "inliers"}, remove_outliers=True),
     ]
-    figures = figures_table(spark, execute_runs(panel, specs, f"{folder}/runs"), fit_name="string")
-    n_offered = F.lit(mask.count()).cast("long").alias("n_offered")
+    runs = execute_runs(panel, specs, job_folder(spark, "outlier_filtered_model", work_dir))
+    figures = figures_table(spark, runs, fit_name="string")
+    n_offered = F.lit(panel.where(model.trains).count()).cast("long").alias("n_offered")
     test_side = ("n_test", "test_variance", "ir_test")
     return figures.select("fit_name", n_offered, *test_side, "n_train", *ERRORS, "ir_train", "ir_valid")
 

@@ -41,8 +41,7 @@ def lay_out_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
         .withColumn(LINE_TEXT, padded)
         .sortWithinPartitions(*part, LINE_NO)
         .select(*part, LINE_TEXT)
-        .write.mode("append")
-        .partitionBy(*part)
+        .write.partitionBy(*part)
         .text(folder)
     )
 
@@ -73,9 +72,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     """Give the lines of ``scan_files``, or of one batch of its stream, their numbers.
 
     A task numbers the lines of its splits in reading order. Counting the lines of each split then
-    gives the splits' offsets, so the lines themselves are never sorted.
+    gives the splits' offsets, so no task needs a whole file.
     """
-    lines = scanned.withColumn("serial", F.monotonically_increasing_id())
+    # A second scan could split the files differently, so the serial numbers are drawn only once.
+    lines = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("n_lines").over(earlier)) - F.col("first_serial")
     offsets = (

@@ -73,6 +73,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def latest_complete(spark: SparkSession, folder: str, marker: str) -> str | None:
+    """The newest attempt in ``folder`` that holds the file ``marker``, which is written last."""
+    attempts = (f"{folder}/{name}" for name in reversed(list_names(spark, folder)))
+    return next((path for path in attempts if exists(spark, f"{path}/{marker}")), None)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short digest that changes when the files of a table are replaced, added or extended."""
     files, location = _locate(spark, path)

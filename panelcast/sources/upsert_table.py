@@ -89,7 +89,8 @@ class UpsertTable:
         rows = self._scan(everything, schema)
         if self.keys and changes:
             newest = self._scan(changes, schema).groupBy(*self.keys).agg(F.max(BATCH).alias("_newest"))
-            rows = rows.join(newest, list(self.keys), "left")
+            # With a shuffle of its own on both sides, the join is one that Spark can split on a hot key.
+            rows = rows.join(newest.hint("rebalance"), list(self.keys), "left")
             rows = rows.where(F.col("_newest").isNull() | (F.col(BATCH) == F.col("_newest")))
         return rows.select(*schema.names)
 

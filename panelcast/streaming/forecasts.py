@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import month_start
 from panelcast.operators.cleaning import valid_rows, with_year
 from panelcast.operators.matching import FORECAST_ID, MODEL_NAME, distinct_forecasts, first_reports
-from panelcast.operators.segments import Segments
+from panelcast.operators.segments import salted_join
 from panelcast.schema import DATE, PANEL, PREDICTION, ROW_KEY, TARGET, YEAR
 from panelcast.streaming.batches import StreamJob, not_yet_stored, with_stored
 
@@ -42,7 +42,7 @@ class ForecastErrorStream(StreamJob):
         years, touched = {month.year for month in months}, month_start(DATE).isin(months)
         forecasts = self.forecasts.read(years).where(touched)
         outcomes = self.outcomes.read(years).where(touched).drop(YEAR)
-        matched = Segments.plan(forecasts, PANEL.group, [FORECAST_ID]).join(forecasts, outcomes, "left")
+        matched = salted_join(forecasts, outcomes, PANEL.group, "left", FORECAST_ID)
         error = F.col(PREDICTION) - F.col(TARGET)
         figures = matched.groupBy(MODEL_NAME, month_start(DATE).alias(MONTH), YEAR).agg(
             F.count("*").alias("n_forecasts"),

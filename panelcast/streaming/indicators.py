@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import features
 from panelcast.operators.cleaning import valid_rows, with_year, years_of
+from panelcast.operators.segments import salted_join
 from panelcast.operators.series import RESUME
 from panelcast.schema import DATE, ENTITY, RETURN, ROW_ID, ROW_KEY, YEAR
 from panelcast.sources.folders import materialize
@@ -41,33 +42,34 @@ class IndicatorStream(StreamJob):
         self.year_ends = self._table("year_ends", ENTITY, YEAR)
 
     def process(self, arrivals: DataFrame, batch: int) -> None:
-        new = valid_rows(arrivals.select(*INPUTS))
-        open_years = range(min(years_of(new), default=MAXYEAR), MAXYEAR + 1)
-        restarts = new.groupBy(ENTITY).agg(F.min(DATE).alias("restart"))
-        rows = new.withColumn("is_settled", F.lit(False))
+        new = valid_rows(arrivals.select(*INPUTS)).withColumn("is_settled", F.lit(False))
         if self.indicators.batches(before=batch):
-            restarts = materialize(restarts)
+            restarts = materialize(new.groupBy(ENTITY).agg(F.min(DATE).alias("restart")))
+            open_years = range(min(years_of(new), default=MAXYEAR), MAXYEAR + 1)
             affected = self._affected_rows(restarts, open_years, batch)
-            rows = materialize(rows.unionByName(affected, allowMissingColumns=True))
-
-        computed = features.return_series(rows, *FEATURES).close().where("NOT is_settled")
-        working = [name for name in computed.columns if name.startswith("_") and name not in CARRIED]
-        self.indicators.upsert(batch, with_year(computed.drop("is_settled", *working)))
-
-        reopened = self.indicators.read(open_years).join(restarts, ENTITY)
-        reopened = reopened.where(F.col(YEAR) >= F.year("restart")).select(*INPUTS, *CARRIED, YEAR)
-        self.year_ends.upsert(batch, _last_rows(reopened, ENTITY, YEAR).drop("age"))
+            self._compute(materialize(new.unionByName(affected, allowMissingColumns=True)), batch)
+            reopened = salted_join(self.indicators.read(open_years), restarts, [ENTITY])
+            reopened = reopened.where(F.col(YEAR) >= F.year("restart"))
+        else:
+            self._compute(new, batch)
+            reopened = self.indicators.read()
+        self.year_ends.upsert(batch, _last_rows(reopened, ENTITY, YEAR).select(*INPUTS, *CARRIED, YEAR))
 
     def current(self) -> DataFrame:
         """Every row so far with its indicators."""
         rows = self.indicators.read()
         return rows.select(*ROW_KEY, *features.added_columns(rows, rows.select(*INPUTS, YEAR)))
 
+    def _compute(self, rows: DataFrame, batch: int) -> None:
+        computed = features.return_series(rows, *FEATURES).close().where("NOT is_settled")
+        working = [name for name in computed.columns if name.startswith("_") and name not in CARRIED]
+        self.indicators.upsert(batch, with_year(computed.drop("is_settled", *working)))
+
     def _affected_rows(self, restarts: DataFrame, open_years: range, batch: int) -> DataFrame:
         """The stored rows from each restart on, after a settled lead-in that carries the past."""
         recent = self.indicators.read(open_years, before=batch).select(*INPUTS, *CARRIED)
         earlier = self.year_ends.read(range(open_years.start), before=batch).drop(YEAR)
-        history = recent.unionByName(earlier).join(restarts, ENTITY)
+        history = salted_join(recent.unionByName(earlier), restarts, [ENTITY])
         history = history.withColumn("is_settled", F.col(DATE) < F.col("restart"))
 
         is_oldest = F.col("age") == F.max("age").over(Window.partitionBy(ENTITY))

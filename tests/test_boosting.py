@@ -47,7 +47,8 @@ def walk(splits, bins):
 def test_each_tree_is_fitted_to_what_all_earlier_trees_leave():
     rows = examples(600)
     matrix, target = rows[list(FEATURES[:-1])].to_numpy().T, rows.t1_return.to_numpy()
-    ensemble = Growth.begin(blank_ensemble(matrix, target.mean(), QUICK), target.var()).on_one_block(matrix, target)
+    growth = Growth.begin(blank_ensemble(matrix, target.mean(), QUICK), target.var())
+    ensemble = growth.on_one_block(matrix, target)
 
     residuals = target - target.mean()
     for splits, values in zip(ensemble.splits, ensemble.values):

@@ -9,7 +9,9 @@ CONFIGURATIONS = """
 - config_name: quick
   train_years: [2010, 2011, 2012, 2013]
   test_rule: year >= 2014
-  features: [global_all, t0_return, day]
+  features: [global_all, t0_return_1, day]
+  target: t0_return
+  remove_outliers: true
 - config_name: misspelt
   features: [golbal_all]
 """

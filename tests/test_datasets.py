@@ -34,7 +34,8 @@ def test_a_rule_replaces_the_years(rows, rule, years, selected):
 
 
 @pytest.mark.parametrize(
-    "rule", ["year >", " ", "year + 1", "turnover > 1", "*", "max(year) > 1", "day > 5", "1 / (year - 2010) > 0"]
+    "rule",
+    ["year >", " ", "year + 1", "turnover > 1", "*", "max(year) > 1", "day > 5", "1 / (year - 2010) > 0"],
 )
 def test_unusable_rules_are_recognised(rows, rule):
     with pytest.raises(UnusableRule):
@@ -59,7 +60,8 @@ def test_configurations_select_their_rows_and_bad_rules_are_reported(spark, smal
 
 
 def test_layout_puts_numbers_first_and_learns_categories_from_training_rows_only(rows):
-    layout = learn_layout(rows.where("year < 2012"), ["day", "t1_return", "nothing", None, "year", "t1_return"])
+    features = ["day", "t1_return", "nothing", None, "year", "t1_return"]
+    layout = learn_layout(rows.where("year < 2012"), features)
     assert layout.names == ["t1_return", "year", "day_Monday"]
     vectors = dict(rows.select("row_id", layout.vector()).collect())
     assert vectors == {1: [0.1, 2010, 1], 2: [None, 2011, 0], 3: [-0.1, 2012, 0]}

@@ -54,7 +54,11 @@ def test_prepare_needs_no_stored_panel(spark, odd_data):
 
 def test_new_rows_continue_the_history_and_follow_it_on_a_shared_date(spark):
     history = flatten(small_table(spark, [(9, "2018-01-02", "A", 0.1, 0.0)], RAW))
-    feed = [(1, "2018-01-02", "A", 0.2, None), (2, "2018-01-03", "A", 0.3, None), (3, "2018-01-03", "B", 0.4, None)]
+    feed = [
+        (1, "2018-01-02", "A", 0.2, None),
+        (2, "2018-01-03", "A", 0.3, None),
+        (3, "2018-01-03", "B", 0.4, None),
+    ]
     prepared = prepare_new_rows(history, small_table(spark, feed, RAW).drop("t1_return"))
     assert dict(prepared.select("row_id", "t0_return_1").collect()) == {1: 0.1, 2: 0.2, 3: None}
 

@@ -158,7 +158,7 @@ def test_boosting_curve(spark, small_data, train, test):
 
 def test_outlier_filter_drops_training_rows_only(spark, small_data, train, test, tmp_path):
     result = frame(training.outlier_filtered_model(spark, small_data, str(tmp_path))).set_index("fit_name")
-    mask = pq.read_table(next(tmp_path.glob("outlier_filtered_model/*/mask"))).to_pandas()
+    mask = pq.read_table(next(tmp_path.glob(f"**/run=inliers-*/{runs.OUTLIER_MASK}"))).to_pandas()
     inliers = train[train.row_id.isin(mask.row_id[mask.is_inlier])]
     assert len(inliers) == approx(0.9 * len(train), abs=1)
     for name, used in {"all": train, "inliers": inliers}.items():
@@ -181,7 +181,8 @@ def test_each_configuration_gets_its_status(spark, small_data, panel, labelled):
     }
     assert result[result.status != "done"].loc[:, "n_train":].isna().all(axis=None)
     recent = result.set_index("config_name").loc["c_recent"]
-    assert (recent.n_train, recent.n_test) == (labelled.year.isin([2015, 2016]).sum(), sum(panel.year == 2017))
+    assert recent.n_train == labelled.year.isin([2015, 2016]).sum()
+    assert recent.n_test == sum(panel.year == 2017)
     assert recent[["ir_train", "ir_test", "ir_valid", "mse"]].isna().tolist() == [False, True, False, True]
 
 

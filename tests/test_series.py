@@ -87,7 +87,8 @@ def test_long_series_with_long_pauses_matches_the_recurrences(spark, setting, lo
 
 
 def test_columns_may_have_other_names(spark):
-    rows = small_table(spark, [(date(2020, 1, d), 7, d, 0.1) for d in (1, 2)], "d date, id int, n int, r double")
+    values = [(date(2020, 1, day), 7, day, 0.1) for day in (1, 2)]
+    rows = small_table(spark, values, "d date, id int, n int, r double")
     columns = PanelColumns(date="d", entity="id", order=("n",), returns="r")
     result = frame(features.with_features(rows, *features.PANEL_FEATURES, columns=columns)).sort_values("n")
     assert_close(result.r_1, [NAN, 0.1])
