@@ -1,46 +1,27 @@
-"""Fitting and applying gradient-boosted trees with Spark, many models at a time.
-
-Training is data-parallel. The rows are binned once, to a byte per cell. Each pass then sums
-histograms within every partition, shuffles the sums by model and tree level, and chooses the splits
-there; only the chosen splits are collected. Models that are fitted together share these passes.
+"""Fitting gradient-boosted trees, many models at a time.
 
+Training is data-parallel (see ``passes``), and models that are fitted together share their scans.
 MLlib's boosted trees take neither nulls nor an L2 penalty and need a job per level of every tree.
 """
 
 import json
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import batched, groupby
-from operator import iadd, itemgetter
-from typing import Self
+from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelcast.functions.cleaning import flag
 from panelcast.functions.draws import uniform_draw
 from panelcast.functions.statistics import exact_mean, population_variance
+from panelcast.models import passes
 from panelcast.models.ensemble import Boosting, Ensemble, as_matrix
 from panelcast.models.histograms import BLOCK_ROWS, Growth, blank_ensemble
+from panelcast.models.scoring import MODEL, Model
 from panelcast.operators.encoding import Layout, learn_layouts
 from panelcast.operators.selection import any_of, pick
-from panelcast.schema import PREDICTION, ROW_ID, TARGET
-from panelcast.sources.folders import materialize
-
-MODEL = "model"
-
-PIECE_ROWS = 2048
-# A task should hold enough rows to outweigh its histograms, and few enough to be cheap to redo.
-MIN_TASK_ROWS = 8192
-MAX_TASK_ROWS = 2**23
-# With more tasks than this their sums are added in two steps, so that no reducer reads them all.
-MAX_FAN_IN = 64
-SUMS = f"{MODEL} long, level long, task long, type string, sums binary"
+from panelcast.schema import ROW_ID, TARGET
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,43 +33,12 @@ class ModelSpec:
     settings: Boosting = Boosting()
     target: str = TARGET
 
-    @property
+    @cached_property
     def trains(self) -> Column:
         """Whether a row is a training row."""
         return self.train & F.col(self.target).isNotNull()
 
 
-@dataclass(frozen=True, eq=False)
-class Model:
-    """A fitted ensemble with its column layout and a summary of its training target."""
-
-    layout: Layout
-    ensemble: Ensemble
-    n_train: int
-    target_mean: float
-    target_variance: float
-
-    def prediction(self) -> Column:
-        """The forecast for a row that holds the model's features, null ones included."""
-        return _predictions([self], [F.lit(True)])[0]
-
-    def importance(self) -> list[tuple[int, str, int]]:
-        """(index, name, number of splits) of every column, by falling number of splits."""
-        counts = self.ensemble.split_counts()
-        return sorted(zip(range(len(counts)), self.layout.names, counts), key=lambda row: -row[2])
-
-    def to_json(self) -> dict:
-        """Everything needed to score with the model, as plain lists and numbers."""
-        return {**vars(self), "layout": vars(self.layout), "ensemble": self.ensemble.to_json()}
-
-    @classmethod
-    def from_json(cls, saved: dict) -> Self:
-        """The inverse of ``to_json``."""
-        columns = saved["layout"]
-        layout = Layout(tuple(columns["numeric"]), tuple(map(tuple, columns["categories"])))
-        return cls(**{**saved, "layout": layout, "ensemble": Ensemble.from_json(saved["ensemble"])})
-
-
 def fit_model(rows: DataFrame, spec: ModelSpec, key: str = ROW_ID) -> Model | None:
     """Fit one model; None if no row trains it."""
     return fit_models(rows, [spec], key)[0]
@@ -118,72 +68,13 @@ def fit_models(rows: DataFrame, specs: Sequence[ModelSpec], key: str = ROW_ID) -
     large = {index: row for index, row in summaries.items() if row.n > BLOCK_ROWS}
     if large:
         growths = {index: Growth.begin(ensembles[index], row.variance) for index, row in large.items()}
-        n_tasks = _task_count(rows.sparkSession, sum(row.n for row in large.values()))
-        pieces = _binned_pieces(examples, growths, places, n_tasks)
-        try:
-            for number in range(max(growth.n_passes for growth in growths.values())):
-                _run_pass(pieces, n_tasks, growths, number)
-        finally:
-            pieces.unpersist()
+        passes.grow(examples.drop("draw"), growths, places, sum(row.n for row in large.values()))
     return [
         Model(layout, ensembles[index], *summaries[index][1:]) if index in summaries else None
         for index, layout in enumerate(layouts)
     ]
 
 
-def forecast(rows: DataFrame, **models: Model | None) -> DataFrame:
-    """Add each model's prediction under its keyword; no rows if a model had nothing to train on."""
-    if not all(models.values()):
-        return rows.limit(0).withColumns(dict.fromkeys(models, F.lit(None).cast("double")))
-    return rows.withColumns({name: model.prediction() for name, model in models.items()})
-
-
-def with_predictions(rows: DataFrame, models: Sequence[Model], scopes: Sequence[Column]) -> DataFrame:
-    """Each row once per model whose scope holds it, with the ``model`` index and its prediction."""
-    forecasts = F.posexplode_outer(_predictions(models, scopes)).alias(MODEL, PREDICTION)
-    return rows.where(any_of(scopes)).select("*", forecasts).where(F.col(PREDICTION).isNotNull())
-
-
-def staged_errors(rows: DataFrame, model: Model, target: str = TARGET) -> list[float]:
-    """The mean squared error on labelled rows after 0, 1, 2... trees; empty without rows."""
-    ensemble = model.ensemble
-
-    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squares, n_rows = np.zeros(len(ensemble.values) + 1), 0
-        for batch in batches:
-            bins, actual = ensemble.bin(as_matrix(batch[0])), batch[1].to_numpy()
-            margins = ensemble.margins(bins, range(0))
-            for n_trees in range(len(squares)):
-                margins += ensemble.step(n_trees - 1, bins) if n_trees else 0
-                squares[n_trees] += np.sum((actual - ensemble.respond(margins)) ** 2)
-            n_rows += len(actual)
-        stages = np.arange(len(squares), dtype=np.int32)
-        yield pa.record_batch({"n_trees": stages, "squares": squares, "n": [n_rows] * len(stages)})
-
-    inputs = rows.select(model.layout.vector().alias("features"), F.col(target).cast("double"))
-    sums = inputs.mapInArrow(sum_errors, "n_trees int, squares double, n long").where("n > 0")
-    errors = sums.groupBy("n_trees").agg(F.sum("squares") / F.sum("n"))
-    return [mse for _, mse in sorted(errors.collect())]
-
-
-def _predictions(models: Sequence[Model], scopes: Sequence[Column]) -> Column:
-    """An array with each model's forecast, null where the row is outside the model's scope."""
-    shared = Layout.union([model.layout for model in models])
-    scorers = [(model.ensemble, model.layout.places_in(shared)) for model in models]
-
-    @F.arrow_udf("array<double>")
-    def predict(in_scope: pa.Array, vectors: pa.Array) -> pa.Array:
-        wanted, matrix = as_matrix(in_scope) == 1, as_matrix(vectors)
-        forecasts = np.zeros(wanted.shape)
-        for (ensemble, columns), own, chosen in zip(scorers, forecasts, wanted):
-            if chosen.any():
-                own[chosen] = ensemble.predict(matrix[:, chosen][columns])
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(scorers)
-        return pa.ListArray.from_arrays(offsets, pa.array(forecasts.T.ravel(), mask=~wanted.T.ravel()))
-
-    return predict(F.array(*map(flag, scopes)).cast("array<int>"), shared.vector())
-
-
 def _first_block(
     members: DataFrame,
     specs: Sequence[ModelSpec],
@@ -210,89 +101,3 @@ def _first_block(
     by_model = blocks.repartitionById(len(specs), MODEL).groupBy(MODEL)
     begun = by_model.applyInArrow(begin, f"{MODEL} long, ensemble string").collect()
     return {index: Ensemble.from_json(json.loads(saved)) for index, saved in begun}
-
-
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    return max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))
-
-
-def _binned_pieces(
-    examples: DataFrame, growths: Mapping[int, Growth], places: Sequence[list[int]], n_tasks: int
-) -> DataFrame:
-    """Every model's training rows as binned pieces, cached with each model's pieces side by side.
-
-    The cache is filled from a written table, so a lost executor costs only its own share.
-    """
-
-    def bin_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix, targets = as_matrix(batch["features"]), as_matrix(batch["targets"])
-            for index, growth in growths.items():
-                own = ~np.isnan(targets[index])
-                bins, target = growth.ensemble.bin(matrix[:, own][places[index]]), targets[index, own]
-                for start in range(0, len(target), PIECE_ROWS):
-                    piece = slice(start, start + PIECE_ROWS)
-                    cells = {"bins": [bins[:, piece].tobytes()], "target": [target[piece].tobytes()]}
-                    yield pa.record_batch({MODEL: [index], **cells})
-
-    pieces = examples.drop("draw").mapInArrow(bin_pieces, f"{MODEL} long, bins binary, target binary")
-    spread = materialize(pieces).repartitionByRange(n_tasks, MODEL, F.xxhash64("target", "bins"))
-    return spread.sortWithinPartitions(MODEL).persist()
-
-
-def _run_pass(pieces: DataFrame, n_tasks: int, growths: Mapping[int, Growth], number: int) -> None:
-    """Deepen every unfinished tree of every model by one level."""
-    active = {index: growth for index, growth in growths.items() if number < growth.n_passes}
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arriving = (piece for batch in batches for piece in batch.to_pylist() if piece[MODEL] in active)
-        for index, own in groupby(arriving, itemgetter(MODEL)):
-            growth, totals = active[index], {}
-            for bins, target in _blocks(own):
-                margins = growth.ensemble.margins(bins, growth.finished(number))
-                for level, sums in growth.sum_up(number, bins, target, margins).items():
-                    totals[level] = totals[level] + sums if level in totals else sums
-            for level, sums in totals.items():
-                yield _sums_row(index, level, sums)
-
-    def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, level = (part.as_py() for part in key)
-        decision = active[index].decide(number, level, _added(batches)).astype(float)
-        yield pa.record_batch({MODEL: [index], "level": [level], "decision": [decision.tobytes()]})
-
-    partial = pieces.mapInArrow(sum_up, SUMS)
-    if n_tasks > MAX_FAN_IN:
-        neighbours = F.floor(F.col("task") / math.isqrt(n_tasks))
-        partial = partial.groupBy(MODEL, "level", neighbours).applyInArrow(_add_up, SUMS)
-    decided = f"{MODEL} long, level long, decision binary"
-    for index, level, decision in partial.groupBy(MODEL, "level").applyInArrow(decide, decided).collect():
-        active[index].record(number, level, np.frombuffer(decision))
-
-
-def _sums_row(index: int, level: int, sums: np.ndarray) -> pa.RecordBatch:
-    """One row of ``SUMS``, in the narrowest integer type that holds them."""
-    narrow = sums.astype(np.min_scalar_type(min(sums.min(), -sums.max() - 1)))
-    origin = {MODEL: [index], "level": [level], "task": [TaskContext.get().partitionId()]}
-    return pa.record_batch({**origin, "type": [narrow.dtype.str], "sums": [narrow.tobytes()]})
-
-
-def _added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    parts = (
-        np.frombuffer(sums.as_buffer(), kind.as_py())
-        for batch in batches
-        for kind, sums in zip(batch["type"], batch["sums"])
-    )
-    return reduce(iadd, parts, next(parts).astype(np.int64))
-
-
-def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _sums_row(key[0].as_py(), key[1].as_py(), _added(batches))
-
-
-def _blocks(pieces: Iterable[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for block in batched(pieces, BLOCK_ROWS // PIECE_ROWS):
-        targets = [np.frombuffer(piece["target"]) for piece in block]
-        bins = [np.frombuffer(piece["bins"], np.uint8) for piece in block]
-        shaped = [cells.reshape(-1, len(target)) for cells, target in zip(bins, targets)]
-        yield np.hstack(shaped), np.concatenate(targets)

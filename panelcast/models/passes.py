@@ -1,0 +1,131 @@
+"""The training passes as Spark jobs.
+
+The rows are binned once, to a byte per cell. Each pass sums histograms within every partition,
+shuffles the sums by model and tree level, and chooses the splits there; only the chosen splits are
+collected. A pass reads nothing but the binned rows and the trees so far, so its tasks can be redone
+at any time and the lineage never grows.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import batched, groupby
+from operator import iadd, itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.models.ensemble import as_matrix
+from panelcast.models.histograms import BLOCK_ROWS, Growth
+from panelcast.models.scoring import MODEL
+from panelcast.sources.folders import materialize
+
+PIECE_ROWS = 2048
+# A task should hold enough rows to outweigh its histograms, and few enough to be cheap to redo.
+MIN_TASK_ROWS = 8192
+MAX_TASK_ROWS = 2**23
+# With more tasks than this their sums are added in two steps, so that no reducer reads them all.
+MAX_FAN_IN = 64
+SUMS = f"{MODEL} long, level long, task long, type string, sums binary"
+
+
+def grow(
+    examples: DataFrame, growths: Mapping[int, Growth], places: Sequence[list[int]], n_rows: int
+) -> None:
+    """Grow the ensembles in place, all in the same passes over ``n_rows`` training rows in total.
+
+    Model ``i`` reads the ``places[i]`` of the array ``features``, on the rows where the array
+    ``targets`` isn't null at ``i``.
+    """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(cores, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
+    pieces = _binned_pieces(examples, growths, places, n_tasks).persist()
+    try:
+        for number in range(max(growth.n_passes for growth in growths.values())):
+            _run_pass(pieces, n_tasks, growths, number)
+    finally:
+        pieces.unpersist()
+
+
+def _binned_pieces(
+    examples: DataFrame, growths: Mapping[int, Growth], places: Sequence[list[int]], n_tasks: int
+) -> DataFrame:
+    """Every model's training rows as binned pieces, with each model's pieces side by side.
+
+    They are read from a written table, so a lost executor costs only its own share.
+    """
+
+    def bin_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, targets = as_matrix(batch["features"]), as_matrix(batch["targets"])
+            for index, growth in growths.items():
+                own = ~np.isnan(targets[index])
+                bins, target = growth.ensemble.bin(matrix[:, own][places[index]]), targets[index, own]
+                for start in range(0, len(target), PIECE_ROWS):
+                    piece = slice(start, start + PIECE_ROWS)
+                    cells = {"bins": [bins[:, piece].tobytes()], "target": [target[piece].tobytes()]}
+                    yield pa.record_batch({MODEL: [index], **cells})
+
+    pieces = examples.mapInArrow(bin_pieces, f"{MODEL} long, bins binary, target binary")
+    spread = materialize(pieces).repartitionByRange(n_tasks, MODEL, F.xxhash64("target", "bins"))
+    return spread.sortWithinPartitions(MODEL)
+
+
+def _run_pass(pieces: DataFrame, n_tasks: int, growths: Mapping[int, Growth], number: int) -> None:
+    """Deepen every unfinished tree of every model by one level."""
+    active = {index: growth for index, growth in growths.items() if number < growth.n_passes}
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (piece for batch in batches for piece in batch.to_pylist() if piece[MODEL] in active)
+        for index, own in groupby(arriving, itemgetter(MODEL)):
+            growth, totals = active[index], {}
+            for bins, target in _blocks(own):
+                margins = growth.ensemble.margins(bins, growth.finished(number))
+                for level, sums in growth.sum_up(number, bins, target, margins).items():
+                    totals[level] = totals[level] + sums if level in totals else sums
+            for level, sums in totals.items():
+                yield _sums_row(index, level, sums)
+
+    def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, level = (part.as_py() for part in key)
+        decision = active[index].decide(number, level, _added(batches)).astype(float)
+        yield pa.record_batch({MODEL: [index], "level": [level], "decision": [decision.tobytes()]})
+
+    partial = pieces.mapInArrow(sum_up, SUMS)
+    if n_tasks > MAX_FAN_IN:
+        neighbours = F.floor(F.col("task") / math.isqrt(n_tasks))
+        partial = partial.groupBy(MODEL, "level", neighbours).applyInArrow(_add_up, SUMS)
+    decided = f"{MODEL} long, level long, decision binary"
+    for index, level, decision in partial.groupBy(MODEL, "level").applyInArrow(decide, decided).collect():
+        active[index].record(number, level, np.frombuffer(decision))
+
+
+def _sums_row(index: int, level: int, sums: np.ndarray) -> pa.RecordBatch:
+    """One row of ``SUMS``, in the narrowest integer type that holds them."""
+    narrow = sums.astype(np.min_scalar_type(min(sums.min(), -sums.max() - 1)))
+    origin = {MODEL: [index], "level": [level], "task": [TaskContext.get().partitionId()]}
+    return pa.record_batch({**origin, "type": [narrow.dtype.str], "sums": [narrow.tobytes()]})
+
+
+def _added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    parts = (
+        np.frombuffer(sums.as_buffer(), kind.as_py())
+        for batch in batches
+        for kind, sums in zip(batch["type"], batch["sums"])
+    )
+    return reduce(iadd, parts, next(parts).astype(np.int64))
+
+
+def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _sums_row(key[0].as_py(), key[1].as_py(), _added(batches))
+
+
+def _blocks(pieces: Iterable[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for block in batched(pieces, BLOCK_ROWS // PIECE_ROWS):
+        targets = [np.frombuffer(piece["target"]) for piece in block]
+        bins = [np.frombuffer(piece["bins"], np.uint8) for piece in block]
+        shaped = [cells.reshape(-1, len(target)) for cells, target in zip(bins, targets)]
+        yield np.hstack(shaped), np.concatenate(targets)

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.models.boosting import ModelSpec, fit_models, with_predictions
+from panelcast.models.boosting import ModelSpec, fit_models
 from panelcast.models.ensemble import as_matrix
 from panelcast.models.histograms import BLOCK_ROWS, Growth, blank_ensemble
 from panelcast.models.runs import RUNS_PER_WAVE
+from panelcast.models.scoring import with_predictions
 from panelcast.operators.encoding import learn_layout
 from panelcast.operators.segments import salted_join
 from panelcast.schema import ENTITY, PREDICTION, ROW_ID

@@ -12,15 +12,16 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models.boosting import MODEL, Model, ModelSpec, fit_models, with_predictions
+from panelcast.models.boosting import ModelSpec, fit_models
 from panelcast.models.isolation import mark_outliers
-from panelcast.operators.metrics import regression_figures
+from panelcast.models.scoring import MODEL, Model, with_predictions
+from panelcast.operators.metrics import ERRORS, regression_figures
 from panelcast.operators.selection import any_of, pick, with_memberships
 from panelcast.operators.strategy import compare_ratios
 from panelcast.schema import DATE, ENTITY, PREDICTION, ROW_ID, ROW_KEY, SCORING_COLUMNS, SIGNAL, TARGET
@@ -49,9 +50,9 @@ FIGURE_TYPES = {
     "n_columns": "int",
     "n_trees": "int",
     **dict.fromkeys(("train_mean", "train_variance", "train_mse", "test_variance"), "double"),
-    **dict.fromkeys(("r2", "mae", "mse", "correlation", "ir_train", "ir_test", "ir_valid"), "double"),
+    **dict.fromkeys((*ERRORS, "ir_train", "ir_test", "ir_valid"), "double"),
 }
-LABELLED_FIGURES = ("test_variance", "r2", "mae", "mse", "correlation", "ir_test")
+LABELLED_FIGURES = ("test_variance", *ERRORS, "ir_test")
 
 
 class IncompleteRun(FileNotFoundError):
@@ -72,7 +73,7 @@ class RunSpec:
     labelled: bool = True
     remove_outliers: bool = False
 
-    @property
+    @cached_property
     def tests(self) -> Column:
         """Whether a row is forecast."""
         if self.test is None:

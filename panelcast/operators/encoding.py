@@ -49,8 +49,8 @@ class Layout:
 
     def vector(self) -> Column:
         """A row's values as an array of doubles, in which nulls stay null."""
-        numbers = (F.expr(f"double({quoted(name)})") for name in self.numeric)
-        return F.array(*numbers, *self.flags()).cast("array<double>")
+        numbers = ", ".join(f"double({quoted(name)})" for name in self.numeric)
+        return F.concat(F.expr(f"array({numbers})"), F.array(*self.flags())).cast("array<double>")
 
 
 def learn_layout(training: DataFrame, features: Sequence[str]) -> Layout:

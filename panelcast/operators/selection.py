@@ -13,8 +13,6 @@ from pyspark.sql.types import BooleanType
 from panelcast.functions.draws import uniform_draw
 from panelcast.schema import ROW_ID, TARGET, YEAR
 
-TRAIN_YEARS = ("2010", "2011", "2012", "2013")
-TEST_YEARS = ("2014",)
 TEST_SHARE = 0.25
 
 INTEGER = re.compile(r"\s*[+-]?0*[0-9]{1,9}\s*")

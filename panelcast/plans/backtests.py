@@ -7,7 +7,7 @@ from panelcast.functions.dates import market_regime
 from panelcast.operators import sectors, strategy
 from panelcast.operators.features import PRICE
 from panelcast.operators.segments import salted_join
-from panelcast.plans.stored import flattened_panel, prepared_panel
+from panelcast.plans.stored import flattened_rows, prepared_panel
 from panelcast.schema import DATE, ENTITY, RETURN, SCORES, SIGNAL, TARGET, YEAR
 from panelcast.sources.folders import materialize
 from panelcast.sources.tables import read_table, small_table
@@ -79,7 +79,7 @@ def ir_by_regime_and_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ir_all_signals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Try each of the 36 news scores as the trading signal."""
-    rows = flattened_panel(spark, data_dir, work_dir).rows
+    rows = flattened_rows(spark, data_dir, work_dir)
     held = strategy.strategy_positions(rows, {name: F.signum(name) for name in SCORES}, "signal_name")
     # A row without figures per score keeps scores that never trade in the report.
     every_score = small_table(spark, zip(SCORES), "signal_name string")

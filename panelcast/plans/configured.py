@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 
 from panelcast.configuration import RunConfiguration, read_configurations
 from panelcast.models.boosting import ModelSpec
-from panelcast.models.ensemble import Boosting
 from panelcast.models.runs import RunSpec, execute_runs, figures_table
 from panelcast.operators.encoding import numeric_features
 from panelcast.operators.selection import side_condition
+from panelcast.plans.defaults import FORECAST_SETTINGS, TEST_SETTINGS
 from panelcast.plans.stored import prepared_panel
-from panelcast.plans.training import TEST_SETTINGS
 from panelcast.sources.folders import resumable_folder
 from panelcast.sources.tables import read_feature_sets, small_table
 
 log = logging.getLogger(__name__)
 
-MODE_SETTINGS = {"test": TEST_SETTINGS, "eval": Boosting()}
+MODE_SETTINGS = {"test": TEST_SETTINGS, "eval": FORECAST_SETTINGS}
 
 
 def configured_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -13,8 +13,6 @@ from panelcast.operators.cleaning import null_non_finite, with_year
 from panelcast.operators.encoding import align_columns, learn_layout, learn_layouts
 from panelcast.operators.flatten import flatten
 from panelcast.operators.selection import (
-    TEST_YEARS,
-    TRAIN_YEARS,
     UnusableRule,
     held_out,
     in_years,
@@ -23,6 +21,7 @@ from panelcast.operators.selection import (
     side_condition,
     with_memberships,
 )
+from panelcast.plans.defaults import TEST_YEARS, TRAIN_YEARS
 from panelcast.plans.stored import flattened_panel, prepared_panel
 from panelcast.schema import (
     DATE,

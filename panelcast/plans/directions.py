@@ -5,27 +5,31 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import flag
 from panelcast.functions.statistics import exact_mean
-from panelcast.models.boosting import Model, ModelSpec, fit_model, fit_models, forecast
-from panelcast.models.ensemble import Boosting
+from panelcast.models.boosting import ModelSpec, fit_model, fit_models
 from panelcast.models.runs import PREDICTIONS, save_run
+from panelcast.models.scoring import Model, forecast
 from panelcast.operators.metrics import CALL_THRESHOLD, CELLS, PROB_UP, direction_figures
 from panelcast.operators.segments import Segments
-from panelcast.operators.selection import TEST_YEARS, TRAIN_YEARS, labelled_years, pick
+from panelcast.operators.selection import labelled_years, pick
+from panelcast.plans.defaults import (
+    DIRECTION_SETTINGS,
+    SMALL_CLASSIFIER,
+    SMALL_REGRESSOR,
+    TEST_YEARS,
+    TRAIN_YEARS,
+)
 from panelcast.plans.stored import all_features, prepared_panel
 from panelcast.schema import PREDICTION, ROW_KEY, TARGET
 from panelcast.sources.folders import job_folder, store
 
 RETURN_CLASSES = ("large_loss", "small_loss", "small_gain", "large_gain")
-# Daily returns are mostly noise, so where the size is free a small ensemble forecasts best.
-SMALL_REGRESSOR = Boosting(n_trees=120, depth=4)
-SMALL_CLASSIFIER = Boosting(n_trees=120, depth=4, loss="logistic")
 
 
 def direction_model_test(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train a classifier for whether tomorrow brings a gain, and assess it on a later year."""
     training, testing = _sides(spark, data_dir, work_dir)
-    settings = Boosting(loss="logistic")
-    model = fit_model(training, ModelSpec(all_features(spark, data_dir), settings=settings, target="went_up"))
+    spec = ModelSpec(all_features(spark, data_dir), settings=DIRECTION_SETTINGS, target="went_up")
+    model = fit_model(training, spec)
 
     folder = job_folder(spark, "direction_model_test", work_dir)
     scored = forecast(testing, prob_up=model).select(

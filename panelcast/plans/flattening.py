@@ -8,7 +8,7 @@ from panelcast.operators.flatten import fill_groups, flatten, keep_first_counted
 from panelcast.operators.matching import first_reports
 from panelcast.operators.merge import ORIGIN, MergedPanel
 from panelcast.operators.segments import Segments
-from panelcast.plans.stored import flattened_panel, prepared_panel
+from panelcast.plans.stored import flattened_rows, prepared_panel
 from panelcast.schema import (
     FAMILY_SCORES,
     PANEL,
@@ -65,7 +65,7 @@ def panel_validation(spark: SparkSession, data_dir: str, work_dir: str | None =
 def missing_value_profile(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show how much of each column is missing before and after flattening."""
     before = quality.missing_counts(valid_rows(read_table(spark, data_dir, "panel_raw")), VALUES, "raw")
-    after = quality.missing_counts(flattened_panel(spark, data_dir, work_dir).rows, VALUES, "flat")
+    after = quality.missing_counts(flattened_rows(spark, data_dir, work_dir), VALUES, "flat")
     figures = ("n_raw", "missing_raw", "n_flat", "missing_flat", "share_raw", "share_flat")
     return before.join(after, "column_name").select("column_name", *figures)
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from panelcast.models.linear import LeastSquares
 from panelcast.operators import screening
 from panelcast.operators.encoding import numeric_features
-from panelcast.operators.selection import TRAIN_YEARS, in_years, labelled_years
-from panelcast.plans.stored import all_features, flattened_panel, prepared_panel
+from panelcast.operators.selection import in_years, labelled_years
+from panelcast.plans.defaults import TRAIN_YEARS
+from panelcast.plans.stored import all_features, flattened_rows, prepared_panel
 from panelcast.schema import RETURN, SCORES, TARGET
 from panelcast.sources.tables import small_table
 
@@ -84,4 +85,4 @@ def _panel_and_features(
 
 
 def _training_rows(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
-    return flattened_panel(spark, data_dir, work_dir).rows.where(labelled_years(TRAIN_YEARS))
+    return flattened_rows(spark, data_dir, work_dir).where(labelled_years(TRAIN_YEARS))

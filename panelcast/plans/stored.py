@@ -6,6 +6,7 @@ files. With a ``work_dir`` it outlives the application; without one it serves th
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,11 +34,14 @@ def flattened_panel(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, rebuild: bool = False
 ) -> StoredPanel:
     """The flattened raw panel with its year."""
+    place = _Place.of(spark, data_dir, work_dir, "flattened_panel")
+    return place.get_or_build(lambda: _flatten_raw(spark, data_dir), rebuild)
 
-    def build() -> DataFrame:
-        return with_year(flatten(read_table(spark, data_dir, "panel_raw")))
 
-    return _stored(spark, data_dir, work_dir, "flattened_panel", build, rebuild)
+def flattened_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The flattened panel for a single read: as stored, or else only as far as the reader needs it."""
+    stored = _Place.of(spark, data_dir, work_dir, "flattened_panel").get()
+    return stored.rows if stored else _flatten_raw(spark, data_dir)
 
 
 def prepared_panel(
@@ -49,7 +53,7 @@ def prepared_panel(
         flattened = flattened_panel(spark, data_dir, work_dir, rebuild).rows
         return with_features(flattened.drop(YEAR), *PANEL_FEATURES)
 
-    return _stored(spark, data_dir, work_dir, "prepared_panel", build, rebuild)
+    return _Place.of(spark, data_dir, work_dir, "prepared_panel").get_or_build(build, rebuild)
 
 
 def all_features(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
@@ -57,20 +61,34 @@ def all_features(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
     return read_feature_sets(spark, data_dir).get(FULL_FEATURE_SET, ())
 
 
-def _stored(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None,
-    name: str,
-    build: Callable[[], DataFrame],
-    rebuild: bool,
-) -> StoredPanel:
-    version = folders.fingerprint(spark, table_path(data_dir, "panel_raw"))
-    folder = f"{work_dir or folders.session_folder(spark)}/{name}/{version}"
-    path = None if rebuild else folders.latest_complete(spark, folder, SCHEMA_FILE)
-    if path is None:
-        path, rows = f"{folder}/{folders.unique_name()}", build()
+def _flatten_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_year(flatten(read_table(spark, data_dir, "panel_raw")))
+
+
+@dataclass(frozen=True)
+class _Place:
+    """The folder that holds the builds of one panel from one version of the raw data."""
+
+    spark: SparkSession
+    folder: str
+    version: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, work_dir: str | None, name: str) -> Self:
+        version = folders.fingerprint(spark, table_path(data_dir, "panel_raw"))
+        return cls(spark, f"{work_dir or folders.session_folder(spark)}/{name}/{version}", version)
+
+    def get(self) -> StoredPanel | None:
+        path = folders.latest_complete(self.spark, self.folder, SCHEMA_FILE)
+        if path is None:
+            return None
+        schema = StructType.fromJson(folders.read_json(self.spark, f"{path}/{SCHEMA_FILE}"))
+        return StoredPanel(self.spark.read.schema(schema).parquet(path), self.version)
+
+    def get_or_build(self, build: Callable[[], DataFrame], rebuild: bool) -> StoredPanel:
+        if not rebuild and (stored := self.get()):
+            return stored
+        path, rows = f"{self.folder}/{folders.unique_name()}", build()
         rows.write.partitionBy(YEAR).parquet(path)
-        folders.write_json(spark, f"{path}/{SCHEMA_FILE}", rows.schema.jsonValue())
-    schema = StructType.fromJson(folders.read_json(spark, f"{path}/{SCHEMA_FILE}"))
-    return StoredPanel(spark.read.schema(schema).parquet(path), version)
+        folders.write_json(self.spark, f"{path}/{SCHEMA_FILE}", rows.schema.jsonValue())
+        return self.get()

@@ -5,13 +5,25 @@ Given a ``work_dir``, each continues from its checkpoint and handles only the fi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.models.boosting import ModelSpec, forecast
-from panelcast.models.runs import RunSpec, execute_runs
-from panelcast.operators.selection import TRAIN_YEARS, in_years
-from panelcast.plans.stored import flattened_panel
-from panelcast.schema import FAMILY_SCORES, FILE_NAME, LINE_NO, PANEL, PREDICTION, VALUES, YEAR
+from panelcast.models.boosting import ModelSpec, fit_model
+from panelcast.models.runs import FIGURES_FILE, Run, save_run
+from panelcast.models.scoring import forecast
+from panelcast.operators.selection import labelled_years
+from panelcast.plans.defaults import FORECAST_SETTINGS, TRAIN_YEARS
+from panelcast.plans.stored import flattened_rows
+from panelcast.schema import (
+    FAMILY_SCORES,
+    FILE_NAME,
+    LINE_NO,
+    PANEL,
+    PREDICTION,
+    ROW_KEY,
+    TARGET,
+    VALUES,
+    YEAR,
+)
 from panelcast.sources.csv_files import lay_out_lines, scan_files
-from panelcast.sources.folders import latest_complete, resumable_folder, unique_name
+from panelcast.sources.folders import latest_complete, materialize, resumable_folder, unique_name
 from panelcast.sources.tables import BATCH_BYTES, read_table, stream_table
 from panelcast.streaming.flatten import FlattenStream, ScoringStream
 from panelcast.streaming.forecasts import ForecastErrorStream, both_feeds
@@ -63,15 +75,20 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Forecast with a saved model as news rows stream in, revising a day's forecast as it fills."""
-    folder = resumable_folder(spark, "stream_model_scoring", work_dir)
-    history, scores = flattened_panel(spark, data_dir, work_dir).rows, FAMILY_SCORES["global"]
-    # No panel version is passed, so a resumed stream keeps its model even if the history has grown.
-    (run,) = execute_runs(history, [RunSpec(ModelSpec(scores, in_years(TRAIN_YEARS)))], f"{folder}/runs")
-    if run is None:
-        forecasts = forecast(history, prediction=None)
-    else:
-        job = ScoringStream(spark, folder, run.model())
-        job.catch_up(stream_table(spark, data_dir, "panel_unlabeled"))
-        forecasts = job.groups.read()
-    return forecasts.select(*PANEL.group, *scores, PREDICTION)
+    """Forecast with a saved model as news rows stream in, revising a day's forecast as it fills.
+
+    The model is trained on the first start only, so a resumed stream keeps it.
+    """
+    folder, scores = resumable_folder(spark, "stream_model_scoring", work_dir), FAMILY_SCORES["global"]
+    columns = (*PANEL.group, *scores, PREDICTION)
+    saved = latest_complete(spark, f"{folder}/model", FIGURES_FILE)
+    if saved is None:
+        history = flattened_rows(spark, data_dir, work_dir).where(labelled_years(TRAIN_YEARS))
+        training = materialize(history.select(*ROW_KEY, TARGET, *scores))
+        model = fit_model(training, ModelSpec(scores, settings=FORECAST_SETTINGS))
+        if model is None:
+            return forecast(training, prediction=None).select(*columns)
+        saved = save_run(spark, f"{folder}/model/{unique_name()}", model, {}).folder
+    job = ScoringStream(spark, folder, Run.load(spark, saved).model())
+    job.catch_up(stream_table(spark, data_dir, "panel_unlabeled"))
+    return job.groups.read().select(*columns)

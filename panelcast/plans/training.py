@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models.boosting import ModelSpec, fit_model, forecast, staged_errors
-from panelcast.models.ensemble import Boosting
+from panelcast.models.boosting import ModelSpec, fit_model
 from panelcast.models.isolation import mark_outliers
 from panelcast.models.runs import (
     PREDICTIONS,
@@ -15,18 +14,17 @@ from panelcast.models.runs import (
     predictions_table,
     save_run,
 )
+from panelcast.models.scoring import forecast, staged_errors
+from panelcast.operators.metrics import ERRORS
 from panelcast.operators.prepare import prepare_new_rows
-from panelcast.operators.selection import TEST_YEARS, TRAIN_YEARS, in_years, labelled_years
+from panelcast.operators.selection import in_years, labelled_years
 from panelcast.operators.strategy import score_signal
+from panelcast.plans.defaults import FORECAST_SETTINGS, TEST_SETTINGS, TEST_YEARS, TRAIN_YEARS
 from panelcast.plans.stored import all_features, flattened_panel, prepared_panel
 from panelcast.schema import PREDICTION, ROW_KEY, SCORING_COLUMNS, SIGNAL, TARGET, YEAR
 from panelcast.sources.folders import job_folder, resumable_folder, store
 from panelcast.sources.tables import read_feature_sets, read_table, small_table
 
-# Models that are tested against known outcomes are regularised; the others use plain ``Boosting()``.
-TEST_SETTINGS = Boosting(l2=0.5)
-ERRORS = ("r2", "mae", "mse", "correlation")
-
 
 def model_test_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train on past years, forecast a later year, score the forecasts and store a new run."""
@@ -44,7 +42,7 @@ def model_eval_run(spark: SparkSession, data_dir: str, work_dir: str | None = No
     training = prepared_panel(spark, data_dir, work_dir).rows.where(labelled_years(TRAIN_YEARS))
     history = flattened_panel(spark, data_dir, work_dir).rows.drop(YEAR)
     new_rows = prepare_new_rows(history, read_table(spark, data_dir, "panel_unlabeled"))
-    model = fit_model(training, ModelSpec(all_features(spark, data_dir)))
+    model = fit_model(training, ModelSpec(all_features(spark, data_dir), settings=FORECAST_SETTINGS))
 
     folder = job_folder(spark, "model_eval_run", work_dir)
     scored = store(forecast(new_rows, prediction=model), f"{folder}/{PREDICTIONS}")
@@ -59,7 +57,7 @@ def model_eval_run(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def model_train_only(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train on all labelled history and save the model for later use."""
     panel = prepared_panel(spark, data_dir, work_dir).rows
-    spec = RunSpec(ModelSpec(all_features(spark, data_dir)))
+    spec = RunSpec(ModelSpec(all_features(spark, data_dir), settings=FORECAST_SETTINGS))
     folder = job_folder(spark, "model_train_only", work_dir)
     figures = figures_table(spark, execute_runs(panel, [spec], folder, with_train_error=True))
     return figures.selectExpr(
@@ -70,7 +68,7 @@ def model_train_only(spark: SparkSession, data_dir: str, work_dir: str | None =
 def model_reload_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save a run, load it from its folder alone and forecast the whole prepared panel with it."""
     panel = prepared_panel(spark, data_dir, work_dir).rows
-    spec = ModelSpec(all_features(spark, data_dir), in_years(TRAIN_YEARS))
+    spec = ModelSpec(all_features(spark, data_dir), in_years(TRAIN_YEARS), FORECAST_SETTINGS)
     folder = job_folder(spark, "model_reload_scoring", work_dir)
     original, reloaded = fit_model(panel, spec), None
     if original:

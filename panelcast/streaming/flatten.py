@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models.boosting import Model
+from panelcast.models.scoring import Model
 from panelcast.operators.cleaning import REASON, rejected_rows, valid_rows, with_year
 from panelcast.schema import PANEL, PREDICTION, ROW_ID, TARGET, VALUES
 from panelcast.streaming.batches import StreamJob, with_stored

@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models import boosting, per_entity
-from panelcast.models.boosting import Model, ModelSpec, fit_model, fit_models, forecast, staged_errors
+from panelcast.models import boosting, passes, per_entity
+from panelcast.models.boosting import ModelSpec, fit_model, fit_models
 from panelcast.models.ensemble import NO_SPLIT, Boosting
 from panelcast.models.histograms import BLOCK_ROWS, Growth, blank_ensemble
+from panelcast.models.scoring import Model, forecast, staged_errors
 from tests.support import assert_same, frame
 
 FEATURES = ("a", "b", "c", "sparse", "constant", "empty", "colour")
@@ -95,9 +96,9 @@ def test_passes_over_many_partitions_give_the_model_of_one_block(spark, monkeypa
         ModelSpec(FEATURES, F.col("c") > 5),
     ]
     *whole, without_rows = fit_models(rows, specs)
-    monkeypatch.setattr(boosting, "BLOCK_ROWS", 2 * boosting.PIECE_ROWS)
-    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 5000)
-    monkeypatch.setattr(boosting, "MAX_FAN_IN", 2)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 2 * passes.PIECE_ROWS)
+    monkeypatch.setattr(passes, "MAX_TASK_ROWS", 5000)
+    monkeypatch.setattr(passes, "MAX_FAN_IN", 2)
     *spread, _ = fit_models(rows.repartition(7), specs)
 
     assert without_rows is None

@@ -1,21 +1,72 @@
-"""Every job whose result SQL can state returns exactly that."""
+"""Every job whose result SQL can state returns exactly that, and every job copes with empty tables.
+
+On tables this small the jobs mostly wait for Spark, so each group of tests runs them side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from panelcast.operators.segments import LONG_GROUP_SETTING
 from panelcast.plans.catalog import JOBS
 from panelcast.plans.sql import definition_names
+from panelcast.plans.stored import prepared_panel
 from tests.support import assert_same, stated
 
 STATED = [name for name in JOBS if name in definition_names()]
+# Reports that list their subjects even without data.
+ROWS_WITHOUT_DATA = {
+    "information_ratio": 1,
+    "period_split": 3,
+    "configured_runs": 9,
+    "ir_all_signals": 36,
+    "missing_value_profile": 38,
+    "feature_target_screen": 77,
+    "generated_feature_screen": 740,
+    "feature_correlations": 2926,
+}
+
+
+def run_jobs(session, names, data_dir):
+    """Each job's result as a finished future, which raises if the job did."""
+    prepared_panel(session, data_dir)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(session, data_dir).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_generated_tables(spark, small_data):
+    return run_jobs(spark, STATED, small_data)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_data):
+    cutting = spark.newSession()
+    cutting.conf.set(LONG_GROUP_SETTING, "24")
+    return run_jobs(cutting, STATED, odd_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_data):
+    return run_jobs(spark, JOBS, empty_data)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, small_data, name):
-    assert_same(JOBS[name](spark, small_data), stated(name, small_data))
+def test_generated_tables(on_generated_tables, small_data, name):
+    assert_same(on_generated_tables[name].result(), stated(name, small_data))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_hot_keys_cut(spark, odd_data, setting, name):
-    setting(LONG_GROUP_SETTING, "24")
-    assert_same(JOBS[name](spark, odd_data), stated(name, odd_data))
+def test_odd_rows_with_hot_keys_cut(on_odd_rows, odd_data, name):
+    assert_same(on_odd_rows[name].result(), stated(name, odd_data))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ["ir_all_signals", "generated_feature_screen"])
+def test_a_single_read_needs_no_stored_panel(spark, odd_data, tmp_path, name):
+    assert_same(JOBS[name](spark, odd_data, str(tmp_path)), stated(name, odd_data))
+    assert not list(tmp_path.iterdir())

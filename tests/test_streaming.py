@@ -110,7 +110,7 @@ def test_scoring_keeps_its_model_and_revises_forecasts(spark, odd_data, tmp_path
         deliver_third(odd_data, tmp_path, "panel_unlabeled", number)
         result = streams.stream_model_scoring(spark, str(tmp_path), f"{tmp_path}/work")
 
-    (folder,) = tmp_path.glob("work/stream_model_scoring/runs/*/run=*")
+    (folder,) = tmp_path.glob("work/stream_model_scoring/model/*")
     model = Run.load(spark, str(folder)).model()
     flattened = stated("align_unlabeled_columns | valid_rows | filled_rows | first_per_target", odd_data)
     expected = spark.createDataFrame(flattened).withColumn("prediction", model.prediction())
