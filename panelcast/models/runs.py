@@ -10,7 +10,7 @@ import io
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 from typing import Any, Self
@@ -188,7 +188,12 @@ def _with_rows(panel: DataFrame, specs: Mapping[str, RunSpec]) -> list[tuple[str
         F.bool_or(spec.model.trains) & (F.bool_or(spec.tests) | F.lit(spec.test is None))
         for spec in specs.values()
     ]
-    return [item for item, has_rows in zip(specs.items(), panel.agg(*usable).first()) if has_rows]
+    found = _rows_in_use(panel, specs.values()).agg(*usable).first()
+    return [item for item, has_rows in zip(specs.items(), found) if has_rows]
+
+
+def _rows_in_use(panel: DataFrame, specs: Iterable[RunSpec]) -> DataFrame:
+    return panel.where(any_of(spec.model.trains | spec.tests for spec in specs))
 
 
 def _execute_wave(
@@ -234,7 +239,7 @@ def _without_outliers(
     """The panel with a column per mask, and the wave's models restricted to their mask's inliers."""
     fits = {key: spec.model for key, spec in wave.items()}
     if masks:
-        panel = panel.where(any_of(spec.model.trains | spec.tests for spec in wave.values()))
+        panel = _rows_in_use(panel, wave.values())
         for number, (key, mask) in enumerate(masks.items()):
             mark = f"_is_inlier_{number}"
             panel = panel.join(mask.select(ROW_ID, F.col("is_inlier").alias(mark)), ROW_ID, "left")

@@ -10,6 +10,7 @@ from panelcast.functions.cleaning import quoted
 from panelcast.functions.csv_fields import is_present_sql, number_sql, split_fields, text_sql
 from panelcast.operators.segments import salted_join
 from panelcast.schema import CSV_FIELDS, CSV_HEADER, FILE_NAME, LINE_NO, LINE_TEXT, ROW_ID
+from panelcast.sources.folders import materialize
 
 KIND = "kind"
 LOADED_KINDS = ("short", "complete")
@@ -46,13 +47,14 @@ def records(classified: DataFrame, schema: StructType = CSV_FIELDS) -> DataFrame
 
 def with_row_ids(loaded: DataFrame) -> DataFrame:
     """Replace file name and line number by a ``row_id`` that ascends through the files by name."""
+    loaded = materialize(loaded)
     earlier = Window.orderBy(FILE_NAME).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         loaded.groupBy(FILE_NAME)
         .agg(F.max(LINE_NO).alias("n_lines"))
         .select(FILE_NAME, F.zeroifnull(F.sum("n_lines").over(earlier)).alias("offset"))
     )
-    placed = salted_join(loaded, offsets, [FILE_NAME], spread_by=LINE_NO)
+    placed = salted_join(loaded, materialize(offsets), [FILE_NAME], spread_by=LINE_NO)
     fields = [name for name in loaded.columns if name not in (FILE_NAME, LINE_NO)]
     return placed.select((F.col("offset") + F.col(LINE_NO)).alias(ROW_ID), *fields)
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import quoted
 from panelcast.operators import csv_lines
+from panelcast.operators.prepare import prepare
 from panelcast.operators.selection import pick
 from panelcast.plans.stored import prepared_panel
 from panelcast.schema import LINE_TEXT, YEAR
 from panelcast.sources import csv_files
-from panelcast.sources.folders import job_folder, materialize, store
+from panelcast.sources.folders import job_folder, store
 from panelcast.sources.tables import read_table, table_path
 
 
@@ -21,10 +22,10 @@ def load_csv_files(spark: SparkSession, path: str, quarantine: str, in_parts: bo
     return csv_lines.records(classified).drop(LINE_TEXT)
 
 
-def import_csv_files(spark: SparkSession, path: str, data_dir: str, in_parts: bool = False) -> DataFrame:
+def import_csv_files(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
     """Create the ``panel_raw`` table of a data folder from CSV files, in file and line order."""
-    loaded = load_csv_files(spark, path, table_path(data_dir, "over_long_lines"), in_parts)
-    return store(csv_lines.with_row_ids(materialize(loaded)), table_path(data_dir, "panel_raw"))
+    loaded = load_csv_files(spark, path, table_path(data_dir, "over_long_lines"))
+    return store(csv_lines.with_row_ids(loaded), table_path(data_dir, "panel_raw"))
 
 
 def csv_read_panel(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -44,12 +45,10 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.column_types(csv_lines.classify(read_table(spark, data_dir, "panel_lines")))
 
 
-def prepare_from_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Take the archived CSV files all the way to a prepared panel: load, flatten, add features."""
-    folder = job_folder(spark, "prepare_from_csv", work_dir)
-    csv_files.lay_out_lines(read_table(spark, data_dir, "panel_lines"), f"{folder}/files")
-    import_csv_files(spark, f"{folder}/files", folder, in_parts=True)
-    return prepared_panel(spark, folder, folder).rows
+def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the archived CSV lines all the way to a prepared panel: parse, flatten, add features."""
+    loaded = csv_lines.records(csv_lines.classify(read_table(spark, data_dir, "panel_lines")))
+    return prepare(csv_lines.with_row_ids(loaded.drop(LINE_TEXT)))
 
 
 def prepared_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
