@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from panelcast.schema import YEAR
 from panelcast.sources.folders import exists, list_names, read_json, unique_name, write_json
@@ -95,5 +95,6 @@ class UpsertTable:
         return rows.select(*schema.names)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        numbered = StructType([*schema, StructField(BATCH, LongType())])
+        reader = self.spark.read.schema(numbered).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))

@@ -239,13 +239,17 @@ def test_training_spans(spark, small_data, labelled):
         assert figures.ir_test == approx(plain_ratio(labelled[labelled.year == 2017]))
 
 
-def test_walk_forward_forecasts_every_year_from_the_four_before(spark, small_data, labelled):
-    result = frame(studies.walk_forward_forecasts(spark, small_data))
+def test_walk_forward_forecasts_every_year_from_the_four_before(spark, small_data, labelled, tmp_path):
+    result = frame(studies.walk_forward_forecasts(spark, small_data, str(tmp_path)))
+    backtest = frame(studies.walk_forward_backtest(spark, small_data, str(tmp_path))).set_index("year")
     assert sorted(result.row_id) == sorted(labelled.row_id[labelled.year > 2005])
     assert result.prediction.corr(result.t1_return) > 0.15
+    assert len(list(tmp_path.glob(f"**/{runs.MODEL_FILE}"))) == len(backtest) == result.year.nunique()
     for year, own in result.groupby("year"):
         earlier = labelled.t1_return[labelled.year.between(year - 4, year - 1)]
         assert (own.n_train.iloc[0], own.baseline.iloc[0]) == (len(earlier), approx(earlier.mean()))
+        assert backtest.ir_signal[year] == approx(plain_ratio(labelled[labelled.year == year]))
+        assert backtest.ir_model[year] == approx(plain_ratio(own, signal="prediction"))
 
 
 def test_regime_models(spark, small_data, labelled):
