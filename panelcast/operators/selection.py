@@ -77,8 +77,8 @@ def with_memberships(rows: DataFrame, conditions: Sequence[Column], name: str) -
     Many overlapping selections so cost one scan, which still skips what none of them wants.
     """
     indexes = F.array(*(F.when(condition, i) for i, condition in enumerate(conditions)))
-    members = rows.where(any_of(conditions)).withColumn(name, F.explode(indexes.cast("array<int>")))
-    return members.where(F.col(name).isNotNull())
+    members = rows.where(any_of(conditions)).withColumn(name, indexes.cast("array<int>"))
+    return members.withColumn(name, F.explode_outer(name)).where(F.col(name).isNotNull())
 
 
 def pick(index: Column | str, options: Sequence, kind: str) -> Column:

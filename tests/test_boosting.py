@@ -14,6 +14,7 @@ from panelcast.models.boosting import ModelSpec, fit_model, fit_models
 from panelcast.models.ensemble import NO_SPLIT, Boosting
 from panelcast.models.histograms import BLOCK_ROWS, Growth, blank_ensemble
 from panelcast.models.scoring import Model, forecast, staged_errors
+from panelcast.sources.folders import materialize
 from tests.support import assert_same, frame
 
 FEATURES = ("a", "b", "c", "sparse", "constant", "empty", "colour")
@@ -31,7 +32,7 @@ def examples(n_rows, seed=0):
 
 
 def table(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+    return materialize(spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False)))
 
 
 def walk(splits, bins):
@@ -99,6 +100,14 @@ def test_passes_over_many_partitions_give_the_model_of_one_block(spark, monkeypa
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 2 * passes.PIECE_ROWS)
     monkeypatch.setattr(passes, "MAX_TASK_ROWS", 5000)
     monkeypatch.setattr(passes, "MAX_FAN_IN", 2)
+    run_pass = passes._run_pass
+
+    def lose_the_cache_midway(pieces, n_tasks, growths, number):
+        if number == 2:
+            spark.catalog.clearCache()
+        run_pass(pieces, n_tasks, growths, number)
+
+    monkeypatch.setattr(passes, "_run_pass", lose_the_cache_midway)
     *spread, _ = fit_models(rows.repartition(7), specs)
 
     assert without_rows is None

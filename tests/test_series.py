@@ -10,6 +10,7 @@ import pytest
 from panelcast.operators import features
 from panelcast.operators.segments import LONG_GROUP_SETTING
 from panelcast.schema import PanelColumns
+from panelcast.sources.folders import materialize
 from panelcast.sources.tables import small_table
 from tests.support import frame
 
@@ -20,7 +21,8 @@ COLUMNS = "row_id long, trade_date date, entity_id string, t0_return double"
 def featured(spark, values, *wanted, **options):
     """The features of one entity's values, three to a date, in series order."""
     rows = [(i, date(2010, 1, 1) + timedelta(i // 3), "A", value) for i, value in enumerate(values)]
-    result = features.with_features(small_table(spark, rows[::-1], COLUMNS), *wanted, **options)
+    table = materialize(small_table(spark, rows[::-1], COLUMNS))
+    result = features.with_features(table, *wanted, **options)
     return frame(result).sort_values("row_id", ignore_index=True)
 
 
