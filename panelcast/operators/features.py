@@ -21,6 +21,7 @@ from panelcast.schema import PANEL, YEAR, PanelColumns
 PRICE = "price_est"
 LOG_GROWTH = "_log_growth"
 
+# The sizes of the standard features: starting price, lags, and the windows of bands and smoothing.
 START_PRICE = 100.0
 LAG_COUNT = 29
 RECENT_LAGS = 5

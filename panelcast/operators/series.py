@@ -20,7 +20,8 @@ POSITION = "_position"
 COPY = "_copy"
 RESUME = "_resume_"
 
-LOOKBACK = 4100
+# Enough for one block of the decayed sums behind 14- and 28-row exponential averages.
+LOOKBACK = 4096
 # Weights within a block span at most e^320, which neither overflows nor underflows a double.
 BLOCK_LOG_RANGE = 320
 

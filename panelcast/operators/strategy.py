@@ -13,6 +13,7 @@ from panelcast.functions.statistics import exact_mean
 from panelcast.operators.cleaning import valid_rows
 from panelcast.schema import DATE, ENTITY, SIGNAL, TARGET, YEAR
 
+# Trading days in a year, by which daily figures are annualised.
 TRADING_DAYS = 252
 START_EQUITY = 100.0
 

@@ -15,6 +15,7 @@ from panelcast.sources.tables import read_table, small_table
 RATIO = "information_ratio"
 COUNTS = ("n_dates", "n_positions")
 
+# The customary bounds of the relative strength index.
 OVERSOLD, OVERBOUGHT = 30, 70
 # A price has left its band only beyond this share of itself, which keeps float noise from trading.
 BAND_MARGIN = 1e-6

@@ -22,10 +22,22 @@ from panelcast.plans import (
 )
 
 MODULES = (
-    *(ingest, flattening, indicators, datasets, backtests, assessment, screens),
-    *(training, configured, directions, studies, search, streams),
+    ingest,
+    flattening,
+    indicators,
+    datasets,
+    screens,
+    training,
+    configured,
+    directions,
+    studies,
+    search,
+    backtests,
+    assessment,
+    streams,
 )
 
+# A job is a public function of these modules that takes a session and a data folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in MODULES
