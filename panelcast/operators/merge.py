@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.cleaning import REASON, rejected_rows, valid_rows, with_year, years_of
 from panelcast.operators.flatten import flatten, keep_first
 from panelcast.operators.segments import salted_join
-from panelcast.schema import PANEL, ROW_ID, YEAR
+from panelcast.schema import DATE, PANEL, ROW_ID, YEAR
 from panelcast.sources.folders import materialize
 from panelcast.sources.upsert_table import UpsertTable
 
@@ -42,8 +42,9 @@ class MergedPanel:
         self.updates.upsert(self.updates.next_batch(), with_year(valid_rows(delivered)))
 
         touched = materialize(valid_rows(updates.select(*PANEL.group)).distinct())
-        history = valid_rows(self.raw).withColumn(ORIGIN, F.lit(RAW))
-        received = self.updates.read(years_of(touched)).drop(YEAR).withColumn(ORIGIN, F.lit(UPDATE))
+        years = years_of(touched)
+        history = valid_rows(self.raw).where(F.year(DATE).isin(years)).withColumn(ORIGIN, F.lit(RAW))
+        received = self.updates.read(years).drop(YEAR).withColumn(ORIGIN, F.lit(UPDATE))
         sources = materialize(salted_join(history.unionByName(received), touched, PANEL.group))
         merged = flatten(sources, replace(PANEL, order=(ORIGIN, ROW_ID)))
         self.table.upsert(self.table.next_batch(), with_year(merged.withColumn("touched", F.lit(True))))
