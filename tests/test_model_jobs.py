@@ -230,6 +230,18 @@ def test_repeated_splits_differ_and_more_repeats_keep_the_earlier_ones(spark, ti
         assert figures.ir_train == approx(plain_ratio(rows[~rows.row_id.isin(scored.row_id)]))
 
 
+def test_a_repeat_with_an_empty_side_is_still_listed(spark, tiny_data, tmp_path):
+    raw = pq.read_table(f"{tiny_data}/panel_raw.parquet")
+    first = stated("flatten_panel | training_rows", tiny_data)["row_id"]
+    labelled = raw.filter(pc.and_(pc.is_in(raw["row_id"], first), pc.is_finite(raw["t1_return"])))
+    pq.write_table(labelled.slice(0, 2), tmp_path / "panel_raw.parquet")
+    shutil.copy(f"{tiny_data}/feature_sets.parquet", tmp_path)
+    result = frame(studies.repeated_holdout_study(spark, str(tmp_path), n_repeats=8))
+    assert sorted(result.repeat_no) == list(range(1, 9)) and set(result.n_rows) == {2}
+    assert result.mse.notna().tolist() == (result.n_test == 1).tolist()
+    assert 0 < result.mse.count() < 8
+
+
 def test_training_spans(spark, small_data, labelled):
     result = frame(studies.training_span_study(spark, small_data, first_years=[2014, 2016, 2017]))
     assert len(result) == 6
