@@ -1,27 +1,38 @@
 """Folders and small files on the storage that the whole cluster shares.
 
-Nothing here overwrites or deletes. Every write goes to a new folder and counts only once it is
-complete, so a job that was stopped can simply be started again.
+Nothing here overwrites. Every write goes to a new folder and counts only once it is complete, so a
+job that was stopped can simply be started again. Only ``releasing_scratch`` deletes, and only the
+folder that it made itself.
 """
 
 import hashlib
 import json
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def session_folder(spark: SparkSession) -> str:
-    """This application's own folder below ``spark.checkpoint.dir``."""
+    """This application's own folder below ``spark.checkpoint.dir``.
+
+    Only a session that runs in one process may leave that unset; it then gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not SINGLE_PROCESS_MASTER.fullmatch(context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
         root = context.getCheckpointDir()
@@ -51,7 +62,32 @@ def store(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
-    return store(rows, job_folder(rows.sparkSession, "scratch"))
+    return store(rows, _scratch_path(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``steps``, and release the tables that they needed on the way."""
+    path = _scratch_path(spark)
+    with releasing_scratch(spark):
+        return store(steps(), path)
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put what this thread materializes in a new folder, and remove that folder on leaving."""
+    folder = _scratch_path(spark)
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        files.delete(location, True)
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    return job_folder(spark, "scratch", _scratch_folder.get())
 
 
 def _locate(spark: SparkSession, path: str):
@@ -80,11 +116,24 @@ def latest_complete(spark: SparkSession, folder: str, marker: str) -> str | None
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest that changes when the files of a table are replaced, added or extended."""
+    """A short digest of the path, length and modification time of every data file of a table."""
     files, location = _locate(spark, path)
-    names = sorted(spark.read.text(path).inputFiles())
-    size = files.getContentSummary(location).getLength()
-    return short_digest([names, size, files.getFileStatus(location).getModificationTime()])
+    listing, found = files.listFiles(location, True), []
+    while listing.hasNext():
+        status = listing.next()
+        file = status.getPath().toString()
+        if not file.rpartition("/")[2].startswith(("_", ".")):
+            found.append((file, status.getLen(), status.getModificationTime()))
+    return short_digest(sorted(found))
+
+
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark just wrote to ``folder`` the ending that their content calls for."""
+    files, location = _locate(spark, folder)
+    for name in list_names(spark, folder):
+        renamed = location.suffix(f"/{name.removesuffix(old)}{new}")
+        if name.endswith(old) and not files.rename(location.suffix(f"/{name}"), renamed):
+            raise OSError(f"can't rename {folder}/{name}")
 
 
 def short_digest(content: Any) -> str:
