@@ -12,6 +12,7 @@ from panelcast.plans.catalog import JOBS
 from panelcast.plans.configured import run_configurations
 from panelcast.plans.ingest import import_csv_files
 from panelcast.session import build_session
+from panelcast.sources.folders import SHARED_FOLDER_SETTING, releasing_scratch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,11 +24,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    result = _execute(build_session(options.master), options)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    spark = build_session(options.master, {SHARED_FOLDER_SETTING: options.scratch} if options.scratch else {})
+    with releasing_scratch(spark):
+        result = _execute(spark, options)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
 
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -45,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--data", required=True, help="folder of the input tables")
     common.add_argument("--output", help="write the result to this new Parquet table")
     common.add_argument("--master", help="Spark master, if not given by spark-submit")
+    common.add_argument("--scratch", help=f"shared folder for intermediate tables, if not {SHARED_FOLDER_SETTING}")
     storing = argparse.ArgumentParser(add_help=False, parents=[common])
     storing.add_argument("--work", help="folder for stored panels, runs and checkpoints")
 

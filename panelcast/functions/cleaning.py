@@ -1,6 +1,6 @@
 """Expressions that turn unusable values into nulls."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -11,6 +11,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def finite_sql(value: str) -> str:
     """SQL for ``value`` with NaN and infinities as null; Spark ranks NaN above infinity."""
     return f"if(abs({value}) < double('inf'), {value}, NULL)"

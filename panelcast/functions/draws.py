@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SHUFFLE_ROUNDS = 24
+
 
 def uniform_draw(seed: int, *keys: Column | str) -> Column:
     """A number in [0, 1) fixed by the seed and the row's keys.
@@ -11,3 +13,17 @@ def uniform_draw(seed: int, *keys: Column | str) -> Column:
     draws the same numbers.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *keys), 11) / float(2**53)
+
+
+def shuffled_place(place: Column, n_places: int, key: Column) -> Column:
+    """Where a random permutation of ``range(n_places)``, fixed by ``key``, sends a place.
+
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012): each round pairs all places off
+    and swaps a pair on a coin flip that both can compute. No row needs to see another.
+    """
+
+    def swap(current: Column, number: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, number), F.lit(n_places)) - current, F.lit(n_places))
+        return F.when(F.xxhash64(key, number, F.greatest(current, partner)) < 0, partner).otherwise(current)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), place.cast("long"), swap)

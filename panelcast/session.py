@@ -12,11 +12,10 @@ SETTINGS = {
     # Recording a call site for every column expression is slow on a panel this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Fused code for the panel's 41 columns is a single method that the JVM compiles late or never.
+    "spark.sql.codegen.maxFields": "30",
 }
 
-FUSED_FIELDS_SETTING = "spark.sql.codegen.maxFields"
-FUSED_FIELDS = 30
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,13 +23,3 @@ def build_session(
     """Start or join a session; leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("panelcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def suit_wide_rows(spark: SparkSession) -> None:
-    """Keep Spark from fusing operators on wide rows, unless the session has its own limit.
-
-    Fused code for the panel's 41 columns is a single method that the JVM compiles late or never.
-    Code generated per operator is split into small methods and scans the panel several times faster.
-    """
-    if spark.conf.get(FUSED_FIELDS_SETTING, None) is None:
-        spark.conf.set(FUSED_FIELDS_SETTING, FUSED_FIELDS)

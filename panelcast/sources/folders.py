@@ -1,8 +1,8 @@
 """Folders and small files on the storage that the whole cluster shares.
 
 Nothing here overwrites. Every write goes to a new folder and counts only once it is complete, so a
-job that was stopped can simply be started again. Only ``releasing_scratch`` deletes, and only the
-folder that it made itself.
+job that was stopped can simply be started again. Only ``OwnFiles`` deletes, and only what it
+made itself.
 """
 
 import hashlib
@@ -10,7 +10,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -60,6 +60,42 @@ def store(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class OwnFiles:
+    """Makes folders and files, and can later remove those that it made."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new_folder(self, parent: str) -> str:
+        """Make a folder with a name of its own in ``parent``."""
+        folder = f"{parent}/{unique_name()}"
+        files, location = _locate(self._spark, folder)
+        files.mkdirs(location)
+        self._made.add(folder)
+        return folder
+
+    def write_parts(self, rows: DataFrame, path: str, split_by: str) -> list[str]:
+        """Write a new Parquet table with a folder per value of a column, and return those folders' names."""
+        rows.write.partitionBy(split_by).parquet(path)
+        parts = [name for name in list_names(self._spark, path) if name.startswith(f"{split_by}=")]
+        self._made.update([path, *(f"{path}/{part}" for part in parts)])
+        return parts
+
+    def write_json(self, path: str, content: Any) -> None:
+        """Create a small JSON file."""
+        write_json(self._spark, path, content)
+        self._made.add(path)
+
+    def release(self, keep: Collection[str] = ()) -> None:
+        """Remove what was made here, except ``keep`` and the folders that directly hold those."""
+        unwanted = self._made.difference(keep, (path.rpartition("/")[0] for path in keep))
+        for path in unwanted:
+            files, location = _locate(self._spark, path)
+            files.delete(location, True)
+        self._made -= unwanted
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     return store(rows, _scratch_path(rows.sparkSession))
@@ -73,17 +109,16 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
 
 
 @contextmanager
-def releasing_scratch(spark: SparkSession) -> Iterator[None]:
-    """Put what this thread materializes in a new folder, and remove that folder on leaving."""
-    folder = _scratch_path(spark)
-    files, location = _locate(spark, folder)
-    files.mkdirs(location)
+def releasing_scratch(spark: SparkSession) -> Iterator[str]:
+    """A new folder that also takes what this thread materializes, and is removed on leaving."""
+    own = OwnFiles(spark)
+    folder = own.new_folder(_scratch_folder.get() or f"{session_folder(spark)}/scratch")
     outer = _scratch_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scratch_folder.reset(outer)
-        files.delete(location, True)
+        own.release()
 
 
 def _scratch_path(spark: SparkSession) -> str:
@@ -109,6 +144,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def latest_complete(spark: SparkSession, folder: str, marker: str) -> str | None:
     """The newest attempt in ``folder`` that holds the file ``marker``, which is written last."""
     attempts = (f"{folder}/{name}" for name in reversed(list_names(spark, folder)))
