@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.llm.frames import shuffle_partitions, spare_name
+from panelcast.functions.cleaning import spare_name
+from panelcast.llm.frames import shuffle_partitions
 
 BLOCK_BYTES = 2**23
 WORD_BLOCK_BYTES = 2**20

@@ -1,21 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import quoted, spare_name
+
 # A hot group is looked up in at most this many parts.
 N_SALTS = 4096
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -29,7 +22,7 @@ def hash_range(hashes: Column, n_ranges: int) -> Column:
 def row_hash(rows: DataFrame) -> Column:
     """A 64-bit hash of every column of a row that Spark can hash."""
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(F.lit(0), *(f"`{name.replace('`', '``')}`" for name in hashable))
+    return F.xxhash64(F.lit(0), *map(quoted, hashable))
 
 
 def group_table(rows: DataFrame, key: str, spread_by: str, **values: Column) -> DataFrame:
@@ -70,20 +63,3 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
 def is_finite_vector(vector: Column) -> Column:
     """Whether an array of numbers is present and holds no null, NaN or infinity."""
     return F.coalesce(F.forall(vector, lambda part: F.abs(part) < float("inf")), F.lit(False))
-
-
-def number_stored_rows(stored: DataFrame, name: str, *within: str) -> DataFrame:
-    """Number the rows of a Parquet table from 0 in the order they were written, per ``within`` group.
-
-    A row's number is its place in its file plus the rows of the files before, so no row is shuffled.
-    """
-    file, first = spare_name(stored, "file"), spare_name(stored, "first")
-    origin = stored.metadataColumn("_metadata")
-    placed = stored.withColumns({file: origin.file_path, name: origin.row_index})
-    task = F.regexp_extract(file, r"/part-(\d+)[^/]*$", 1).try_cast("long")
-    earlier = Window.partitionBy(*within).orderBy(task, file).rowsBetween(Window.unboundedPreceding, 0)
-    sizes = placed.groupBy(file, *within).agg(F.count("*").alias(first))
-    firsts = sizes.withColumn(first, F.sum(first).over(earlier) - F.col(first))
-    # One row per file: the listing that Spark already holds for the scan bounds this broadcast.
-    numbered = placed.join(F.broadcast(firsts), [file, *within])
-    return numbered.withColumn(name, F.col(name) + F.col(first)).drop(file, first)

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import hash_range, shuffle_partitions, spare_name
+from panelcast.functions.cleaning import spare_name
+from panelcast.llm.frames import hash_range, shuffle_partitions
 from panelcast.sources.folders import materialize
 from panelcast.sources.tables import collect_at_most, small_table
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.llm.frames import hash_range, number_stored_rows, row_hash, shuffle_partitions
+from panelcast.llm.frames import hash_range, row_hash, shuffle_partitions
+from panelcast.sources.tables import number_stored_rows
 
 SHARD = "shard"
 SLOT = "slot"

@@ -24,9 +24,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import spare_name
 from panelcast.llm.batches import run_starts, sorted_groups, with_results, word_blocks
 from panelcast.llm.components import LINKS, as_stars, connected_components
-from panelcast.llm.frames import group_table, look_up, row_hash, shuffle_partitions, spare_name, with_group_values
+from panelcast.llm.frames import group_table, look_up, row_hash, shuffle_partitions, with_group_values
 from panelcast.sources.folders import materialize, materialize_steps
 
 N_BITS = 64
