@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import queries
-from panelcast.llm.frames import number_stored_rows
 from panelcast.llm.language import fit_language_model, identify_language
 from panelcast.llm.mixing import assign_positions, training_order, word_count
 from panelcast.llm.pieces import encode_pieces
 from panelcast.llm.quality import fit_quality_model, score_quality
 from panelcast.llm.simhash import drop_near_copies
 from panelcast.sources import folders
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import number_stored_rows, read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Low enough to keep a text that is half one language and half another.
