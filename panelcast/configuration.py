@@ -1,7 +1,7 @@
 """The settings of a configured run, from the ``run_configs`` table or from a file."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,6 +22,8 @@ class RunConfiguration:
 
     A rule is a SQL condition on the prepared panel and replaces that side's years. ``features``
     replaces the scenarios. ``run_mode`` is "test", or "eval" to forecast rows of unknown outcome.
+    ``table`` names a Parquet table to use in place of the prepared panel, ``carry`` columns to store
+    beside the forecasts, and ``boosting`` those settings of ``Boosting`` that differ from the mode's.
     """
 
     config_name: str
@@ -35,6 +37,9 @@ class RunConfiguration:
     test_rule: str | None = None
     target: str = TARGET
     remove_outliers: bool = False
+    table: str | None = None
+    carry: Sequence[str] = ()
+    boosting: Mapping[str, float] | None = None
 
     @property
     def sides(self) -> dict[str, tuple[str | None, Sequence[str] | None]]:

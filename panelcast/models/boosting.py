@@ -1,103 +1,74 @@
-"""Fitting gradient-boosted trees, many models at a time.
+"""Gradient-boosted trees: MLlib's, with an L2 penalty on the leaves."""
 
-Training is data-parallel (see ``passes``), and models that are fitted together share their scans.
-MLlib's boosted trees take neither nulls nor an L2 penalty and need a job per level of every tree.
-"""
+from dataclasses import dataclass
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.draws import uniform_draw
-from panelcast.functions.statistics import exact_mean, population_variance
-from panelcast.models import passes
-from panelcast.models.ensemble import Boosting, Ensemble, as_matrix
-from panelcast.models.histograms import BLOCK_ROWS, Growth, blank_ensemble
-from panelcast.models.scoring import MODEL, Model
-from panelcast.operators.encoding import Layout, learn_layouts
-from panelcast.operators.selection import any_of, pick
-from panelcast.schema import ROW_ID, TARGET
-
-
-@dataclass(frozen=True, eq=False)
-class ModelSpec:
-    """What to fit. Rows train if ``train`` is true of them and their target isn't null."""
-
-    features: Sequence[str]
-    train: Column = field(default_factory=lambda: F.lit(True))
-    settings: Boosting = Boosting()
-    target: str = TARGET
-
-    @cached_property
-    def trains(self) -> Column:
-        """Whether a row is a training row."""
-        return self.train & F.col(self.target).isNotNull()
+from panelcast.sources.folders import releasing_scratch
 
+# Per loss, its estimator and an upper bound on its second derivative.
+LOSSES = {"squared": (GBTRegressor, 1.0), "logistic": (GBTClassifier, 0.25)}
+# The running forecasts are written to the shared folder after so many trees.
+CHECKPOINT_TREES = 5
 
-def fit_model(rows: DataFrame, spec: ModelSpec, key: str = ROW_ID) -> Model | None:
-    """Fit one model; None if no row trains it."""
-    return fit_models(rows, [spec], key)[0]
 
+@dataclass(frozen=True)
+class Boosting:
+    """How trees are boosted. ``loss`` is "squared", or "logistic" for a 0/1 target.
 
-def fit_models(rows: DataFrame, specs: Sequence[ModelSpec], key: str = ROW_ID) -> list[Model | None]:
-    """Fit each model on its own rows only; None where no row trains. ``key`` identifies a row."""
-    layouts = learn_layouts(rows, [(spec.features, spec.trains) for spec in specs])
-    shared = Layout.union(layouts)
-    places = [layout.places_in(shared) for layout in layouts]
-    targets = F.array(*(F.when(spec.train, F.col(spec.target).cast("double")) for spec in specs))
-    examples = rows.where(any_of(spec.trains for spec in specs)).select(
-        shared.vector().alias("features"),
-        targets.cast("array<double>").alias("targets"),
-        uniform_draw(0, F.lit("bins"), key).alias("draw"),
-    )
-    members = examples.select("features", "draw", F.posexplode("targets").alias(MODEL, "target"))
-    members = members.where(F.col("target").isNotNull())
-    summary = members.groupBy(MODEL).agg(
-        F.count("*").alias("n"),
-        exact_mean("target").alias("mean"),
-        population_variance("target").alias("variance"),
-    )
-    summaries = {row[MODEL]: row for row in summary.collect()}
-    ensembles = _first_block(members, specs, places, summaries) if summaries else {}
-
-    large = {index: row for index, row in summaries.items() if row.n > BLOCK_ROWS}
-    if large:
-        growths = {index: Growth.begin(ensembles[index], row.variance) for index, row in large.items()}
-        passes.grow(examples.drop("draw"), growths, places, sum(row.n for row in large.values()))
-    return [
-        Model(layout, ensembles[index], *summaries[index][1:]) if index in summaries else None
-        for index, layout in enumerate(layouts)
-    ]
-
-
-def _first_block(
-    members: DataFrame,
-    specs: Sequence[ModelSpec],
-    places: Sequence[list[int]],
-    summaries: Mapping[int, Row],
-) -> dict[int, Ensemble]:
-    """Cut each model's bins from about one block of its rows, drawn evenly from all of them.
-
-    A model that has no more rows than that is finished on the spot, which spares it the passes.
+    Every tree sees all rows and columns and is grown on what the trees before it leave. The first
+    takes a full step, in place of a constant; the others are shrunk by ``learning_rate``.
     """
-    settings = [spec.settings for spec in specs]
-    rates = [BLOCK_ROWS / summaries[i].n if i in summaries else 0.0 for i in range(len(specs))]
-    is_whole = [rate >= 1 for rate in rates]
-
-    def begin(block: pa.Table) -> pa.Table:
-        index = block[MODEL][0].as_py()
-        matrix, summary = as_matrix(block["features"])[places[index]], summaries[index]
-        ensemble = blank_ensemble(matrix, summary.mean, settings[index])
-        if is_whole[index]:
-            Growth.begin(ensemble, summary.variance).on_one_block(matrix, block["target"].to_numpy())
-        return pa.table({MODEL: [index], "ensemble": [json.dumps(ensemble.to_json())]})
 
-    blocks = members.where(F.col("draw") < pick(MODEL, rates, "double")).drop("draw")
-    by_model = blocks.repartitionById(len(specs), MODEL).groupBy(MODEL)
-    begun = by_model.applyInArrow(begin, f"{MODEL} long, ensemble string").collect()
-    return {index: Ensemble.from_json(json.loads(saved)) for index, saved in begun}
+    n_trees: int = 300
+    depth: int = 5
+    learning_rate: float = 0.1
+    l2: float = 0.0
+    min_leaf_rows: int = 20
+    n_bins: int = 255
+    loss: str = "squared"
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.loss not in LOSSES:
+            raise ValueError(f"unknown loss {self.loss!r}")
+        if not (0 < self.learning_rate <= 1 and self.l2 >= 0 and self.n_bins >= 2):
+            raise ValueError("need a rate in (0, 1], l2 >= 0 and at least two bins")
+        if min(self.n_trees, self.depth, self.min_leaf_rows) < 1:
+            raise ValueError("counts of trees, levels and rows must be positive")
+
+    def estimator(self) -> Estimator:
+        """The MLlib estimator. Its gradients are twice the residuals, so its step is half the rate."""
+        return LOSSES[self.loss][0](
+            maxIter=self.n_trees,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate / 2,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.n_bins,
+            checkpointInterval=CHECKPOINT_TREES,
+            seed=self.seed,
+        )
+
+    def penalise(self, spark: SparkSession, trees: Transformer) -> Transformer:
+        """The same trees with each leaf's ``sum / n`` replaced by ``sum / (n + l2)``.
+
+        MLlib has no such penalty, so it is applied to the node table of the saved model, and the result
+        is again an MLlib model. It plays no part in choosing the splits.
+        """
+        if not self.l2:
+            return trees
+        with releasing_scratch(spark) as folder:
+            trees.save(f"{folder}/fitted")
+            nodes, node = spark.read.parquet(f"{folder}/fitted/data"), F.col("nodeData")
+            (mean,) = nodes.where("treeID = 0 AND nodeData.id = 0").select("nodeData.prediction").first()
+            centre = F.when(F.col("treeID") == 0, mean).otherwise(0.0)
+            kept = node["rawCount"] / (node["rawCount"] + self.l2 / LOSSES[self.loss][1])
+            shrunk = node.withField("prediction", centre + kept * (node["prediction"] - centre))
+            nodes.withColumn("nodeData", shrunk).write.parquet(f"{folder}/penalised/data")
+            for part, form in (("metadata", "text"), ("treesMetadata", "parquet")):
+                spark.read.load(f"{folder}/fitted/{part}", form).write.save(f"{folder}/penalised/{part}", form)
+            return type(trees).load(f"{folder}/penalised")

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.draws import uniform_draw
-from panelcast.models.ensemble import as_matrix
 from panelcast.operators.encoding import Layout, learn_layout
 from panelcast.schema import ROW_ID
 from panelcast.sources.folders import materialize
@@ -21,8 +21,8 @@ from panelcast.sources.folders import materialize
 N_TREES = 100
 SAMPLE_ROWS = 256
 OUTLIER_SHARE = 0.1
-# Scores keep this many decimals, which bounds the distinct values that their exact cut is found in.
-SCORE_DECIMALS = 6
+# The cut comes from a quantile sketch, and may be off by this share of the rows.
+CUT_ERROR = 0.0001
 
 
 def mark_outliers(
@@ -38,8 +38,8 @@ def mark_outliers(
     """
     score = anomaly_score(rows, learn_layout(rows, features), seed)
     scored = materialize(rows.select(*keep, score.alias("anomaly_score")))
-    (cut,) = scored.agg(F.percentile("anomaly_score", 1 - share)).first()
-    return scored.withColumn("is_inlier", F.col("anomaly_score") <= F.lit(cut))
+    (cut,) = scored.approxQuantile("anomaly_score", [1 - share], CUT_ERROR) or [1.0]
+    return scored.withColumn("is_inlier", F.col("anomaly_score") <= cut)
 
 
 def anomaly_score(rows: DataFrame, layout: Layout, seed: int = 0) -> Column:
@@ -73,13 +73,15 @@ def anomaly_score(rows: DataFrame, layout: Layout, seed: int = 0) -> Column:
     def score(vectors: pa.Array) -> pa.Array:
         matrix = _filled(vectors)
         mean_length = sum(_path_lengths(nodes, depth, matrix) for nodes in forest) / len(forest)
-        return pa.array(np.round(2 ** (-mean_length / _usual_length(sample_rows)), SCORE_DECIMALS))
+        return pa.array(2 ** (-mean_length / _usual_length(sample_rows)))
 
     return score(layout.vector())
 
 
 def _filled(vectors: pa.Array) -> np.ndarray:
-    return np.nan_to_num(as_matrix(vectors))
+    """Equally long lists as a columns-by-rows matrix, with 0 for null."""
+    cells = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    return np.nan_to_num(cells.reshape(len(vectors), -1).T)
 
 
 def _usual_length(n_rows: int) -> float:

@@ -48,7 +48,7 @@ class LeastSquares:
         return np.linalg.solve(among + penalty * np.eye(len(among)), with_target)
 
     def elastic_net(self, penalty: float, l1_share: float) -> tuple[np.ndarray, float]:
-        """The elastic-net weights, by coordinate descent, and the objective they reach."""
+        """The elastic-net weights, by coordinate descent, and their objective; or ``ArithmeticError``."""
         among, with_target = self.correlations[:-1, :-1], self.correlations[-1, :-1]
         l1, l2 = penalty * l1_share, penalty * (1 - l1_share)
         weights = np.zeros(len(among))
@@ -59,5 +59,7 @@ class LeastSquares:
                 weights[i] = (pull - min(max(pull, -l1), l1)) / (among[i, i] + l2)
             if np.abs(weights - before).max(initial=0) < CONVERGED_STEP:
                 break
+        else:
+            raise ArithmeticError(f"the weights for penalty {penalty} didn't settle in {MAX_SWEEPS} sweeps")
         objective = self.mse(weights) / 2 + l1 * np.abs(weights).sum() + l2 / 2 * weights @ weights
         return weights, float(objective)

@@ -1,69 +1,113 @@
-"""One small model per entity, fitted where the entity's rows are."""
+"""One small boosted model per entity, all fitted at once by grouped aggregation.
+
+An entity has few rows and daily returns are mostly noise, so its trees have a single split. A round
+sums the residuals per entity, column and bin and appends each entity's best split to a table of
+models. The sums are combined before the shuffle, so an entity may have any number of rows.
+"""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from itertools import batched
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.models.boosting import ModelSpec, fit_models
-from panelcast.models.ensemble import as_matrix
-from panelcast.models.histograms import BLOCK_ROWS, Growth, blank_ensemble
-from panelcast.models.runs import RUNS_PER_WAVE
-from panelcast.models.scoring import with_predictions
+from panelcast.functions.statistics import exact_mean
 from panelcast.operators.encoding import learn_layout
-from panelcast.operators.segments import salted_join
-from panelcast.schema import ENTITY, PREDICTION, ROW_ID
-from panelcast.sources.folders import materialize
+from panelcast.operators.segments import Segments
+from panelcast.schema import ENTITY, PREDICTION, ROW_ID, TARGET
+from panelcast.sources.folders import materialize, materialize_steps
+
+STUMPS = "array<struct<column: int, bin: int, left: double, right: double>>"
+
+
+@dataclass(frozen=True)
+class Stumps:
+    """How each entity's trees are boosted. Missing values have a bin of their own, above the others."""
 
+    n_trees: int = 20
+    learning_rate: float = 0.1
+    min_leaf_rows: int = 10
+    n_bins: int = 16
 
-def entity_predictions(rows: DataFrame, spec: ModelSpec, test: Column, min_rows: int) -> DataFrame:
-    """``row_id`` and ``prediction`` of the test rows whose entity has ``min_rows`` training rows.
 
-    Each prediction comes from a model of that entity's training rows alone. An entity that fits
-    one block is handled as one group; a larger one is trained across the cluster like any model.
+def entity_predictions(
+    rows: DataFrame,
+    features: Sequence[str],
+    train: Column,
+    test: Column,
+    min_rows: int,
+    settings: Stumps = Stumps(),
+) -> DataFrame:
+    """``row_id`` and ``prediction`` of the test rows whose entity has ``min_rows`` labelled training rows.
+
+    Bins and trees come from that entity's training rows alone.
     """
-    rows = rows.where(spec.trains | test)
-    is_wanted = (F.count_if(spec.trains) >= min_rows) & F.bool_or(test)
-    sizes = rows.groupBy(ENTITY).agg(F.count("*").alias("n_rows"), is_wanted.alias("is_wanted"))
-    sizes = materialize(sizes.where("is_wanted"))
-    is_small = F.col("n_rows") <= BLOCK_ROWS
-    small = salted_join(rows, sizes.where(is_small).select(ENTITY), [ENTITY])
-    forecasts = _small_entities(small, spec, test)
-    large = (row[ENTITY] for row in sizes.where(~is_small).toLocalIterator())
-    for wave in batched(large, RUNS_PER_WAVE):
-        forecasts = forecasts.unionByName(materialize(_large_entities(rows, wave, spec, test)))
-    return forecasts
-
-
-def _small_entities(rows: DataFrame, spec: ModelSpec, test: Column) -> DataFrame:
-    settings = spec.settings
-
-    def fit_and_predict(group: pa.Table) -> pa.Table:
-        training, testing = group.filter(group["target"].is_valid()), group.filter(group["tests"])
-        matrix, target = as_matrix(training["features"]), training["target"].to_numpy()
-        # Columns that don't vary here, such as other entities' categories, take no part.
-        growth = Growth.begin(blank_ensemble(matrix, np.sort(target).mean(), settings), target.var())
-        forecasts = growth.on_one_block(matrix, target).predict(as_matrix(testing["features"]))
-        return pa.table({ROW_ID: testing[ROW_ID], PREDICTION: forecasts})
-
-    examples = rows.select(
-        ROW_ID,
-        ENTITY,
-        learn_layout(rows.where(spec.trains), spec.features).vector().alias("features"),
-        F.when(spec.train, F.col(spec.target).cast("double")).alias("target"),
-        test.alias("tests"),
+
+    def steps() -> DataFrame:
+        trains = train & F.col(TARGET).isNotNull()
+        cells = learn_layout(rows.where(trains), features).vector().alias("cells")
+        label, tests = F.when(trains, F.col(TARGET)).alias("label"), test.alias("tests")
+        examples = rows.where(trains | test).select(ROW_ID, ENTITY, label, tests, cells)
+        by_entity = Segments.plan(examples, [ENTITY], [ROW_ID])
+
+        is_wanted = (F.count("label") >= min_rows) & F.bool_or("tests")
+        models = examples.groupBy(ENTITY).agg(F.when(is_wanted, exact_mean("label")).alias("base")).dropna()
+        models = materialize(models.withColumn("stumps", F.array().cast(STUMPS)))
+        binned = materialize(_binned(examples, by_entity, settings.n_bins))
+        for _ in range(settings.n_trees):
+            fitted = by_entity.join(binned.where(F.col("label").isNotNull()), models)
+            best = _best_stumps(fitted.withColumn("residual", F.col("label") - _forecast()), settings)
+            grown = F.array_compact(F.array_append("stumps", F.col("stump")))
+            models = materialize(models.join(best, ENTITY, "left").select(ENTITY, "base", grown.alias("stumps")))
+        return by_entity.join(binned.where("tests"), models).select(ROW_ID, _forecast().alias(PREDICTION))
+
+    return materialize_steps(rows.sparkSession, steps)
+
+
+def _binned(examples: DataFrame, by_entity: Segments, n_bins: int) -> DataFrame:
+    """Replace ``cells`` by ``bins`` between the quantiles of the entity's training rows."""
+    quantiles = F.percentile_approx("value", [edge / n_bins for edge in range(1, n_bins)])
+    edges = (
+        examples.where(F.col("label").isNotNull())
+        .select(ENTITY, F.posexplode_outer("cells").alias("column", "value"))
+        .groupBy(ENTITY, "column")
+        .agg(F.coalesce(quantiles, F.array()).alias("edges"))
+        .groupBy(ENTITY)
+        .agg(F.sort_array(F.collect_list(F.struct("column", "edges")))["edges"].alias("edges"))
+    )
+
+    def bin_of(value: Column, own: Column) -> Column:
+        return F.when(value.isNull(), n_bins).otherwise(F.size(F.filter(own, lambda edge: edge < value)))
+
+    return by_entity.join(examples, edges).withColumn("bins", F.zip_with("cells", "edges", bin_of)).drop("cells", "edges")
+
+
+def _best_stumps(rows: DataFrame, settings: Stumps) -> DataFrame:
+    """Per entity, the ``stump`` that lowers the squared ``residual`` most, if any does."""
+    along = Window.partitionBy(ENTITY, "column").orderBy("bin")
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sides = {f"{name}_left": F.sum(name).over(so_far) for name in ("n", "sum")}
+    sides |= {f"{name}_right": F.sum(name).over(whole) - F.sum(name).over(so_far) for name in ("n", "sum")}
+    left, right = F.expr("try_divide(sum_left, n_left)"), F.expr("try_divide(sum_right, n_right)")
+    gain = (left - right) ** 2 * F.expr("double(n_left) * n_right / (n_left + n_right)")
+    steps = ((settings.learning_rate * mean).alias(name) for name, mean in (("left", left), ("right", right)))
+    # In single precision equal splits tie, in whatever order their sums were added, and the first wins.
+    merit = F.struct(gain.cast("float"), -F.col("column"), -F.col("bin"))
+    return (
+        rows.select(ENTITY, "residual", F.posexplode("bins").alias("column", "bin"))
+        .groupBy(ENTITY, "column", "bin")
+        .agg(F.count("*").alias("n"), F.sum("residual").alias("sum"))
+        .withColumns(sides)
+        .where((F.least("n_left", "n_right") >= settings.min_leaf_rows) & (gain > 0))
+        .groupBy(ENTITY)
+        .agg(F.max_by(F.struct("column", "bin", *steps), merit).alias("stump"))
     )
-    # Naming the count keeps Spark from merging these partitions, which are small but slow to fit.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = examples.repartition(n_tasks, ENTITY).groupBy(ENTITY)
-    return groups.applyInArrow(fit_and_predict, f"{ROW_ID} long, {PREDICTION} double")
 
 
-def _large_entities(rows: DataFrame, entities: Sequence[str], spec: ModelSpec, test: Column) -> DataFrame:
-    owns = [F.col(ENTITY) == entity for entity in entities]
-    models = fit_models(rows, [replace(spec, train=spec.train & own) for own in owns])
-    return with_predictions(rows, models, [test & own for own in owns]).select(ROW_ID, PREDICTION)
+def _forecast() -> Column:
+    def add(total: Column, stump: Column) -> Column:
+        goes_left = F.get("bins", stump["column"]) <= stump["bin"]
+        return total + F.when(goes_left, stump["left"]).otherwise(stump["right"])
+
+    return F.aggregate("stumps", F.col("base"), add)

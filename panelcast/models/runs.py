@@ -7,32 +7,31 @@ a job a second time redoes only what is unfinished. Nothing is ever overwritten.
 
 import csv
 import io
-import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, partial, reduce
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from panelcast.models.boosting import ModelSpec, fit_models
+from panelcast.functions.cleaning import quoted
+from panelcast.models.fitting import ModelSpec, count_rows, fit_model, side_by_side
 from panelcast.models.isolation import mark_outliers
-from panelcast.models.scoring import MODEL, Model, with_predictions
-from panelcast.operators.metrics import ERRORS, regression_figures
-from panelcast.operators.selection import any_of, pick, with_memberships
-from panelcast.operators.strategy import compare_ratios
-from panelcast.schema import DATE, ENTITY, PREDICTION, ROW_ID, ROW_KEY, SCORING_COLUMNS, SIGNAL, TARGET
+from panelcast.models.model import MODEL_FILE, Model
+from panelcast.operators.metrics import CELLS, ERRORS, direction_figures, regression_figures
+from panelcast.operators.segments import Segments
+from panelcast.operators.strategy import score_signal
+from panelcast.schema import DATE, ENTITY, PREDICTION, ROW_ID, ROW_KEY, SIGNAL, TARGET
 from panelcast.sources import folders
 
-MODEL_FILE = "model.json"
 IMPORTANCE_FILE = "feature_importance.csv"
 FIGURES_FILE = "figures.json"
-PREDICTIONS = "table=predictions"
+PREDICTIONS = "predictions"
 OUTLIER_MASK = "outlier_mask"
-# Beside the scoring columns a forecast row holds the value of the target that its model was fitted to.
+# Beside the scoring columns a forecast row holds the value that its model was fitted to foretell.
 OUTCOME = "outcome"
 PREDICTION_TYPES = {
     ROW_ID: "bigint",
@@ -41,18 +40,13 @@ PREDICTION_TYPES = {
     **dict.fromkeys((SIGNAL, TARGET, OUTCOME, PREDICTION), "double"),
 }
 
-# How many runs share their passes over the data; it bounds the work that a stop can lose.
-RUNS_PER_WAVE = 25
-
+DIRECTION_SCORES = ("accuracy", "precision_score", "auc")
 FIGURE_TYPES = {
-    "n_train": "bigint",
-    "n_test": "bigint",
-    "n_columns": "int",
-    "n_trees": "int",
+    **dict.fromkeys(("n_offered", "n_train", "n_test", *CELLS), "bigint"),
+    **dict.fromkeys(("n_columns", "n_trees"), "int"),
     **dict.fromkeys(("train_mean", "train_variance", "train_mse", "test_variance"), "double"),
-    **dict.fromkeys((*ERRORS, "ir_train", "ir_test", "ir_valid"), "double"),
+    **dict.fromkeys((*ERRORS, *DIRECTION_SCORES, "ir_train", "ir_test", "ir_valid"), "double"),
 }
-LABELLED_FIGURES = ("test_variance", *ERRORS, "ir_test")
 
 
 class IncompleteRun(FileNotFoundError):
@@ -64,7 +58,8 @@ class RunSpec:
     """A model, the rows that it forecasts, if any, and ``labels`` that name the run in reports.
 
     With ``labelled`` false the forecast rows' targets are ignored and no errors are computed. With
-    ``remove_outliers`` the most unusual tenth of the training rows is left out of the fit.
+    ``remove_outliers`` the most unusual tenth of the training rows is left out of the fit. The
+    ``carry`` columns are stored beside the forecasts, as the scoring columns always are.
     """
 
     model: ModelSpec
@@ -72,6 +67,7 @@ class RunSpec:
     labels: Mapping[str, str | int | float] = field(default_factory=dict)
     labelled: bool = True
     remove_outliers: bool = False
+    carry: Sequence[str] = ()
 
     @cached_property
     def tests(self) -> Column:
@@ -82,10 +78,9 @@ class RunSpec:
 
     def key(self, panel_version: str) -> str:
         """A folder name that changes with anything that would change the run."""
-        rows = [panel_version, str(self.model.trains), str(self.tests), self.remove_outliers]
-        model = [list(self.model.features), asdict(self.model.settings)]
+        rows = [panel_version, str(self.tests), self.labelled, self.remove_outliers, list(self.carry)]
         readable = re.sub(r"[^A-Za-z0-9]+", "_", " ".join(map(str, self.labels.values())) or "model")
-        digest = folders.short_digest([dict(self.labels), rows, model])
+        digest = folders.short_digest([dict(self.labels), rows, self.model.describe()])
         return f"{readable[:60]}-{digest}"
 
 
@@ -107,7 +102,7 @@ class Run:
 
     def model(self) -> Model:
         """The saved model, with its column layout, categories and treatment of nulls."""
-        return Model.from_json(folders.read_json(self.spark, f"{self.folder}/{MODEL_FILE}"))
+        return Model.load(self.spark, self.folder)
 
 
 def save_run(spark: SparkSession, folder: str, model: Model, figures: Mapping[str, Any]) -> Run:
@@ -118,12 +113,12 @@ def save_run(spark: SparkSession, folder: str, model: Model, figures: Mapping[st
     figures = {
         "n_train": model.n_train,
         "n_columns": len(model.layout.names),
-        "n_trees": model.ensemble.settings.n_trees,
+        "n_trees": model.n_trees,
         "train_mean": model.target_mean,
         "train_variance": model.target_variance,
         **figures,
     }
-    folders.write_json(spark, f"{folder}/{MODEL_FILE}", model.to_json())
+    model.save(spark, folder)
     folders.write_text(spark, f"{folder}/{IMPORTANCE_FILE}", report.getvalue())
     folders.write_json(spark, f"{folder}/{FIGURES_FILE}", figures)
     return Run(spark, folder, figures)
@@ -140,13 +135,16 @@ def execute_runs(
 
     ``panel_version`` names the panel's content, so that runs on an older panel aren't reused.
     """
-    keys = [spec.key(panel_version) for spec in specs]
-    runs = _finished_runs(panel.sparkSession, folder, keys)
-    waiting = _with_rows(panel, {key: spec for key, spec in zip(keys, specs) if key not in runs})
-    n_waves = math.ceil(len(waiting) / RUNS_PER_WAVE)
-    for wave in range(n_waves):
-        attempt = f"{folder}/{folders.unique_name()}"
-        runs |= _execute_wave(panel, dict(waiting[wave::n_waves]), attempt, with_train_error)
+    spark, keys = panel.sparkSession, [spec.key(panel_version) for spec in specs]
+    runs = _finished_runs(spark, folder, keys)
+    waiting = {key: spec for key, spec in zip(keys, specs) if key not in runs}
+    sizes = count_rows(panel, [side for spec in waiting.values() for side in (spec.model.trains, spec.tests)])
+    attempt, work = f"{folder}/{folders.unique_name()}", {}
+    for (key, spec), n_offered, n_test in zip(waiting.items(), sizes[::2], sizes[1::2]):
+        if n_offered and (n_test or spec.test is None):
+            figures = {**spec.labels, "run": key, "n_offered": n_offered, "n_test": n_test}
+            work[key] = partial(_execute, panel, spec, f"{attempt}/run={key}", figures, with_train_error)
+    runs |= zip(work, side_by_side(spark, list(work.values()), max(sizes[::2], default=0)))
     return [runs.get(key) for key in keys]
 
 
@@ -156,9 +154,12 @@ def figures_table(spark: SparkSession, runs: Sequence[Run | None], **label_types
     return reader.json([f"{run.folder}/{FIGURES_FILE}" for run in runs if run])
 
 
-def predictions_table(spark: SparkSession, runs: Sequence[Run | None], **label_types: str) -> DataFrame:
-    """The stored predictions of the runs, each row with its run's figures and labels."""
-    reader = spark.read.schema(_columns(PREDICTION_TYPES))
+def predictions_table(
+    spark: SparkSession, runs: Sequence[Run | None], carried: Sequence[StructField] = (), **label_types: str
+) -> DataFrame:
+    """The stored predictions of the runs, each row with its ``carried`` columns, figures and labels."""
+    standard = StructType.fromDDL(_columns(PREDICTION_TYPES))
+    reader = spark.read.schema(StructType([*standard, *(own for own in carried if own.name not in standard.names)]))
     rows = reader.parquet(*(f"{run.folder}/{PREDICTIONS}" for run in runs if run))
     key = F.regexp_extract("_metadata.file_path", f"/run=([^/]+)/{PREDICTIONS}/", 1)
     # One row per run: the list of runs bounds this broadcast.
@@ -180,84 +181,44 @@ def _finished_runs(spark: SparkSession, folder: str, keys: Sequence[str]) -> dic
     return runs
 
 
-def _with_rows(panel: DataFrame, specs: Mapping[str, RunSpec]) -> list[tuple[str, RunSpec]]:
-    """The specs that have rows on every side they need."""
-    if not specs:
-        return []
-    usable = [
-        F.bool_or(spec.model.trains) & (F.bool_or(spec.tests) | F.lit(spec.test is None))
-        for spec in specs.values()
-    ]
-    found = _rows_in_use(panel, specs.values()).agg(*usable).first()
-    return [item for item, has_rows in zip(specs.items(), found) if has_rows]
-
-
-def _rows_in_use(panel: DataFrame, specs: Iterable[RunSpec]) -> DataFrame:
-    return panel.where(any_of(spec.model.trains | spec.tests for spec in specs))
-
-
-def _execute_wave(
-    panel: DataFrame, wave: Mapping[str, RunSpec], attempt: str, with_train_error: bool
-) -> dict[str, Run]:
-    keys, specs = list(wave), list(wave.values())
-    masks = {
-        key: mark_outliers(panel.where(spec.model.trains), spec.model.features, ROW_KEY)
-        for key, spec in wave.items()
-        if spec.remove_outliers
-    }
-    panel, fits = _without_outliers(panel, wave, masks)
-    models = fit_models(panel, fits)
-    trains = [fit.trains for fit in fits]
-    run = pick(MODEL, keys, "string").alias("run")
-    outcome = pick(MODEL, [F.col(fit.target) for fit in fits], "double").alias(OUTCOME)
-
-    training = with_memberships(panel, trains, MODEL).select(run, *SCORING_COLUMNS)
-    reports = [compare_ratios(training, "run", {"ir_train": (SIGNAL, TARGET)})]
-    if with_train_error:
-        error = F.avg((F.col(PREDICTION) - outcome) ** 2).alias("train_mse")
-        reports.append(with_predictions(panel, models, trains).groupBy(run).agg(error))
-    if any(spec.test is not None for spec in specs):
-        part, name = PREDICTIONS.split("=")
-        forecasts = with_predictions(panel, models, [spec.tests for spec in specs])
-        forecasts = forecasts.select(*SCORING_COLUMNS, outcome, PREDICTION, run, F.lit(name).alias(part))
-        reports.extend(_test_reports(folders.store(forecasts, attempt, "run", part)))
-
-    figures, runs = _collect_by_run(reports), {}
-    for key, spec, model in zip(keys, specs, models):
-        folder = f"{attempt}/run={key}"
-        if key in masks:
-            masks[key].write.parquet(f"{folder}/{OUTLIER_MASK}")
-        skipped = () if spec.labelled else LABELLED_FIGURES
-        own = {name: value for name, value in figures[key].items() if name not in skipped}
-        runs[key] = save_run(panel.sparkSession, folder, model, {**own, **spec.labels, "run": key})
-    return runs
-
-
-def _without_outliers(
-    panel: DataFrame, wave: Mapping[str, RunSpec], masks: Mapping[str, DataFrame]
-) -> tuple[DataFrame, list[ModelSpec]]:
-    """The panel with a column per mask, and the wave's models restricted to their mask's inliers."""
-    fits = {key: spec.model for key, spec in wave.items()}
-    if masks:
-        panel = _rows_in_use(panel, wave.values())
-        for number, (key, mask) in enumerate(masks.items()):
-            mark = f"_is_inlier_{number}"
-            panel = panel.join(mask.select(ROW_ID, F.col("is_inlier").alias(mark)), ROW_ID, "left")
-            fits[key] = replace(fits[key], train=F.col(mark))
-        panel = folders.materialize(panel)
-    return panel, list(fits.values())
-
-
-def _test_reports(forecasts: DataFrame) -> list[DataFrame]:
-    errors = forecasts.groupBy("run").agg(F.count("*").alias("n_test"), *regression_figures(outcome=OUTCOME))
-    errors = errors.withColumnRenamed("outcome_variance", "test_variance").drop("n_scored")
-    pairs = {"ir_test": (SIGNAL, TARGET), "ir_valid": (SIGNAL, PREDICTION)}
-    return [errors, compare_ratios(forecasts, "run", pairs)]
-
-
-def _collect_by_run(reports: Sequence[DataFrame]) -> dict[str, dict]:
-    """The figures of reports with a row per run, stacked so that Spark computes them side by side."""
-    figures = defaultdict(dict)
-    for row in reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports).collect():
-        figures[row.run] |= {name: value for name, value in row.asDict().items() if value is not None}
-    return figures
+def _execute(panel: DataFrame, spec: RunSpec, folder: str, figures: Mapping[str, Any], with_train_error: bool) -> Run:
+    with folders.releasing_scratch(panel.sparkSession):
+        training = panel.where(spec.model.trains)
+        if spec.remove_outliers:
+            mask = folders.store(mark_outliers(training, spec.model.features, ROW_KEY), f"{folder}/{OUTLIER_MASK}")
+            training = folders.materialize(training.join(mask.where("NOT is_inlier"), ROW_ID, "left_anti"))
+        model = fit_model(training, spec.model)
+
+        reports = [_ratio(training, TARGET, "ir_train")]
+        if with_train_error:
+            error = F.avg((F.col(PREDICTION) - spec.model.label) ** 2)
+            reports.append(model.predict(training).agg(error.alias("train_mse")))
+        if spec.test is not None:
+            forecasts = model.predict(panel.where(spec.tests)).withColumn(OUTCOME, spec.model.label)
+            kept = map(quoted, dict.fromkeys([*PREDICTION_TYPES, *spec.carry]))
+            reports += _test_reports(folders.store(forecasts.select(*kept), f"{folder}/{PREDICTIONS}"), spec)
+        return save_run(panel.sparkSession, folder, model, {**_collect(reports), **figures})
+
+
+def _test_reports(forecasts: DataFrame, spec: RunSpec) -> list[DataFrame]:
+    reports = [] if spec.model.direction else [_ratio(forecasts, PREDICTION, "ir_valid")]
+    if not spec.labelled:
+        return reports
+    if spec.model.direction:
+        one_group = forecasts.select(PREDICTION, OUTCOME, F.lit("test").alias("side"))
+        scores = direction_figures(one_group, Segments.plan(one_group, ["side"], [PREDICTION]), OUTCOME)
+        scores = scores.select(*DIRECTION_SCORES, *CELLS)
+    else:
+        scores = forecasts.agg(*regression_figures(outcome=OUTCOME))
+        scores = scores.selectExpr("outcome_variance AS test_variance", *ERRORS)
+    return [*reports, scores, _ratio(forecasts, TARGET, "ir_test")]
+
+
+def _ratio(rows: DataFrame, target: str, name: str) -> DataFrame:
+    return score_signal(rows, target=target).select(F.col("information_ratio").alias(name))
+
+
+def _collect(reports: Sequence[DataFrame]) -> dict[str, Any]:
+    """The figures of one-row reports, stacked so that Spark computes them side by side."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports).collect()
+    return {name: value for row in stacked for name, value in row.asDict().items() if value is not None}

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +24,16 @@ class Layout:
     numeric: tuple[str, ...]
     categories: tuple[tuple[str, str], ...] = ()
 
-    @classmethod
-    def union(cls, layouts: Collection[Self]) -> Self:
-        """One layout that holds the columns of all the given ones."""
-        return cls(
-            _once(name for layout in layouts for name in layout.numeric),
-            _once(pair for layout in layouts for pair in layout.categories),
-        )
-
     @property
     def names(self) -> list[str]:
         """The column names in order, such as ``month`` and ``day_Friday``."""
         return [*self.numeric, *(f"{feature}_{value}" for feature, value in self.categories)]
 
-    def places_in(self, wider: Self) -> list[int]:
-        """Where this layout's columns stand in a wider one."""
-        place = {column: i for i, column in enumerate((*wider.numeric, *wider.categories))}
-        return [place[column] for column in (*self.numeric, *self.categories)]
+    def span(self, feature: str) -> tuple[int, int]:
+        """The start and end of a feature's columns, which stand together."""
+        owners = [*self.numeric, *(name for name, _ in self.categories)]
+        start = owners.index(feature) if feature in owners else 0
+        return start, start + owners.count(feature)
 
     def flags(self) -> list[Column]:
         """The 0/1 columns; a null or unseen value sets none of them."""
@@ -63,14 +55,14 @@ def learn_layouts(rows: DataFrame, wanted: Sequence[tuple[Sequence[str], Column]
 
     A feature counts at its first place. Names that aren't numeric or text columns are left out.
     """
-    text = _of_type(rows, (name for features, _ in wanted for name in features), StringType)
+    text = text_features(rows, (name for features, _ in wanted for name in features))
     seen = _text_values(rows, text, [condition for _, condition in wanted]) if text else {}
     return [
         Layout(
             numeric_features(rows, features),
             tuple(
                 (name, value)
-                for name in _of_type(rows, features, StringType)
+                for name in text_features(rows, features)
                 for value in sorted(seen.get((index, name), ()))
             ),
         )
@@ -83,6 +75,11 @@ def numeric_features(rows: DataFrame, features: Iterable[str]) -> tuple[str, ...
     return _of_type(rows, features, NumericType)
 
 
+def text_features(rows: DataFrame, features: Iterable[str]) -> tuple[str, ...]:
+    """The distinct text columns among ``features``, in order."""
+    return _of_type(rows, features, StringType)
+
+
 def align_columns(rows: DataFrame, layout: StructType, unknown: Collection[str] = ()) -> DataFrame:
     """Select the layout's columns by name, logging those that are added and dropped.
 

@@ -1,24 +1,25 @@
 """The configured entry point: prepare and evaluate as each configuration says."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.configuration import RunConfiguration, read_configurations
-from panelcast.models.boosting import ModelSpec
+from panelcast.models.boosting import Boosting
 from panelcast.models.runs import RunSpec, execute_runs, figures_table
-from panelcast.operators.encoding import numeric_features
-from panelcast.operators.selection import side_condition
-from panelcast.plans.defaults import FORECAST_SETTINGS, TEST_SETTINGS
+from panelcast.plans.options import LEARNERS, RunOptions
 from panelcast.plans.stored import prepared_panel
 from panelcast.sources.folders import resumable_folder
 from panelcast.sources.tables import read_feature_sets, small_table
 
 log = logging.getLogger(__name__)
 
-MODE_SETTINGS = {"test": TEST_SETTINGS, "eval": FORECAST_SETTINGS}
+MODES = ("test", "eval")
 
 
 def configured_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -36,26 +37,28 @@ def run_configurations(
 
     Returns a row per configuration and feature set whose ``status`` is "skipped" (no evaluation was
     asked for), "invalid" (the reason is logged), "empty" (a side has no rows) or "done". Everything
-    is validated first; the valid runs are then trained together.
+    is validated first; the valid runs are then trained side by side.
     """
-    rebuild = any(configuration.build_prepare for configuration in configurations)
-    panel = prepared_panel(spark, data_dir, work_dir, rebuild)
-    planned, specs = [], []
+    if any(configuration.build_prepare or not configuration.table for configuration in configurations):
+        prepared_panel(spark, data_dir, work_dir, any(own.build_prepare for own in configurations))
+    planned, panels, specs = [], {}, defaultdict(list)
     for configuration in configurations:
-        name = configuration.config_name
+        name, table = configuration.config_name, configuration.table
         if not configuration.build_eval:
             planned.append((name, "none", "skipped"))
             continue
         for set_name, features in _scenarios(spark, data_dir, configuration).items():
             try:
-                specs.append(_validated_spec(panel.rows, configuration, set_name, features))
+                if table not in panels:
+                    panels[table] = RunOptions(table).panel(spark, data_dir, work_dir)
+                specs[table].append(_validated_spec(panels[table].rows, data_dir, configuration, set_name, features))
                 planned.append((name, set_name, None))
-            except ValueError as problem:
+            except (ValueError, AnalysisException) as problem:
                 log.warning("%s, %s: invalid configuration: %s", name, set_name, problem)
                 planned.append((name, set_name, "invalid"))
 
     folder = resumable_folder(spark, "configured_runs", work_dir)
-    runs = execute_runs(panel.rows, specs, folder, panel.version)
+    runs = [run for table, own in panels.items() for run in execute_runs(own.rows, specs[table], folder, own.version)]
     figures = figures_table(spark, runs, config_name="string", set_name="string")
     outcome = F.when(F.col("run").isNotNull(), "done").otherwise("empty")
     keys = ["config_name", "set_name"]
@@ -75,20 +78,21 @@ def _scenarios(
 
 
 def _validated_spec(
-    panel: DataFrame, configuration: RunConfiguration, set_name: str, features: Sequence[str]
+    panel: DataFrame, data_dir: str, configuration: RunConfiguration, set_name: str, features: Sequence[str]
 ) -> RunSpec:
-    mode, target = configuration.run_mode, configuration.target
-    if mode not in MODE_SETTINGS:
+    mode, settings = configuration.run_mode, configuration.boosting or {}
+    if mode not in MODES:
         raise ValueError(f"unknown run mode {mode!r}")
-    if unknown := [feature for feature in features if feature not in panel.columns]:
-        raise ValueError(f"unknown features {unknown}")
-    if not numeric_features(panel, [target]):
-        raise ValueError(f"the target {target!r} is not a numeric column")
-    train, test = (side_condition(panel, *side, target) for side in configuration.sides.values())
-    return RunSpec(
-        ModelSpec(features, train, MODE_SETTINGS[mode], target),
-        test,
-        {"config_name": configuration.config_name, "set_name": set_name},
-        labelled=mode == "test",
+    if unknown := set(settings) - {own.name for own in fields(Boosting)}:
+        raise ValueError(f"unknown boosting settings {sorted(unknown)}")
+    options = RunOptions(
+        target=configuration.target,
+        features=features,
+        train_rule=configuration.train_rule,
+        test_rule=configuration.test_rule,
+        carry=configuration.carry,
         remove_outliers=configuration.remove_outliers,
+        learner=replace(LEARNERS[mode], **settings),
     )
+    labels = {"config_name": configuration.config_name, "set_name": set_name}
+    return options.spec(mode, panel, data_dir, labels, configuration.train_years, configuration.test_years)

@@ -1,18 +1,17 @@
-"""The periods and model sizes that the jobs use unless told otherwise."""
+"""The periods and learners that the jobs use unless told otherwise."""
 
 from dataclasses import replace
 
-from panelcast.models.ensemble import Boosting
+from panelcast.models.boosting import Boosting
 
 TRAIN_YEARS = ("2010", "2011", "2012", "2013")
 TEST_YEARS = ("2014",)
 
-# 300 trees; the models that are tested against known outcomes also have an L2 penalty.
-FORECAST_SETTINGS = Boosting(n_trees=300)
+# The customary settings of boosted trees, not tuned on any data. Tested models add an L2 penalty.
+FORECAST_SETTINGS = Boosting()
 TEST_SETTINGS = replace(FORECAST_SETTINGS, l2=0.5)
 DIRECTION_SETTINGS = replace(FORECAST_SETTINGS, loss="logistic")
 
-# Daily returns are mostly noise, so jobs that fit many models lose nothing with small ones.
+# Smaller models, for jobs that compare many with each other.
 SMALL_REGRESSOR = Boosting(n_trees=120, depth=4)
 SMALL_CLASSIFIER = replace(SMALL_REGRESSOR, loss="logistic")
-ENTITY_SETTINGS = Boosting(n_trees=60, depth=3, min_leaf_rows=10)

@@ -5,55 +5,43 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import flag
 from panelcast.functions.statistics import exact_mean
-from panelcast.models.boosting import ModelSpec, fit_model, fit_models
-from panelcast.models.runs import PREDICTIONS, save_run
-from panelcast.models.scoring import Model, forecast
-from panelcast.operators.metrics import CALL_THRESHOLD, CELLS, PROB_UP, direction_figures
-from panelcast.operators.segments import Segments
+from panelcast.models.fitting import Learner, ModelSpec, fit_models
+from panelcast.models.model import Model, forecast
+from panelcast.models.runs import DIRECTION_SCORES, OUTCOME, execute_runs, predictions_table
+from panelcast.operators.metrics import CALL_THRESHOLD, CELLS, PROB_UP
 from panelcast.operators.selection import labelled_years, pick
-from panelcast.plans.defaults import (
-    DIRECTION_SETTINGS,
-    SMALL_CLASSIFIER,
-    SMALL_REGRESSOR,
-    TEST_YEARS,
-    TRAIN_YEARS,
-)
+from panelcast.plans.defaults import SMALL_CLASSIFIER, SMALL_REGRESSOR, TEST_YEARS, TRAIN_YEARS
+from panelcast.plans.options import RunOptions
 from panelcast.plans.stored import all_features, prepared_panel
 from panelcast.schema import PREDICTION, ROW_KEY, TARGET
-from panelcast.sources.folders import job_folder, store
+from panelcast.sources.folders import job_folder
 
 RETURN_CLASSES = ("large_loss", "small_loss", "small_gain", "large_gain")
 
 
-def direction_model_test(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def direction_model_test(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Train a classifier for whether tomorrow brings a gain, and assess it on a later year."""
-    training, testing = _sides(spark, data_dir, work_dir)
-    spec = ModelSpec(all_features(spark, data_dir), settings=DIRECTION_SETTINGS, target="went_up")
-    model = fit_model(training, spec)
-
+    rows = options.panel(spark, data_dir, work_dir).rows
     folder = job_folder(spark, "direction_model_test", work_dir)
-    scored = forecast(testing, prob_up=model).select(
-        *ROW_KEY,
-        "went_up",
-        F.lit(model and model.n_train).cast("long").alias("n_train"),
-        PROB_UP,
-        flag(F.col(PROB_UP) > CALL_THRESHOLD).alias("predicted_up"),
-    )
-    scored = store(scored, f"{folder}/{PREDICTIONS}")
-    one_group = scored.withColumn("side", F.lit("test"))
-    summary = direction_figures(one_group, Segments.plan(one_group, ["side"], [PROB_UP]), "went_up")
-    summary = summary.select("accuracy", "precision_score", "auc", *CELLS)
-    figures = next((row.asDict() for row in summary.collect()), {})
-    if model:
-        save_run(spark, folder, model, figures)
-    return scored.withColumns({name: F.lit(figures.get(name)).cast(kind) for name, kind in summary.dtypes})
+    runs = execute_runs(rows, [options.spec("direction", rows, data_dir)], folder)
+    calls = {
+        "went_up": F.col(OUTCOME).cast("int"),
+        PROB_UP: F.col(PREDICTION),
+        "predicted_up": flag(F.col(PREDICTION) > CALL_THRESHOLD),
+    }
+    shown = (*ROW_KEY, "went_up", "n_train", *calls, *DIRECTION_SCORES, *CELLS, *options.carry)
+    return predictions_table(spark, runs, options.carried(rows)).withColumns(calls).select(*dict.fromkeys(shown))
 
 
-def sign_then_size_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def sign_then_size_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learner: Learner = SMALL_REGRESSOR
+) -> DataFrame:
     """Forecast tomorrow's return in two steps: one model for its direction, one for its size."""
     training, testing = _sides(spark, data_dir, work_dir)
     features = all_features(spark, data_dir)
-    specs = [ModelSpec(features, settings=SMALL_REGRESSOR, target=name) for name in ("went_up", "size")]
+    specs = [ModelSpec(features, learner=learner, target=name) for name in ("went_up", "size")]
     direction, size = fit_models(training, specs)
     prob_up = F.least(F.greatest(PROB_UP, F.lit(0.0)), F.lit(1.0))
     expected_size = F.greatest("expected_size", F.lit(0.0))
@@ -68,7 +56,9 @@ def sign_then_size_model(spark: SparkSession, data_dir: str, work_dir: str | Non
     )
 
 
-def return_class_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def return_class_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learner: Learner = SMALL_CLASSIFIER
+) -> DataFrame:
     """Classify tomorrow's return as a large or small gain or loss.
 
     One classifier gives the chance of a gain and two more the chance that a gain, or a loss, is
@@ -82,7 +72,7 @@ def return_class_model(spark: SparkSession, data_dir: str, work_dir: str | None
         "if_gain": (gained, "large"),
         "if_loss": (~gained, "large"),
     }
-    specs = [ModelSpec(features, rows, SMALL_CLASSIFIER, target) for rows, target in questions.values()]
+    specs = [ModelSpec(features, rows, learner, target) for rows, target in questions.values()]
     models = fit_models(training.withColumn("large", flag(F.col("size") > cut)), specs)
 
     # A size model is missing where training holds no gain, or no loss.

@@ -1,74 +1,128 @@
 """Jobs that train the next-day return model, forecast with it and store the run."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models.boosting import ModelSpec, fit_model
+from panelcast.models.boosting import Boosting
+from panelcast.models.fitting import Learner, ModelSpec, fit_model
 from panelcast.models.isolation import mark_outliers
-from panelcast.models.runs import (
-    PREDICTIONS,
-    Run,
-    RunSpec,
-    execute_runs,
-    figures_table,
-    predictions_table,
-    save_run,
-)
-from panelcast.models.scoring import forecast, staged_errors
+from panelcast.models.model import forecast
+from panelcast.models.permutation import IMPORTANCE_COLUMNS, shuffle_features
+from panelcast.models.runs import Run, RunSpec, execute_runs, figures_table, predictions_table, save_run
 from panelcast.operators.metrics import ERRORS
 from panelcast.operators.prepare import prepare_new_rows
 from panelcast.operators.selection import in_years, labelled_years
-from panelcast.operators.strategy import score_signal
 from panelcast.plans.defaults import FORECAST_SETTINGS, TEST_SETTINGS, TEST_YEARS, TRAIN_YEARS
+from panelcast.plans.options import LEARNERS, RunOptions
 from panelcast.plans.stored import all_features, flattened_panel, prepared_panel
-from panelcast.schema import PREDICTION, ROW_KEY, SCORING_COLUMNS, SIGNAL, TARGET, YEAR
-from panelcast.sources.folders import job_folder, resumable_folder, store
-from panelcast.sources.tables import read_feature_sets, read_table, small_table
+from panelcast.schema import DATE, PREDICTION, RETURN, ROW_KEY, SCORING_COLUMNS, SIGNAL, TARGET, YEAR
+from panelcast.sources.folders import job_folder, materialize, resumable_folder, store
+from panelcast.sources.tables import read_feature_sets, read_table, small_table, table_path
 
 
-def model_test_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def model_test_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Train on past years, forecast a later year, score the forecasts and store a new run."""
-    panel = prepared_panel(spark, data_dir, work_dir).rows
-    model = ModelSpec(all_features(spark, data_dir), in_years(TRAIN_YEARS), TEST_SETTINGS)
-    folder = job_folder(spark, "model_test_run", work_dir)
-    runs = execute_runs(panel, [RunSpec(model, in_years(TEST_YEARS))], folder)
-    return predictions_table(spark, runs).select(
-        *SCORING_COLUMNS, "n_train", "ir_train", "ir_test", PREDICTION, *ERRORS, "ir_valid"
-    )
-
-
-def model_eval_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train on past years, forecast the feed whose outcomes aren't known yet and store a new run."""
-    training = prepared_panel(spark, data_dir, work_dir).rows.where(labelled_years(TRAIN_YEARS))
-    history = flattened_panel(spark, data_dir, work_dir).rows.drop(YEAR)
-    new_rows = prepare_new_rows(history, read_table(spark, data_dir, "panel_unlabeled"))
-    model = fit_model(training, ModelSpec(all_features(spark, data_dir), settings=FORECAST_SETTINGS))
-
-    folder = job_folder(spark, "model_eval_run", work_dir)
-    scored = store(forecast(new_rows, prediction=model), f"{folder}/{PREDICTIONS}")
-    ratios = {"ir_train": _ratio(training, TARGET), "ir_valid": _ratio(scored, PREDICTION)}
-    if model:
-        save_run(spark, folder, model, ratios)
-    scored = scored.withColumns({name: F.lit(ratio).cast("double") for name, ratio in ratios.items()})
-    shown = (SIGNAL, "t0_return_1", "rsi_price_est_14", "ir_train", PREDICTION, "ir_valid")
-    return scored.select(*ROW_KEY, *shown)
-
-
-def model_train_only(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    rows = options.panel(spark, data_dir, work_dir).rows
+    runs = execute_runs(rows, [options.spec("test", rows, data_dir)], job_folder(spark, "model_test_run", work_dir))
+    shown = (*SCORING_COLUMNS, "n_train", "ir_train", "ir_test", PREDICTION, *ERRORS, "ir_valid", *options.carry)
+    return predictions_table(spark, runs, options.carried(rows)).select(*dict.fromkeys(shown))
+
+
+def model_eval_run(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: RunOptions = RunOptions(carry=("t0_return_1", "rsi_price_est_14")),
+) -> DataFrame:
+    """Train on past years, forecast the feed whose outcomes aren't known yet and store a new run.
+
+    Given a table or a test rule, it forecasts that table's or that rule's test rows instead.
+    """
+    rows = options.panel(spark, data_dir, work_dir).rows
+    spec = options.spec("eval", rows, data_dir)
+    if not (options.table or options.test_rule):
+        history = flattened_panel(spark, data_dir, work_dir).rows.drop(YEAR)
+        feed = materialize(prepare_new_rows(history, read_table(spark, data_dir, "panel_unlabeled")))
+        rows = rows.withColumn("is_new", F.lit(False)).unionByName(feed.withColumn("is_new", F.lit(True)))
+        spec = replace(spec, model=replace(spec.model, train=spec.model.train & ~F.col("is_new")), test=F.col("is_new"))
+    runs = execute_runs(rows, [spec], job_folder(spark, "model_eval_run", work_dir))
+    shown = (*ROW_KEY, SIGNAL, *options.carry, "ir_train", PREDICTION, "ir_valid")
+    return predictions_table(spark, runs, options.carried(rows)).select(*dict.fromkeys(shown))
+
+
+def model_train_only(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Train on all labelled history and save the model for later use."""
-    panel = prepared_panel(spark, data_dir, work_dir).rows
-    spec = RunSpec(ModelSpec(all_features(spark, data_dir), settings=FORECAST_SETTINGS))
-    folder = job_folder(spark, "model_train_only", work_dir)
-    figures = figures_table(spark, execute_runs(panel, [spec], folder, with_train_error=True))
-    return figures.selectExpr(
+    rows = options.panel(spark, data_dir, work_dir).rows
+    spec = replace(options, train_rule=options.train_rule or "true").spec("train", rows, data_dir)
+    runs = execute_runs(rows, [spec], job_folder(spark, "model_train_only", work_dir), with_train_error=True)
+    return figures_table(spark, runs).selectExpr(
         "n_train", "n_columns", "train_variance AS target_variance", "ir_train", "n_trees", "train_mse"
     )
 
 
-def model_reload_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def named_table_runs(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, jobs: Mapping[str, RunOptions] | None = None
+) -> DataFrame:
+    """Run the test, evaluation, train-only and direction jobs on a table as it is, and list their forecasts.
+
+    ``jobs`` gives each wanted kind its options, which must name the same table. By default all four
+    learn from ``daily_returns`` up to 2016 and forecast 2017, and all but the test job drop outliers.
+    """
+    if jobs is None:
+        daily = RunOptions(
+            table_path(data_dir, "daily_returns"),
+            features=(RETURN, SIGNAL),
+            train_rule=f"{DATE} BETWEEN '2005-01-01' AND '2016-12-31'",
+            test_rule=f"{DATE} BETWEEN '2017-01-01' AND '2017-12-31' AND {TARGET} IS NOT NULL",
+            carry=("received_at",),
+        )
+        jobs = {kind: replace(daily, remove_outliers=kind != "test") for kind in LEARNERS}
+    tables = {options.table for options in jobs.values()}
+    if len(tables) != 1:
+        raise ValueError("the jobs must name one table")
+    shared = RunOptions(tables.pop(), carry=[name for options in jobs.values() for name in options.carry])
+    rows = shared.panel(spark, data_dir, work_dir).rows
+    specs = [options.spec(kind, rows, data_dir, {"job": kind}) for kind, options in jobs.items()]
+    runs = execute_runs(rows, specs, job_folder(spark, "named_table_runs", work_dir), with_train_error=True)
+    shown = ("job", *SCORING_COLUMNS, *shared.carry, "n_offered", "n_train", PREDICTION)
+    return predictions_table(spark, runs, shared.carried(rows), job="string").select(*dict.fromkeys(shown))
+
+
+def estimator_comparison(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learners: Mapping[str, Learner] | None = None
+) -> DataFrame:
+    """Run the test job with several learners on the same rows and features, and compare their forecasts."""
+    learners = learners or {
+        "boosted_trees": TEST_SETTINGS,
+        "random_forest": RandomForestRegressor(numTrees=100, maxDepth=6, minInstancesPerNode=20, seed=0),
+        # The weekday columns add up to the intercept, so the solver may have to finish by iteration.
+        "linear": LinearRegression(maxIter=10_000, tol=1e-15),
+    }
+    panel, features = prepared_panel(spark, data_dir, work_dir), all_features(spark, data_dir)
+    specs = [
+        RunSpec(ModelSpec(features, in_years(TRAIN_YEARS), learner), in_years(TEST_YEARS), {"estimator": name})
+        for name, learner in learners.items()
+    ]
+    folder = resumable_folder(spark, "estimator_comparison", work_dir)
+    runs = execute_runs(panel.rows, specs, folder, panel.version, with_train_error=True)
+    figures = ("n_train", "train_variance", "ir_test", PREDICTION, "train_mse", *ERRORS, "ir_valid")
+    return predictions_table(spark, runs, estimator="string").select("estimator", *SCORING_COLUMNS, *figures)
+
+
+def model_reload_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learner: Learner = FORECAST_SETTINGS
+) -> DataFrame:
     """Save a run, load it from its folder alone and forecast the whole prepared panel with it."""
     panel = prepared_panel(spark, data_dir, work_dir).rows
-    spec = ModelSpec(all_features(spark, data_dir), in_years(TRAIN_YEARS), FORECAST_SETTINGS)
+    spec = ModelSpec(all_features(spark, data_dir), in_years(TRAIN_YEARS), learner)
     folder = job_folder(spark, "model_reload_scoring", work_dir)
     original, reloaded = fit_model(panel, spec), None
     if original:
@@ -80,12 +134,14 @@ def model_reload_scoring(spark: SparkSession, data_dir: str, work_dir: str | Non
     return store(forecasts, f"{folder}/forecasts", YEAR).drop(YEAR)
 
 
-def scenario_sweep(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def scenario_sweep(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learner: Learner = TEST_SETTINGS
+) -> DataFrame:
     """Run the test job once per feature set and compare the scores."""
     panel = prepared_panel(spark, data_dir, work_dir)
     specs = [
         RunSpec(model, in_years(TEST_YEARS), {"set_name": name})
-        for name, model in _scenario_models(spark, data_dir).items()
+        for name, model in _scenario_models(spark, data_dir, learner).items()
     ]
     folder = resumable_folder(spark, "scenario_sweep", work_dir)
     runs = execute_runs(panel.rows, specs, folder, panel.version, with_train_error=True)
@@ -94,12 +150,14 @@ def scenario_sweep(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return figures.select("set_name", "n_columns", *sides, "train_mse", *ERRORS, "ir_valid")
 
 
-def feature_importance_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def feature_importance_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learner: Learner = TEST_SETTINGS
+) -> DataFrame:
     """Report how often each scenario's model splits on each column, also as a CSV file per scenario."""
     panel = prepared_panel(spark, data_dir, work_dir).rows
     specs = [
         RunSpec(model, labels={"set_name": name})
-        for name, model in _scenario_models(spark, data_dir).items()
+        for name, model in _scenario_models(spark, data_dir, learner).items()
     ]
     folder = job_folder(spark, "feature_importance_report", work_dir)
     report = []
@@ -111,12 +169,32 @@ def feature_importance_report(spark: SparkSession, data_dir: str, work_dir: str
     return small_table(spark, report, f"{column}, importance long, total_splits long, place int")
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    learner: Learner = TEST_SETTINGS,
+    n_repeats: int = 5,
+    seed: int = 0,
+) -> DataFrame:
+    """Find which features the forecasts of a later year depend on, by shuffling each among its rows."""
+    panel, features = prepared_panel(spark, data_dir, work_dir).rows, all_features(spark, data_dir)
+    model = fit_model(panel, ModelSpec(features, in_years(TRAIN_YEARS), learner))
+    if model is None:
+        return small_table(spark, [], IMPORTANCE_COLUMNS)
+    return shuffle_features(panel.where(labelled_years(TEST_YEARS)), model, features, n_repeats, seed)
+
+
+def boosting_curve(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learner: Boosting = TEST_SETTINGS
+) -> DataFrame:
     """Follow the training and test error tree by tree, to see where the model starts to overfit."""
     panel = prepared_panel(spark, data_dir, work_dir).rows
     sides = [panel.where(labelled_years(years)) for years in (TRAIN_YEARS, TEST_YEARS)]
-    model = fit_model(sides[0], ModelSpec(all_features(spark, data_dir), settings=TEST_SETTINGS))
-    train, test = (staged_errors(rows, model) if model else [] for rows in sides)
+    model = fit_model(sides[0], ModelSpec(all_features(spark, data_dir), learner=learner))
+    staged = (model.staged_errors(rows) if model else [] for rows in sides)
+    # A model with nothing to learn has no trees, and its error stays where it starts.
+    train, test = (errors + errors[-1:] * (learner.n_trees + 1 - len(errors)) for errors in staged)
     stages = range(1, len(test))
     best = min(stages, key=test.__getitem__, default=None)
     curve = [(n, train[0], test[0], train[n], test[n], n == best) for n in stages]
@@ -130,27 +208,24 @@ def outlier_mask(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return mark_outliers(training, all_features(spark, data_dir), ROW_KEY, seed=seed)
 
 
-def outlier_filtered_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def outlier_filtered_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learner: Learner = TEST_SETTINGS
+) -> DataFrame:
     """Test the return model with and without the most unusual tenth of its training rows."""
     panel = prepared_panel(spark, data_dir, work_dir).rows
-    model = ModelSpec(all_features(spark, data_dir), in_years(TRAIN_YEARS), TEST_SETTINGS)
+    model = ModelSpec(all_features(spark, data_dir), in_years(TRAIN_YEARS), learner)
     specs = [
         RunSpec(model, in_years(TEST_YEARS), {"fit_name": "all"}),
         RunSpec(model, in_years(TEST_YEARS), {"fit_name": "inliers"}, remove_outliers=True),
     ]
     runs = execute_runs(panel, specs, job_folder(spark, "outlier_filtered_model", work_dir))
     figures = figures_table(spark, runs, fit_name="string")
-    n_offered = F.lit(panel.where(model.trains).count()).cast("long").alias("n_offered")
     test_side = ("n_test", "test_variance", "ir_test")
-    return figures.select("fit_name", n_offered, *test_side, "n_train", *ERRORS, "ir_train", "ir_valid")
+    return figures.select("fit_name", "n_offered", *test_side, "n_train", *ERRORS, "ir_train", "ir_valid")
 
 
-def _scenario_models(spark: SparkSession, data_dir: str) -> dict[str, ModelSpec]:
+def _scenario_models(spark: SparkSession, data_dir: str, learner: Learner) -> dict[str, ModelSpec]:
     return {
-        name: ModelSpec(features, in_years(TRAIN_YEARS), TEST_SETTINGS)
+        name: ModelSpec(features, in_years(TRAIN_YEARS), learner)
         for name, features in read_feature_sets(spark, data_dir).items()
     }
-
-
-def _ratio(rows: DataFrame, target: str) -> float | None:
-    return score_signal(rows, target=target).first().information_ratio

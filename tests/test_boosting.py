@@ -1,7 +1,4 @@
-"""Boosted trees: what they learn, how their leaves are fitted, and that partitioning doesn't matter."""
-
-import json
-from dataclasses import replace
+"""Models: what they learn, how their leaves are set, and that they survive saving."""
 
 import numpy as np
 import pandas as pd
@@ -9,22 +6,24 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models import boosting, passes, per_entity
-from panelcast.models.boosting import ModelSpec, fit_model, fit_models
-from panelcast.models.ensemble import NO_SPLIT, Boosting
-from panelcast.models.histograms import BLOCK_ROWS, Growth, blank_ensemble
-from panelcast.models.scoring import Model, forecast, staged_errors
+from panelcast.functions.draws import shuffled_place, uniform_draw
+from panelcast.models import fitting
+from panelcast.models.boosting import Boosting
+from panelcast.models.fitting import ModelSpec, fit_model, fit_models
+from panelcast.models.model import Model, forecast
+from panelcast.models.per_entity import Stumps, entity_predictions
+from panelcast.models.permutation import shuffle_features
 from panelcast.sources.folders import materialize
-from tests.support import assert_same, frame
+from tests.support import frame
 
 FEATURES = ("a", "b", "c", "sparse", "constant", "empty", "colour")
-QUICK = Boosting(n_trees=12, depth=3, learning_rate=0.3, l2=0.5, trees_per_pass=6)
+QUICK = Boosting(n_trees=6, depth=3, learning_rate=0.3, l2=0.5)
 
 
 def examples(n_rows, seed=0):
     """Rows whose target depends on an interaction, on a value being missing and on a category."""
     random = np.random.default_rng(seed)
-    rows = pd.DataFrame(random.integers(-10, 11, (n_rows, 4)) / 10, columns=FEATURES[:4])
+    rows = pd.DataFrame(random.uniform(-1, 1, (n_rows, 4)), columns=FEATURES[:4])
     rows["sparse"] = rows["sparse"].where(random.random(n_rows) < 0.5)
     rows = rows.assign(constant=7.0, empty=np.nan, colour=random.choice(["red", "Blue", None], n_rows))
     signal = 2 * rows.a * rows.b + rows["sparse"].isna() + (rows.colour == "red")
@@ -35,109 +34,132 @@ def table(spark, rows):
     return materialize(spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False)))
 
 
-def walk(splits, bins):
-    """The leaf that one row reaches, found node by node."""
-    node = 0
-    while node < len(splits):
-        column, threshold, missing_right = splits[node].tolist()
-        place = int(bins[column])
-        goes_right = missing_right if place == 0 else place - missing_right > threshold
-        node = 2 * node + 1 + (threshold != NO_SPLIT and goes_right)
-    return node - len(splits)
+def test_default_settings_find_an_interaction_among_82_continuous_columns(spark):
+    names = [f"x{number}" for number in range(82)]
+    rows = pd.DataFrame(np.random.default_rng(0).normal(size=(12_000, 82)), columns=names)
+    rows["t1_return"] = rows.x30 + 2 * rows.x30 * rows.x60
+    model = fit_model(table(spark, rows[:10_000]), ModelSpec(names))
+    scored = frame(model.predict(table(spark, rows[10_000:])))
+    assert model.n_trees == 300
+    assert 1 - ((scored.prediction - scored.t1_return) ** 2).mean() / scored.t1_return.var() > 0.9
+
 
+def test_rare_decisive_values_are_split_on_in_two_million_rows(spark):
+    marked = [F.col("id") % 40_000 == number for number in range(8)]
+    value = uniform_draw(1, "id")
+    columns = [F.when(own, value) for own in marked[:6]] + [F.when(~marked[6], value), 7 - marked[7].cast("double")]
+    named = {f"rare_{number}": column for number, column in enumerate(columns)}
+    target = uniform_draw(2, "id") + F.when(F.col("id") % 40_000 < 8, 6).otherwise(0)
+    rows = spark.range(2_000_000).withColumns({**named, "t1_return": target})
+    assert all(fit_model(rows, ModelSpec(list(named), learner=Boosting(n_trees=2))).split_counts())
 
-def test_each_tree_is_fitted_to_what_all_earlier_trees_leave():
-    rows = examples(600)
-    matrix, target = rows[list(FEATURES[:-1])].to_numpy().T, rows.t1_return.to_numpy()
-    growth = Growth.begin(blank_ensemble(matrix, target.mean(), QUICK), target.var())
-    ensemble = growth.on_one_block(matrix, target)
 
-    residuals = target - target.mean()
-    for splits, values in zip(ensemble.splits, ensemble.values):
-        leaves = np.array([walk(splits, bins) for bins in ensemble.bin(matrix).T])
-        sizes = np.bincount(leaves, minlength=8)
-        expected = QUICK.learning_rate * np.bincount(leaves, residuals, 8) / (sizes + QUICK.l2)
-        np.testing.assert_allclose(values, expected, atol=1e-4)
-        assert sizes[sizes > 0].min() >= QUICK.min_leaf_rows
-        residuals -= values[leaves]
-    np.testing.assert_allclose(ensemble.predict(matrix), target - residuals, atol=1e-12)
+def test_a_leaf_is_its_sum_over_its_rows_plus_the_penalty(spark):
+    rows = pd.DataFrame({"a": [0.0] * 30 + [1.0] * 50, "b": [0.0, 1.0] * 40})
+    rows["t1_return"] = 8 * rows.a + rows.b
+    model = fit_model(table(spark, rows), ModelSpec(["a", "b"], learner=Boosting(n_trees=2, depth=1, l2=10)))
+    scored = frame(model.predict(table(spark, rows)))
+    first = np.where(scored.a, 3 * 50 / (50 + 10), -5 * 30 / (30 + 10))
+    second = 0.1 * (scored.b - 0.5) * 40 / (40 + 10)
+    np.testing.assert_allclose(scored.prediction, 5.5 + first + second)
 
 
-def test_model_learns_interactions_nulls_and_categories(spark):
+def test_model_learns_interactions_nulls_and_categories(spark, tmp_path):
     training, testing = table(spark, examples(4000)), table(spark, examples(1000, seed=1))
-    model = fit_model(training, ModelSpec(FEATURES, settings=Boosting(learning_rate=0.1)))
+    model = fit_model(training, ModelSpec(FEATURES, learner=Boosting(n_trees=60, learning_rate=0.3, l2=0.5)))
     scored = frame(forecast(testing, prediction=model))
     assert ((scored.prediction - scored.t1_return) ** 2).mean() < 0.05 * scored.t1_return.var()
-    assert (np.diff(staged_errors(training, model)) <= 0).all()
+    assert (np.diff(model.staged_errors(training)) <= 0).all()
     assert model.layout.names == [*FEATURES[:-1], "colour_Blue", "colour_red"]
     assert {name for _, name, n_splits in model.importance() if not n_splits} == {"constant", "empty"}
 
-    reloaded = Model.from_json(json.loads(json.dumps(model.to_json())))
+    model.save(spark, str(tmp_path))
     strange = testing.withColumns({"colour": F.lit("green"), "a": F.lit(None), "b": F.lit(float("inf"))})
-    both = frame(forecast(strange, first=model, second=reloaded))
+    both = frame(forecast(strange, first=model, second=Model.load(spark, str(tmp_path))))
     assert np.isfinite(both["first"]).all() and (both["first"] == both["second"]).all()
 
 
 def test_classifier_gives_useful_chances(spark):
-    def labelled(rows):
-        return table(spark, rows.assign(up=(rows.t1_return > 1).astype(int)))
+    def shifted(rows):
+        return table(spark, rows.assign(t1_return=rows.t1_return - 1))
 
-    settings = Boosting(learning_rate=0.2, loss="logistic")
-    model = fit_model(labelled(examples(4000)), ModelSpec(FEATURES, settings=settings, target="up"))
-    scored = frame(forecast(labelled(examples(1000, seed=1)), chance=model))
+    learner = Boosting(n_trees=30, learning_rate=0.5, loss="logistic")
+    model = fit_model(shifted(examples(4000)), ModelSpec(FEATURES, learner=learner, direction=True))
+    scored = frame(forecast(shifted(examples(1000, seed=1)), chance=model))
     assert scored.chance.between(0, 1).all()
-    assert ((scored.chance > 0.5) == scored.up).mean() > 0.9
+    assert ((scored.chance > 0.5) == (scored.t1_return > 0)).mean() > 0.9
 
 
-def test_passes_over_many_partitions_give_the_model_of_one_block(spark, monkeypatch):
-    rows = table(spark, examples(BLOCK_ROWS - 1000))
-    specs = [
-        ModelSpec(FEATURES, settings=QUICK),
-        ModelSpec(FEATURES[:2], F.col("c") > 0, replace(QUICK, n_trees=5)),
-        ModelSpec(FEATURES, F.col("c") > 5),
-    ]
+def test_many_tasks_give_the_model_of_one(spark, monkeypatch):
+    rows = table(spark, examples(5000))
+    specs = [ModelSpec(FEATURES, F.col("c") > limit, QUICK) for limit in (-1, 0, 5)]
     *whole, without_rows = fit_models(rows, specs)
-    monkeypatch.setattr(boosting, "BLOCK_ROWS", 2 * passes.PIECE_ROWS)
-    monkeypatch.setattr(passes, "MAX_TASK_ROWS", 5000)
-    monkeypatch.setattr(passes, "MAX_FAN_IN", 2)
-    run_pass = passes._run_pass
-
-    def lose_the_cache_midway(pieces, n_tasks, growths, number):
-        if number == 2:
-            spark.catalog.clearCache()
-        run_pass(pieces, n_tasks, growths, number)
-
-    monkeypatch.setattr(passes, "_run_pass", lose_the_cache_midway)
+    monkeypatch.setattr(fitting, "MAX_TASK_ROWS", 1000)
     *spread, _ = fit_models(rows.repartition(7), specs)
-
     assert without_rows is None
     for one, other in zip(whole, spread):
-        np.testing.assert_array_equal(one.ensemble.splits, other.ensemble.splits)
-        np.testing.assert_allclose(one.ensemble.values, other.ensemble.values, atol=1e-12)
+        both = frame(forecast(rows, one=one, other=other))
+        np.testing.assert_allclose(both.one, both.other, atol=1e-9)
 
 
-@pytest.mark.parametrize(("features", "target"), [((), "t1_return"), (FEATURES, "constant")])
+@pytest.mark.parametrize(("features", "target"), [((), "t1_return"), (FEATURES, "constant"), (["empty"], "t1_return")])
 def test_nothing_to_learn_gives_the_mean(spark, features, target):
     rows = examples(100)
-    model = fit_model(table(spark, rows), ModelSpec(features, settings=QUICK, target=target))
-    assert not any(model.ensemble.split_counts())
+    model = fit_model(table(spark, rows), ModelSpec(features, learner=QUICK, target=target))
+    assert not any(model.split_counts())
     scored = frame(forecast(table(spark, rows), prediction=model))
     np.testing.assert_allclose(scored.prediction, rows[target].mean())
 
 
-def test_an_entity_model_sees_only_its_own_rows_whatever_its_size(spark, monkeypatch):
-    rows = examples(900).assign(entity_id=["big"] * 500 + ["small"] * 380 + ["tiny"] * 20)
-    rows.loc[rows.entity_id == "tiny", "colour"] = "Amber"
-    spec, test = ModelSpec(FEATURES, F.col("c") < 0.5, QUICK), F.col("c") >= 0.5
-    together = per_entity.entity_predictions(table(spark, rows), spec, test, min_rows=20).toArrow()
-    assert together.num_rows == ((rows.c >= 0.5) & (rows.entity_id != "tiny")).sum()
-
-    monkeypatch.setattr(per_entity, "BLOCK_ROWS", 400)
-    without_tiny = table(spark, rows[rows.entity_id != "tiny"])
-    assert_same(per_entity.entity_predictions(without_tiny, spec, test, min_rows=20), together)
-
-
-@pytest.mark.parametrize("wrong", [{"loss": "hinge"}, {"depth": 9}, {"learning_rate": 0}, {"n_trees": 0}])
+def plain_stumps(training, testing, n_trees):
+    """Boosted single splits on columns with few values, found by trying them all."""
+    fitted, predicted = (np.full(len(side), training.t1_return.mean()) for side in (training, testing))
+    for _ in range(n_trees):
+        residuals = training.t1_return - fitted
+        splits = [(name, value) for name in "ab" for value in (-1, 0) if 10 <= (training[name] <= value).sum() <= len(training) - 10]
+        name, value = max(splits, key=lambda s: residuals.groupby(training[s[0]] <= s[1]).transform("mean").var())
+        steps = 0.1 * residuals.groupby(training[name] <= value).mean()
+        fitted += steps.reindex(training[name] <= value).to_numpy()
+        predicted += steps.reindex(testing[name] <= value).to_numpy()
+    return dict(zip(testing.row_id, predicted))
+
+
+def test_each_entity_is_boosted_on_its_own_rows_whatever_its_size(spark, either_way):
+    rows = examples(900).assign(entity_id=["big"] * 700 + ["small"] * 180 + ["tiny"] * 20).round({"a": 0, "b": 0})
+    rows["t1_return"] += np.where(rows.entity_id == "big", rows.a + rows.b, -rows.b)
+    train, test = F.col("c") < 0.5, F.col("c") >= 0.5
+    found = entity_predictions(table(spark, rows), ["a", "b", "empty"], train, test, 20, Stumps(n_trees=3))
+    expected = {}
+    for _, own in rows[rows.entity_id != "tiny"].groupby("entity_id"):
+        expected |= plain_stumps(own[own.c < 0.5], own[own.c >= 0.5], 3)
+    assert dict(found.collect()) == pytest.approx(expected)
+
+
+def test_a_shuffle_is_a_permutation_and_all_are_about_as_likely(spark):
+    places = spark.range(3 * 1200).selectExpr("id DIV 3 AS key", "id % 3 AS place")
+    moved = frame(places.withColumn("to", shuffled_place(F.col("place"), 3, F.col("key"))))
+    counts = moved.groupby("key").to.agg(tuple).value_counts()
+    assert all(sorted(order) == [0, 1, 2] for order in counts.index) and counts.between(150, 250).all()
+
+
+def test_shuffling_hurts_only_features_that_the_model_uses(spark):
+    model = fit_model(table(spark, examples(2000)), ModelSpec(FEATURES, learner=QUICK))
+    rows = examples(900, seed=1)
+    testing = table(spark, rows)
+    found, again = (frame(shuffle_features(own, model, FEATURES, 2, 0)) for own in (testing, testing.repartition(3)))
+    found, again = (own.set_index(["feature", "repeat_no"]).sort_index() for own in (found, again))
+    pd.testing.assert_frame_equal(found, again)
+    scored = frame(model.predict(testing))
+    assert found.base_mse.tolist() == pytest.approx([((scored.prediction - scored.t1_return) ** 2).mean()] * 14)
+    assert found.n_splits.sum() == 2 * sum(model.split_counts())
+    assert (found.loc[["constant", "empty"], ["n_changed", "mse_increase"]] == 0).all(axis=None)
+    assert (found.mse_increase[["sparse", "colour"]] > 0.3).all() and found.mse_increase["colour"].nunique() == 2
+    for name in FEATURES:
+        expected = 900 * (1 - (rows[name].value_counts(normalize=True, dropna=False) ** 2).sum())
+        assert (found.n_changed[name] - expected).abs().max() < 60
+
+
+@pytest.mark.parametrize("wrong", [{"loss": "hinge"}, {"depth": 0}, {"learning_rate": 0}, {"n_trees": 0}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Boosting(**wrong)

@@ -12,6 +12,7 @@ CONFIGURATIONS = """
   features: [global_all, t0_return_1, day]
   target: t0_return
   remove_outliers: true
+  boosting: {n_trees: 3}
 - config_name: misspelt
   features: [golbal_all]
 """

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pytest import approx
 
+from panelcast.models import linear
 from panelcast.models.isolation import mark_outliers
 from panelcast.operators import metrics, moments
 from panelcast.plans import assessment, flattening, screens, training
@@ -117,6 +118,12 @@ def test_matrix_products_agree_with_pairs_taken_one_by_one(matrix):
     assert (np.abs(found[5] - expected[5]) <= 1e-9 * np.sqrt(expected[3] * expected[4])).all()
 
 
+def test_weights_that_do_not_settle_are_refused(monkeypatch):
+    monkeypatch.setattr(linear, "MAX_SWEEPS", 2)
+    with pytest.raises(ArithmeticError):
+        linear.LeastSquares(np.array([[1, 0.99, 0.5], [0.99, 1, 0.45], [0.5, 0.45, 1]])).elastic_net(0.001, 0.5)
+
+
 def test_a_lone_row_is_an_outlier_and_partitioning_does_not_matter(spark):
     values = np.random.default_rng(0).normal(size=(1000, 4))
     values[0], values[1], values[2] = 50, 0, np.nan

@@ -1,6 +1,7 @@
 """The model jobs: their figures follow from their stored predictions, and nothing leaks from the test."""
 
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -8,13 +9,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pytest import approx
 
+from panelcast.configuration import RunConfiguration, read_configurations
 from panelcast.models import runs
+from panelcast.models.boosting import Boosting
+from panelcast.models.per_entity import Stumps
 from panelcast.models.runs import IncompleteRun, Run
-from panelcast.plans import configured, directions, search, studies, training
+from panelcast.plans import configured, datasets, directions, search, studies, training
+from panelcast.plans.options import RunOptions
 from tests.support import frame, plain_ratio, stated
 
+# What the jobs do with a model doesn't depend on its size, so most tests give them a small one.
+QUICK = Boosting(n_trees=8, depth=3, l2=0.5)
+QUICK_CLASSIFIER = Boosting(n_trees=8, depth=3, loss="logistic")
+
 
 @pytest.fixture(scope="module")
 def panel(small_data):
@@ -70,7 +80,7 @@ def test_test_targets_have_no_influence(spark, tiny_data, tmp_path):
     pq.write_table(raw.set_column(4, "t1_return", changed), tmp_path / "panel_raw.parquet")
     shutil.copy(f"{tiny_data}/feature_sets.parquet", tmp_path)
     first, second = (
-        frame(training.model_test_run(spark, folder)).set_index("row_id").sort_index()
+        frame(training.model_test_run(spark, folder, options=RunOptions(learner=QUICK))).set_index("row_id").sort_index()
         for folder in (tiny_data, str(tmp_path))
     )
     assert not first.t1_return.equals(second.t1_return)
@@ -78,29 +88,30 @@ def test_test_targets_have_no_influence(spark, tiny_data, tmp_path):
 
 
 def test_eval_run_forecasts_every_new_row(spark, small_data, train, tmp_path):
-    result = frame(training.model_eval_run(spark, small_data, str(tmp_path))).set_index("row_id")
+    options = RunOptions(carry=["t0_return_1"], learner=QUICK)
+    result = frame(training.model_eval_run(spark, small_data, str(tmp_path), options)).set_index("row_id")
     new = frame(stated("align_unlabeled_columns | valid_rows | filled_rows | first_per_target", small_data))
     both = pd.concat([frame(stated("flatten_panel", small_data)).assign(new=False), new.assign(new=True)])
     both = both.sort_values(["trade_date", "new", "row_id"])
     expected = both.assign(lag=both.groupby("entity_id").t0_return.shift())[both.new].set_index("row_id")
     np.testing.assert_array_equal(result.t0_return_1.sort_index(), expected.lag.sort_index())
     assert np.isfinite(result.prediction).all()
-    (folder,) = tmp_path.glob("model_eval_run/*")
+    (folder,) = tmp_path.glob("model_eval_run/*/*/run=*")
     saved = Run.load(spark, str(folder)).figures
     assert saved["ir_train"] == result.ir_train.iloc[0] == approx(plain_ratio(train))
     assert saved["ir_valid"] == result.ir_valid.iloc[0] == approx(plain_ratio(result, "prediction"))
 
 
 def test_training_on_all_history(spark, small_data, labelled):
-    (figures,) = training.model_train_only(spark, small_data).collect()
-    assert (figures.n_train, figures.n_trees) == (len(labelled), 300)
+    (figures,) = training.model_train_only(spark, small_data, options=RunOptions(learner=QUICK)).collect()
+    assert (figures.n_train, figures.n_trees) == (len(labelled), QUICK.n_trees)
     assert figures.n_columns == 77 + labelled.day.nunique()
     assert figures.ir_train == approx(plain_ratio(labelled))
     assert figures.train_mse < figures.target_variance == approx(labelled.t1_return.var(ddof=0))
 
 
 def test_reloaded_model_forecasts_the_same_and_needs_a_complete_folder(spark, odd_data, tmp_path):
-    result = frame(training.model_reload_scoring(spark, odd_data, str(tmp_path)))
+    result = frame(training.model_reload_scoring(spark, odd_data, str(tmp_path), learner=QUICK))
     assert len(result) == stated("flatten_panel", odd_data).num_rows
     assert np.isfinite(result.prediction).all() and result.prediction.equals(result.original_prediction)
     fitted = result[result.in_training]
@@ -124,8 +135,8 @@ def test_sweep_scores_each_scenario_and_a_restart_redoes_only_the_unfinished(
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(runs, "save_run", stop_at_the_last)
-        training.scenario_sweep(spark, small_data, str(tmp_path))
-    result = frame(training.scenario_sweep(spark, small_data, str(tmp_path))).set_index("set_name")
+        training.scenario_sweep(spark, small_data, str(tmp_path), learner=QUICK)
+    result = frame(training.scenario_sweep(spark, small_data, str(tmp_path), learner=QUICK)).set_index("set_name")
 
     first, second = sorted((tmp_path / "scenario_sweep").iterdir())
     assert [len(list(attempt.glob(f"*/{runs.MODEL_FILE}"))) for attempt in (first, second)] == [2, 1]
@@ -137,19 +148,19 @@ def test_sweep_scores_each_scenario_and_a_restart_redoes_only_the_unfinished(
 
 
 def test_importance_counts_splits(spark, small_data):
-    report = frame(training.feature_importance_report(spark, small_data))
+    report = frame(training.feature_importance_report(spark, small_data, learner=QUICK))
     for _, own in report.groupby("set_name"):
         ranked = own.sort_values(["importance", "feature_index"], ascending=[False, True])
         assert ranked.place.tolist() == list(range(1, len(own) + 1))
         assert set(own.total_splits) == {own.importance.sum()}
-        assert 300 < own.importance.sum() <= 300 * 31
+        assert QUICK.n_trees < own.importance.sum() <= QUICK.n_trees * 7
     names = report[report.set_name == "all_families"].sort_values("feature_index").features.tolist()
     assert names[-5:] == ["day_Friday", "day_Monday", "day_Thursday", "day_Tuesday", "day_Wednesday"]
 
 
 def test_boosting_curve(spark, small_data, train, test):
-    curve = frame(training.boosting_curve(spark, small_data)).set_index("n_trees").sort_index()
-    assert curve.index.tolist() == list(range(1, 301))
+    curve = frame(training.boosting_curve(spark, small_data, learner=QUICK)).set_index("n_trees").sort_index()
+    assert curve.index.tolist() == list(range(1, QUICK.n_trees + 1))
     assert curve.train_mse.is_monotonic_decreasing
     assert curve.train_mse[1] < curve.base_train_mse[1] == approx(train.t1_return.var(ddof=0))
     assert curve.base_test_mse[1] == approx(((test.t1_return - train.t1_return.mean()) ** 2).mean())
@@ -157,7 +168,7 @@ def test_boosting_curve(spark, small_data, train, test):
 
 
 def test_outlier_filter_drops_training_rows_only(spark, small_data, train, test, tmp_path):
-    result = frame(training.outlier_filtered_model(spark, small_data, str(tmp_path))).set_index("fit_name")
+    result = frame(training.outlier_filtered_model(spark, small_data, str(tmp_path), learner=QUICK)).set_index("fit_name")
     mask = pq.read_table(next(tmp_path.glob(f"**/run=inliers-*/{runs.OUTLIER_MASK}"))).to_pandas()
     inliers = train[train.row_id.isin(mask.row_id[mask.is_inlier])]
     assert len(inliers) == approx(0.9 * len(train), abs=1)
@@ -169,7 +180,8 @@ def test_outlier_filter_drops_training_rows_only(spark, small_data, train, test,
 
 
 def test_each_configuration_gets_its_status(spark, small_data, panel, labelled):
-    result = frame(configured.configured_runs(spark, small_data))
+    quick = [replace(own, boosting={"n_trees": 2}) for own in read_configurations(spark, small_data)]
+    result = frame(configured.run_configurations(spark, quick, small_data))
     assert result.groupby("config_name").status.agg(list).to_dict() == {
         "a_rebuild": ["skipped"],
         "b_standard": ["done"] * 3,
@@ -186,8 +198,85 @@ def test_each_configuration_gets_its_status(spark, small_data, panel, labelled):
     assert recent[["ir_train", "ir_test", "ir_valid", "mse"]].isna().tolist() == [False, True, False, True]
 
 
+def test_bad_rules_are_reported_and_the_other_configurations_finish(spark, tiny_data, tmp_path, caplog):
+    rules = ["day RLIKE '(Mon'", "assert_true(year > 2010) IS NULL", "rand() < 0.5", "year IN (SELECT 2010)"]
+    rules += ["java_method('java.lang.System', 'lineSeparator') != ''", "year = 2010 AND row_id % 3 = 0"]
+    names = [f"rule_{number}" for number in range(len(rules))]
+    common = {"test_years": [["2014"]] * len(rules), "features": [["t0_return"]] * len(rules)}
+    pq.write_table(pa.table({"config_name": names, "train_rule": rules, **common}), tmp_path / "run_configs.parquet")
+    shutil.copy(f"{tiny_data}/panel_raw.parquet", tmp_path)
+    selected = frame(datasets.select_by_rules(spark, str(tmp_path)))
+    assert selected.groupby("side").config_name.agg(set).to_dict() == {"train": {names[-1]}, "test": set(names)}
+    assert all(f"{name}: unusable train rule" in caplog.text for name in names[:-1])
+    quick = [replace(own, boosting={"n_trees": 2}) for own in read_configurations(spark, str(tmp_path))]
+    result = frame(configured.run_configurations(spark, quick, str(tmp_path))).sort_values("config_name")
+    assert result.status.tolist() == ["invalid"] * 5 + ["done"]
+
+
+@pytest.fixture
+def own_table(tmp_path):
+    """A table without dates, entities or a signal."""
+    rows = pd.DataFrame(np.random.default_rng(0).normal(size=(600, 2)), columns=["useful", "noise"])
+    rows.assign(row_id=rows.index, y=rows.useful, note=rows.index.map("note {}".format)).to_parquet(tmp_path / "own")
+    return f"{tmp_path}/own"
+
+
+def test_a_configuration_may_name_a_table_and_columns_to_carry(spark, own_table, tmp_path):
+    sides = {"train_rule": "row_id < 500", "test_rule": "row_id >= 500", "boosting": {"n_trees": 2}}
+    good = RunConfiguration("good", table=own_table, target="y", features=["useful"], carry=["note"], **sides)
+    faults = {"a": {"table": f"{tmp_path}/none"}, "b": {"carry": ["nothing"]}, "c": {"boosting": {"trees": 2}}}
+    configurations = [good, *(replace(good, config_name=name, **fault) for name, fault in faults.items())]
+    result = frame(configured.run_configurations(spark, configurations, str(tmp_path), f"{tmp_path}/work"))
+    assert result.sort_values("config_name").status.tolist() == ["invalid"] * 3 + ["done"] and result.mse.max() < 0.1
+    scored = stored_predictions(tmp_path, "good_own")
+    assert sorted(scored.note) == [f"note {number}" for number in range(500, 600)]
+
+
+def test_every_kind_of_run_takes_the_users_options(spark, own_table, tmp_path):
+    options = RunOptions(own_table, "y", ["useful"], "row_id < 500", "row_id >= 500", ["note"], True, QUICK)
+    classifying = replace(options, learner=QUICK_CLASSIFIER)
+    (trained,) = training.model_train_only(spark, str(tmp_path), options=options).collect()
+    assert (trained.n_train, trained.n_columns, trained.ir_train) == (approx(450, abs=5), 1, None)
+    called = frame(directions.direction_model_test(spark, str(tmp_path), options=classifying))
+    assert set(called.n_train) == {trained.n_train} and called.accuracy[0] > 0.95 and called.note.is_unique
+
+    jobs = {"test": replace(options, remove_outliers=False), "eval": options, "direction": classifying}
+    jobs["train"] = replace(options, features=["noise"])
+    listed = frame(training.named_table_runs(spark, str(tmp_path), jobs=jobs))
+    assert (listed.note == "note " + listed.row_id.astype(str)).all() and set(listed.n_offered) == {500}
+    assert listed.groupby("job").n_train.max()[["test", "eval"]].tolist() == [500, trained.n_train]
+    forecasts = listed.pivot(index="row_id", columns="job", values="prediction")
+    agreement = forecasts.corrwith(pd.read_parquet(own_table).y)
+    assert agreement["train"] < 0.4 < 0.7 < agreement.drop("train").min()
+    assert forecasts["eval"].abs().max() < forecasts["test"].abs().max()
+    evaluated = frame(training.model_eval_run(spark, str(tmp_path), options=options)).set_index("row_id")
+    np.testing.assert_allclose(evaluated.prediction.sort_index(), forecasts["eval"])
+
+
+def test_any_estimator_runs_the_test_job(spark, small_data, train, test, tmp_path):
+    learners = {"linear": LinearRegression(maxIter=10_000, tol=1e-15), "tree": DecisionTreeRegressor(), "boosted": QUICK}
+    result = frame(training.estimator_comparison(spark, small_data, str(tmp_path), learners))
+    for name in learners:
+        own = result[result.estimator == name]
+        assert_figures(own.iloc[0], own)
+        assert len(own) == len(test) and own.train_mse.iloc[0] < own.train_variance.iloc[0]
+    (folder,) = tmp_path.glob("**/run=linear-*")
+    names = Run.load(spark, str(folder)).model().layout.names
+    matrix = pd.get_dummies(train, columns=["day"])[names].astype(float).fillna(0).assign(intercept=1)
+    matrix /= matrix.abs().max().replace(0, 1)
+    least = ((matrix @ np.linalg.lstsq(matrix, train.t1_return)[0] - train.t1_return) ** 2).mean()
+    assert result.train_mse[result.estimator == "linear"].iloc[0] == approx(least, rel=1e-7)
+
+
+def test_permutation_importance_lists_every_feature_and_repeat(spark, small_data, test):
+    result = frame(training.permutation_importance(spark, small_data, learner=QUICK))
+    assert len(result) == 78 * 5 and set(result.n_test) == {len(test)}
+    assert (result.mse_increase[result.n_splits == 0] == 0).all()
+    assert result.groupby("feature").mse_increase.min().max() > 0
+
+
 def test_direction_classifier(spark, small_data, test):
-    result = frame(directions.direction_model_test(spark, small_data))
+    result = frame(directions.direction_model_test(spark, small_data, options=RunOptions(learner=QUICK_CLASSIFIER)))
     figures = result.iloc[0]
     ups, downs = (result.prob_up[result.went_up == side].to_numpy() for side in (1, 0))
     assert set(result.row_id) == set(test.row_id)
@@ -198,7 +287,7 @@ def test_direction_classifier(spark, small_data, test):
 
 
 def test_sign_then_size(spark, small_data, train):
-    result = frame(directions.sign_then_size_model(spark, small_data))
+    result = frame(directions.sign_then_size_model(spark, small_data, learner=QUICK))
     assert result.prob_up.between(0, 1).all() and (result.expected_size >= 0).all()
     assert result.prediction.equals(result.expected_size.where(result.prob_up > 0.5, -result.expected_size))
     assert result.prob_up[result.t1_return > 0].mean() > result.prob_up[result.t1_return <= 0].mean()
@@ -207,7 +296,7 @@ def test_sign_then_size(spark, small_data, train):
 
 
 def test_return_classes(spark, small_data, train):
-    result = frame(directions.return_class_model(spark, small_data))
+    result = frame(directions.return_class_model(spark, small_data, learner=QUICK_CLASSIFIER))
     cut = train.t1_return.abs().mean()
     chances = result.filter(like="prob_")
     classes = pd.cut(result.t1_return, [-np.inf, -cut, 0, cut, np.inf], labels=directions.RETURN_CLASSES)
@@ -218,8 +307,8 @@ def test_return_classes(spark, small_data, train):
 
 
 def test_repeated_splits_differ_and_more_repeats_keep_the_earlier_ones(spark, tiny_data, tmp_path):
-    studies.repeated_holdout_study(spark, tiny_data, str(tmp_path), n_repeats=2)
-    result = frame(studies.repeated_holdout_study(spark, tiny_data, str(tmp_path), n_repeats=4))
+    studies.repeated_holdout_study(spark, tiny_data, str(tmp_path), n_repeats=2, learner=QUICK)
+    result = frame(studies.repeated_holdout_study(spark, tiny_data, str(tmp_path), n_repeats=4, learner=QUICK))
     rows = frame(stated("flatten_panel", tiny_data)).dropna(subset="t1_return")
     assert len(list(tmp_path.glob(f"**/{runs.MODEL_FILE}"))) == result.mse.nunique() == 4
     for figures in result.itertuples():
@@ -236,14 +325,14 @@ def test_a_repeat_with_an_empty_side_is_still_listed(spark, tiny_data, tmp_path)
     labelled = raw.filter(pc.and_(pc.is_in(raw["row_id"], first), pc.is_finite(raw["t1_return"])))
     pq.write_table(labelled.slice(0, 2), tmp_path / "panel_raw.parquet")
     shutil.copy(f"{tiny_data}/feature_sets.parquet", tmp_path)
-    result = frame(studies.repeated_holdout_study(spark, str(tmp_path), n_repeats=8))
+    result = frame(studies.repeated_holdout_study(spark, str(tmp_path), n_repeats=8, learner=QUICK))
     assert sorted(result.repeat_no) == list(range(1, 9)) and set(result.n_rows) == {2}
     assert result.mse.notna().tolist() == (result.n_test == 1).tolist()
     assert 0 < result.mse.count() < 8
 
 
 def test_training_spans(spark, small_data, labelled):
-    result = frame(studies.training_span_study(spark, small_data, first_years=[2014, 2016, 2017]))
+    result = frame(studies.training_span_study(spark, small_data, first_years=[2014, 2016, 2017], learner=QUICK))
     assert len(result) == 6
     for figures in result.itertuples():
         used = labelled[labelled.year.between(figures.first_year, 2016)]
@@ -252,8 +341,8 @@ def test_training_spans(spark, small_data, labelled):
 
 
 def test_walk_forward_forecasts_every_year_from_the_four_before(spark, small_data, labelled, tmp_path):
-    result = frame(studies.walk_forward_forecasts(spark, small_data, str(tmp_path)))
-    backtest = frame(studies.walk_forward_backtest(spark, small_data, str(tmp_path))).set_index("year")
+    result = frame(studies.walk_forward_forecasts(spark, small_data, str(tmp_path), learner=QUICK))
+    backtest = frame(studies.walk_forward_backtest(spark, small_data, str(tmp_path), learner=QUICK)).set_index("year")
     assert sorted(result.row_id) == sorted(labelled.row_id[labelled.year > 2005])
     assert result.prediction.corr(result.t1_return) > 0.15
     assert len(list(tmp_path.glob(f"**/{runs.MODEL_FILE}"))) == len(backtest) == result.year.nunique()
@@ -265,7 +354,7 @@ def test_walk_forward_forecasts_every_year_from_the_four_before(spark, small_dat
 
 
 def test_regime_models(spark, small_data, labelled):
-    result = frame(studies.regime_models(spark, small_data))
+    result = frame(studies.regime_models(spark, small_data, learner=QUICK))
     for regime, years in {"before": (0, 2007), "crisis": (2008, 2009), "after": (2010, 2016)}.items():
         own, used = result[result.regime == regime], labelled.t1_return[labelled.year.between(*years)]
         assert len(own) == sum(labelled.year == 2017)
@@ -274,7 +363,7 @@ def test_regime_models(spark, small_data, labelled):
 
 
 def test_importance_by_family(spark, small_data, labelled):
-    result = frame(studies.importance_by_family(spark, small_data))
+    result = frame(studies.importance_by_family(spark, small_data, learner=QUICK))
     assert result.groupby("year").n_train.max().to_dict() == labelled.year.value_counts().to_dict()
     np.testing.assert_allclose(result.groupby("year").split_share.sum(), 1)
     sizes = result[result.year == 2010].set_index("family").n_columns.to_dict()
@@ -282,7 +371,7 @@ def test_importance_by_family(spark, small_data, labelled):
 
 
 def test_entity_models(spark, small_data, train, test):
-    result = frame(studies.entity_models(spark, small_data))
+    result = frame(studies.entity_models(spark, small_data, learner=QUICK, stumps=Stumps(n_trees=2)))
     assert sorted(result.row_id) == sorted(test.row_id)
     assert np.isfinite(result.pooled_prediction).all()
     for entity, own in result.groupby("entity_id"):
@@ -295,7 +384,9 @@ def test_entity_models(spark, small_data, train, test):
 
 
 def test_settings_search_closes_in_and_holds_up_on_later_years(spark, small_data):
-    log = frame(search.hyperparameter_search(spark, small_data, n_generations=2)).set_index("trial_no")
+    space, hasty = {**search.SEARCH_SPACE, "n_trees": (3, 12)}, Boosting(n_trees=10, learning_rate=0.2, l2=0.5)
+    log = frame(search.hyperparameter_search(spark, small_data, n_generations=2, standard=hasty, space=space))
+    log = log.set_index("trial_no")
     (best,) = log.index[log.is_best]
     assert (len(log), best) == (16, log.valid_mse.idxmin())
     assert log.groupby("generation").valid_mse.mean().is_monotonic_decreasing
@@ -312,7 +403,7 @@ def test_feature_search_finds_a_hidden_product(spark, tmp_path):
     sets = pa.table({"set_name": ["all_families"], "features": [names]})
     pq.write_table(sets, tmp_path / "feature_sets.parquet")
 
-    log = frame(search.automatic_feature_search(spark, str(tmp_path), n_generations=2, n_trials=3))
+    log = frame(search.automatic_feature_search(spark, str(tmp_path), n_generations=2, n_trials=3, learner=QUICK))
     kept = log[log.kept].set_index("generation").sort_index()
     assert kept.feature[1] == "(global_all * group_e_all)"
     assert kept.valid_mse.is_monotonic_decreasing
