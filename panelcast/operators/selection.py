@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from panelcast.schema import ROW_ID, TARGET, YEAR
 TEST_SHARE = 0.25
 
 INTEGER = re.compile(r"\s*[+-]?0*[0-9]{1,9}\s*")
-# The SQLSTATE class of errors caused by values, such as a failed cast or a division by zero.
-DATA_ERROR_CLASS = "22"
+# Failures that a rule brings on itself: bad values (SQLSTATE class 22), raised errors (P0), bad patterns.
+RULE_FAULT = re.compile(r"SQLSTATE: (22|P0)|(PatternSyntax|Arithmetic|IllegalArgument|NumberFormat)Exception")
+STORAGE_FAULT = re.compile(r"FAILED_READ_FILE|java\.io\.\w+Exception")
 
 Years = Iterable[str | int | None] | None
 
@@ -40,19 +42,25 @@ def labelled_years(years: Years, target: str = TARGET) -> Column:
 def rule_condition(panel: DataFrame, rule: str) -> Column:
     """A SQL condition on the panel's columns, or ``UnusableRule``.
 
-    The rule is tried on the columns it reads, so that one which fails on their values is caught
-    here and not inside a job that it shares with others.
+    The condition must follow from the row alone, which rules out random draws, subqueries and calls of
+    Java methods. It is then tried on the columns it reads, so that one which fails on their values is
+    caught here and not inside a job that it shares with others. A failure to read the panel is raised.
     """
     try:
         condition = F.expr(rule)
         if [field.dataType for field in panel.select(condition).schema] != [BooleanType()]:
             raise UnusableRule(f"{rule!r} is not a condition")
-        panel.where(condition).count()
-    except PySparkException as error:
-        is_data_error = (error.getSqlState() or "").startswith(DATA_ERROR_CLASS)
-        if not (isinstance(error, AnalysisException) or is_data_error):
+        selection = panel.where(condition)
+        plan = selection._jdf.queryExecution().analyzed()
+        if plan.subqueries().nonEmpty() or not plan.expressions().head().deterministic():
+            raise UnusableRule(f"{rule!r} depends on more than the row")
+        selection.count()
+    except (PySparkException, Py4JJavaError) as error:
+        report = f"{type(error).__name__}: {error}"
+        if STORAGE_FAULT.search(report) or not (isinstance(error, AnalysisException) or RULE_FAULT.search(report)):
             raise
-        raise UnusableRule(f"{rule!r} fails with {error.getCondition()}") from error
+        cause = str(getattr(error, "java_exception", error)).strip().splitlines()[0]
+        raise UnusableRule(f"{rule!r} fails: {cause}") from error
     return condition
 
 

@@ -42,6 +42,14 @@ def test_unusable_rules_are_recognised(rows, rule):
         rule_condition(rows, rule)
 
 
+def test_an_unreadable_panel_is_not_blamed_on_the_rule(spark, tmp_path):
+    # This file is deliberately corrupted for the test.
+    (tmp_path / "part-0.parquet").write_text("no Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE") as failure:
+        rule_condition(spark.read.schema("year int").parquet(str(tmp_path)), "year = 2010")
+    assert not isinstance(failure.value, UnusableRule)
+
+
 def test_configurations_select_their_rows_and_bad_rules_are_reported(spark, small_data, caplog):
     result = frame(datasets.select_by_rules(spark, small_data))
     panel = frame(stated("prepare_panel", small_data))
