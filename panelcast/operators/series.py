@@ -24,6 +24,8 @@ RESUME = "_resume_"
 LOOKBACK = 4096
 # Weights within a block span at most e^320, which neither overflows nor underflows a double.
 BLOCK_LOG_RANGE = 320
+# Terms above this are summed apart, in this unit, because the block's scale could overflow them.
+HUGE = 2.0**512
 
 
 @dataclass(frozen=True)
@@ -214,20 +216,18 @@ class Series:
             .orderBy(*self.segments.order)
             .rowsBetween(Window.unboundedPreceding, 0)
         )
-        series = replace(self, blocks=(*self.blocks, block))
-        series = series.add({block: F.floor(F.col(POSITION) / size)}).add(
-            {
-                name: F.sum(F.zeroifnull(self._resumed(name, term)) * scales[name]).over(in_block)
-                for name, (term, _) in terms.items()
-            }
-        )
+        series = replace(self, blocks=(*self.blocks, block)).add({block: F.floor(F.col(POSITION) / size)})
         earlier = series.window.rowsBetween(Window.unboundedPreceding, -1)
-        sums = {}
-        for name, (_, decay) in terms.items():
+        running, sums = {}, {}
+        for name, (term, decay) in terms.items():
+            value = F.zeroifnull(self._resumed(name, term))
+            ordinary = F.when(F.abs(value) <= HUGE, value).otherwise(0.0)
+            parts = {"ordinary": ordinary, "huge": (value - ordinary) / HUGE}
+            running[name] = F.struct(*(F.sum(own * scales[name]).over(in_block).alias(n) for n, own in parts.items()))
             inherited = F.last(F.when(place == size - 1, F.col(name)), True).over(earlier)
-            carried = F.coalesce(inherited * decay**size, F.lit(0.0))
-            sums[name] = (F.col(name) + carried) / scales[name]
-        return series.add(sums)
+            small, large = ((F.col(name)[n] + F.zeroifnull(inherited[n] * decay**size)) / scales[name] for n in parts)
+            sums[name] = small + large * HUGE
+        return series.add(running).add(sums)
 
 
 def _block_size(decay: float) -> int:

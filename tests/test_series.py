@@ -51,9 +51,10 @@ def test_window_that_opens_on_a_null_has_no_drawdown(spark):
     assert_close(result.max_decrease_t0_return_3, [NAN, NAN, NAN, 0.8, NAN])
 
 
-def test_relative_strength_of_known_prices(spark):
+@pytest.mark.parametrize("unit", [1.0, 1e154, 1e300])
+def test_relative_strength_of_known_prices(spark, unit):
     strength = partial(features.add_relative_strength, sizes=[3], price="t0_return")
-    result = featured(spark, [100.0, 102.0, 101.0, 105.0, 104.0, 107.0], strength)
+    result = featured(spark, [unit * price for price in (100, 102, 101, 105, 104, 107)], strength)
     assert_close(result.rsi_t0_return_3, [NAN, 100, 57.142857, 88, 69.291339, 84.305835])
 
 
