@@ -1,23 +1,49 @@
 """Parsing and auditing numbered lines of the panel's CSV files."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from panelcast.functions.cleaning import quoted
 from panelcast.functions.csv_fields import is_present_sql, number_sql, split_fields, text_sql
 from panelcast.operators.segments import salted_join
-from panelcast.schema import CSV_FIELDS, CSV_HEADER, FILE_NAME, LINE_NO, LINE_TEXT, ROW_ID
+from panelcast.schema import CSV_FIELDS, CSV_HEADER, FILE_NAME, KEY_HEADERS, LINE_NO, LINE_TEXT, PANEL, ROW_ID
 from panelcast.sources.folders import materialize
 
 KIND = "kind"
+IS_LOADED = "is_loaded"
 LOADED_KINDS = ("short", "complete")
 BODY_KINDS = ("blank", *LOADED_KINDS, "too_long")
 
 
-def classify(lines: DataFrame, n_fields: int = len(CSV_FIELDS)) -> DataFrame:
+def with_layouts(files: DataFrame, header: str, schema: StructType) -> DataFrame:
+    """Add what a header says: ``n_fields``, the ``places`` of the schema's columns, and a report.
+
+    Names match whatever their ASCII case, and the first of two counts. The report has the header's
+    ``unknown_columns`` and ``absent_columns``, and ``refused`` if it lacks the date or the entity.
+    """
+    aliases = F.create_map(*(F.lit(name.lower()) for pair in KEY_HEADERS.items() for name in pair))
+
+    def column_of(field: Column) -> Column:
+        lowered = F.translate(field, ascii_uppercase, ascii_lowercase)
+        return F.coalesce(aliases[lowered], lowered)
+
+    known, absent = F.lit(schema.names), F.array_except(F.lit(schema.names), "names")
+    layout = {
+        "n_fields": F.size("names"),
+        "places": F.transform(known, lambda name: (F.array_position("names", name) - 1).cast("int")),
+        "unknown_columns": F.array_except("names", known),
+        "absent_columns": absent,
+        "refused": F.arrays_overlap(absent, F.lit(list(PANEL.group))),
+    }
+    named = files.withColumn("names", F.transform(split_fields(F.col(header)), column_of))
+    return named.withColumns(layout).drop("names")
+
+
+def classify(lines: DataFrame, n_fields: int | Column = len(CSV_FIELDS)) -> DataFrame:
     """Add each line's ``fields`` and its ``kind``: header, blank, short, complete or too_long."""
     size = F.size("fields")
     kind = (
@@ -32,22 +58,30 @@ def classify(lines: DataFrame, n_fields: int = len(CSV_FIELDS)) -> DataFrame:
     return split.withColumn(KIND, kind)
 
 
-def records(classified: DataFrame, schema: StructType = CSV_FIELDS) -> DataFrame:
-    """The loaded lines with their fields typed; absent and unreadable fields are null."""
+def typed_lines(classified: DataFrame, schema: StructType = CSV_FIELDS) -> DataFrame:
+    """The lines that are neither header nor blank, with their fields typed and ``is_loaded`` unless too long.
+
+    Fields count by position or, if there is such a column, by ``places``. Absent and unreadable ones are null.
+    """
     # One loop over the fields keeps the generated code small enough for the JVM to compile.
     numbers = F.expr(f"transform(fields, field -> {number_sql('field')})")
     typed = []
-    for place, field in enumerate(schema):
-        is_text = isinstance(field.dataType, StringType)
-        value = text_sql(f"get(fields, {place})") if is_text else f"get(numbers, {place})"
+    for number, field in enumerate(schema):
+        place = f"places[{number}]" if "places" in classified.columns else number
+        kind, text = field.dataType.simpleString(), text_sql(f"get(fields, {place})")
+        value = f"get(numbers, {place})" if kind == "double" else f"try_cast({text} AS {kind})"
         typed.append(f"{value} AS {quoted(field.name)}")
-    parsed = _loaded(classified).withColumn("numbers", numbers)
-    return parsed.selectExpr(FILE_NAME, LINE_NO, LINE_TEXT, *typed)
+    parsed = classified.where(~F.col(KIND).isin("header", "blank")).withColumn("numbers", numbers)
+    return parsed.selectExpr(FILE_NAME, LINE_NO, LINE_TEXT, *typed, f"{KIND} != 'too_long' AS {IS_LOADED}")
+
+
+def records(typed: DataFrame) -> DataFrame:
+    """The loaded ones of ``typed_lines``, without their text."""
+    return typed.where(IS_LOADED).drop(IS_LOADED, LINE_TEXT)
 
 
 def with_row_ids(loaded: DataFrame) -> DataFrame:
-    """Replace file name and line number by a ``row_id`` that ascends through the files by name."""
-    loaded = materialize(loaded)
+    """Replace file name and line number of stored records by a ``row_id`` that ascends through the files by name."""
     earlier = Window.orderBy(FILE_NAME).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         loaded.groupBy(FILE_NAME)
@@ -59,11 +93,6 @@ def with_row_ids(loaded: DataFrame) -> DataFrame:
     return placed.select((F.col("offset") + F.col(LINE_NO)).alias(ROW_ID), *fields)
 
 
-def over_long(classified: DataFrame) -> DataFrame:
-    """The lines that are skipped for having too many fields."""
-    return classified.where(F.col(KIND) == "too_long").select(FILE_NAME, LINE_NO, LINE_TEXT)
-
-
 def audit(classified: DataFrame, header: Sequence[str] = CSV_HEADER, n_keys: int = 2) -> DataFrame:
     """Per file, whether its header is right and what became of each other line."""
     kind = F.col(KIND)

@@ -1,5 +1,9 @@
 """Jobs that bring CSV files in and hand the prepared panel out as CSV."""
 
+import logging
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,31 +12,48 @@ from panelcast.operators import csv_lines
 from panelcast.operators.prepare import prepare
 from panelcast.operators.selection import pick
 from panelcast.plans.stored import prepared_panel
-from panelcast.schema import LINE_TEXT, YEAR
+from panelcast.schema import FILE_NAME, LINE_TEXT, ORIGIN, RAW_PANEL, ROW_ID, YEAR
 from panelcast.sources import csv_files
-from panelcast.sources.folders import job_folder, store
+from panelcast.sources.folders import job_folder, materialize, store
 from panelcast.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
+
+def load_by_header(deliveries: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Store the records of named ``scan_files`` as one table, matching each file's fields by its header.
 
-def load_csv_files(spark: SparkSession, path: str, quarantine: str, in_parts: bool = False) -> DataFrame:
-    """The typed records of CSV files; lines with too many fields go to the ``quarantine`` table."""
-    lines = csv_files.number_lines(csv_files.scan_files(spark, path, in_parts))
-    classified = csv_lines.classify(lines)
-    csv_lines.over_long(classified).write.parquet(quarantine)
-    return csv_lines.records(classified).drop(LINE_TEXT)
+    The table is ``records`` in ``folder``, where lines with too many fields lie apart with their text.
+    ``files`` reports each file's unknown and absent columns, and whether it was refused for lack of a
+    date or an entity. Absent columns are null.
+    """
+    reports, parsed = [], []
+    for origin, scanned in deliveries.items():
+        splits = csv_lines.with_layouts(csv_files.split_table(scanned), csv_files.HEADER, RAW_PANEL)
+        lines = csv_files.number_lines(scanned, splits, "n_fields", "places", "refused").where("NOT refused")
+        typed = csv_lines.typed_lines(csv_lines.classify(lines, F.col("n_fields")), RAW_PANEL)
+        named = F.lit(origin).alias(ORIGIN)
+        parsed.append(typed.select(named, "*"))
+        reports.append(splits.select(named, FILE_NAME, "refused", "unknown_columns", "absent_columns").distinct())
+    report = store(reduce(DataFrame.union, reports), f"{folder}/files")
+    if n_refused := report.where("refused").count():
+        log.warning("refused %d files whose header lacks the date or entity; see %s/files", n_refused, folder)
+    return _store_records(reduce(DataFrame.union, parsed), folder)
 
 
 def import_csv_files(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
-    """Create the ``panel_raw`` table of a data folder from CSV files, in file and line order."""
-    loaded = load_csv_files(spark, path, table_path(data_dir, "over_long_lines"))
-    return store(csv_lines.with_row_ids(loaded), table_path(data_dir, "panel_raw"))
+    """Create a data folder's ``panel_raw`` from CSV files, in file and line order; see ``load_by_header``."""
+    loaded = load_by_header({path: csv_files.scan_files(spark, path)}, job_folder(spark, "imports", data_dir))
+    return store(csv_lines.with_row_ids(loaded.drop(ORIGIN, ROW_ID)), table_path(data_dir, "panel_raw"))
 
 
 def csv_read_panel(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the archived CSV files into typed rows, padding short lines and setting long ones aside."""
     folder = job_folder(spark, "csv_read_panel", work_dir)
     csv_files.lay_out_lines(read_table(spark, data_dir, "panel_lines"), f"{folder}/files")
-    return load_csv_files(spark, f"{folder}/files", f"{folder}/quarantine", in_parts=True)
+    scanned = csv_files.scan_files(spark, f"{folder}/files", in_parts=True)
+    lines = csv_files.number_lines(scanned, csv_files.split_table(scanned))
+    return _store_records(csv_lines.typed_lines(csv_lines.classify(lines)), folder)
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +68,8 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the archived CSV lines all the way to a prepared panel: parse, flatten, add features."""
-    loaded = csv_lines.records(csv_lines.classify(read_table(spark, data_dir, "panel_lines")))
-    return prepare(csv_lines.with_row_ids(loaded.drop(LINE_TEXT)))
+    typed = csv_lines.typed_lines(csv_lines.classify(read_table(spark, data_dir, "panel_lines")))
+    return prepare(csv_lines.with_row_ids(materialize(csv_lines.records(typed))))
 
 
 def prepared_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -74,6 +95,12 @@ def prepared_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None
     )
 
 
+def _store_records(typed: DataFrame, folder: str) -> DataFrame:
+    """Write the records and, apart from them, the over-long lines in one pass; return the records."""
+    kept_text = F.when(~F.col(csv_lines.IS_LOADED), F.col(LINE_TEXT))
+    return csv_lines.records(store(typed.withColumn(LINE_TEXT, kept_text), f"{folder}/records", csv_lines.IS_LOADED))
+
+
 def require_same_rows(original: DataFrame, copy: DataFrame) -> None:
     """Raise unless both tables have the same row count and the same checksum over all cells."""
     # The hash skips nulls, so it is also told which cells are null.

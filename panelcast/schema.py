@@ -12,6 +12,8 @@ RETURN = "t0_return"
 TARGET = "t1_return"
 SIGNAL = "group_e_all_sg90"
 YEAR = "year"
+YEAR_MONTH = "year_month"
+ORIGIN = "origin"
 PREDICTION = "prediction"
 
 FAMILY_SCORES = {
@@ -43,7 +45,8 @@ LINE_TEXT = "line_text"
 
 # The fields of a delivered CSV file, and the header that names them there.
 CSV_FIELDS = StructType(RAW_PANEL.fields[1:])
-CSV_HEADER = ("DATE", "RP_ENTITY_ID", *(name.upper() for name in VALUES))
+KEY_HEADERS = {"DATE": DATE, "RP_ENTITY_ID": ENTITY}
+CSV_HEADER = (*KEY_HEADERS, *(name.upper() for name in VALUES))
 
 
 @dataclass(frozen=True)

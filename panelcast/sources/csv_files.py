@@ -4,6 +4,8 @@ A delivery is either a plain file or a file in parts, laid out as
 ``file_name=<name>/first_line=<number>/<part>``. Large plain files are read in parallel splits.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +14,8 @@ from panelcast.schema import FILE_NAME, LINE_NO, LINE_TEXT
 from panelcast.sources.folders import list_names, materialize
 
 FIRST_LINE = "first_line"
-LINES_PER_PART = 50_000
+HEADER = "header"
+PART_BYTES = 2**28
 
 # With these options Spark reads back exactly what it wrote: padded and empty text, quotes and nulls.
 LOSSLESS_CSV = {
@@ -23,11 +26,13 @@ LOSSLESS_CSV = {
 }
 
 
-def lay_out_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write numbered lines as CSV files in parts, so that no task writes a whole large file.
+def lay_out_lines(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
+    """Write numbered lines as CSV files in parts of about ``part_bytes``, so that no task writes a large file.
 
     A gap in the numbers becomes blank lines, which keeps every line at its number.
     """
+    (line_bytes,) = lines.agg(F.avg(F.octet_length(LINE_TEXT) + 1)).first()
+    lines_per_part = math.ceil(part_bytes / (line_bytes or 1))
     part = [FILE_NAME, FIRST_LINE]
     number, text = F.col(LINE_NO), F.col(LINE_TEXT)
     previous = F.lag(number).over(Window.partitionBy(*part).orderBy(number))
@@ -56,11 +61,13 @@ def scan_files(
         schema = f"value string, {FILE_NAME} string, {FIRST_LINE} long"
         text = reader.schema(schema).option("lineSep", "\n").text(path)
         name, first_line = F.coalesce(FILE_NAME, F.lit("")), F.col(FIRST_LINE)
+        whole = name
     else:
         text = reader.text(path)
-        name, first_line = F.col("_metadata.file_name"), F.lit(1)
+        name, first_line, whole = F.col("_metadata.file_name"), F.lit(1), F.col("_metadata.file_path")
     return text.select(
         name.alias(FILE_NAME),
+        whole.alias("file"),
         first_line.alias(FIRST_LINE),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -68,24 +75,38 @@ def scan_files(
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the lines of ``scan_files``, or of one batch of its stream, their numbers.
+def split_table(scanned: DataFrame) -> DataFrame:
+    """Per split of ``scan_files``, or of one batch of its stream: its lines' numbers and its file's ``header``.
 
-    A task numbers the lines of its splits in reading order. Counting the lines of each split then
-    gives the splits' offsets, so no task needs a whole file.
+    A task counts the lines of its splits in reading order, and the counts give each split's offset. No
+    task needs a whole file, and no text is parsed, copied or shuffled.
     """
-    # A second scan could split the files differently, so the serial numbers are drawn only once.
-    lines = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
-    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.zeroifnull(F.sum("n_lines").over(earlier)) - F.col("first_serial")
-    offsets = (
-        lines.groupBy("path", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
-        .select("path", "split", shift.alias("shift"))
+    counted = _with_serials(scanned).groupBy("file", FIRST_LINE, "path", "split").agg(
+        F.count("*").alias("n_lines"),
+        F.min("serial").alias("first_serial"),
+        F.min_by(LINE_TEXT, "serial").alias("opening"),
+        # With a collecting aggregate among them, Spark hashes the groups instead of sorting the lines.
+        F.collect_set(FILE_NAME)[0].alias(FILE_NAME),
     )
-    number = F.col(FIRST_LINE) + F.col("serial") + F.col("shift")
-    numbered = lines.join(materialize(offsets), ["path", "split"])
-    return numbered.select(FILE_NAME, number.alias(LINE_NO), LINE_TEXT)
+    earlier = Window.partitionBy("file", "path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("first_no", F.col(FIRST_LINE) + F.zeroifnull(F.sum("n_lines").over(earlier)))
+    header = F.max(F.when(F.col("first_no") == 1, F.col("opening")).otherwise("")).over(Window.partitionBy("file"))
+    return materialize(placed.withColumn(HEADER, header).drop("opening"))
+
+
+def number_lines(scanned: DataFrame, splits: DataFrame, *carried: str) -> DataFrame:
+    """The lines with their numbers, and the ``carried`` columns of their ``split_table``."""
+    # One row per split: the list of splits that Spark already holds for the scan bounds this broadcast.
+    offsets = F.broadcast(splits.select("path", "split", "first_serial", "n_lines", "first_no", *carried))
+    place = F.col("serial") - F.col("first_serial")
+    changed = F.raise_error("the files, or how they are split, changed since they were counted; run the job again")
+    number = F.when(place.between(0, F.col("n_lines") - 1), F.col("first_no") + place).otherwise(changed)
+    numbered = _with_serials(scanned).join(offsets, ["path", "split"], "left")
+    return numbered.select(FILE_NAME, number.alias(LINE_NO), LINE_TEXT, *carried)
+
+
+def _with_serials(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("serial", F.monotonically_increasing_id())
 
 
 def write_csv(rows: DataFrame, path: str, *split_by: str) -> None:

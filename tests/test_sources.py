@@ -1,9 +1,15 @@
 """CSV files, shared folders and the upsert table."""
 
+import math
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from panelcast.plans import ingest
+from panelcast.plans.stored import flattened_panel, prepared_panel
 from panelcast.schema import CSV_HEADER
 from panelcast.sources import csv_files, folders, upsert_table
 from panelcast.sources.tables import collect_at_most, read_table, small_table
@@ -18,16 +24,22 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     (tmp_path / "large.csv").write_text("".join(f"large.csv {n}\r\n" for n in range(1, 3001)))
     (tmp_path / "small.csv").write_text("small.csv 1\nsmall.csv 2")
     scanned = csv_files.scan_files(spark, str(tmp_path))
-    assert scanned.select("split").distinct().count() > 10
-    lines = csv_files.number_lines(scanned).collect()
+    splits = csv_files.split_table(scanned)
+    assert splits.count() > 10
+    lines = csv_files.number_lines(scanned, splits).collect()
     assert len(lines) == 3002
     assert all(text == f"{name} {number}" for name, number, text in lines)
+    setting("spark.sql.files.maxPartitionBytes", "3000")
+    with pytest.raises(PySparkException, match="changed since they were counted"):
+        csv_files.number_lines(scanned, splits).collect()
 
 
 def test_lines_laid_out_in_parts_come_back_unchanged(spark, odd_data, tmp_path):
     lines = read_table(spark, odd_data, "panel_lines")
-    csv_files.lay_out_lines(lines, f"{tmp_path}/files", lines_per_part=64)
-    back = csv_files.number_lines(csv_files.scan_files(spark, f"{tmp_path}/files", in_parts=True))
+    (line_bytes,) = lines.selectExpr("avg(octet_length(line_text) + 1)").first()
+    csv_files.lay_out_lines(lines, f"{tmp_path}/files", part_bytes=int(64 * line_bytes))
+    scanned = csv_files.scan_files(spark, f"{tmp_path}/files", in_parts=True)
+    back = csv_files.number_lines(scanned, csv_files.split_table(scanned))
     assert len(list(tmp_path.glob("files/file_name=big.csv/*"))) == 5
     assert_same(back.where("line_text != ''"), lines.where("line_text != ''"))
 
@@ -49,8 +61,80 @@ def test_import_orders_rows_by_file_and_line_and_quarantines_long_lines(spark, t
         ("2011-01-04", None, None, None),
         ("2011-01-05", "007", None, 0.5),
     ]
-    (long_line,) = read_table(spark, str(tmp_path), "over_long_lines").collect()
-    assert tuple(long_line) == ("a.csv", 4, "," * 40)
+    (quarantine,) = tmp_path.glob("imports/*/records/is_loaded=false")
+    long_lines = spark.read.parquet(str(quarantine)).select("file_name", "line_no", "line_text")
+    assert long_lines.collect() == [("a.csv", 4, "," * 40)]
+
+
+def test_import_matches_fields_by_each_files_header(spark, tmp_path):
+    files = {
+        "a.csv": 'T1_return,note,rp_entity_id,"Date",t1_return\n0.5,"x,""y",A,2011-01-03,9\n0.25\n1,2,3,4,5,6\n',
+        "b.csv": "trade_date,entity_id,t0_return\n2011-01-04,B,-1\n",
+        "c.csv": "2011-01-05,C,0.1\n2011-01-06,C,0.2\n",
+    }
+    (tmp_path / "csv").mkdir()
+    for name, text in files.items():
+        (tmp_path / "csv" / name).write_text(text)
+    raw = ingest.import_csv_files(spark, f"{tmp_path}/csv", str(tmp_path))
+    assert [row[1:6] for row in raw.orderBy("row_id").collect()] == [
+        ("2011-01-03", "A", None, 0.5, None),
+        (None, None, None, 0.25, None),
+        ("2011-01-04", "B", -1.0, None, None),
+    ]
+    a, b, c = spark.read.parquet(f"{tmp_path}/imports/*/files").orderBy("file_name").collect()
+    assert (a.unknown_columns, b.unknown_columns) == (["note"], []) and "t0_return" in a.absent_columns
+    assert (a.refused, b.refused, c.refused) == (False, False, True)
+
+
+def write_raw(path, ids, returns):
+    dates = [f"{2010 + number % 2}-01-04" for number in range(len(ids))]
+    columns = {"row_id": range(len(ids)), "trade_date": dates, "entity_id": ids, "t0_return": returns}
+    pq.write_table(pa.table({**columns, "t1_return": returns[::-1]}), path, compression="none")
+
+
+def test_export_figures_equal_those_of_the_panel_before_writing(spark, tmp_path):
+    ids = ["", " A ", "007", "1E5", "null", 'q"r,s', "two\nlines", "\\"]
+    returns = [0.1 + 0.2, None, -1 / 3, 5e-324, 1.2345678901234567e22, -0.0, math.nan, 0.12345678901234568]
+    write_raw(tmp_path / "panel_raw.parquet", ids, returns)
+    figures = ingest.prepared_csv_export(spark, str(tmp_path), f"{tmp_path}/work").collect()
+    panel = prepared_panel(spark, str(tmp_path), f"{tmp_path}/work").rows
+    rows = panel.collect()
+    assert len(figures) == 2 * sum(kind == "double" for _, kind in panel.dtypes)
+    for year, name, *found, total in figures:
+        values = [row[name] for row in rows if row.year == year and row[name] is not None]
+        assert found == [4, len(values), min(values, default=None), max(values, default=None)]
+        assert total == (pytest.approx(sum(map(abs, values)), rel=1e-15) if values else None)
+    (folder,) = tmp_path.glob("work/prepared_csv_export/*")
+    assert sorted(row.entity_id for row in csv_files.read_csv(spark, str(folder), panel.schema).collect()) == sorted(ids)
+
+
+def test_a_corrected_part_file_of_the_same_size_forces_a_rebuild(spark, tmp_path):
+    table = tmp_path / "panel_raw.parquet"
+    table.mkdir()
+    for value in (0.25, 0.75):
+        write_raw(table / "part-0.parquet", ["A"], [value])
+        os.utime(table, (0, 0))
+        assert flattened_panel(spark, str(tmp_path)).rows.first().t0_return == value
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, tiny_data):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.maxFields")
+    before = session.conf.getAll
+    read_table(session, tiny_data, "panel_raw")
+    assert session.conf.getAll == before
+
+
+def test_steps_keep_their_result_and_release_their_scratch(spark):
+    on_the_way = []
+
+    def steps():
+        rows = folders.materialize(spark.range(3))
+        on_the_way.extend(rows.inputFiles())
+        return rows
+
+    assert folders.materialize_steps(spark, steps).count() == 3
+    assert on_the_way and not any(folders.exists(spark, file) for file in on_the_way)
 
 
 @pytest.mark.parametrize("copy", [[("a", 1.0, None)], [("a", 1.0, None), ("", None, 2.0)]])
@@ -75,7 +159,7 @@ def test_a_table_that_must_be_small_is_checked(spark):
 
 def test_upserts_replace_whole_keys_ignore_replays_and_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert_table, "MAX_LAYERS", 2)
-    table = UpsertTable(spark, str(tmp_path), ("key",))
+    table = UpsertTable(spark, str(tmp_path), ("key",), kept_commits=4)
 
     def upsert(batch, *rows):
         table.upsert(batch, small_table(spark, rows, "key string, year int, value int"))
@@ -94,4 +178,16 @@ def test_upserts_replace_whole_keys_ignore_replays_and_survive_compaction(spark,
     assert values() == [4, 6, 7, 8]
     assert values(parts=[2011, 2012]) == [4]
     assert values(before=2) == [3, 4, 5]
-    assert not any("batch=0" in file for file in table.read([2010]).inputFiles())
+    assert len(table.read([2010]).inputFiles()) == 2
+
+
+def test_a_table_removes_only_the_superseded_files_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_LAYERS", 2)
+    UpsertTable(spark, str(tmp_path), ("id",)).upsert(0, spark.range(5000).selectExpr("id", "2010 AS year", "0 AS n"))
+    (earlier,) = tmp_path.glob("layer=*/*/*.parquet")
+    table = UpsertTable(spark, str(tmp_path), ("id",))
+    for batch in range(1, 8):
+        table.upsert(batch, spark.range(batch, 9).selectExpr("id", "2010 AS year", f"{batch} AS n"))
+    assert [row.n for row in table.read().orderBy("id").take(10)] == [0, 1, 2, 3, 4, 5, 6, 7, 7, 0]
+    assert any(file.endswith(earlier.name) for file in table.read().inputFiles())
+    assert len(list(tmp_path.glob("layer=*"))) == 3 and table.batches() == [0, 6, 7]
