@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import finite_sql, quoted, strict_date
-from panelcast.schema import DATE, PANEL, YEAR, PanelColumns
+from panelcast.schema import DATE, PANEL, YEAR, YEAR_MONTH, PanelColumns
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +60,16 @@ def years_of(rows: DataFrame) -> list[int]:
     return sorted(year for (year,) in rows.select(F.year(DATE)).distinct().collect())
 
 
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the month, such as 201403, by which tables that take small changes are split."""
+    return rows.withColumn(YEAR_MONTH, 100 * F.year(DATE) + F.month(DATE))
+
+
+def months_of(rows: DataFrame) -> list[int]:
+    """The months that dated rows fall in."""
+    return sorted(month for (month,) in with_month(rows).select(YEAR_MONTH).dropna().distinct().collect())
+
+
 def _date(rows: DataFrame, columns: PanelColumns) -> Column:
     is_typed = dict(rows.dtypes)[columns.date] == "date"
     return F.col(columns.date) if is_typed else strict_date(columns.date)

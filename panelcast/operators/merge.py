@@ -1,50 +1,89 @@
-"""Merging late and corrected rows into a stored flattened panel."""
+"""Merging late and corrected rows into a stored flattened or prepared panel."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.cleaning import REASON, rejected_rows, valid_rows, with_year, years_of
+from panelcast.operators.cleaning import REASON, months_of, rejected_rows, valid_rows, with_month, with_year
+from panelcast.operators.features import PANEL_FEATURES, with_features
 from panelcast.operators.flatten import flatten, keep_first
+from panelcast.operators.prepare import continue_series
 from panelcast.operators.segments import salted_join
-from panelcast.schema import DATE, PANEL, ROW_ID, YEAR
-from panelcast.sources.folders import materialize
+from panelcast.schema import DATE, ENTITY, ORIGIN, PANEL, ROW_ID, YEAR, YEAR_MONTH
+from panelcast.sources.folders import materialize, releasing_scratch
 from panelcast.sources.upsert_table import UpsertTable
 
-ORIGIN = "origin"
 # The two origins sort in the order in which their rows count.
 RAW, UPDATE = "raw", "update"
+MERGED = replace(PANEL, order=(ORIGIN, ROW_ID))
 
 
 class MergedPanel:
     """The flattened form of a raw panel followed by its updates, stored in ``folder`` by year.
 
     A flattened row doesn't say which of its values were filled from where, so a touched date and
-    entity is flattened again from its source rows. All other rows stay where they are.
+    entity is flattened again from its source rows. Those are kept by month, and ``raw`` is read only
+    for the first build; another raw panel needs another folder. All other rows stay where they are.
     """
 
     def __init__(self, raw: DataFrame, folder: str) -> None:
         spark = raw.sparkSession
         self.raw = raw
         self.table = UpsertTable(spark, f"{folder}/flattened", PANEL.group)
-        self.updates = UpsertTable(spark, f"{folder}/updates", (ROW_ID,))
+        self.sources = UpsertTable(spark, f"{folder}/sources", MERGED.order, YEAR_MONTH)
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", (ROW_ID,), REASON)
 
-    def merge(self, updates: DataFrame) -> None:
-        """Upsert what the updates touch. Merging them again, after a stop or not, changes nothing."""
+    def build(self) -> None:
+        """Store the raw panel and its flattened form, unless they are stored."""
         if not self.table.batches():
-            marks = {ORIGIN: F.lit(RAW), "touched": F.lit(False)}
-            self.table.upsert(0, with_year(flatten(self.raw).withColumns(marks)))
+            raw = self.raw.withColumn(ORIGIN, F.lit(RAW))
+            self.sources.upsert(0, with_month(valid_rows(raw)))
+            self.table.upsert(0, with_year(flatten(raw, MERGED).withColumn("touched", F.lit(False))))
 
+    def merge(self, updates: DataFrame) -> None:
+        """Upsert what the updates touch. Merging them again, after a stop or not, changes nothing."""
+        self.build()
         delivered = keep_first(updates.select(*self.raw.columns), [ROW_ID], [ROW_ID])
         self.quarantine.upsert(self.quarantine.next_batch(), rejected_rows(delivered))
-        self.updates.upsert(self.updates.next_batch(), with_year(valid_rows(delivered)))
-
-        touched = materialize(valid_rows(updates.select(*PANEL.group)).distinct())
-        years = years_of(touched)
-        history = valid_rows(self.raw).where(F.year(DATE).isin(years)).withColumn(ORIGIN, F.lit(RAW))
-        received = self.updates.read(years).drop(YEAR).withColumn(ORIGIN, F.lit(UPDATE))
-        sources = materialize(salted_join(history.unionByName(received), touched, PANEL.group))
-        merged = flatten(sources, replace(PANEL, order=(ORIGIN, ROW_ID)))
-        self.table.upsert(self.table.next_batch(), with_year(merged.withColumn("touched", F.lit(True))))
+        received = valid_rows(delivered.withColumn(ORIGIN, F.lit(UPDATE)))
+        self.sources.upsert(self.sources.next_batch(), with_month(received))
+        with releasing_scratch(updates.sparkSession):
+            touched = materialize(valid_rows(updates.select(*PANEL.group)).distinct())
+            nearby = self.sources.read(months_of(touched)).drop(YEAR_MONTH)
+            merged = flatten(materialize(salted_join(nearby, touched, PANEL.group)), MERGED)
+            self.table.upsert(self.table.next_batch(), with_year(merged.withColumn("touched", F.lit(True))))
+
+
+class RefreshedPanel:
+    """A ``MergedPanel`` with every model feature, stored by year in ``table``.
+
+    An update changes its entity's features from its date on, so those rows are written again and marked
+    ``affected``. Of the entity's earlier rows only the keys and the return are read.
+    """
+
+    def __init__(self, raw: DataFrame, folder: str) -> None:
+        self.merged = MergedPanel(raw, folder)
+        self.table = UpsertTable(raw.sparkSession, f"{folder}/prepared", PANEL.group)
+
+    def refresh(self, updates: DataFrame) -> None:
+        """Apply the updates. Applying them again, after a stop or not, changes nothing."""
+        with releasing_scratch(updates.sparkSession):
+            if not self.table.batches():
+                self.merged.build()
+                prepared = with_features(self._flattened(), *PANEL_FEATURES, columns=MERGED)
+                self.table.upsert(0, prepared.withColumn("affected", F.lit(False)))
+            self.merged.merge(updates)
+
+            restarts = valid_rows(updates.select(*PANEL.group)).groupBy(ENTITY).agg(F.min(DATE).alias("restart"))
+            restarts = materialize(restarts)
+            (first_year,) = restarts.agg(F.min(F.year("restart"))).first()
+            later_years = [year for year in self.merged.table.parts() if first_year and int(year) >= first_year]
+            is_affected = F.col(DATE) >= F.col("restart")
+            settled = salted_join(self._flattened(), restarts, [ENTITY]).where(~is_affected)
+            affected = salted_join(self._flattened(later_years), restarts, [ENTITY]).where(is_affected)
+            prepared = continue_series(settled, affected.drop("restart"), MERGED)
+            self.table.upsert(self.table.next_batch(), prepared.withColumn("affected", F.lit(True)))
+
+    def _flattened(self, years: list[str] | None = None) -> DataFrame:
+        return self.merged.table.read(years).drop(YEAR, "touched")

@@ -30,7 +30,12 @@ def prepare_new_rows(history: DataFrame, feed: DataFrame, columns: PanelColumns
     scores. On a date that both hold, the history's rows come first.
     """
     aligned = align_columns(feed, history.schema, unknown=[columns.target])
-    new = materialize(flatten(aligned, columns)).withColumn("is_new", F.lit(True))
+    return continue_series(history, materialize(flatten(aligned, columns)), columns)
+
+
+def continue_series(history: DataFrame, rows: DataFrame, columns: PanelColumns = PANEL) -> DataFrame:
+    """Add every feature to flattened ``rows`` whose series also hold the rows of ``history``."""
+    new = rows.withColumn("is_new", F.lit(True))
     past = history.select(*columns.group, *columns.order, columns.returns, F.lit(False).alias("is_new"))
     featured = with_features(
         new.unionByName(past, allowMissingColumns=True),

@@ -6,22 +6,28 @@ from panelcast.operators import quality, sketches
 from panelcast.operators.cleaning import null_non_finite, rejected_rows, valid_rows
 from panelcast.operators.flatten import fill_groups, flatten, keep_first_counted
 from panelcast.operators.matching import first_reports
-from panelcast.operators.merge import ORIGIN, MergedPanel
+from panelcast.operators.merge import MergedPanel, RefreshedPanel
 from panelcast.operators.segments import Segments
 from panelcast.plans.stored import flattened_rows, prepared_panel
 from panelcast.schema import (
     FAMILY_SCORES,
+    ORIGIN,
     PANEL,
     RAW_PANEL,
     RETURN,
+    ROW_ID,
     ROW_KEY,
     SIGNAL,
     TARGET,
     VALUES,
     require_schema,
 )
-from panelcast.sources.folders import job_folder, resumable_folder
-from panelcast.sources.tables import read_table
+from panelcast.sources.folders import fingerprint, job_folder, resumable_folder
+from panelcast.sources.tables import read_table, table_path
+
+# What a refresh lists of the stored features, besides all that derive from the price or the last five days.
+LISTED_FEATURES = ("delta_date", "year", "t0_return_1", "t0_return_29", "ratio_0_5")
+TREND_FLAGS = ("slow_invest_pace", "downtrend_3d", "uptrend_3d")
 
 
 def fill_scattered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +54,28 @@ def prepare_panel(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def merge_panel_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge late and corrected rows into the stored flattened panel and return all of it."""
-    folder = resumable_folder(spark, "merge_panel_updates", work_dir)
-    panel = MergedPanel(read_table(spark, data_dir, "panel_raw"), folder)
+    panel = MergedPanel(*_raw_and_its_folder(spark, data_dir, "merge_panel_updates", work_dir))
     panel.merge(read_table(spark, data_dir, "panel_updates"))
     return panel.table.read().select(ORIGIN, *ROW_KEY, "touched", *VALUES)
 
 
+def refresh_prepared_panel(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring the stored prepared panel up to date with new days and late rows, and list its main columns."""
+    panel = RefreshedPanel(*_raw_and_its_folder(spark, data_dir, "refresh_prepared_panel", work_dir))
+    panel.refresh(read_table(spark, data_dir, "panel_updates"))
+    rows = panel.table.read()
+    prices = sorted((name for name in rows.columns if "price_est" in name), key=lambda name: name.startswith("rsi"))
+    recent = [name for name in rows.columns if name.endswith("_5d")]
+    keys = (ORIGIN, ROW_ID, "affected", *PANEL.group)
+    return rows.select(*keys, RETURN, TARGET, SIGNAL, *LISTED_FEATURES, *prices, *TREND_FLAGS, *recent)
+
+
+def _raw_and_its_folder(spark: SparkSession, data_dir: str, job: str, work_dir: str | None) -> tuple[DataFrame, str]:
+    """The raw panel and where a job keeps what it builds on it; changed raw files get a fresh folder."""
+    version = fingerprint(spark, table_path(data_dir, "panel_raw"))
+    return read_table(spark, data_dir, "panel_raw"), f"{resumable_folder(spark, job, work_dir)}/{version}"
+
+
 def panel_validation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Check the raw panel's schema, quarantine its rejected rows and list every row's problems."""
     raw = read_table(spark, data_dir, "panel_raw")

@@ -5,9 +5,9 @@ Given a ``work_dir``, each continues from its checkpoint and handles only the fi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.models.boosting import ModelSpec, fit_model
+from panelcast.models.fitting import Learner, ModelSpec, fit_model
+from panelcast.models.model import forecast
 from panelcast.models.runs import FIGURES_FILE, Run, save_run
-from panelcast.models.scoring import forecast
 from panelcast.operators.selection import labelled_years
 from panelcast.plans.defaults import FORECAST_SETTINGS, TRAIN_YEARS
 from panelcast.plans.stored import flattened_rows
@@ -28,7 +28,7 @@ from panelcast.sources.tables import BATCH_BYTES, read_table, stream_table
 from panelcast.streaming.flatten import FlattenStream, ScoringStream
 from panelcast.streaming.forecasts import ForecastErrorStream, both_feeds
 from panelcast.streaming.indicators import IndicatorStream
-from panelcast.streaming.ingest import CsvIngest, accepted_records
+from panelcast.streaming.ingest import CsvIngest, accepted_records, judged_lines
 from panelcast.streaming.strategy import StrategyStream
 
 
@@ -41,7 +41,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
         landing = f"{job.folder}/landing/{unique_name()}"
         lay_out_lines(lines, landing)
     job.catch_up(scan_files(spark, landing, in_parts=True, batch_bytes=BATCH_BYTES))
-    panel = job.panel.read() if job.panel.batches() else accepted_records(lines.limit(0))
+    panel = job.panel.read() if job.panel.batches() else accepted_records(judged_lines(lines.limit(0)))
     return panel.select(FILE_NAME, LINE_NO, YEAR, *PANEL.group, *VALUES)
 
 
@@ -74,7 +74,9 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, work_dir: str | N
     return job.current()
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, learner: Learner = FORECAST_SETTINGS
+) -> DataFrame:
     """Forecast with a saved model as news rows stream in, revising a day's forecast as it fills.
 
     The model is trained on the first start only, so a resumed stream keeps it.
@@ -85,7 +87,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, work_dir: str | Non
     if saved is None:
         history = flattened_rows(spark, data_dir, work_dir).where(labelled_years(TRAIN_YEARS))
         training = materialize(history.select(*ROW_KEY, TARGET, *scores))
-        model = fit_model(training, ModelSpec(scores, settings=FORECAST_SETTINGS))
+        model = fit_model(training, ModelSpec(scores, learner=learner))
         if model is None:
             return forecast(training, prediction=None).select(*columns)
         saved = save_run(spark, f"{folder}/model/{unique_name()}", model, {}).folder

@@ -1,22 +1,24 @@
 """A Parquet table that takes numbered batches of changes.
 
-A batch adds its rows as new files, as a rule split by year, and then a small commit file that lists the live
+A batch adds its rows as new files, split by a column, and then a small commit file that lists the live
 folders. An upsert therefore costs what it changes, readers see a batch whole or not at all, and a
-batch that is delivered again is ignored. Folders that the last commit doesn't list may be cleared.
+batch that is delivered again is ignored. A table object removes what it wrote itself once the recent
+commits no longer list it; what earlier runs left unlisted may be cleared by hand.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcast.schema import YEAR
-from panelcast.sources.folders import exists, list_names, read_json, unique_name, write_json
+from panelcast.sources.folders import OwnFiles, list_names, read_json, size_of, unique_name
 
-BATCH = "batch"
-# A part that has gathered more batches than this is rewritten as one.
+LAYER = "layer"
+# A part that has gathered more layers than this is compacted.
 MAX_LAYERS = 8
 
 Layers = dict[str, list[str]]
@@ -26,13 +28,15 @@ Layers = dict[str, list[str]]
 class UpsertTable:
     """The rows a batch holds for a key replace all earlier rows of that key.
 
-    The key must determine the ``split_by`` column. Without ``keys`` batches only append.
+    The key must determine the ``split_by`` column. Without ``keys`` batches only append. The table
+    can be read as of its last ``kept_commits``; repeating a batch needs two.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...] = ()
     split_by: str = YEAR
+    kept_commits: int = 2
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the committed batches, ascending."""
@@ -44,6 +48,11 @@ class UpsertTable:
         """The number after the last committed batch."""
         return max(self.batches(), default=-1) + 1
 
+    def parts(self, before: int | None = None) -> list[str]:
+        """The values of ``split_by`` that have rows, as text."""
+        commit = self._last_commit(before)
+        return [part.partition("=")[2] for part in commit["layers"]] if commit else []
+
     def read(self, parts: Collection | None = None, before: int | None = None) -> DataFrame | None:
         """The rows, of some ``parts`` or as they were ``before`` a batch; None without a commit."""
         commit = self._last_commit(before)
@@ -55,17 +64,32 @@ class UpsertTable:
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch, unless that batch is stored already."""
-        if exists(self.spark, self._commit_path(batch)):
+        if batch < self.next_batch():
             return
         commit = self._last_commit(batch)
         layers = commit["layers"] if commit else {}
         for part, folders in self._write(batch, rows).items():
             layers[part] = layers.get(part, []) + folders
-        crowded = {part: folders for part, folders in layers.items() if len(folders) > MAX_LAYERS}
+        crowded = {part: self._to_compact(own) for part, own in layers.items() if len(own) > MAX_LAYERS}
         if crowded:
-            layers |= self._write(batch, self._resolve(crowded, rows.schema))
-        content = {"schema": rows.schema.jsonValue(), "layers": layers}
-        write_json(self.spark, self._commit_path(batch), content)
+            for part, folders in self._write(batch, self._resolve(crowded, rows.schema)).items():
+                layers[part] = layers[part][: -len(crowded[part])] + folders
+        self._own.write_json(self._commit_path(batch), {"schema": rows.schema.jsonValue(), "layers": layers})
+        self._release_superseded()
+
+    @cached_property
+    def _own(self) -> OwnFiles:
+        return OwnFiles(self.spark)
+
+    def _to_compact(self, folders: list[str]) -> list[str]:
+        """The changes alone, until they outweigh the first layer; so a large part is seldom rewritten."""
+        base, *changes = (size_of(self.spark, f"{self.path}/{folder}") for folder in folders)
+        return folders if sum(changes) >= base else folders[1:]
+
+    def _release_superseded(self) -> None:
+        commits = [self._commit_path(batch) for batch in self.batches()[-self.kept_commits :]]
+        listed = (own for commit in commits for own in read_json(self.spark, commit)["layers"].values())
+        self._own.release(keep={*commits, *(f"{self.path}/{folder}" for own in listed for folder in own)})
 
     def _commit_path(self, batch: int) -> str:
         return f"{self.path}/_commits/{batch:012d}.json"
@@ -75,10 +99,9 @@ class UpsertTable:
         return read_json(self.spark, self._commit_path(batches[-1])) if batches else None
 
     def _write(self, batch: int, rows: DataFrame) -> Layers:
-        folder = f"{BATCH}={batch}/attempt={unique_name()}"
-        rows.write.partitionBy(self.split_by).parquet(f"{self.path}/{folder}")
-        names = list_names(self.spark, f"{self.path}/{folder}")
-        return {part: [f"{folder}/{part}"] for part in names if part.startswith(self.split_by)}
+        folder = f"{LAYER}={batch:012d}_{unique_name()}"
+        parts = self._own.write_parts(rows.hint("rebalance", self.split_by), f"{self.path}/{folder}", self.split_by)
+        return {part: [f"{folder}/{part}"] for part in parts}
 
     def _resolve(self, layers: Layers, schema: StructType) -> DataFrame:
         """Drop replaced rows. Only the keys of later layers are joined, which are usually few."""
@@ -88,13 +111,13 @@ class UpsertTable:
             return self.spark.read.schema(schema).parquet()
         rows = self._scan(everything, schema)
         if self.keys and changes:
-            newest = self._scan(changes, schema).groupBy(*self.keys).agg(F.max(BATCH).alias("_newest"))
+            newest = self._scan(changes, schema).groupBy(*self.keys).agg(F.max(LAYER).alias("_newest"))
             # With a shuffle of its own on both sides, the join is one that Spark can split on a hot key.
             rows = rows.join(newest.hint("rebalance"), list(self.keys), "left")
-            rows = rows.where(F.col("_newest").isNull() | (F.col(BATCH) == F.col("_newest")))
+            rows = rows.where(F.col("_newest").isNull() | (F.col(LAYER) == F.col("_newest")))
         return rows.select(*schema.names)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        numbered = StructType([*schema, StructField(BATCH, LongType())])
+        numbered = StructType([*schema, StructField(LAYER, StringType())])
         reader = self.spark.read.schema(numbered).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))

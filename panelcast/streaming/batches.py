@@ -1,7 +1,7 @@
 """What the streaming jobs share.
 
 No row is ever too late for these jobs, so their state can't expire. They keep it in the stored
-tables themselves, not in executor memory, and each batch reads only the years that it touches.
+tables themselves, not in executor memory, and each batch reads only the months that it touches.
 A batch reads the tables as they were before it and commits under its own number, so a batch that
 Spark delivers again after a stop changes nothing twice.
 """
@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.operators.cleaning import years_of
-from panelcast.schema import YEAR
+from panelcast.operators.cleaning import months_of
+from panelcast.schema import YEAR_MONTH
+from panelcast.sources.folders import releasing_scratch
 from panelcast.sources.upsert_table import UpsertTable
 
 
@@ -30,7 +31,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream from where the job last stopped, with the given Spark trigger."""
-        writer = stream.writeStream.foreachBatch(self.process)
+        writer = stream.writeStream.foreachBatch(self._handle)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -38,7 +39,19 @@ class StreamJob(ABC):
         """Process everything that has arrived so far, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def _table(self, name: str, *keys: str, split_by: str = YEAR) -> UpsertTable:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """What ``process`` needs of a batch. It is computed once, however often it is then used."""
+        return arrivals
+
+    def _handle(self, arrivals: DataFrame, batch: int) -> None:
+        with releasing_scratch(self.spark):
+            prepared = self.prepare(arrivals).persist()
+            try:
+                self.process(prepared, batch)
+            finally:
+                prepared.unpersist()
+
+    def _table(self, name: str, *keys: str, split_by: str = YEAR_MONTH) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", keys, split_by)
 
 
@@ -47,7 +60,7 @@ def with_stored(rows: DataFrame, table: UpsertTable, batch: int) -> DataFrame:
     if not table.batches(before=batch):
         return rows
     keys = list(table.keys)
-    stored = table.read(years_of(rows), before=batch)
+    stored = table.read(months_of(rows), before=batch)
     known = stored.join(rows.select(*keys).distinct(), keys, "left_semi")
     return rows.unionByName(known.select(*rows.columns))
 
@@ -56,4 +69,4 @@ def not_yet_stored(rows: DataFrame, table: UpsertTable, keys: Sequence[str], bat
     """Those of ``rows`` whose keys the table didn't hold before this batch."""
     if not table.batches(before=batch):
         return rows
-    return rows.join(table.read(years_of(rows), before=batch), list(keys), "left_anti")
+    return rows.join(table.read(months_of(rows), before=batch), list(keys), "left_anti")

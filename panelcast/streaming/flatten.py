@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models.scoring import Model
-from panelcast.operators.cleaning import REASON, rejected_rows, valid_rows, with_year
-from panelcast.schema import PANEL, PREDICTION, ROW_ID, TARGET, VALUES
+from panelcast.models.model import Model
+from panelcast.operators.cleaning import REASON, rejected_rows, valid_rows, with_month
+from panelcast.schema import PANEL, ROW_ID, TARGET, VALUES
 from panelcast.streaming.batches import StreamJob, with_stored
 
 
@@ -32,7 +32,7 @@ class FlattenStream(StreamJob):
         )
         merged = (F.expr(f"{of_group} AS {name}") for name, (_, of_group) in state.items())
         changed = with_stored(single, self.groups, batch).groupBy(*PANEL.group).agg(*merged)
-        self.groups.upsert(batch, self._finish(with_year(changed)))
+        self.groups.upsert(batch, self._finish(with_month(changed)))
 
     def _state_columns(self) -> dict[str, tuple[str, str]]:
         """Per stored column, SQL for it on a single row and SQL that merges it."""
@@ -58,4 +58,4 @@ class ScoringStream(FlattenStream):
         self.model = model
 
     def _finish(self, changed: DataFrame) -> DataFrame:
-        return changed.withColumn(PREDICTION, self.model.prediction())
+        return self.model.predict(changed)

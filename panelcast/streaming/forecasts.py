@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import month_start
-from panelcast.operators.cleaning import valid_rows, with_year
+from panelcast.operators.cleaning import months_of, valid_rows, with_month
 from panelcast.operators.matching import FORECAST_ID, MODEL_NAME, distinct_forecasts, first_reports
 from panelcast.operators.segments import salted_join
-from panelcast.schema import DATE, PANEL, PREDICTION, ROW_KEY, TARGET, YEAR
+from panelcast.schema import DATE, PANEL, PREDICTION, ROW_KEY, TARGET, YEAR, YEAR_MONTH
 from panelcast.streaming.batches import StreamJob, not_yet_stored, with_stored
 
 MONTH = "month_start"
@@ -28,23 +28,23 @@ class ForecastErrorStream(StreamJob):
         super().__init__(spark, folder)
         self.forecasts = self._table("forecasts")
         self.outcomes = self._table("outcomes", *PANEL.group)
-        self.monthly = self._table("monthly", MODEL_NAME, MONTH)
+        self.monthly = self._table("monthly", MODEL_NAME, MONTH, split_by=YEAR)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(F.col(DATE).isNotNull()).select(FORECAST_ID, MODEL_NAME, *ROW_KEY, PREDICTION, TARGET)
 
     def process(self, arrivals: DataFrame, batch: int) -> None:
-        dated = arrivals.where(F.col(DATE).isNotNull())
         is_forecast = F.col(FORECAST_ID).isNotNull()
-        issued = with_year(distinct_forecasts(dated.where(is_forecast), PREDICTION))
+        issued = with_month(distinct_forecasts(arrivals.where(is_forecast), PREDICTION))
         self.forecasts.upsert(batch, not_yet_stored(issued, self.forecasts, [FORECAST_ID], batch))
-        reported = valid_rows(dated.where(~is_forecast).select(*ROW_KEY, TARGET))
-        self.outcomes.upsert(batch, with_year(first_reports(with_stored(reported, self.outcomes, batch))))
+        reported = valid_rows(arrivals.where(~is_forecast).select(*ROW_KEY, TARGET))
+        self.outcomes.upsert(batch, with_month(first_reports(with_stored(reported, self.outcomes, batch))))
 
-        months = [month for (month,) in dated.select(month_start(DATE)).distinct().collect()]
-        years, touched = {month.year for month in months}, month_start(DATE).isin(months)
-        forecasts = self.forecasts.read(years).where(touched)
-        outcomes = self.outcomes.read(years).where(touched).drop(YEAR)
+        months = months_of(arrivals)
+        forecasts, outcomes = self.forecasts.read(months), self.outcomes.read(months).drop(YEAR_MONTH)
         matched = salted_join(forecasts, outcomes, PANEL.group, "left", FORECAST_ID)
         error = F.col(PREDICTION) - F.col(TARGET)
-        figures = matched.groupBy(MODEL_NAME, month_start(DATE).alias(MONTH), YEAR).agg(
+        figures = matched.groupBy(MODEL_NAME, month_start(DATE).alias(MONTH), F.year(DATE).alias(YEAR)).agg(
             F.count("*").alias("n_forecasts"),
             F.count(error).alias("n_scored"),
             F.avg(error).alias("bias"),

@@ -1,15 +1,13 @@
 """Prices and indicators per entity, kept current as returns stream in."""
 
-from datetime import MAXYEAR
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import features
-from panelcast.operators.cleaning import valid_rows, with_year, years_of
+from panelcast.operators.cleaning import valid_rows
 from panelcast.operators.segments import salted_join
 from panelcast.operators.series import RESUME
-from panelcast.schema import DATE, ENTITY, RETURN, ROW_ID, ROW_KEY, YEAR
+from panelcast.schema import DATE, ENTITY, RETURN, ROW_ID, ROW_KEY
 from panelcast.sources.folders import materialize
 from panelcast.streaming.batches import StreamJob
 
@@ -27,58 +25,74 @@ CARRIED = (
     *(f"rsi_{features.PRICE}_{size}" for size in features.SMOOTHING_ROWS),
 )
 LEAD_IN_ROWS = features.BAND_ROWS - 1
+# A part of the tables holds one year of one bucket of entities, and is numbered year * N_BUCKETS + bucket.
+PART = "part"
+N_BUCKETS = 16
 
 
 class IndicatorStream(StreamJob):
     """Recomputes each entity in ``indicators`` from its earliest arriving date on, and no further back.
 
-    ``year_ends`` repeats the last rows of each entity and year, so that a batch finds where to
-    continue without reading the years before its earliest row.
+    ``year_ends`` repeats the last rows of each entity and year. A batch therefore reads only the
+    buckets of its entities, and of the years before their earliest row only those ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.indicators = self._table("indicators", ROW_ID)
-        self.year_ends = self._table("year_ends", ENTITY, YEAR)
+        self.indicators = self._table("indicators", ROW_ID, split_by=PART)
+        self.year_ends = self._table("year_ends", ENTITY, PART, split_by=PART)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return valid_rows(arrivals.select(*INPUTS)).withColumn("is_settled", F.lit(False))
 
     def process(self, arrivals: DataFrame, batch: int) -> None:
-        new = valid_rows(arrivals.select(*INPUTS)).withColumn("is_settled", F.lit(False))
         if self.indicators.batches(before=batch):
-            restarts = materialize(new.groupBy(ENTITY).agg(F.min(DATE).alias("restart")))
-            open_years = range(min(years_of(new), default=MAXYEAR), MAXYEAR + 1)
-            affected = self._affected_rows(restarts, open_years, batch)
-            self._compute(materialize(new.unionByName(affected, allowMissingColumns=True)), batch)
-            reopened = salted_join(self.indicators.read(open_years), restarts, [ENTITY])
-            reopened = reopened.where(F.col(YEAR) >= F.year("restart"))
+            rows = arrivals.unionByName(self._affected_rows(arrivals, batch), allowMissingColumns=True)
+            computed = materialize(_with_indicators(materialize(rows)))
+            self.indicators.upsert(batch, computed.where("NOT is_settled").drop("is_settled", "restart"))
+            reopened = computed.where(~F.col("is_settled") | (F.year(DATE) == F.year("restart")))
         else:
-            self._compute(new, batch)
+            self.indicators.upsert(batch, _with_indicators(arrivals).drop("is_settled"))
             reopened = self.indicators.read()
-        self.year_ends.upsert(batch, _last_rows(reopened, ENTITY, YEAR).select(*INPUTS, *CARRIED, YEAR))
+        self.year_ends.upsert(batch, _last_rows(reopened, ENTITY, PART).select(*INPUTS, *CARRIED, PART))
 
     def current(self) -> DataFrame:
         """Every row so far with its indicators."""
         rows = self.indicators.read()
-        return rows.select(*ROW_KEY, *features.added_columns(rows, rows.select(*INPUTS, YEAR)))
-
-    def _compute(self, rows: DataFrame, batch: int) -> None:
-        computed = features.return_series(rows, *FEATURES).close().where("NOT is_settled")
-        working = [name for name in computed.columns if name.startswith("_") and name not in CARRIED]
-        self.indicators.upsert(batch, with_year(computed.drop("is_settled", *working)))
+        return rows.select(*ROW_KEY, *features.added_columns(rows, rows.select(*INPUTS, PART)))
 
-    def _affected_rows(self, restarts: DataFrame, open_years: range, batch: int) -> DataFrame:
-        """The stored rows from each restart on, after a settled lead-in that carries the past."""
-        recent = self.indicators.read(open_years, before=batch).select(*INPUTS, *CARRIED)
-        earlier = self.year_ends.read(range(open_years.start), before=batch).drop(YEAR)
+    def _affected_rows(self, arrivals: DataFrame, batch: int) -> DataFrame:
+        """The stored rows from each entity's ``restart`` on, after a settled lead-in that carries the past."""
+        restarts = materialize(arrivals.groupBy(ENTITY).agg(F.min(DATE).alias("restart")))
+        first_open = dict(restarts.groupBy(_bucket()).agg(F.min(_part("restart"))).collect())
+        parts = {part for part in map(int, self.indicators.parts(before=batch)) if part % N_BUCKETS in first_open}
+        opened = {part for part in parts if part >= first_open[part % N_BUCKETS]}
+        recent = self.indicators.read(opened, before=batch).select(*INPUTS, *CARRIED)
+        earlier = self.year_ends.read(parts - opened, before=batch).drop(PART)
         history = salted_join(recent.unionByName(earlier), restarts, [ENTITY])
         history = history.withColumn("is_settled", F.col(DATE) < F.col("restart"))
 
         is_oldest = F.col("age") == F.max("age").over(Window.partitionBy(ENTITY))
         carried = (F.when(is_oldest, F.col(name)).alias(RESUME + name) for name in CARRIED)
-        lead_in = _last_rows(history.where("is_settled"), ENTITY).select(*INPUTS, "is_settled", *carried)
+        lead_in = _last_rows(history.where("is_settled"), ENTITY).select(*INPUTS, "is_settled", "restart", *carried)
         redone = history.where("NOT is_settled").select(*INPUTS, "is_settled")
         return lead_in.unionByName(redone, allowMissingColumns=True)
 
 
+def _with_indicators(rows: DataFrame) -> DataFrame:
+    computed = features.return_series(rows, *FEATURES).close()
+    working = [name for name in computed.columns if name.startswith("_") and name not in CARRIED]
+    return computed.drop(*working).withColumn(PART, _part(DATE))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(ENTITY), F.lit(N_BUCKETS))
+
+
+def _part(date: str) -> Column:
+    return F.year(date) * N_BUCKETS + _bucket()
+
+
 def _last_rows(rows: DataFrame, *keys: str) -> DataFrame:
     backwards = Window.partitionBy(*keys).orderBy(F.desc(DATE), F.desc(ROW_ID))
     return rows.withColumn("age", F.row_number().over(backwards)).where(F.col("age") <= LEAD_IN_ROWS)

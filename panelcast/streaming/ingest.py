@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.cleaning import REASON, rejected_rows, valid_rows, with_year
-from panelcast.operators.csv_lines import classify, over_long, records
-from panelcast.schema import LINE_TEXT
-from panelcast.sources.csv_files import number_lines
+from panelcast.operators.cleaning import REASON, rejection_reason, valid_rows, with_year
+from panelcast.operators.csv_lines import IS_LOADED, classify, typed_lines
+from panelcast.schema import FILE_NAME, LINE_NO, LINE_TEXT, YEAR
+from panelcast.sources.csv_files import number_lines, split_table
 from panelcast.streaming.batches import StreamJob
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """The typed records of numbered lines that have a valid date and entity."""
-    return with_year(valid_rows(records(classify(lines)).drop(LINE_TEXT)))
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Numbered lines with their fields typed; those that aren't accepted have a ``reason`` and their text."""
+    typed = typed_lines(classify(lines))
+    judged = typed.withColumn(REASON, F.when(F.col(IS_LOADED), rejection_reason(typed)).otherwise("too_many_fields"))
+    return judged.withColumn(LINE_TEXT, F.when(F.col(REASON).isNotNull(), F.col(LINE_TEXT))).drop(IS_LOADED)
+
+
+def accepted_records(judged: DataFrame) -> DataFrame:
+    """The records of the ``judged_lines`` that have a valid date and entity."""
+    return with_year(valid_rows(judged.where(F.col(REASON).isNull()).drop(REASON, LINE_TEXT)))
 
 
 class CsvIngest(StreamJob):
@@ -20,13 +27,13 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.panel = self._table("panel")
+        self.panel = self._table("panel", split_by=YEAR)
         self.quarantine = self._table("quarantine", split_by=REASON)
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return judged_lines(number_lines(arrivals, split_table(arrivals)))
+
     def process(self, arrivals: DataFrame, batch: int) -> None:
-        lines = number_lines(arrivals)
-        classified = classify(lines)
-        too_long = over_long(classified).withColumn(REASON, F.lit("too_many_fields"))
-        rejected = rejected_rows(records(classified)).select(*too_long.columns)
-        self.quarantine.upsert(batch, too_long.unionByName(rejected))
-        self.panel.upsert(batch, accepted_records(lines))
+        rejected = arrivals.where(F.col(REASON).isNotNull())
+        self.quarantine.upsert(batch, rejected.select(FILE_NAME, LINE_NO, LINE_TEXT, REASON))
+        self.panel.upsert(batch, accepted_records(arrivals))

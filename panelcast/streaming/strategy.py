@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.cleaning import with_year, years_of
+from panelcast.operators.cleaning import months_of, with_month, with_year
 from panelcast.operators.strategy import daily_returns, positions, ratio_to_date
-from panelcast.schema import DATE
+from panelcast.schema import DATE, ENTITY, SIGNAL, TARGET, YEAR
 from panelcast.streaming.batches import StreamJob, not_yet_stored
 
 
@@ -15,15 +15,18 @@ class StrategyStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.positions = self._table("positions")
-        self.daily = self._table("daily", DATE)
+        self.daily = self._table("daily", DATE, split_by=YEAR)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select(DATE, ENTITY, SIGNAL, TARGET)
 
     def process(self, arrivals: DataFrame, batch: int) -> None:
-        held = with_year(positions(arrivals))
+        held = with_month(positions(arrivals))
         self.positions.upsert(batch, not_yet_stored(held, self.positions, held.columns, batch))
 
         # One row per date: the calendar bounds this broadcast.
         dates = arrivals.select(DATE).dropna().distinct()
-        touched = self.positions.read(years_of(dates)).join(F.broadcast(dates), DATE, "left_semi")
+        touched = self.positions.read(months_of(dates)).join(F.broadcast(dates), DATE, "left_semi")
         self.daily.upsert(batch, with_year(daily_returns(touched)))
 
     def current(self) -> DataFrame:

@@ -3,18 +3,24 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelcast.models.boosting import Boosting
 from panelcast.models.runs import Run
 from panelcast.operators.cleaning import rejected_rows
+from panelcast.operators.merge import RefreshedPanel
 from panelcast.plans import streams
 from panelcast.plans.catalog import JOBS
 from panelcast.sources.csv_files import scan_files
+from panelcast.sources.folders import list_names, session_folder
 from panelcast.sources.tables import read_table
 from panelcast.sources.upsert_table import UpsertTable
 from panelcast.streaming.flatten import FlattenStream
+from panelcast.streaming.indicators import N_BUCKETS
 from panelcast.streaming.ingest import CsvIngest
 from tests.support import assert_same, stated
 
@@ -79,10 +85,75 @@ def test_indicators_continue_without_rewriting_the_past(spark, tiny_data, tmp_pa
         deliver(rows, tmp_path, "daily_returns", number)
         result = streams.stream_indicators(spark, str(tmp_path), f"{tmp_path}/work")
     assert_same(result, stated("stream_indicators", tiny_data))
-    rewritten = spark.read.parquet(f"{tmp_path}/work/stream_indicators/indicators/batch=1")
+    rewritten = spark.read.parquet(f"{tmp_path}/work/stream_indicators/indicators/layer={1:012d}_*/*")
     assert rewritten.selectExpr("min(trade_date)").first()[0] == table["trade_date"][800].as_py()
 
 
+@pytest.fixture
+def parts_read(monkeypatch):
+    """The parts, such as ``year=2012``, of the stored tables' files that get scanned."""
+    parts, scan = set(), UpsertTable._scan
+
+    def noting(table, folders, schema):
+        parts.update(folder.rpartition("/")[2] for folder in folders)
+        return scan(table, folders, schema)
+
+    monkeypatch.setattr(UpsertTable, "_scan", noting)
+    return parts
+
+
+def late_row(table):
+    """A row from 2012 delivered again under a new id, and its month."""
+    dates = table["trade_date"].cast("string").to_pandas()
+    date = dates[dates.str.startswith("2012", na=False)].mode()[0]
+    row = table.filter(pc.and_(pa.array(dates == date), table["entity_id"].is_valid())).slice(0, 1)
+    return row.set_column(0, row.field(0), pa.array([10**12])), date[:7].replace("-", "")
+
+
+@pytest.mark.parametrize(("name", "tables", "last_table"), STREAMS)
+def test_one_late_row_reads_only_its_own_state_and_leaves_no_scratch(
+    spark, tiny_data, tmp_path, monkeypatch, parts_read, name, tables, last_table
+):
+    def run():
+        return JOBS[name](spark, str(tmp_path), f"{tmp_path}/work")
+
+    scratch = list_names(spark, f"{session_folder(spark)}/scratch")
+    for table in tables:
+        deliver(pq.read_table(f"{tiny_data}/{table}.parquet"), tmp_path, table, 0)
+    run()
+    row, month = late_row(pq.read_table(f"{tiny_data}/{tables[0]}.parquet"))
+    deliver(row, tmp_path, tables[0], 1)
+    parts_read.clear()
+    stopped_before(last_table, monkeypatch, run)
+    if name == "stream_indicators":
+        assert len({int(part.removeprefix("part=")) % N_BUCKETS for part in parts_read}) == 1
+    else:
+        assert parts_read == {f"year_month={month}"}
+    assert list_names(spark, f"{session_folder(spark)}/scratch") == scratch
+
+
+def test_a_merge_reads_one_month_and_no_raw_rows(spark, tiny_data, tmp_path, parts_read):
+    raw = read_table(spark, tiny_data, "panel_raw")
+    RefreshedPanel(raw, str(tmp_path)).merged.build()
+    row, month = late_row(pq.read_table(f"{tiny_data}/panel_raw.parquet"))
+    unreadable = raw.where("assert_true(row_id < 0) IS NULL")
+    RefreshedPanel(unreadable, str(tmp_path)).merged.merge(spark.createDataFrame(row))
+    assert parts_read == {f"year_month={month}"}
+
+
+def test_refreshing_in_steps_twice_and_after_a_stop_gives_the_same_panel(spark, tiny_data, tmp_path, monkeypatch):
+    panel = RefreshedPanel(read_table(spark, tiny_data, "panel_raw"), str(tmp_path))
+    updates = read_table(spark, tiny_data, "panel_updates")
+    (middle,) = updates.selectExpr("median(row_id)").first()
+    panel.refresh(updates.where(updates.row_id <= middle))
+    panel.merged.merge(updates.where(updates.row_id > middle))
+    panel.refresh(updates)
+    expected = stated("refresh_prepared_panel", tiny_data)
+    assert_same(panel.table.read().select(expected.column_names), expected)
+    written = {folder.name for folder in tmp_path.glob(f"prepared/layer={2:012d}_*/year=*")}
+    assert written == {f"year={year}" for year in expected.filter(expected["affected"])["year"].to_pylist()}
+
+
 def test_csv_files_land_one_by_one(spark, tiny_data, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -108,10 +179,10 @@ def test_scoring_keeps_its_model_and_revises_forecasts(spark, odd_data, tmp_path
     for number in range(3):
         deliver_third(odd_data, tmp_path, "panel_raw", number)
         deliver_third(odd_data, tmp_path, "panel_unlabeled", number)
-        result = streams.stream_model_scoring(spark, str(tmp_path), f"{tmp_path}/work")
+        result = streams.stream_model_scoring(spark, str(tmp_path), f"{tmp_path}/work", Boosting(n_trees=5))
 
     (folder,) = tmp_path.glob("work/stream_model_scoring/model/*")
     model = Run.load(spark, str(folder)).model()
     flattened = stated("align_unlabeled_columns | valid_rows | filled_rows | first_per_target", odd_data)
-    expected = spark.createDataFrame(flattened).withColumn("prediction", model.prediction())
+    expected = model.predict(spark.createDataFrame(flattened))
     assert_same(result, expected.select(*result.columns))
