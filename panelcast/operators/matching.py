@@ -22,9 +22,9 @@ def distinct_forecasts(forecasts: DataFrame, *values: str) -> DataFrame:
 
 
 def with_outcomes(
-    forecasts: DataFrame, returns: DataFrame, value: str, how: str = "inner"
+    forecasts: DataFrame, returns: DataFrame, *values: str, how: str = "inner"
 ) -> DataFrame:
-    """Each forecast's ``value`` beside the target and signal first reported for its day and entity."""
+    """Each forecast's ``values`` beside the target and signal first reported for its day and entity."""
     segments = Segments.plan(forecasts, PANEL.group, [FORECAST_ID])
     outcomes = first_reports(returns.select(*SCORING_COLUMNS))
-    return segments.join(distinct_forecasts(forecasts, value), outcomes, how)
+    return segments.join(distinct_forecasts(forecasts, *values), outcomes, how)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import metrics
 from panelcast.operators.cleaning import with_year
-from panelcast.operators.matching import MODEL_NAME, with_outcomes
+from panelcast.operators.flatten import keep_first
+from panelcast.operators.matching import FORECAST_ID, MODEL_NAME, with_outcomes
 from panelcast.operators.metrics import PROB_UP
+from panelcast.operators.ranking import PORTFOLIO, portfolio_returns
 from panelcast.operators.segments import Segments
-from panelcast.operators.strategy import compare_ratios
-from panelcast.schema import PREDICTION, SIGNAL, TARGET, YEAR
+from panelcast.operators.strategy import annualised, compare_ratios, log_return_moments
+from panelcast.schema import DATE, ENTITY, PREDICTION, SIGNAL, TARGET, YEAR
 from panelcast.sources.folders import materialize
 from panelcast.sources.tables import read_table
 
@@ -17,7 +19,7 @@ from panelcast.sources.tables import read_table
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assess each model's return forecasts by R squared, absolute and squared error and correlation."""
     return (
-        _matched(spark, data_dir, PREDICTION, "left")
+        _matched(spark, data_dir, PREDICTION, how="left")
         .groupBy(MODEL_NAME)
         .agg(F.count("*").alias("n_forecasts"), *metrics.regression_figures())
         .drop("outcome_variance")
@@ -57,10 +59,21 @@ def forecast_information_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _matched(spark: SparkSession, data_dir: str, value: str, how: str) -> DataFrame:
+def forecast_rank_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort each date's entities into fifths by each model's first forecast, and show what each fifth earns."""
+    scored = _scored(spark, data_dir, PREDICTION, "issued_at")
+    earliest = keep_first(scored, [MODEL_NAME, DATE, ENTITY], ["issued_at", FORECAST_ID])
+    segments = Segments.plan(read_table(spark, data_dir, "forecasts"), [MODEL_NAME, DATE], [PREDICTION])
+    yearly = with_year(portfolio_returns(earliest, segments, 5)).groupBy(MODEL_NAME, YEAR, PORTFOLIO)
+    totals = annualised(yearly.agg(F.sum("n_positions").alias("n_positions"), log_return_moments().alias("moments")))
+    figures = ("n_dates", "n_positions", "annual_return", "information_ratio")
+    return totals.select(MODEL_NAME, YEAR, F.col(PORTFOLIO).alias("quintile"), *figures)
+
+
+def _matched(spark: SparkSession, data_dir: str, *values: str, how: str = "inner") -> DataFrame:
     returns = read_table(spark, data_dir, "daily_returns")
-    return with_outcomes(read_table(spark, data_dir, "forecasts"), returns, value, how)
+    return with_outcomes(read_table(spark, data_dir, "forecasts"), returns, *values, how=how)
 
 
-def _scored(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
-    return _matched(spark, data_dir, value, "inner").where(f"{value} IS NOT NULL AND {TARGET} IS NOT NULL")
+def _scored(spark: SparkSession, data_dir: str, value: str, *others: str) -> DataFrame:
+    return _matched(spark, data_dir, value, *others).where(f"{value} IS NOT NULL AND {TARGET} IS NOT NULL")
