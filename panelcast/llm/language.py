@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import PAD, byte_windows, cut_windows, joined_bytes, run_starts, with_results
-from panelcast.llm.training import Training, collect_texts, descend, draw_per_class, sigmoid
+from panelcast.llm.training import Training, collect_texts, descend, draw_per_class
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128

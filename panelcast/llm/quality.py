@@ -129,16 +129,17 @@ def fit_quality_model(
     """Learn ``label`` (1 good, 0 bad) of ``labels`` from a sample of ``docs`` that ``training`` bounds.
 
     The two tables meet on ``key``. Other label values, null keys and labels without a document are
-    ignored; repeated rows count once, and a null text counts as empty. Both classes are sampled
+    ignored. One text stands for all that share a key, and null counts as empty. Both classes are sampled
     alike and the output is then shifted to their real shares. If the sample lacks a class, every text
     scores the smoothed share of good labels, which is 0.5 without any.
     """
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("double").alias("label"))
-    known = known.where(F.col("label").isin(0, 1)).join(texts, "id", "left_semi")
+    known = known.where(F.col("label").isin(0, 1)).join(texts.select("id").distinct(), "id")
     drawn, counts = draw_per_class(known, "id", training)
     # At most ``max_rows`` ids are broadcast, so that no text outside the sample is shuffled.
-    sample = collect_texts(texts.join(F.broadcast(drawn), "id").distinct(), 2, training)
+    fetched = texts.join(F.broadcast(drawn), "id").groupBy(drawn.columns).agg(F.max("text").alias("text"))
+    sample = collect_texts(fetched, 2, training)
 
     generator = np.random.default_rng(training.seed)
     model = QualityModel.random(n_filters, n_traits, generator)

@@ -91,7 +91,8 @@ def test_records_and_revisits_make_the_round_trip(spark, tmp_path):
         capture(2, b"http://example.com/%d" % n, HTTP + payload, date=b"200%d0101000000" % ((n + 2) % 3))
         for n, payload in enumerate(payloads)
     ]
-    files = [("a.arc", arc_file(2, *captures[:2])), ("b.arc.gz", b"".join(map(gzip.compress, [arc_file(2), *captures[2:]])))]
+    members = b"".join(map(gzip.compress, [arc_file(2), *captures[2:]]))
+    files = [("a.arc", arc_file(2, *captures[:2])), ("b.arc.gz", members)]
     records = mark_revisits(with_clashes(convert_arc(with_clashes(small_table(spark, files, FILES)))))
     write_warc(records, f"{tmp_path}/out")
     read = read_warc(archive_files(spark, f"{tmp_path}/out")).where("record_type <> 'warcinfo'")
@@ -99,11 +100,13 @@ def test_records_and_revisits_make_the_round_trip(spark, tmp_path):
     assert by_key(read.select(stored), "record_id") == by_key(records.select(stored), "record_id")
 
     pages = with_originals(read, "target_uri", "payload").where(F.col("target_uri").startswith("http"))
-    found = [(row.record_type, row.original.target_uri[-1], row.original.payload) for row in pages.orderBy("target_uri").collect()]
+    pages = pages.orderBy("target_uri").collect()
+    found = [(row.record_type, row.original.target_uri[-1], row.original.payload) for row in pages]
     assert found == list(zip(["revisit", "response", "revisit", *["response"] * 4], "1113456", payloads))
     for file in tmp_path.glob("out/part-*"):
         first_member = zlib.decompressobj(31).decompress(file.read_bytes())
-        assert file.name.endswith(".warc.gz") and first_member.count(b"WARC-Type: ") == first_member.count(b"warcinfo") == 1
+        assert file.name.endswith(".warc.gz")
+        assert first_member.count(b"WARC-Type: ") == first_member.count(b"warcinfo") == 1
 
 
 def test_odd_files_give_problems_and_no_failure(spark, tmp_path):

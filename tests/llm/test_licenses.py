@@ -52,7 +52,8 @@ def test_free_text_before_the_wording_is_not_part_of_a_match():
 
 
 @pytest.mark.parametrize(
-    "markup", ["", "<<beginOptional>>a", "a<<endOptional>>", "a<<other>>", 'a<<var;match="(b)+">>', '<<var;match=".*">>']
+    "markup",
+    ["", "<<beginOptional>>a", "a<<endOptional>>", "a<<other>>", 'a<<var;match="(b)+">>', '<<var;match=".*">>'],
 )
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
@@ -89,7 +90,8 @@ def test_named_licenses_equal_a_direct_search(spark, small_data):
         runs = ((at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words) - n + 1))
         places = {at: PHRASES[run] for at, run in runs if run in PHRASES}
         row, base = found[doc["doc_id"]], sorted(set(places.values()))
-        assert row[1:6] == (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(base))
+        assert row[1:5] == (len(words), len(places), min(places, default=None), max(places, default=None))
+        assert row.base_labels == ",".join(base)
         assert set(base) <= set(row.labels.split(",")) and (0 < row.score <= 1) == bool(row.labels)
 
 

@@ -62,7 +62,7 @@ def test_odd_rows_are_mixed(spark):
     docs = with_clashes(documents(spark, rows))
     assigned = assign_positions(docs, queries.standard_schedule, word_count("text"))
     assert sorted(assigned.columns) == sorted(docs.columns)
-    found = Counter((row.doc_id, row.size, row.source_size, row.target, len(row.positions)) for row in assigned.collect())
+    found = Counter(assigned.select("doc_id", "size", "source_size", "target", F.size("positions")).collect())
     expected = [(1, 2, 5, 15, 3), (1, 2, 5, 15, 3), (None, 1, 5, 15, 3), (2, 0, 5, 15, 0), (3, 0, 0, 0, 0)]
     assert found == Counter([*expected, (4, 200_000, 200_000, 199_984, 1), (5, 3, 3, 9, 3)])
 
