@@ -79,7 +79,8 @@ def _binned(examples: DataFrame, by_entity: Segments, n_bins: int) -> DataFrame:
     def bin_of(value: Column, own: Column) -> Column:
         return F.when(value.isNull(), n_bins).otherwise(F.size(F.filter(own, lambda edge: edge < value)))
 
-    return by_entity.join(examples, edges).withColumn("bins", F.zip_with("cells", "edges", bin_of)).drop("cells", "edges")
+    binned = by_entity.join(examples, edges).withColumn("bins", F.zip_with("cells", "edges", bin_of))
+    return binned.drop("cells", "edges")
 
 
 def _best_stumps(rows: DataFrame, settings: Stumps) -> DataFrame:

@@ -44,5 +44,6 @@ def _with_ranks(ties: DataFrame, segments: Segments) -> DataFrame:
 
 def _counted(rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: str, total: str) -> DataFrame:
     along = Window.partitionBy(*keys).orderBy(*order)
-    frames = {before: (Window.unboundedPreceding, -1), total: (Window.unboundedPreceding, Window.unboundedFollowing)}
-    return rows.withColumns({name: F.zeroifnull(F.sum("n").over(along.rowsBetween(*own))) for name, own in frames.items()})
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({before: F.zeroifnull(F.sum("n").over(earlier)), total: F.sum("n").over(whole)})

@@ -116,7 +116,7 @@ def plain_stumps(training, testing, n_trees):
     fitted, predicted = (np.full(len(side), training.t1_return.mean()) for side in (training, testing))
     for _ in range(n_trees):
         residuals = training.t1_return - fitted
-        splits = [(name, value) for name in "ab" for value in (-1, 0) if 10 <= (training[name] <= value).sum() <= len(training) - 10]
+        splits = [(name, value) for name in "ab" for value in (-1, 0)]
         name, value = max(splits, key=lambda s: residuals.groupby(training[s[0]] <= s[1]).transform("mean").var())
         steps = 0.1 * residuals.groupby(training[name] <= value).mean()
         fitted += steps.reindex(training[name] <= value).to_numpy()

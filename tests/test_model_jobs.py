@@ -79,8 +79,9 @@ def test_test_targets_have_no_influence(spark, tiny_data, tmp_path):
     changed = pc.if_else(is_later, pc.multiply(raw["t1_return"], -3.0), raw["t1_return"])
     pq.write_table(raw.set_column(4, "t1_return", changed), tmp_path / "panel_raw.parquet")
     shutil.copy(f"{tiny_data}/feature_sets.parquet", tmp_path)
+    options = RunOptions(learner=QUICK)
     first, second = (
-        frame(training.model_test_run(spark, folder, options=RunOptions(learner=QUICK))).set_index("row_id").sort_index()
+        frame(training.model_test_run(spark, folder, options=options)).set_index("row_id").sort_index()
         for folder in (tiny_data, str(tmp_path))
     )
     assert not first.t1_return.equals(second.t1_return)
@@ -168,7 +169,8 @@ def test_boosting_curve(spark, small_data, train, test):
 
 
 def test_outlier_filter_drops_training_rows_only(spark, small_data, train, test, tmp_path):
-    result = frame(training.outlier_filtered_model(spark, small_data, str(tmp_path), learner=QUICK)).set_index("fit_name")
+    result = frame(training.outlier_filtered_model(spark, small_data, str(tmp_path), learner=QUICK))
+    result = result.set_index("fit_name")
     mask = pq.read_table(next(tmp_path.glob(f"**/run=inliers-*/{runs.OUTLIER_MASK}"))).to_pandas()
     inliers = train[train.row_id.isin(mask.row_id[mask.is_inlier])]
     assert len(inliers) == approx(0.9 * len(train), abs=1)
@@ -254,7 +256,8 @@ def test_every_kind_of_run_takes_the_users_options(spark, own_table, tmp_path):
 
 
 def test_any_estimator_runs_the_test_job(spark, small_data, train, test, tmp_path):
-    learners = {"linear": LinearRegression(maxIter=10_000, tol=1e-15), "tree": DecisionTreeRegressor(), "boosted": QUICK}
+    linear = LinearRegression(maxIter=10_000, tol=1e-15)
+    learners = {"linear": linear, "tree": DecisionTreeRegressor(), "boosted": QUICK}
     result = frame(training.estimator_comparison(spark, small_data, str(tmp_path), learners))
     for name in learners:
         own = result[result.estimator == name]

@@ -105,7 +105,8 @@ def test_export_figures_equal_those_of_the_panel_before_writing(spark, tmp_path)
         assert found == [4, len(values), min(values, default=None), max(values, default=None)]
         assert total == (pytest.approx(sum(map(abs, values)), rel=1e-15) if values else None)
     (folder,) = tmp_path.glob("work/prepared_csv_export/*")
-    assert sorted(row.entity_id for row in csv_files.read_csv(spark, str(folder), panel.schema).collect()) == sorted(ids)
+    exported = csv_files.read_csv(spark, str(folder), panel.schema).collect()
+    assert sorted(row.entity_id for row in exported) == sorted(ids)
 
 
 def test_a_corrected_part_file_of_the_same_size_forces_a_rebuild(spark, tmp_path):
