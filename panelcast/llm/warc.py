@@ -6,7 +6,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -65,24 +64,28 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return with_group_values(grouped.drop("original"), group, "record_id", original=original).drop(group)
 
 
-def write_warc(records: DataFrame, path: str, compression_level: int = 6) -> None:
-    """Write a new folder of ``.warc.gz`` files, one per partition, with a gzip member per record.
+def write_warc(records: DataFrame, path: str, compression_level: int = 6, file_records: int = 20_000) -> None:
+    """Write a new folder of ``.warc.gz`` files with a gzip member per record.
 
-    Each file opens with a ``warcinfo`` record. Rows with a ``problem``, or without an id, type or date,
-    are no records and are left out; other null fields are omitted or count as empty. Files go through
-    Spark's writer, so they reach any shared storage and a task that is run twice leaves one.
+    A file has a ``warcinfo`` record and up to ``file_records`` others. Rows with a ``problem``, or without
+    an id, type or date, are left out; other null fields are omitted or count as empty. Files go through
+    Spark's writer, so they reach any shared storage and a task that is run twice doubles nothing.
     """
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         rows = (Record(*row) for batch in batches for row in zip(*map(_values, batch.columns)))
-        if first := next(rows, None):
-            packed = (_member(own, compression_level) for own in chain([_file_record(first), first], rows))
-            for block in in_blocks(packed, len):
-                yield pa.record_batch({"value": pa.array(block, pa.binary())})
+        for number, record in enumerate(rows):
+            if number % file_records == 0:
+                yield _member(_file_record(record), compression_level)
+            yield _member(record, compression_level)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"value": block}) for block in in_blocks(members(batches), len))
 
     sound = records.where(F.col("problem").isNull()).dropna(subset=["record_id", "record_type", "date"])
-    values = sound.select(*Record._fields[:-3]).mapInArrow(members, "value binary")
-    values.select(F.col("value").cast("string")).write.text(path, compression="none", lineSep="\0")
+    values = sound.select(*Record._fields[:-3]).mapInArrow(pack, "value binary")
+    writer = values.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", file_records + 1)
+    writer.text(path, compression="none", lineSep="\0")
     change_suffix(records.sparkSession, path, ".txt", ".warc.gz")
 
 

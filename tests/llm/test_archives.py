@@ -94,7 +94,7 @@ def test_records_and_revisits_make_the_round_trip(spark, tmp_path):
     members = b"".join(map(gzip.compress, [arc_file(2), *captures[2:]]))
     files = [("a.arc", arc_file(2, *captures[:2])), ("b.arc.gz", members)]
     records = mark_revisits(with_clashes(convert_arc(with_clashes(small_table(spark, files, FILES)))))
-    write_warc(records, f"{tmp_path}/out")
+    write_warc(records, f"{tmp_path}/out", file_records=4)
     read = read_warc(archive_files(spark, f"{tmp_path}/out")).where("record_type <> 'warcinfo'")
     stored = [name for name in Record._fields if name not in ("archive", "offset")]
     assert by_key(read.select(stored), "record_id") == by_key(records.select(stored), "record_id")
@@ -103,6 +103,7 @@ def test_records_and_revisits_make_the_round_trip(spark, tmp_path):
     pages = pages.orderBy("target_uri").collect()
     found = [(row.record_type, row.original.target_uri[-1], row.original.payload) for row in pages]
     assert found == list(zip(["revisit", "response", "revisit", *["response"] * 4], "1113456", payloads))
+    assert len(list(tmp_path.glob("out/part-*"))) >= 3
     for file in tmp_path.glob("out/part-*"):
         first_member = zlib.decompressobj(31).decompress(file.read_bytes())
         assert file.name.endswith(".warc.gz")
