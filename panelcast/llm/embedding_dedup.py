@@ -26,6 +26,9 @@ from panelcast.sources.folders import materialize, materialize_steps
 
 # A task compares about so many substrings at a time.
 STRIPE_COMPARISONS = 2**21
+# A bucket of n rows is cut into blocks of this many times the root of n. That spreads even a modest
+# group of near copies over several tasks, and spares a vast one most of its copying between cells.
+BLOCK_GROWTH = 10
 
 
 @dataclass(frozen=True)
@@ -34,12 +37,12 @@ class Indexing:
 
     The code is learned from at most ``sample_rows`` vectors, and then every vector is indexed.
     ``recall`` is the share of pairs right at the threshold to retrieve; closer pairs fare better.
-    ``block_rows`` only sizes the tasks.
+    ``block_rows``, the most in a block, only sizes the tasks.
     """
 
     sample_rows: int = 4096
     recall: float = 0.995
-    block_rows: int = 1024
+    block_rows: int = 4096
     seed: int = 0
 
 
@@ -122,7 +125,8 @@ def _cells(distinct: DataFrame, block_rows: int) -> DataFrame:
     """Each code in the cells of its bucket in every ``table``; ``side`` tells a cell's two blocks apart."""
     entries = distinct.select("*", F.posexplode("code").alias("table", "substring"))
     entries = entries.withColumn("bucket", F.xxhash64("scope", "table", "substring"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    block = F.least(BLOCK_GROWTH * F.sqrt(F.count("*")), F.lit(block_rows))
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("n_blocks"))
     # As a stored table of known size it is broadcast if small, and else joined with hot keys split.
     large = materialize(sizes.where(F.col("n_blocks") > 1).hint("rebalance"))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
