@@ -166,9 +166,9 @@ def drop_near_copies(
     row, rank = spare_name(docs, "row"), spare_name(docs, "rank")
     grouped = _with_keepers(docs, key, text, shingle_words, max_distance)
     keepers = grouped.where(F.col("row") == F.col("keeper")).select(F.col("row").alias(row)).distinct()
-    ranked = docs.withColumn(row, _identity(key, text)).withColumn(
-        rank, F.row_number().over(Window.partitionBy(row).orderBy(row_hash(docs)))
-    )
+    # With the stored key's very type, the window and the join share one shuffle of the texts.
+    identified = docs.withColumn(row, _identity(key, text).cast(keepers.schema[row].dataType))
+    ranked = identified.withColumn(rank, F.row_number().over(Window.partitionBy(row).orderBy(row_hash(docs))))
     return ranked.where(F.col(rank) == 1).join(keepers, row, "left_semi").drop(row, rank)
 
 
