@@ -44,10 +44,15 @@ class Schedule:
 
     @classmethod
     def warming_up(cls, weights: Mapping[Source, float], until: float = 0.2) -> Self:
-        """Start with equal shares and settle by ``until``, so that the whole run has these weights."""
-        total, even = sum(weights.values()), 1 / max(len(weights), 1)
-        settled = {source: (own / total - even * until / 2) / (1 - until / 2) for source, own in weights.items()}
-        return cls((0, until, 1), {source: (even, share, share) for source, share in settled.items()})
+        """Start with equal shares and settle by ``until``, so that the whole run has these weights.
+
+        Where that start alone would exceed a source's weight, it is only as even as the weights allow.
+        """
+        shares = _ratio(np.array(list(weights.values()), float), sum(weights.values()))
+        evenness = min(1, shares.min(initial=1) * len(shares) / (until / 2))
+        starts = shares + evenness * (1 / max(len(shares), 1) - shares)
+        settled = (shares - starts * until / 2) / (1 - until / 2)
+        return cls((0, until, 1), dict(zip(weights, zip(starts, settled, settled))))
 
     def shares(self, sources: Sequence[Source]) -> np.ndarray:
         """Sources by times: the share of each; none for a source that the schedule doesn't name."""

@@ -24,6 +24,14 @@ def test_faulty_schedules_are_refused(times, weights):
         Schedule(times, {"web": weights})
 
 
+def test_a_warm_up_keeps_the_weights_over_the_whole_run():
+    for weights, is_even in (([5, 2, 1], True), ([999, 1], False)):
+        schedule = Schedule.warming_up(dict(enumerate(weights)))
+        shares = schedule.shares(range(len(weights)))
+        np.testing.assert_allclose(np.trapezoid(shares, schedule.times), np.divide(weights, sum(weights)))
+        assert np.allclose(shares[:, 0], 1 / len(weights)) == is_even
+
+
 def test_each_source_comes_within_half_a_document_of_its_target(spark, small_data, setting):
     found = by_key(queries.curriculum_mix(spark, small_data))
     docs = table_rows(small_data, "documents")
