@@ -5,6 +5,7 @@ The rest are mixed by a curriculum over their sources and encoded. Every stage t
 the stage before it kept and the data folder, and its result is stored before the next one reads it.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +54,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, and its ``sequence`` number in training.
 
-    That is the row's place in the stored mix; it is null for rows that aren't read from files.
+    That is the row's place in the stored mix; it is null for rows that don't come straight from one table.
     """
-    unordered = docs.withColumn("sequence", F.lit(None).cast("long"))
-    numbered = number_stored_rows(docs, "sequence") if docs.inputFiles() else unordered
+    try:
+        numbered = number_stored_rows(docs, "sequence")
+    except AnalysisException:
+        numbered = docs.withColumn("sequence", F.lit(None).cast("long"))
     encoded = encode_pieces(numbered, queries.standard_codec())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "sequence", "lang", "source", "token_ids", n_tokens, "parity", "round_trip")
