@@ -49,7 +49,7 @@ class Schedule:
         Where that start alone would exceed a source's weight, it is only as even as the weights allow.
         """
         shares = _ratio(np.array(list(weights.values()), float), sum(weights.values()))
-        evenness = min(1, shares.min(initial=1) * len(shares) / (until / 2))
+        evenness = min(1, shares.min(initial=1) * len(shares) * (2 / until - 1))
         starts = shares + evenness * (1 / max(len(shares), 1) - shares)
         settled = (shares - starts * until / 2) / (1 - until / 2)
         return cls((0, until, 1), dict(zip(weights, zip(starts, settled, settled))))
