@@ -1,5 +1,7 @@
 """Models: what they learn, how their leaves are set, and that they survive saving."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -34,14 +36,14 @@ def table(spark, rows):
     return materialize(spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False)))
 
 
-def test_default_settings_find_an_interaction_among_82_continuous_columns(spark):
+@pytest.fixture(scope="module", autouse=True)
+def full_size_fit(spark):
+    """A fit with the default settings, which runs beside the other tests, and rows held out of it."""
     names = [f"x{number}" for number in range(82)]
     rows = pd.DataFrame(np.random.default_rng(0).normal(size=(12_000, 82)), columns=names)
     rows["t1_return"] = rows.x30 + 2 * rows.x30 * rows.x60
-    model = fit_model(table(spark, rows[:10_000]), ModelSpec(names))
-    scored = frame(model.predict(table(spark, rows[10_000:])))
-    assert model.n_trees == 300
-    assert 1 - ((scored.prediction - scored.t1_return) ** 2).mean() / scored.t1_return.var() > 0.9
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(fit_model, table(spark, rows[:10_000]), ModelSpec(names)), table(spark, rows[10_000:])
 
 
 def test_rare_decisive_values_are_split_on_in_two_million_rows(spark):
@@ -65,8 +67,8 @@ def test_a_leaf_is_its_sum_over_its_rows_plus_the_penalty(spark):
 
 
 def test_model_learns_interactions_nulls_and_categories(spark, tmp_path):
-    training, testing = table(spark, examples(4000)), table(spark, examples(1000, seed=1))
-    model = fit_model(training, ModelSpec(FEATURES, learner=Boosting(n_trees=60, learning_rate=0.3, l2=0.5)))
+    training, testing = table(spark, examples(12_000)), table(spark, examples(1000, seed=1))
+    model = fit_model(training, ModelSpec(FEATURES, learner=Boosting(n_trees=50, learning_rate=0.3, l2=0.5)))
     scored = frame(forecast(testing, prediction=model))
     assert ((scored.prediction - scored.t1_return) ** 2).mean() < 0.05 * scored.t1_return.var()
     assert (np.diff(model.staged_errors(training)) <= 0).all()
@@ -163,3 +165,10 @@ def test_shuffling_hurts_only_features_that_the_model_uses(spark):
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Boosting(**wrong)
+
+
+def test_default_settings_find_an_interaction_among_82_continuous_columns(full_size_fit):
+    fit, held_out = full_size_fit
+    scored = frame(fit.result().predict(held_out))
+    assert fit.result().n_trees == 300
+    assert 1 - ((scored.prediction - scored.t1_return) ** 2).mean() / scored.t1_return.var() > 0.9

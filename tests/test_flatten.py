@@ -110,6 +110,6 @@ def test_merge_writes_only_the_years_with_updates(spark, tmp_path):
     raw = small_table(spark, [(1, "2016-01-04", "A", 0.1, None), (2, "2017-01-04", "A", None, None)], RAW)
     panel = MergedPanel(raw, str(tmp_path))
     panel.merge(small_table(spark, [(1, "2017-01-04", "A", 0.2, 0.3), (2, "soon", "A", 0.2, 0.3)], RAW))
-    assert [part.name for part in tmp_path.glob("flattened/batch=1/*/year=*")] == ["year=2017"]
+    assert [part.name for part in tmp_path.glob(f"flattened/layer={1:012d}_*/year=*")] == ["year=2017"]
     assert dict(panel.table.read().select("row_id", "t0_return").collect()) == {1: 0.1, 2: 0.2}
     assert dict(panel.quarantine.read().select("trade_date", "reason").collect()) == {"soon": "bad_date"}

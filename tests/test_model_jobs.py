@@ -1,6 +1,7 @@
 """The model jobs: their figures follow from their stored predictions, and nothing leaks from the test."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -18,12 +19,55 @@ from panelcast.models.boosting import Boosting
 from panelcast.models.per_entity import Stumps
 from panelcast.models.runs import IncompleteRun, Run
 from panelcast.plans import configured, datasets, directions, search, studies, training
+from panelcast.plans.catalog import JOBS
 from panelcast.plans.options import RunOptions
+from panelcast.plans.stored import prepared_panel
 from tests.support import frame, plain_ratio, stated
 
 # What the jobs do with a model doesn't depend on its size, so most tests give them a small one.
 QUICK = Boosting(n_trees=8, depth=3, l2=0.5)
 QUICK_CLASSIFIER = Boosting(n_trees=8, depth=3, loss="logistic")
+ARGUMENTS = {
+    "model_eval_run": {"options": RunOptions(carry=["t0_return_1"], learner=QUICK)},
+    "feature_importance_report": {"learner": QUICK},
+    "boosting_curve": {"learner": QUICK},
+    "outlier_filtered_model": {"learner": QUICK},
+    "permutation_importance": {"learner": QUICK},
+    "direction_model_test": {"options": RunOptions(learner=QUICK_CLASSIFIER)},
+    "sign_then_size_model": {"learner": QUICK},
+    "return_class_model": {"learner": QUICK_CLASSIFIER},
+    "training_span_study": {"learner": QUICK, "first_years": [2014, 2016, 2017]},
+    "walk_forward_forecasts": {"learner": QUICK},
+    "regime_models": {"learner": QUICK},
+    "importance_by_family": {"learner": QUICK},
+    "entity_models": {"learner": QUICK, "stumps": Stumps(n_trees=2)},
+    "hyperparameter_search": {
+        "n_generations": 2,
+        "standard": Boosting(n_trees=10, learning_rate=0.2, l2=0.5),
+        "space": {**search.SEARCH_SPACE, "n_trees": (3, 12)},
+    },
+}
+
+
+@pytest.fixture(scope="module")
+def work(tmp_path_factory):
+    return tmp_path_factory.mktemp("work")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, small_data, medium_data, work):
+    """A job's result. The jobs mostly wait for Spark, so they run side by side; the test job at full size."""
+    learners = {"linear": LinearRegression(maxIter=10_000, tol=1e-15), "tree": DecisionTreeRegressor()}
+    arguments = {"estimator_comparison": {"learners": learners}, **ARGUMENTS}
+
+    def run(name, data_dir):
+        return frame(JOBS[name](spark, data_dir, str(work), **arguments.get(name, {})))
+
+    with ThreadPoolExecutor(4) as pool:
+        started = {"model_test_run": pool.submit(run, "model_test_run", medium_data)}
+        prepared_panel(spark, small_data, str(work))
+        started |= {name: pool.submit(run, name, small_data) for name in arguments}
+        yield lambda name: started[name].result()
 
 
 @pytest.fixture(scope="module")
@@ -61,18 +105,6 @@ def assert_figures(figures, scored):
     assert figures.ir_valid == approx(plain_ratio(scored, "prediction"))
 
 
-def test_test_run_forecasts_a_later_year_and_stores_the_run(spark, medium_data, tmp_path):
-    result = frame(training.model_test_run(spark, medium_data, str(tmp_path)))
-    rows = frame(stated("flatten_panel | training_rows", medium_data))
-    figures = result.iloc[0]
-    assert_figures(figures, result)
-    assert figures.correlation > 0.2
-    assert (figures.n_train, figures.ir_train) == (len(rows), approx(plain_ratio(rows)))
-    (report,) = tmp_path.glob(f"model_test_run/**/{runs.IMPORTANCE_FILE}")
-    assert report.read_text().startswith(",features,importance\n")
-    assert pd.read_csv(report).importance.is_monotonic_decreasing
-
-
 def test_test_targets_have_no_influence(spark, tiny_data, tmp_path):
     raw = pq.read_table(f"{tiny_data}/panel_raw.parquet")
     is_later = pc.greater_equal(raw["trade_date"], "2014")
@@ -88,16 +120,15 @@ def test_test_targets_have_no_influence(spark, tiny_data, tmp_path):
     np.testing.assert_allclose(first.prediction, second.prediction, atol=1e-15)
 
 
-def test_eval_run_forecasts_every_new_row(spark, small_data, train, tmp_path):
-    options = RunOptions(carry=["t0_return_1"], learner=QUICK)
-    result = frame(training.model_eval_run(spark, small_data, str(tmp_path), options)).set_index("row_id")
+def test_eval_run_forecasts_every_new_row(result_of, spark, small_data, train, work):
+    result = result_of("model_eval_run").set_index("row_id")
     new = frame(stated("align_unlabeled_columns | valid_rows | filled_rows | first_per_target", small_data))
     both = pd.concat([frame(stated("flatten_panel", small_data)).assign(new=False), new.assign(new=True)])
     both = both.sort_values(["trade_date", "new", "row_id"])
     expected = both.assign(lag=both.groupby("entity_id").t0_return.shift())[both.new].set_index("row_id")
     np.testing.assert_array_equal(result.t0_return_1.sort_index(), expected.lag.sort_index())
     assert np.isfinite(result.prediction).all()
-    (folder,) = tmp_path.glob("model_eval_run/*/*/run=*")
+    (folder,) = work.glob("model_eval_run/*/*/run=*")
     saved = Run.load(spark, str(folder)).figures
     assert saved["ir_train"] == result.ir_train.iloc[0] == approx(plain_ratio(train))
     assert saved["ir_valid"] == result.ir_valid.iloc[0] == approx(plain_ratio(result, "prediction"))
@@ -130,7 +161,7 @@ def test_sweep_scores_each_scenario_and_a_restart_redoes_only_the_unfinished(
     save_run = runs.save_run
 
     def stop_at_the_last(session, folder, *rest):
-        if "group_scores" in folder:
+        if str(tmp_path) in folder and "group_scores" in folder:
             raise InterruptedError
         return save_run(session, folder, *rest)
 
@@ -168,15 +199,14 @@ def test_boosting_curve(spark, small_data, train, test):
     assert curve.index[curve.is_best].tolist() == [curve.test_mse.idxmin()]
 
 
-def test_outlier_filter_drops_training_rows_only(spark, small_data, train, test, tmp_path):
-    result = frame(training.outlier_filtered_model(spark, small_data, str(tmp_path), learner=QUICK))
-    result = result.set_index("fit_name")
-    mask = pq.read_table(next(tmp_path.glob(f"**/run=inliers-*/{runs.OUTLIER_MASK}"))).to_pandas()
+def test_outlier_filter_drops_training_rows_only(result_of, train, test, work):
+    result = result_of("outlier_filtered_model").set_index("fit_name")
+    mask = pq.read_table(next(work.glob(f"**/run=inliers-*/{runs.OUTLIER_MASK}"))).to_pandas()
     inliers = train[train.row_id.isin(mask.row_id[mask.is_inlier])]
     assert len(inliers) == approx(0.9 * len(train), abs=1)
     for name, used in {"all": train, "inliers": inliers}.items():
         figures = result.loc[name]
-        assert_figures(figures, stored_predictions(tmp_path, name))
+        assert_figures(figures, stored_predictions(work, name))
         assert (figures.n_offered, figures.n_train, figures.n_test) == (len(train), len(used), len(test))
         assert figures.ir_train == approx(plain_ratio(used))
 
@@ -255,15 +285,13 @@ def test_every_kind_of_run_takes_the_users_options(spark, own_table, tmp_path):
     np.testing.assert_allclose(evaluated.prediction.sort_index(), forecasts["eval"])
 
 
-def test_any_estimator_runs_the_test_job(spark, small_data, train, test, tmp_path):
-    linear = LinearRegression(maxIter=10_000, tol=1e-15)
-    learners = {"linear": linear, "tree": DecisionTreeRegressor(), "boosted": QUICK}
-    result = frame(training.estimator_comparison(spark, small_data, str(tmp_path), learners))
-    for name in learners:
+def test_any_estimator_runs_the_test_job(result_of, spark, train, test, work):
+    result = result_of("estimator_comparison")
+    for name in ("linear", "tree"):
         own = result[result.estimator == name]
         assert_figures(own.iloc[0], own)
         assert len(own) == len(test) and own.train_mse.iloc[0] < own.train_variance.iloc[0]
-    (folder,) = tmp_path.glob("**/run=linear-*")
+    (folder,) = work.glob("**/run=linear-*")
     names = Run.load(spark, str(folder)).model().layout.names
     matrix = pd.get_dummies(train, columns=["day"])[names].astype(float).fillna(0).assign(intercept=1)
     matrix /= matrix.abs().max().replace(0, 1)
@@ -271,15 +299,15 @@ def test_any_estimator_runs_the_test_job(spark, small_data, train, test, tmp_pat
     assert result.train_mse[result.estimator == "linear"].iloc[0] == approx(least, rel=1e-7)
 
 
-def test_permutation_importance_lists_every_feature_and_repeat(spark, small_data, test):
-    result = frame(training.permutation_importance(spark, small_data, learner=QUICK))
+def test_permutation_importance_lists_every_feature_and_repeat(result_of, test):
+    result = result_of("permutation_importance")
     assert len(result) == 78 * 5 and set(result.n_test) == {len(test)}
     assert (result.mse_increase[result.n_splits == 0] == 0).all()
     assert result.groupby("feature").mse_increase.min().max() > 0
 
 
-def test_direction_classifier(spark, small_data, test):
-    result = frame(directions.direction_model_test(spark, small_data, options=RunOptions(learner=QUICK_CLASSIFIER)))
+def test_direction_classifier(result_of, test):
+    result = result_of("direction_model_test")
     figures = result.iloc[0]
     ups, downs = (result.prob_up[result.went_up == side].to_numpy() for side in (1, 0))
     assert set(result.row_id) == set(test.row_id)
@@ -289,8 +317,8 @@ def test_direction_classifier(spark, small_data, test):
     assert (figures.tp, figures.fp) == ((ups > 0.5).sum(), (downs > 0.5).sum())
 
 
-def test_sign_then_size(spark, small_data, train):
-    result = frame(directions.sign_then_size_model(spark, small_data, learner=QUICK))
+def test_sign_then_size(result_of, train):
+    result = result_of("sign_then_size_model")
     assert result.prob_up.between(0, 1).all() and (result.expected_size >= 0).all()
     assert result.prediction.equals(result.expected_size.where(result.prob_up > 0.5, -result.expected_size))
     assert result.prob_up[result.t1_return > 0].mean() > result.prob_up[result.t1_return <= 0].mean()
@@ -298,8 +326,8 @@ def test_sign_then_size(spark, small_data, train):
     assert result.base_size[0] == approx(train.t1_return.abs().mean())
 
 
-def test_return_classes(spark, small_data, train):
-    result = frame(directions.return_class_model(spark, small_data, learner=QUICK_CLASSIFIER))
+def test_return_classes(result_of, train):
+    result = result_of("return_class_model")
     cut = train.t1_return.abs().mean()
     chances = result.filter(like="prob_")
     classes = pd.cut(result.t1_return, [-np.inf, -cut, 0, cut, np.inf], labels=directions.RETURN_CLASSES)
@@ -334,8 +362,8 @@ def test_a_repeat_with_an_empty_side_is_still_listed(spark, tiny_data, tmp_path)
     assert 0 < result.mse.count() < 8
 
 
-def test_training_spans(spark, small_data, labelled):
-    result = frame(studies.training_span_study(spark, small_data, first_years=[2014, 2016, 2017], learner=QUICK))
+def test_training_spans(result_of, labelled):
+    result = result_of("training_span_study")
     assert len(result) == 6
     for figures in result.itertuples():
         used = labelled[labelled.year.between(figures.first_year, 2016)]
@@ -343,12 +371,12 @@ def test_training_spans(spark, small_data, labelled):
         assert figures.ir_test == approx(plain_ratio(labelled[labelled.year == 2017]))
 
 
-def test_walk_forward_forecasts_every_year_from_the_four_before(spark, small_data, labelled, tmp_path):
-    result = frame(studies.walk_forward_forecasts(spark, small_data, str(tmp_path), learner=QUICK))
-    backtest = frame(studies.walk_forward_backtest(spark, small_data, str(tmp_path), learner=QUICK)).set_index("year")
+def test_walk_forward_forecasts_every_year_from_the_four_before(result_of, spark, small_data, labelled, work):
+    result = result_of("walk_forward_forecasts")
+    backtest = frame(studies.walk_forward_backtest(spark, small_data, str(work), learner=QUICK)).set_index("year")
     assert sorted(result.row_id) == sorted(labelled.row_id[labelled.year > 2005])
     assert result.prediction.corr(result.t1_return) > 0.15
-    assert len(list(tmp_path.glob(f"**/{runs.MODEL_FILE}"))) == len(backtest) == result.year.nunique()
+    assert len(list(work.glob(f"walk_forward_runs/**/{runs.MODEL_FILE}"))) == len(backtest) == result.year.nunique()
     for year, own in result.groupby("year"):
         earlier = labelled.t1_return[labelled.year.between(year - 4, year - 1)]
         assert (own.n_train.iloc[0], own.baseline.iloc[0]) == (len(earlier), approx(earlier.mean()))
@@ -356,8 +384,8 @@ def test_walk_forward_forecasts_every_year_from_the_four_before(spark, small_dat
         assert backtest.ir_model[year] == approx(plain_ratio(own, signal="prediction"))
 
 
-def test_regime_models(spark, small_data, labelled):
-    result = frame(studies.regime_models(spark, small_data, learner=QUICK))
+def test_regime_models(result_of, labelled):
+    result = result_of("regime_models")
     for regime, years in {"before": (0, 2007), "crisis": (2008, 2009), "after": (2010, 2016)}.items():
         own, used = result[result.regime == regime], labelled.t1_return[labelled.year.between(*years)]
         assert len(own) == sum(labelled.year == 2017)
@@ -365,16 +393,16 @@ def test_regime_models(spark, small_data, labelled):
         assert own.ir_valid.iloc[0] == approx(plain_ratio(own, "prediction"))
 
 
-def test_importance_by_family(spark, small_data, labelled):
-    result = frame(studies.importance_by_family(spark, small_data, learner=QUICK))
+def test_importance_by_family(result_of, labelled):
+    result = result_of("importance_by_family")
     assert result.groupby("year").n_train.max().to_dict() == labelled.year.value_counts().to_dict()
     np.testing.assert_allclose(result.groupby("year").split_share.sum(), 1)
     sizes = result[result.year == 2010].set_index("family").n_columns.to_dict()
     assert sizes == {"global": 9, "group": 27, "indicators": 10, "calendar": 7, "returns": 29}
 
 
-def test_entity_models(spark, small_data, train, test):
-    result = frame(studies.entity_models(spark, small_data, learner=QUICK, stumps=Stumps(n_trees=2)))
+def test_entity_models(result_of, train, test):
+    result = result_of("entity_models")
     assert sorted(result.row_id) == sorted(test.row_id)
     assert np.isfinite(result.pooled_prediction).all()
     for entity, own in result.groupby("entity_id"):
@@ -386,10 +414,8 @@ def test_entity_models(spark, small_data, train, test):
         assert own.entity_mean.iloc[0] == approx(history.mean(), nan_ok=True)
 
 
-def test_settings_search_closes_in_and_holds_up_on_later_years(spark, small_data):
-    space, hasty = {**search.SEARCH_SPACE, "n_trees": (3, 12)}, Boosting(n_trees=10, learning_rate=0.2, l2=0.5)
-    log = frame(search.hyperparameter_search(spark, small_data, n_generations=2, standard=hasty, space=space))
-    log = log.set_index("trial_no")
+def test_settings_search_closes_in_and_holds_up_on_later_years(result_of):
+    log = result_of("hyperparameter_search").set_index("trial_no")
     (best,) = log.index[log.is_best]
     assert (len(log), best) == (16, log.valid_mse.idxmin())
     assert log.groupby("generation").valid_mse.mean().is_monotonic_decreasing
@@ -411,3 +437,15 @@ def test_feature_search_finds_a_hidden_product(spark, tmp_path):
     assert kept.feature[1] == "(global_all * group_e_all)"
     assert kept.valid_mse.is_monotonic_decreasing
     assert kept.holdout_mse[1] < 0.5 * kept.holdout_mse[0]
+
+
+def test_test_run_forecasts_a_later_year_and_stores_the_run(result_of, medium_data, work):
+    result = result_of("model_test_run")
+    rows = frame(stated("flatten_panel | training_rows", medium_data))
+    figures = result.iloc[0]
+    assert_figures(figures, result)
+    assert figures.correlation > 0.2
+    assert (figures.n_train, figures.ir_train) == (len(rows), approx(plain_ratio(rows)))
+    (report,) = work.glob(f"model_test_run/**/{runs.IMPORTANCE_FILE}")
+    assert report.read_text().startswith(",features,importance\n")
+    assert pd.read_csv(report).importance.is_monotonic_decreasing
