@@ -47,8 +47,8 @@ def convert_arc(archives: DataFrame) -> DataFrame:
     converting a file again, or twice in one table, gives the same records.
 
     Damage never stops the job: it gives a row with a ``problem``, and reading goes on at the next sound
-    header line. Null or empty content gives no rows, a null path is allowed, and other columns are
-    ignored. Nothing is shuffled.
+    header line. Null or empty content gives no rows, as does an empty table. A null path is allowed, empty
+    and very long captures are converted whole, and other columns are ignored. Nothing is shuffled.
     """
     return read_records(archives, parse_arc)
 

@@ -177,7 +177,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model that
     learned nothing. A tie goes to the language that sorts first. Every row is labelled by its text
-    alone, so repeated rows stay and agree. Columns with the two names are replaced. Nothing is shuffled.
+    alone, however long, so repeated rows stay and agree and nulls elsewhere don't matter. Columns with the
+    two names are replaced, and an empty table stays empty. Nothing is shuffled.
     """
 
     def likeliest(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -48,8 +48,9 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: Sequence[Templ
     ``kind``. Findings of different templates may overlap, and all are listed. The share is that of the
     words inside findings: near 1 for a license file, small for a text with a notice.
 
-    A null text counts as empty, with no findings and share 0. Repeated rows stay and agree, and columns
-    with the three names are replaced. Nothing is shuffled.
+    A null text counts as empty, with no findings and share 0. A very long one is read to its end, in
+    blocks of words. Repeated rows stay and agree, columns with the three names are replaced, and an empty
+    table stays empty. Nothing is shuffled.
     """
     scanner = Scanner(templates)
 

@@ -98,7 +98,8 @@ def assign_positions(
     Null is a source like any other. Rows with a null or no size, and sources without weight, get no
     positions. Repeated rows and rows with null keys count as documents of their own. The result
     doesn't depend on partitioning, except that rows alike in source, key and size may swap places.
-    Columns with the four names are replaced, and an empty table stays empty.
+    A document is never cut, however long. Columns with the four names are replaced, and an empty table
+    stays empty.
     """
     origin, draw, line, before, demand = (
         spare_name(docs, stem) for stem in ("origin", "draw", "line", "before", "demand")

@@ -158,8 +158,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     """Add ``quality_score``, the probability from 0 to 1 that the whole text is good.
 
     A null text is scored as the empty one, and a text of any length in bounded memory. Every row is
-    scored by its text alone, so repeated rows stay and agree. A column of that name is replaced.
-    Nothing is shuffled.
+    scored by its text alone, so repeated rows stay and agree and nulls elsewhere don't matter. A column of
+    that name is replaced, and an empty table stays empty. Nothing is shuffled.
     """
     return with_results(
         docs, F.col(text).cast("binary"), lambda texts: [model.probabilities(texts)], "quality_score double"

@@ -50,7 +50,7 @@ QUALIFY rank <= 5
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with a fifth of them held out of training."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_quality(docs, model).select(
         "doc_id",
@@ -113,7 +113,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, with a quarter of them held out of training."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
     labelled = identify_language(docs, fit_language_model(docs.where(~held_out)))
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
@@ -124,10 +124,11 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     def steps() -> DataFrame:
         docs = read_table(spark, data_dir, "documents")
         sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
-        assigned = materialize(assign_positions(sized, standard_schedule, F.col("size"), max_epochs=MAX_EPOCHS))
-        uses = materialize(training_order(assigned)).groupBy("doc_id")
+        assigned = assign_positions(sized, standard_schedule, F.col("size"), max_epochs=MAX_EPOCHS)
+        assigned = materialize(assigned.withColumn("row", F.monotonically_increasing_id()))
+        uses = materialize(training_order(assigned)).groupBy("row")
         uses = uses.agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
-        listed = assigned.join(uses, "doc_id", "left").fillna({"taken": 0})
+        listed = assigned.join(uses, "row", "left").fillna({"taken": 0})
         return listed.select("doc_id", "size", "source_size", "target", "taken", "source", "first_position")
 
     return materialize_steps(spark, steps)
@@ -149,8 +150,8 @@ def standard_codec(tokenizer_dir: str | None = None) -> PieceCodec:
     return PieceCodec.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
-def _fold(n_folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
 def _listed(labels: str) -> Column:

@@ -52,7 +52,8 @@ def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id")
     Within a shard rows are shuffled by a hash of their content. The shard is cut along that hash into
     files that separate tasks write, so no task holds a whole shard, and the order doesn't depend on
     the number of files. Rows with equal keys share a shard, null keys included, and repeated rows
-    each get a slot. Columns named ``shard`` or ``slot`` are replaced. An empty table gives no shards.
+    each get a slot. Null, empty and very long values are stored as they are. Columns named ``shard`` or
+    ``slot`` are replaced. An empty table gives no shards.
     """
     shard, order = shard_of(key, n_shards), row_hash(rows.drop(SHARD, SLOT))
     sharded = rows.withColumn(SHARD, shard).drop(SLOT)

@@ -61,7 +61,8 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int =
     """Add the 64-bit SimHash ``fingerprint`` of the whole text, replacing a column of that name.
 
     A to Z are lower-cased and words lie between ASCII white space. A text with fewer words than a
-    shingle is one shingle; a text that is null or has no word has the fingerprint 0.
+    shingle is one shingle; a text that is null or has no word has the fingerprint 0. A very long text is
+    read to its end, in blocks of words.
     """
 
     def fingerprints(texts: pa.Array) -> list[list[int]]:

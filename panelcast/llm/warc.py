@@ -31,7 +31,8 @@ def mark_revisits(records: DataFrame, min_bytes: int = 1000, precedence: Column
 
     The one with the highest ``precedence`` stays, by default the earliest; a tie goes to the greater
     record id, and null ranks last. A revisit keeps its HTTP header and payload digest but no payload.
-    Repeated rows of the record that stays all stay. Other records and columns pass unchanged.
+    Repeated rows of the record that stays all stay. Other records and columns pass unchanged, and an
+    empty table stays empty. ``records`` is read twice, the first time for its digests alone.
     """
     group, original = spare_name(records, "group"), spare_name(records, "original")
     is_large = (F.col("record_type") == "response") & (F.length("payload") >= min_bytes)
