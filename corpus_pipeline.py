@@ -3,6 +3,10 @@
 Documents without a clear language or of low quality go, then all but one of each group of near copies.
 The rest are mixed by a curriculum over their sources and encoded. Every stage takes the session, what
 the stage before it kept and the data folder, and its result is stored before the next one reads it.
+
+In every stage a text counts whole, however long; a null id, language or source is no reason to drop a
+row; columns beyond ``DOCUMENT_COLUMNS`` are left out, whatever their names; and no rows give no rows.
+Repeated rows are treated alike, except that only one of them outlasts the removal of near copies.
 """
 
 from pyspark.errors import AnalysisException
