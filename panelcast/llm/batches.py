@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from panelcast.functions.cleaning import spare_name
 from panelcast.llm.frames import shuffle_partitions
 
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**22
 WORD_BLOCK_BYTES = 2**20
 # The symbol that follows the 256 byte values and fills a window beyond the end of its text.
 PAD = 256
@@ -38,6 +38,8 @@ def with_results(
             for block in _blocks(batch):
                 arrays = [pa.array(own, field.type) for own, field in zip(compute(block), fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # Spark keeps the worker for later tasks, and it shouldn't sit on this one's memory.
+        pa.default_memory_pool().release_unused()
 
     result = spare_name(rows, "result")
     # The mark keeps the optimiser from computing the results again for a filter on them.

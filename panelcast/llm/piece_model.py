@@ -74,7 +74,8 @@ class PieceModel:
     def has_independent_words(self) -> bool:
         """Whether a text is encoded as its words are, one after the other."""
         crosses = any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
-        return self.add_dummy_prefix and not self.character_map and not crosses
+        has_marker = any(piece.text == MARKER for piece in self.pieces)
+        return self.add_dummy_prefix and has_marker and not self.character_map and not crosses
 
     def surfaces(self, at_start: bool) -> list[bytes]:
         """What each id decodes to, at the start of a text or later."""

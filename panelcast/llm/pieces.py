@@ -22,7 +22,9 @@ from tokenizers import Tokenizer
 from panelcast.llm.batches import joined_bytes, with_results
 from panelcast.llm.piece_model import CONTROL, MARKER, PieceModel
 
-BATCH_WORDS = 2**13
+# Words are encoded in lines. That is faster, and bypasses the library's word cache, which it never frees.
+LINE_WORDS = 128
+BATCH_LINES = 128
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -35,6 +37,7 @@ class PieceCodec:
     by_words: bool
     unknown_id: int
     is_control: np.ndarray
+    opens_word: np.ndarray
     surfaces: pa.Array
 
     @classmethod
@@ -48,6 +51,7 @@ class PieceCodec:
             model.has_independent_words,
             model.unknown_id,
             np.array([piece.kind == CONTROL for piece in model.pieces]),
+            np.array([piece.text.startswith(MARKER) for piece in model.pieces]),
             pa.array(model.surfaces(at_start=False) + model.surfaces(at_start=True), pa.large_binary()),
         )
 
@@ -57,15 +61,12 @@ class PieceCodec:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         words, bounds = self._words(texts)
         coded = words.dictionary_encode()
-        spellings, differs = [], []
-        for start in range(0, len(coded.dictionary), BATCH_WORDS):
-            batch = coded.dictionary[start : start + BATCH_WORDS].to_numpy(zero_copy_only=False).tolist()
-            ids = [own.ids for own in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            differs += map(list.__ne__, ids, self.native.encode(batch, num_threads=threads))
-            spellings.append(pa.array(ids, pa.list_(pa.int32())))
-        spelled = pa.concat_arrays(spellings).take(coded.indices)
-        disagrees = np.logical_or.reduceat(np.take(differs, coded.indices), bounds[:-1])
-        return pa.ListArray.from_arrays(spelled.offsets.take(bounds), spelled.values), ~disagrees
+        spellings, agrees = self._spell(coded.dictionary, LINE_WORDS, threads)
+        if not agrees.all():
+            spellings, agrees = self._spell(coded.dictionary, 1, threads)
+        spelled = spellings.take(coded.indices)
+        parity = np.logical_and.reduceat(agrees.take(coded.indices), bounds[:-1])
+        return pa.ListArray.from_arrays(spelled.offsets.take(bounds), spelled.values), parity
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -84,6 +85,27 @@ class PieceCodec:
             escaped = (own.decode(errors="surrogateescape") for own in spelled.to_pylist())
             return pa.array([ESCAPED_BYTE.sub("�", own) for own in escaped])
 
+    def _spell(self, words: pa.Array, line_words: int, threads: int) -> tuple[pa.Array, np.ndarray]:
+        """Each word's ids and the parity of its line. A word with no marker but its first may share one."""
+        is_plain = pc.match_substring_regex(words, f"^[^ {MARKER}]+$").to_numpy(zero_copy_only=False) & self.by_words
+        continues = is_plain & np.roll(is_plain, 1)
+        continues[::line_words] = False
+        starts = np.append(np.flatnonzero(~continues), len(words))
+        lines = pc.binary_join(pa.LargeListArray.from_arrays(starts, words), pa.scalar(" ", words.type))
+        encoded, agrees = [], []
+        for first in range(0, len(lines), BATCH_LINES):
+            batch = lines[first : first + BATCH_LINES].to_pylist()
+            ids = [own.ids for own in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            agrees += map(list.__eq__, ids, self.native.encode(batch, num_threads=threads))
+            encoded.append(pa.array(ids, pa.list_(pa.int32())))
+
+        spelled = pa.concat_arrays(encoded)
+        line_bounds = spelled.offsets.to_numpy()
+        in_plain_line = np.repeat(is_plain[starts[:-1]], np.diff(line_bounds))
+        bounds = np.repeat(line_bounds, np.diff(starts, append=len(words) + 1))
+        bounds[:-1][is_plain] = np.flatnonzero(self.opens_word.take(spelled.values) & in_plain_line)
+        return pa.ListArray.from_arrays(bounds, spelled.values), np.repeat(agrees, np.diff(starts))
+
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts at each space that a word's own marker can stand for; and each text's bounds in them."""
         data, bounds = joined_bytes(texts)
