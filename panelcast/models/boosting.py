@@ -1,19 +1,31 @@
 """Gradient-boosted trees: MLlib's, with an L2 penalty on the leaves."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.models.inputs import VECTOR
+from panelcast.models.model import FORECAST
 from panelcast.sources.folders import releasing_scratch
+from panelcast.sources.tables import small_table
 
 # Per loss, its estimator and an upper bound on its second derivative.
 LOSSES = {"squared": (GBTRegressor, 1.0), "logistic": (GBTClassifier, 0.25)}
 # The running forecasts are written to the shared folder after so many trees.
 CHECKPOINT_TREES = 5
+# The node table of a saved MLlib tree ensemble.
+NODE_COLUMNS = """
+    treeID int, nodeData struct<id: int, prediction: double, impurity: double, impurityStats: array<double>,
+    rawCount: long, gain: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>
+"""
 
 
 @dataclass(frozen=True)
@@ -72,3 +84,37 @@ class Boosting:
             for part, form in (("metadata", "text"), ("treesMetadata", "parquet")):
                 spark.read.load(f"{folder}/fitted/{part}", form).write.save(f"{folder}/penalised/{part}", form)
             return type(trees).load(f"{folder}/penalised")
+
+
+class Node(NamedTuple):
+    """A leaf's ``value``, or a split whose first child takes the rows at or below the threshold."""
+
+    value: float
+    column: int = -1
+    threshold: float = 0.0
+    children: tuple["Node", ...] = ()
+
+
+def assemble_trees(spark: SparkSession, roots: Sequence[Node], n_columns: int) -> GBTRegressionModel:
+    """The MLlib model that adds up the given trees, made by way of its saved form."""
+
+    def described(kind: str, **sizes: int) -> str:
+        origin = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": kind, "sparkVersion": spark.version}
+        parameters = {"paramMap": {}, "defaultParamMap": {"impurity": "variance"}}
+        return json.dumps({**origin, "timestamp": 0, **parameters, **sizes})
+
+    nodes = []
+    for tree, root in enumerate(roots):
+        ordered = [root]
+        for number, node in enumerate(ordered):
+            children = (len(ordered), len(ordered) + 1) if node.children else (-1, -1)
+            split = (node.column, [node.threshold], -1)
+            nodes.append((tree, (number, node.value, 0.0, [0.0] * 3, 0, 0.0, *children, split)))
+            ordered += node.children
+    trees = [(tree, described("DecisionTreeRegressionModel"), 1.0) for tree in range(len(roots))]
+    model = described("GBTRegressionModel", numFeatures=n_columns, numTrees=len(roots))
+    with releasing_scratch(spark) as folder:
+        small_table(spark, nodes, NODE_COLUMNS).coalesce(1).write.parquet(f"{folder}/data")
+        small_table(spark, trees, "_1 int, _2 string, _3 double").coalesce(1).write.parquet(f"{folder}/treesMetadata")
+        small_table(spark, [(model,)], "value string").write.text(f"{folder}/metadata")
+        return GBTRegressionModel.load(folder).setFeaturesCol(VECTOR).setPredictionCol(FORECAST)

@@ -18,7 +18,7 @@ from panelcast.models.model import COLUMN_PARAMETERS, LABEL, Model
 from panelcast.operators.encoding import learn_layout
 from panelcast.operators.selection import any_of
 from panelcast.schema import TARGET
-from panelcast.sources.folders import session_folder
+from panelcast.sources.folders import require_checkpoints
 
 Learner = Boosting | Estimator
 
@@ -82,8 +82,7 @@ def fit_model(rows: DataFrame, spec: ModelSpec) -> Model | None:
     inputs = Inputs.for_trees(layout, cells) if estimator.hasParam("maxBins") else Inputs(layout)
     # In a fixed order, the rows' sums don't depend on the files that they came in.
     cells = cells.repartition(_n_tasks(spark, n_rows)).sortWithinPartitions(LABEL, "cells")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(session_folder(spark))
+    require_checkpoints(spark)
     model = Model(inputs, estimator.fit(inputs.attach(cells, F.col("cells"))), *summary)
     if not is_boosted:
         return model

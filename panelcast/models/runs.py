@@ -21,6 +21,7 @@ from panelcast.functions.cleaning import quoted
 from panelcast.models.fitting import ModelSpec, count_rows, fit_model, side_by_side
 from panelcast.models.isolation import mark_outliers
 from panelcast.models.model import MODEL_FILE, Model
+from panelcast.models.shared_passes import can_share_passes, fit_together
 from panelcast.operators.metrics import CELLS, ERRORS, direction_figures, regression_figures
 from panelcast.operators.segments import Segments
 from panelcast.operators.strategy import score_signal
@@ -130,10 +131,12 @@ def execute_runs(
     folder: str,
     panel_version: str = "",
     with_train_error: bool = False,
+    share_passes: bool = False,
 ) -> list[Run | None]:
     """The run of each spec, from ``folder`` if it is finished there; None where a side is empty.
 
     ``panel_version`` names the panel's content, so that runs on an older panel aren't reused.
+    ``share_passes`` suits dozens of runs: their models are fitted together, if their learner allows it.
     """
     spark, keys = panel.sparkSession, [spec.key(panel_version) for spec in specs]
     runs = _finished_runs(spark, folder, keys)
@@ -144,6 +147,9 @@ def execute_runs(
         if n_offered and (n_test or spec.test is None):
             figures = {**spec.labels, "run": key, "n_offered": n_offered, "n_test": n_test}
             work[key] = partial(_execute, panel, spec, f"{attempt}/run={key}", figures, with_train_error)
+    models = [waiting[key].model for key in work]
+    if share_passes and can_share_passes(models) and not any(spec.remove_outliers for spec in specs):
+        work = {key: partial(work[key], model) for key, model in zip(work, fit_together(panel, models))}
     runs |= zip(work, side_by_side(spark, list(work.values()), max(sizes[::2], default=0)))
     return [runs.get(key) for key in keys]
 
@@ -181,13 +187,20 @@ def _finished_runs(spark: SparkSession, folder: str, keys: Sequence[str]) -> dic
     return runs
 
 
-def _execute(panel: DataFrame, spec: RunSpec, folder: str, figures: Mapping[str, Any], with_train_error: bool) -> Run:
+def _execute(
+    panel: DataFrame,
+    spec: RunSpec,
+    folder: str,
+    figures: Mapping[str, Any],
+    with_train_error: bool,
+    model: Model | None = None,
+) -> Run:
     with folders.releasing_scratch(panel.sparkSession):
         training = panel.where(spec.model.trains)
         if spec.remove_outliers:
             mask = folders.store(mark_outliers(training, spec.model.features, ROW_KEY), f"{folder}/{OUTLIER_MASK}")
             training = folders.materialize(training.join(mask.where("NOT is_inlier"), ROW_ID, "left_anti"))
-        model = fit_model(training, spec.model)
+        model = model or fit_model(training, spec.model)
 
         reports = [_ratio(training, TARGET, "ir_train")]
         if with_train_error:

@@ -39,6 +39,12 @@ def session_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/panelcast-{context.applicationId}"
 
 
+def require_checkpoints(spark: SparkSession) -> None:
+    """Let Spark checkpoint to the shared folder, also where only the session names it."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(session_folder(spark))
+
+
 def unique_name() -> str:
     """A folder name that is never given twice and sorts by time."""
     return f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:8]}"

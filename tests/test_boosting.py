@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.draws import shuffled_place, uniform_draw
-from panelcast.models import fitting
+from panelcast.models import fitting, shared_passes
 from panelcast.models.boosting import Boosting
 from panelcast.models.fitting import ModelSpec, fit_model, fit_models
 from panelcast.models.model import Model, forecast
@@ -36,7 +36,7 @@ def table(spark, rows):
     return materialize(spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False)))
 
 
-@pytest.fixture(scope="module", autouse=True)
+@pytest.fixture(scope="module")
 def full_size_fit(spark):
     """A fit with the default settings, which runs beside the other tests, and rows held out of it."""
     names = [f"x{number}" for number in range(82)]
@@ -46,6 +46,7 @@ def full_size_fit(spark):
         yield pool.submit(fit_model, table(spark, rows[:10_000]), ModelSpec(names)), table(spark, rows[10_000:])
 
 
+@pytest.mark.usefixtures("full_size_fit")
 def test_rare_decisive_values_are_split_on_in_two_million_rows(spark):
     marked = [F.col("id") % 40_000 == number for number in range(8)]
     value = uniform_draw(1, "id")
@@ -53,7 +54,9 @@ def test_rare_decisive_values_are_split_on_in_two_million_rows(spark):
     named = {f"rare_{number}": column for number, column in enumerate(columns)}
     target = uniform_draw(2, "id") + F.when(F.col("id") % 40_000 < 8, 6).otherwise(0)
     rows = spark.range(2_000_000).withColumns({**named, "t1_return": target})
-    assert all(fit_model(rows, ModelSpec(list(named), learner=Boosting(n_trees=2))).split_counts())
+    spec = ModelSpec(list(named), learner=Boosting(n_trees=2))
+    assert all(fit_model(rows, spec).split_counts())
+    assert all(shared_passes.fit_together(rows, [spec])[0].split_counts())
 
 
 def test_a_leaf_is_its_sum_over_its_rows_plus_the_penalty(spark):
@@ -104,6 +107,23 @@ def test_many_tasks_give_the_model_of_one(spark, monkeypatch):
         np.testing.assert_allclose(both.one, both.other, atol=1e-9)
 
 
+@pytest.mark.parametrize("task_rows", [10_000, 1000])
+def test_shared_passes_give_the_models_of_mllib(spark, monkeypatch, task_rows):
+    for name, value in {"TASK_ROWS": task_rows, "BLOCK_ROWS": 700, "CHECKPOINT_TREES": 2}.items():
+        monkeypatch.setattr(shared_passes, name, value)
+    # With this few distinct values both cut the same bins, so they must choose the same splits.
+    rows, learner = table(spark, examples(3000).round(dict.fromkeys(FEATURES[:4], 1))), Boosting(n_trees=6, depth=3)
+    specs = [
+        ModelSpec(FEATURES, learner=learner),
+        ModelSpec(FEATURES[2:], F.col("colour") == "red", learner),
+        ModelSpec((), learner=learner),
+    ]
+    for alone, together in zip(fit_models(rows, specs), shared_passes.fit_together(rows, specs), strict=True):
+        both = frame(forecast(rows.where("colour = 'red'"), alone=alone, together=together))
+        np.testing.assert_allclose(both.alone, both.together, atol=1e-9)
+        assert (alone.n_train, alone.split_counts()) == (together.n_train, together.split_counts())
+
+
 @pytest.mark.parametrize(("features", "target"), [((), "t1_return"), (FEATURES, "constant"), (["empty"], "t1_return")])
 def test_nothing_to_learn_gives_the_mean(spark, features, target):
     rows = examples(100)
