@@ -28,8 +28,8 @@ from panelcast.operators.selection import any_of
 from panelcast.sources.folders import require_checkpoints
 
 BLOCK_ROWS = 2**14
-TASK_ROWS = 2**20
-# A task holds the sums of at most so many models; the binned rows are copied for each such group.
+TASK_ROWS = 2**19
+# A task holds the residuals of at most so many models; the binned rows are copied for each such group.
 GROUP_MODELS = 16
 # After so many trees the residuals are brought up to date and written to the shared folder.
 CHECKPOINT_TREES = 10
@@ -151,17 +151,17 @@ def _after(forests: Sequence[Sequence[Tree]], block: Block) -> Block:
     return Block(block.bins, members)
 
 
-def _sums(growing: Sequence[Tree], blocks: Iterable[Block]) -> Iterable[tuple[int, np.ndarray]]:
+def _sums(growing: Sequence[Tree], blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
     """Per model, by column, node and bin, the residuals' sum as real part and their count as imaginary part."""
-    totals = {}
-    for block in blocks:
-        for model, (columns, rows, residuals) in block.members.items():
-            if model not in totals:
-                totals[model] = np.zeros((len(columns), 2 ** len(growing[model]), MAX_BINS), complex)
+    blocks = list(blocks)
+    for model, (columns, _, _) in blocks[0].members.items() if blocks else ():
+        sums = np.zeros((len(columns), 2 ** len(growing[model]), MAX_BINS), complex)
+        for block in blocks:
+            _, rows, residuals = block.members[model]
             node_starts, counted = MAX_BINS * _nodes(growing[model], block.bins, columns, rows), residuals + 1j
-            for own, bins in zip(totals[model], block.bins.take(rows, axis=0).T[columns]):
+            for own, bins in zip(sums, block.bins.take(rows, axis=0).T[columns]):
                 np.add.at(own.ravel(), node_starts + bins, counted)
-    return totals.items()
+        yield model, sums
 
 
 def _best_level(min_leaf_rows: int, l2: float, rate: float, sums: np.ndarray) -> Level:
