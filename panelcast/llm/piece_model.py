@@ -3,11 +3,14 @@
 import re
 import struct
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from panelcast.llm.character_map import CharacterMap
+
 MARKER = "▁"
 
 # Field numbers and enumerations of the SentencePiece model format.
@@ -17,6 +20,8 @@ ALGORITHM, WHITESPACE_AS_SUFFIX, BYTE_FALLBACK, UNKNOWN_SURFACE = 3, 24, 35, 44
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES, ESCAPE_WHITESPACES = 2, 3, 4, 5
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
+# What a user-defined piece scores in a unigram model, for each byte after its first.
+USER_DEFINED_BONUS = 0.1
 
 # Protobuf wire types; the two of fixed size map to their number of bytes.
 VARINT, DELIMITED, FIXED_BYTES = 0, 2, {1: 8, 5: 4}
@@ -51,8 +56,8 @@ class PieceModel:
         kinds, algorithm = {piece.kind for piece in pieces}, trainer.get(ALGORITHM, UNIGRAM)
         if UNKNOWN not in kinds or algorithm not in (UNIGRAM, BPE):
             raise ValueError("not a unigram or BPE SentencePiece model")
-        if kinds & {USER_DEFINED, UNUSED}:
-            raise ValueError("user-defined and unused pieces aren't supported")
+        if algorithm == BPE and UNUSED in kinds:
+            raise ValueError("BPE models with unused pieces aren't supported")
         if trainer.get(WHITESPACE_AS_SUFFIX) or not normaliser.get(ESCAPE_WHITESPACES, True):
             raise ValueError("only models that mark the start of a word are supported")
         return cls(
@@ -70,6 +75,11 @@ class PieceModel:
         """The id of text that no piece spells."""
         return [piece.kind for piece in self.pieces].index(UNKNOWN)
 
+    @property
+    def user_defined(self) -> list[str]:
+        """The pieces that the model's author listed, such as markup; the character map spares them."""
+        return [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
+
     @property
     def has_independent_words(self) -> bool:
         """Whether a text is encoded as its words are, one after the other."""
@@ -90,26 +100,56 @@ class PieceModel:
         return list(map(surface, self.pieces))
 
     def tokenizer(self) -> Tokenizer:
-        """The same normaliser, word marker, vocabulary and byte fallback in the tokenizers library."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
-        if self.remove_extra_whitespaces:
-            steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
-        if self.add_dummy_prefix:
-            steps.append(normalizers.Prepend(MARKER))
+        """The same normaliser, word marker, vocabulary and byte fallback in the tokenizers library.
+
+        It takes texts that have been through the model's ``preparations``.
+        """
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._merges())
-        tokenizer.normalizer = normalizers.Sequence(steps)
+        if self._unmergeable:
+            tokenizer.add_tokens(self._unmergeable)
+        else:
+            tokenizer.normalizer = self._spacing()
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
         unmarking = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         tokenizer.decoder = decoders.Sequence([*unmarking, decoders.Strip(" ", int(self.add_dummy_prefix))])
         return tokenizer
 
+    def preparations(self) -> tuple[Callable[[str], str], ...]:
+        """The steps of normalising that must precede the tokenizer; a plain model has none.
+
+        One is the character map. The other is the spacing, where pieces are set aside before merging:
+        inside the tokenizer it would also put a word marker before each of those pieces.
+        """
+        steps = [CharacterMap(self.character_map, self.user_defined).rewrite] if self.character_map else []
+        if self._unmergeable:
+            steps.append(self._spacing(normalizers.Replace(" ", MARKER)).normalize_str)
+        return tuple(steps)
+
+    @property
+    def _unmergeable(self) -> list[str]:
+        return self.user_defined if self.algorithm == BPE else []
+
+    def _spacing(self, *then: normalizers.Normalizer) -> normalizers.Normalizer:
+        steps = []
+        if self.remove_extra_whitespaces:
+            steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
+        if self.add_dummy_prefix:
+            steps.append(normalizers.Prepend(MARKER))
+        return normalizers.Sequence([*steps, *then])
+
     def _unigram(self) -> models.Unigram:
         """The best segmentation by score. Text must never spell a control or byte piece by its name."""
         never = 8 * min([-1.0, *(piece.score for piece in self.pieces)])
-        # No plain space is left in marked text, so a name with one can't be matched.
-        names = (piece.text if piece.kind in (NORMAL, BYTE) else f" {piece.text}" for piece in self.pieces)
-        scores = (piece.score if piece.kind == NORMAL else never for piece in self.pieces)
-        return models.Unigram(list(zip(names, scores)), self.unknown_id, self.byte_fallback)
+
+        def entry(piece: Piece) -> tuple[str, float]:
+            if piece.kind == NORMAL:
+                return piece.text, piece.score
+            if piece.kind == USER_DEFINED:
+                return piece.text, USER_DEFINED_BONUS * (len(piece.text.encode()) - 1)
+            # No plain space is left in marked text, so a name with one can't be matched.
+            return piece.text if piece.kind == BYTE else f" {piece.text}", never
+
+        return models.Unigram(list(map(entry, self.pieces)), self.unknown_id, self.byte_fallback)
 
     def _merges(self) -> models.BPE:
         """Merges in order of their result's score.

@@ -7,6 +7,7 @@ also makes it affordable to hold every result against the sentencepiece library
 
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -32,6 +33,7 @@ ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 class PieceCodec:
     """A model ready for use in tasks. ``surfaces`` has each id's bytes within, then at the start of, a text."""
 
+    preparations: tuple[Callable[[str], str], ...]
     tokenizer: Tokenizer
     native: SentencePieceProcessor
     by_words: bool
@@ -46,6 +48,7 @@ class PieceCodec:
         serialized = Path(path).read_bytes()
         model = PieceModel.parse(serialized)
         return cls(
+            model.preparations(),
             model.tokenizer(),
             SentencePieceProcessor(model_proto=serialized),
             model.has_independent_words,
@@ -95,7 +98,7 @@ class PieceCodec:
         encoded, agrees = [], []
         for first in range(0, len(lines), BATCH_LINES):
             batch = lines[first : first + BATCH_LINES].to_pylist()
-            ids = [own.ids for own in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            ids = self._ids(batch)
             agrees += map(list.__eq__, ids, self.native.encode(batch, num_threads=threads))
             encoded.append(pa.array(ids, pa.list_(pa.int32())))
 
@@ -106,6 +109,11 @@ class PieceCodec:
         bounds[:-1][is_plain] = np.flatnonzero(self.opens_word.take(spelled.values) & in_plain_line)
         return pa.ListArray.from_arrays(bounds, spelled.values), np.repeat(agrees, np.diff(starts))
 
+    def _ids(self, lines: list[str]) -> list[list[int]]:
+        for prepare in self.preparations:
+            lines = list(map(prepare, lines))
+        return [own.ids for own in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts at each space that a word's own marker can stand for; and each text's bounds in them."""
         data, bounds = joined_bytes(texts)

@@ -9,23 +9,33 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceNormalizer
 
 from panelcast.llm import piece_model, queries
+from panelcast.llm.character_map import CharacterMap
 from panelcast.llm.piece_model import PieceModel
 from panelcast.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from tests.llm.support import by_key, documents, prose, table_rows, with_clashes
 
 FRAGMENTS = [" ", "  ", " " * 15, "\n", "▁", "a", "b", "ab", "the", "<s>", "<unk>", "Á", "é", "梦", "🜚", "\0", "7"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=6)
+# Made-up markup pieces, and characters that NFKC rewrites, alone or with what follows.
+MARKUP = ["<b>", "<b><i>", "＜ｘ＞", "▁<p>", "\n\n"]
+REWRITTEN = ["ａ", "ﬁ", "②", "ｶ", "ﾞ", "\u0301", "e", "\u1100", "\u1161", "\u11a8", "\u200b", "\xa0", "\x01", "¨"]
+MARKED_TEXTS = st.lists(st.lists(st.sampled_from([*MARKUP, *REWRITTEN, *FRAGMENTS, "<p>"])).map("".join), min_size=1)
+
+
+def varint(value):
+    return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + varint(value >> 7)
 
 
 def field(number, value):
-    """A protobuf field: a small integer, a float or a short run of bytes."""
+    """A protobuf field: an integer, a float or bytes."""
     if isinstance(value, float):
         return bytes([number << 3 | 5]) + struct.pack("<f", value)
     if isinstance(value, bytes):
-        return bytes([number << 3 | 2, len(value)]) + value
-    return bytes([number << 3 & 0x7F | 0x80, number >> 4, value])
+        return bytes([number << 3 | 2]) + varint(len(value)) + value
+    return varint(number << 3) + varint(value)
 
 
 def unigram_model(byte_fallback, tidy, extra=()):
@@ -38,6 +48,24 @@ def unigram_model(byte_fallback, tidy, extra=()):
     return b"".join(listed) + field(2, field(35, byte_fallback)) + field(3, field(4, tidy))
 
 
+def character_map(rules):
+    """One of the character maps that come with the sentencepiece library."""
+    settings = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec()
+    return PieceModel.parse(unigram_model(0, 1) + field(3, settings)).character_map
+
+
+@pytest.fixture(scope="module", params=["unigram", "unigram nmt_nfkc", "merges", "merges nmt_nfkc_cf"])
+def marked_codec(request, tmp_path_factory):
+    """A model with the ``MARKUP`` pieces added, and the character map that is named, if any."""
+    algorithm, _, rules = request.param.partition(" ")
+    unigram = unigram_model(1, 0, [("aa", -0.1, piece_model.UNUSED)])
+    model = unigram if algorithm == "unigram" else Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL).read_bytes()
+    model += b"".join(field(1, field(1, text.encode()) + field(3, piece_model.USER_DEFINED)) for text in MARKUP)
+    path = tmp_path_factory.mktemp("models") / "marked.model"
+    path.write_bytes(model + (field(3, field(2, character_map(rules)) + field(4, 1)) if rules else b""))
+    return PieceCodec.load(str(path))
+
+
 @pytest.fixture(scope="module")
 def codec():
     return queries.standard_codec()
@@ -67,6 +95,27 @@ def test_unigram_scores_give_the_ids_of_sentencepiece(unigram_codec):
     assert unigram_codec.decode(ids).to_pylist() == [unigram_codec.native.decode(own) for own in ids.to_pylist()]
 
 
+@settings(deadline=None, max_examples=200, derandomize=True)
+@given(MARKED_TEXTS)
+def test_character_maps_and_user_defined_pieces_give_the_ids_of_sentencepiece(marked_codec, texts):
+    ids, parity = marked_codec.encode(pa.array(texts), 2)
+    assert ids.to_pylist() == marked_codec.native.encode(texts) and parity.all()
+
+
+def test_such_models_reach_the_tasks(spark, marked_codec):
+    texts = ["ａ\u0301b<b>＜ｘ＞ <p>ab", ""]
+    encoded = encode_pieces(documents(spark, enumerate(texts)), marked_codec)
+    found = decode_pieces(encoded, marked_codec).select("token_ids", "decoded").collect()
+    assert found == [(ids, marked_codec.native.decode(ids)) for ids in marked_codec.native.encode(texts)]
+
+
+def test_the_longest_rule_applies_and_protected_text_stays():
+    rules = CharacterMap(character_map("nfkc"), ["＜ｘ＞"])
+    assert rules.rewrite("ａ\u0301 ②\u0301 ﬁ＜ｘ＞ｘ\0") == "á 2\u0301 fi＜ｘ＞x\0"
+    with pytest.raises(ValueError):
+        CharacterMap(character_map("nfkc")[:1000])
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 31_999)))
 def test_any_ids_decode_as_in_sentencepiece(codec, ids):
@@ -81,7 +130,9 @@ def test_a_tokenizer_that_differs_is_flagged(codec):
 
 def test_damaged_and_unsupported_models_are_refused():
     whole = Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL).read_bytes()
-    for serialized in (b"", b"\xff" * 20, whole[:1001], unigram_model(0, 0, [("<b>", 0.0, piece_model.USER_DEFINED)])):
+    unused_piece = field(1, field(1, b"<b>") + field(3, piece_model.UNUSED))
+    marks_word_ends = field(2, field(piece_model.WHITESPACE_AS_SUFFIX, 1))
+    for serialized in (b"", b"\xff" * 20, whole[:1001], whole + unused_piece, whole + marks_word_ends):
         with pytest.raises(ValueError):
             PieceModel.parse(serialized)
 
