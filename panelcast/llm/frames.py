@@ -2,8 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from panelcast.functions.cleaning import quoted, spare_name
+from panelcast.operators.segments import LONG_GROUP_ROWS, LONG_GROUP_SETTING
+from panelcast.sources.folders import materialize
 
 # A hot group is looked up in at most this many parts.
 N_SALTS = 4096
@@ -25,6 +28,39 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.lit(0), *map(quoted, hashable))
 
 
+def split_copies(rows: DataFrame, part: str, order: Column, key: str) -> tuple[DataFrame, int]:
+    """Renumber ``part`` so that no part holds a hot group of copies; and how many parts that adds.
+
+    Copies are rows that tie in ``part`` and ``order``, which no hash can separate; they also share
+    ``key``, so the keys alone show that there is no such group. A group that outweighs a shuffle partition
+    is dealt over new parts in its place, so sorting by part and order gives the same sequence as before.
+    The deal is stored, which makes it the same for a task that is run again.
+    """
+    n_rows, most = rows.groupBy(F.xxhash64(key)).count().agg(F.sum("count"), F.max("count")).first()
+    long_group = int(rows.sparkSession.conf.get(LONG_GROUP_SETTING, str(LONG_GROUP_ROWS)))
+    part_rows = max(long_group, (n_rows or 0) // shuffle_partitions(rows))
+    if (most or 0) <= part_rows:
+        return rows, 0
+
+    place = spare_name(rows, "place")
+    placed = rows.withColumn(place, F.struct(F.col(part).alias("part"), order.alias("order")))
+    sizes = placed.groupBy(place).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("n_parts"))
+    # Each of these groups outweighs a shuffle partition, so they are fewer than the partitions.
+    hot = sizes.where(F.col("n_parts") > 1)
+    listed, n_added = hot.agg(F.to_json(F.collect_list(F.struct("*"))), F.sum(F.col("n_parts") + 1)).first()
+    if not n_added:
+        return rows, 0
+
+    groups = F.from_json(F.lit(listed), ArrayType(hot.schema))
+    earlier = F.filter(groups, lambda group: group[place] < F.col(place))
+    number = F.aggregate(earlier, F.col(part), lambda total, group: total + group["n_parts"] + 1)
+    n_own = F.get(F.filter(groups, lambda group: group[place] == F.col(place)), 0)["n_parts"]
+    turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_own).cast("int")
+    copies = placed.where(n_own.isNotNull()).withColumn(part, number + 1 + turn).drop(place)
+    others = placed.where(n_own.isNull()).withColumn(part, number).drop(place)
+    return others.union(materialize(copies)), n_added
+
+
 def group_table(rows: DataFrame, key: str, spread_by: str, **values: Column) -> DataFrame:
     """One row of aggregates per ``key``, combined before the shuffle and ready for ``look_up``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import spare_name
-from panelcast.llm.frames import hash_range, shuffle_partitions
+from panelcast.llm.frames import hash_range, shuffle_partitions, split_copies
 from panelcast.sources.folders import materialize
 from panelcast.sources.tables import collect_at_most, small_table
 
@@ -97,9 +97,9 @@ def assign_positions(
 
     Null is a source like any other. Rows with a null or no size, and sources without weight, get no
     positions. Repeated rows and rows with null keys count as documents of their own. The result
-    doesn't depend on partitioning, except that rows alike in source, key and size may swap places.
-    A document is never cut, however long. Columns with the four names are replaced, and an empty table
-    stays empty.
+    doesn't depend on partitioning, except that rows alike in source, key and size may swap places; very
+    many such rows are split over tasks. A document is never cut, however long. Columns with the four names
+    are replaced, and an empty table stays empty.
     """
     origin, draw, line, before, demand = (
         spare_name(docs, stem) for stem in ("origin", "draw", "line", "before", "demand")
@@ -108,7 +108,8 @@ def assign_positions(
     rows = rows.withColumn(draw, F.xxhash64(F.lit(seed), key, "size"))
     # A source's line is cut into ranges of the draw, so that a hot source is summed by many tasks.
     n_ranges = RANGES_PER_PARTITION * shuffle_partitions(docs)
-    rows = rows.withColumn(line, F.struct(origin, hash_range(F.col(draw), n_ranges).alias("range")))
+    rows, _ = split_copies(rows.withColumn(line, hash_range(F.col(draw), n_ranges)), line, F.col(draw), key)
+    rows = rows.withColumn(line, F.struct(origin, F.col(line).alias("range")))
     ranges = materialize(rows.groupBy(line).agg(F.sum("size").alias("size")))
     totals = collect_at_most(ranges.groupBy(F.col(line)[origin]).sum("size"), MAX_SOURCES, "sources")
     sizes = dict(sorted(totals, key=lambda total: (total[0] is None, total[0])))

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.llm.frames import hash_range, row_hash, shuffle_partitions
+from panelcast.functions.cleaning import spare_name
+from panelcast.llm.frames import hash_range, row_hash, shuffle_partitions, split_copies
+from panelcast.sources.folders import releasing_scratch
 from panelcast.sources.tables import number_stored_rows
 
 SHARD = "shard"
@@ -51,15 +53,18 @@ def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id")
 
     Within a shard rows are shuffled by a hash of their content. The shard is cut along that hash into
     files that separate tasks write, so no task holds a whole shard, and the order doesn't depend on
-    the number of files. Rows with equal keys share a shard, null keys included, and repeated rows
-    each get a slot. Null, empty and very long values are stored as they are. Columns named ``shard`` or
-    ``slot`` are replaced. An empty table gives no shards.
+    the number of files. Rows with equal keys share a shard, null keys included. Repeated rows each get
+    a slot, and very many of them are spread over several files. Null, empty and very long values are stored
+    as they are. Columns named ``shard`` or ``slot`` are replaced. An empty table gives no shards.
     """
     shard, order = shard_of(key, n_shards), row_hash(rows.drop(SHARD, SLOT))
     sharded = rows.withColumn(SHARD, shard).drop(SLOT)
-    n_files = math.ceil(shuffle_partitions(rows) / n_shards)
-    placed = sharded.repartitionById(n_shards * n_files, F.col(SHARD) * n_files + hash_range(order, n_files))
-    placed.sortWithinPartitions(SHARD, order).write.partitionBy(SHARD).parquet(path, compression="zstd")
+    file, n_files = spare_name(rows, "file"), math.ceil(shuffle_partitions(rows) / n_shards)
+    filed = sharded.withColumn(file, F.col(SHARD) * n_files + hash_range(order, n_files))
+    with releasing_scratch(rows.sparkSession):
+        filed, n_added = split_copies(filed, file, order, key)
+        placed = filed.repartitionById(n_shards * n_files + n_added, F.col(file)).drop(file)
+        placed.sortWithinPartitions(SHARD, order).write.partitionBy(SHARD).parquet(path, compression="zstd")
     return read_shards(rows.sparkSession, path, sharded.schema)
 
 
