@@ -2,12 +2,15 @@
 
 A text is covered by consecutive windows. One recurrence reads each window forwards and another
 backwards, and their two states label every byte with a probability per language. A document's
-probabilities are the mean over all its bytes, so a mixed text gets roughly its languages' shares.
+probabilities are the mean over all its bytes, so a mixed text gets roughly its languages' shares;
+pooled by sentence instead, the same labels show where each language stands.
 Windows of all texts run side by side, which makes a very long text as cheap per byte as a short one.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -24,6 +27,9 @@ WINDOW_BYTES = 128
 SCORING_WINDOWS = 256
 TRAINING_WINDOWS = 32
 N_SYMBOLS = PAD + 1
+# What closes a sentence or line, with the white space after it.
+SENTENCE_END = re.compile(r"(?:[.!?]\s|。|！|？|\n)\s*".encode())
+SPAN = "struct<start: long, end: long, lang: string, score: double>"
 
 
 class Step(NamedTuple):
@@ -137,6 +143,34 @@ class LanguageModel:
             sums[owners[firsts]] += np.add.reduceat(by_window.T, firsts, dtype=float)
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
 
+    def spans(self, texts: pa.Array) -> list[list[tuple[int, int, str, float]]]:
+        """Per text, a ``SPAN`` for each run of sentences that have the same likeliest language."""
+        data, bounds = joined_bytes(texts)
+        closes = [end.end() for own in pairwise(bounds) for end in SENTENCE_END.finditer(data, *own)]
+        cuts = np.union1d(bounds, np.array(closes, int))
+        sums, owners = self._sums_between(texts, cuts), bounds.searchsorted(cuts[:-1], "right") - 1
+        classes = sums.argmax(axis=1)
+
+        spans = [[] for _ in range(len(texts))]
+        for first, last in pairwise([*run_starts(owners * len(self.languages) + classes), len(owners)]):
+            own, language = spans[owners[first]], self.languages[classes[first]]
+            start, content = own[-1][1] if own else 0, data[cuts[first] : cuts[last]]
+            n_characters = len(content.tobytes().decode(errors="replace"))
+            score = sums[first:last, classes[first]].sum() / sums[first:last].sum()
+            own.append((start, start + n_characters, language, 0.0 if language == UNDETERMINED else score))
+        return spans
+
+    def _sums_between(self, texts: pa.Array, cuts: np.ndarray) -> np.ndarray:
+        """The sums of the bytes' probabilities from each cut to the next, with the texts end to end."""
+        sums, n_done = np.zeros((len(cuts) - 1, len(self.languages))), 0
+        for _, symbols in byte_windows(texts, WINDOW_BYTES, 0, SCORING_WINDOWS):
+            by_byte = self.network.label(symbols).transpose(2, 0, 1)[symbols.T != PAD]
+            parts = cuts.searchsorted(n_done + np.arange(len(by_byte)), "right") - 1
+            firsts = run_starts(parts)
+            sums[parts[firsts]] += np.add.reduceat(by_byte, firsts, dtype=float)
+            n_done += len(by_byte)
+        return sums
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -187,8 +221,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
         languages = np.where(scores > 0, np.take(model.languages, probabilities.argmax(axis=1)), UNDETERMINED)
         return languages, np.where(languages == UNDETERMINED, 0, scores)
 
-    readable = F.when(_has_letter(text), F.col(text).cast("binary"))
-    return with_results(docs, readable, likeliest, "lang_pred string, lang_score double")
+    return with_results(docs, _readable(text), likeliest, "lang_pred string, lang_score double")
+
+
+def locate_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Add ``lang_spans``: the whole text, cut wherever the likeliest language of its sentences changes.
+
+    A span has its ``start`` and ``end`` in characters from 0, the end excluded, its ``lang`` and that
+    language's mean probability ``score``. A text that is null or has no letter has no spans. Ties, long
+    texts, repeated rows, a column of that name and an empty table fare as in ``identify_language``.
+    """
+    return with_results(docs, _readable(text), lambda texts: [model.spans(texts)], f"lang_spans array<{SPAN}>")
+
+
+def _readable(text: str) -> Column:
+    return F.when(_has_letter(text), F.col(text).cast("binary"))
 
 
 def _has_letter(text: str) -> Column:
