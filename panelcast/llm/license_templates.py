@@ -1,8 +1,10 @@
 """The names, standard notices and short texts of common public licenses, in template markup."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 NAME, NOTICE, FULL_TEXT = "name", "notice", "text"
+FILE_SUFFIX = ".template.txt"
 
 
 class Template(NamedTuple):
@@ -13,6 +15,12 @@ class Template(NamedTuple):
     markup: str
 
 
+def load_templates(folder: str) -> list[Template]:
+    """The full license texts in a folder on this machine, one ``<label>.template.txt`` each."""
+    files = sorted(file for file in Path(folder).iterdir() if file.name.endswith(FILE_SUFFIX))
+    return [Template(file.name.removesuffix(FILE_SUFFIX).lower(), FULL_TEXT, file.read_text("utf-8")) for file in files]
+
+
 def _maybe(markup: str) -> str:
     return f"<<beginOptional>>{markup}<<endOptional>>"
 

@@ -3,8 +3,9 @@
 The markup is that of SPDX license templates:
 
 - ``<<beginOptional>>`` ... ``<<endOptional>>`` may be left out, and may nest.
-- ``<<var;name="...";match="...">>`` is replaceable. Its ``match`` is either wordings separated by
-  ``|``, or free text: ``.+``, ``.*`` or ``.{m,n}``, where the bounds count words.
+- ``<<var;name="...";match="...">>`` is replaceable. Its ``match`` is either free text (``.+``, ``.*``
+  or ``.{m,n}``, where the bounds count words) or a pattern for a finite set of wordings, made with ``|``,
+  ``?``, groups and lists of characters, such as ``(the )?licen[sc]ors?|authors?``.
 
 All other wording is mandatory and must match word for word; case, punctuation and layout don't count.
 """
@@ -16,6 +17,17 @@ from dataclasses import dataclass
 TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 MATCH = re.compile(r';\s*match="(.*?)"', re.DOTALL)
 FREE_TEXT = re.compile(r"\.(?:(?P<some>\+)|\*|\{(?P<least>\d+),(?P<most>\d*)\})")
+INNERMOST_GROUP = re.compile(r"\((?P<choices>[^()]*)\)(?P<optional>\?)?")
+# Shorthands of a pattern, each with its spelling in plain groups. Escaped punctuation only parts words.
+SHORTHANDS = (
+    (r"\\[ -/:-@\[-`{-~]", " "),
+    (r"\(\?:", "("),
+    (r"\\s\*", "( )?"),
+    (r"\\s\+?", " "),
+    (r"\[(-?[^][()|^-]+-?)\]", lambda listed: f"({'|'.join(listed[1])})"),
+    (r"([^()|?])\?", r"(\1)?"),
+)
+MAX_WORDINGS = 4096
 # Lower-cases A to Z and turns every other ASCII character that is no letter or digit into a space.
 FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 START = 0
@@ -91,9 +103,7 @@ class _States:
 
     def replace(self, reached: set[int], pattern: str) -> set[int]:
         if not (free := FREE_TEXT.fullmatch(pattern)):
-            if re.search(r"[][(){}*+?\\]", pattern):
-                raise ValueError(f"unsupported match {pattern!r}")
-            return set().union(*(self.spell(reached, _words(wording)) for wording in pattern.split("|")))
+            return set().union(*(self.spell(reached, words) for words in _wordings(pattern)))
         least = int(free["least"] or bool(free["some"]))
         # Free text never opens a match: whatever precedes the wording would do.
         last = self.spell(reached - {START}, [ANY_WORD] * least)
@@ -106,5 +116,23 @@ class _States:
         return reached
 
 
+def _wordings(pattern: str) -> list[tuple[bytes, ...]]:
+    """The words of every text that a finite pattern matches, found by spelling out its groups."""
+    grouped = pattern
+    for shorthand, spelling in SHORTHANDS:
+        grouped = re.sub(shorthand, spelling, grouped)
+    waiting, wordings = [grouped], []
+    while waiting:
+        current = waiting.pop()
+        if group := INNERMOST_GROUP.search(current):
+            choices = group["choices"].split("|") + [""] * bool(group["optional"])
+            waiting += [current[: group.start()] + choice + current[group.end() :] for choice in choices]
+        elif re.search(r"[][(){}*+?\\]", current) or len(wordings) > MAX_WORDINGS:
+            raise ValueError(f"unsupported match {pattern!r}")
+        else:
+            wordings += current.split("|")
+    return sorted({tuple(_words(wording)) for wording in wordings})
+
+
 def _words(wording: str) -> list[bytes]:
     return wording.encode().translate(FOLD).split()

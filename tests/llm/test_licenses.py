@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from panelcast.llm import queries
-from panelcast.llm.license_templates import TEMPLATES
+from panelcast.llm.license_templates import TEMPLATES, load_templates
 from panelcast.llm.licenses import Scanner, scan_licenses
 from panelcast.llm.template_markup import compile_template
 from tests.llm.support import by_key, documents, prose, table_rows, with_clashes
@@ -28,6 +28,7 @@ REGIONS = {
     "b": "b",
     "<<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>>": "(bc?)?",
     '<<var;name="x";match="c|b c b">>': "(c|bcb)",
+    '<<var;name="x";match="(b (c )?)?[bc]|c? c c">>': "((bc?)?[bc]|c?cc)",
     '<<var;name="x";match=".{1,2}">>': ".{1,2}",
     '<<var;name="x";match=".{0,1}">>': ".?",
     '<<var;name="x";match=".+">>': ".+",
@@ -60,6 +61,24 @@ def test_faulty_markup_is_refused(markup):
         compile_template(markup)
 
 
+def test_a_pattern_with_too_many_wordings_is_refused():
+    with pytest.raises(ValueError):
+        compile_template(f'a <<var;name="x";match="{"[bc] " * 40}">>')
+
+
+def test_templates_load_from_files_and_may_vary_within_words(tmp_path):
+    # A made-up license.
+    party = r'<<var;name="party";original="<holder>";match="(?:the\s+)?licen[sc]ors?|co[- ]?author\(s\)">>'
+    (tmp_path / "Tea-1.0.template.txt").write_text(f"Bring {party} some tea.")
+    (tmp_path / "notes.txt").write_text("Bring")
+    scanner = Scanner(load_templates(str(tmp_path)))
+    for wording in ("licensor", "The  Licencors", "coauthor(s)", "co-author(s)"):
+        _, findings, share = scanner.scan(f"Bring {wording} some tea.".encode())
+        assert [finding[2:] for finding in findings] == [("tea-1.0", "text")] and share == 1
+    for wording in ("the", "licenzor", "co-author", "thelicensor"):
+        assert scanner.scan(f"Bring {wording} some tea.".encode())[1] == []
+
+
 def test_replaceable_wording_may_change_and_mandatory_wording_may_not():
     assert labels(ISC_COMMENT) == labels(ISC_COMMENT.replace("and distribute", "and/or distribute")) == {"isc"}
     assert Scanner(TEMPLATES).scan(ISC_COMMENT.encode())[2] == 1
