@@ -20,7 +20,7 @@ from panelcast.llm.pieces import encode_pieces
 from panelcast.llm.quality import fit_quality_model, score_quality
 from panelcast.llm.simhash import drop_near_copies
 from panelcast.sources import folders
-from panelcast.sources.tables import number_stored_rows, read_table
+from panelcast.sources.tables import number_stored_rows, read_table, table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Low enough to keep a text that is half one language and half another.
@@ -79,9 +79,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in ``work_dir`` or the session's folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), folders.job_folder(spark, "corpus", work_dir)
+    """Apply the stages to ``documents``, storing each result in ``work_dir`` or the session's folder.
+
+    If the last run of the same files in ``work_dir`` was stopped, this one goes on after the stages that
+    it finished. A run that reached its end is never reused.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), _run_folder(spark, sf_dir, work_dir)
     for name, stage in STAGES:
+        if finished := _finished(spark, folder, name):
+            docs = spark.read.parquet(finished)
+            continue
         with folders.releasing_scratch(spark):
-            docs = folders.store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            docs = folders.store(stage(spark, docs, sf_dir), f"{folder}/{name}/{folders.unique_name()}")
     return docs
+
+
+def _run_folder(spark: SparkSession, sf_dir: str, work_dir: str | None) -> str:
+    """The folder of the stopped run to go on with, or else a new one."""
+    fresh = folders.job_folder(spark, "corpus", work_dir)
+    if not work_dir:
+        return fresh
+    inputs = [folders.fingerprint(spark, table_path(sf_dir, table)) for table in ("documents", "labels")]
+    parent, version, (last_stage, _) = fresh.rpartition("/")[0], folders.short_digest(inputs), STAGES[-1]
+    earlier = [f"{parent}/{name}" for name in folders.list_names(spark, parent) if name.endswith(version)]
+    return earlier[-1] if earlier and not _finished(spark, earlier[-1], last_stage) else f"{fresh}_{version}"
+
+
+def _finished(spark: SparkSession, folder: str, stage_name: str) -> str | None:
+    return folders.latest_complete(spark, f"{folder}/{stage_name}", "_SUCCESS")
