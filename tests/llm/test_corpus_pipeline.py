@@ -1,7 +1,12 @@
 """The corpus pipeline, stage by stage, on documents with planted cases."""
 
+from contextlib import suppress
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelcast.llm.queries import standard_codec
@@ -12,7 +17,7 @@ from tests.llm.support import documents, table_rows, with_clashes
 def stage_results(spark, data_dir, work_dir):
     """The rows that each stage stored, in the order of its files."""
     corpus_pipeline.run(spark, str(data_dir), str(work_dir))
-    files = [sorted(work_dir.glob(f"corpus/*/{name}/part-*")) for name, _ in corpus_pipeline.STAGES]
+    files = [sorted(work_dir.glob(f"corpus/*/{name}/*/part-*")) for name, _ in corpus_pipeline.STAGES]
     return [[row for file in own for row in pq.read_table(file).to_pylist()] for own in files]
 
 
@@ -48,6 +53,32 @@ def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert stage_results(spark, tmp_path, tmp_path / "work") == [[]] * 5
 
 
+def test_a_stopped_run_goes_on_unless_its_input_changed(spark, tmp_path, monkeypatch):
+    def deliver(key):
+        documents(spark, [(key, "word")]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+
+    def attempt(stop_at=None):
+        """The stages that one run enters, and its number of rows if it ends."""
+        entered = []
+
+        def stage(name, spark, docs, data_dir):
+            entered.append(name)
+            return docs.where(F.raise_error("stopped").isNull()) if name == stop_at else docs
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+        with suppress(PySparkException):
+            return entered, corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").count()
+        return entered, None
+
+    small_table(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    deliver(1)
+    assert attempt(stop_at="b") == (["a", "b"], None)
+    assert attempt() == (["b", "c"], 1)
+    assert attempt(stop_at="c") == (["a", "b", "c"], None)
+    deliver(2)
+    assert attempt() == (["a", "b", "c"], 2)
+
+
 @pytest.mark.parametrize(("number", "n_rows"), list(enumerate([3, 5, 3, 3, 5])))
 def test_each_stage_takes_odd_rows_of_its_own(spark, tmp_path, number, n_rows):
     small_table(spark, [(None, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
