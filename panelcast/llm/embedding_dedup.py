@@ -5,8 +5,9 @@ have a candidate: a partner that shares a substring and lies within the Hamming
 fetch their vector and are reranked by cosine. A pair counts in the first table that it shares, so it
 is judged once and no list of pairs is ever shuffled; tasks return link counts and a spanning forest.
 
-A bucket of any size is cut into blocks, and each pair of blocks is a *cell* of bounded size. The
-work in a bucket of distinct near copies still grows with its square, as exact link counts require.
+A bucket of any size is cut into blocks, and each pair of blocks is a *cell* of bounded size. Members
+of a hot group of near copies (see ``cliques``) are compared only with the rest of their bucket, never with
+each other, so such a group costs in proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.draws import uniform_draw
 from panelcast.llm.batches import map_groups, with_results
 from panelcast.llm.binary_codes import Coder, fit_coder, unit_vectors
+from panelcast.llm.cliques import NO_CLIQUE, Cliques
 from panelcast.llm.components import connected_components, local_roots
-from panelcast.llm.frames import group_table, is_finite_vector, look_up, one_row_per_id
+from panelcast.llm.frames import group_table, is_finite_vector, look_up, one_row_per_id, with_group_values
 from panelcast.sources.folders import materialize, materialize_steps
 
 # A task compares about so many substrings at a time.
@@ -35,7 +37,7 @@ BLOCK_GROWTH = 10
 class Indexing:
     """How the index is built.
 
-    The code is learned from at most ``sample_rows`` vectors, and then every vector is indexed.
+    The code and the cliques are learned from at most ``sample_rows`` vectors; then every vector is indexed.
     ``recall`` is the share of pairs right at the threshold to retrieve; closer pairs fare better.
     ``block_rows``, the most in a block, only sizes the tasks.
     """
@@ -67,14 +69,14 @@ def group_near_vectors(
 
     def steps() -> DataFrame:
         vectors = _comparable(embeddings, key, vector, label)
-        coder = _fit(vectors.where(F.col("vector").isNotNull()), threshold, indexing)
-        rows = materialize(one_row_per_id(_with_codes(vectors, coder)))
-        first = F.min(F.struct(F.col("id").alias("node"), "scope", "code"))
+        coder, cliques = _fit(vectors.where(F.col("vector").isNotNull()), threshold, indexing)
+        rows = materialize(one_row_per_id(_with_codes(vectors, coder, cliques)))
+        first = F.min(F.struct(F.col("id").alias("node"), "scope", "code", "clique"))
         distinct = group_table(rows, "digest", "id", first=first, copies=F.count("*"))
         distinct = materialize(distinct.select("*", "first.*").drop("first"))
 
         cells = _cells(distinct.where(F.col("scope").isNotNull()), indexing.block_rows)
-        found = materialize(_rerank(_retrieve(cells, coder), vectors, coder, threshold))
+        found = materialize(_rerank(_retrieve(cells, coder), vectors, coder, threshold).union(_clique_links(distinct)))
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         roots = connected_components(found.select("node", "root"))
         linked = distinct.join(partners, "node", "left").join(roots, "node", "left")
@@ -104,43 +106,68 @@ def _comparable(embeddings: DataFrame, key: str, vector: str, label: str | None)
     )
 
 
-def _fit(vectors: DataFrame, threshold: float, indexing: Indexing) -> Coder:
+def _fit(vectors: DataFrame, threshold: float, indexing: Indexing) -> tuple[Coder, Cliques]:
     n_rows, largest_scope = vectors.groupBy("scope").count().agg(F.sum("count"), F.max("count")).first()
     drawn = vectors.select(uniform_draw(indexing.seed, "id").alias("draw"), "vector")
     thinned = drawn.where(F.col("draw") * (n_rows or 0) < 2 * indexing.sample_rows)
     distinct = thinned.groupBy("vector").agg(F.min("draw").alias("draw"))
     sample = distinct.orderBy("draw", "vector").limit(indexing.sample_rows).toArrow()["vector"]
-    return fit_coder(unit_vectors(sample.combine_chunks()), largest_scope, threshold, indexing.recall, indexing.seed)
+    units = unit_vectors(sample.combine_chunks())
+    return fit_coder(units, largest_scope, threshold, indexing.recall, indexing.seed), Cliques.fit(units, threshold)
 
 
-def _with_codes(vectors: DataFrame, coder: Coder) -> DataFrame:
-    def codes(block: pa.Array) -> list[pa.Array]:
+def _with_codes(vectors: DataFrame, coder: Coder, cliques: Cliques) -> DataFrame:
+    def codes(block: pa.Array) -> tuple[pa.Array, np.ndarray]:
         substrings = coder.substrings(unit_vectors(block, len(coder.centre)))
-        return [pa.FixedSizeListArray.from_arrays(substrings.ravel(), coder.n_tables)]
+        return pa.FixedSizeListArray.from_arrays(substrings.ravel(), coder.n_tables), cliques.assign(block)
 
-    return with_results(vectors, F.col("vector"), codes, "code array<int>").drop("vector")
+    return with_results(vectors, F.col("vector"), codes, "code array<int>, clique int").drop("vector")
+
+
+def _clique_links(distinct: DataFrame) -> DataFrame:
+    """Per ``node`` in a clique: its number of ``partners`` there, and the clique's smallest node as ``root``."""
+    members = distinct.where(F.col("clique") != NO_CLIQUE)
+    members = members.select("node", "copies", F.struct("scope", "clique").alias("group"))
+    counted = with_group_values(members, "group", "node", n_members=F.sum("copies"), root=F.min("node"))
+    return counted.select("node", (F.col("n_members") - F.col("copies")).alias("partners"), "root")
 
 
 def _cells(distinct: DataFrame, block_rows: int) -> DataFrame:
     """Each code in the cells of its bucket in every ``table``; ``side`` tells a cell's two blocks apart."""
     entries = distinct.select("*", F.posexplode("code").alias("table", "substring"))
     entries = entries.withColumn("bucket", F.xxhash64("scope", "table", "substring"))
-    block = F.least(BLOCK_GROWTH * F.sqrt(F.count("*")), F.lit(block_rows))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("n_blocks"))
     # As a stored table of known size it is broadcast if small, and else joined with hot keys split.
-    large = materialize(sizes.where(F.col("n_blocks") > 1).hint("rebalance"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), n_blocks), F.col("other")
-    paired = entries.join(large, "bucket", "left").withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    large = materialize(_large_buckets(entries, block_rows).hint("rebalance"))
+    sized = entries.join(large, "bucket", "left").fillna({"n_loose": 1, "n_tight": 0})
+    is_tight, n_loose, n_tight = F.col("clique") == F.col("main_clique"), F.col("n_loose"), F.col("n_tight")
+    draw, other = F.xxhash64("node"), F.col("other")
+    own = F.when(is_tight, n_loose + F.pmod(draw, n_tight)).otherwise(F.pmod(draw, n_loose))
+    n_faced = F.when(is_tight, n_loose).otherwise(n_loose + n_tight)
+    paired = sized.where(n_faced > 0).withColumn("other", F.explode(F.sequence(F.lit(0), n_faced - 1)))
     cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     side = F.signum(own - other).cast("byte")
-    return paired.select(cell.alias("cell"), side.alias("side"), "table", "node", "digest", "copies", "code")
+    return paired.select(cell.alias("cell"), side.alias("side"), "table", "node", "digest", "copies", "code", "clique")
+
+
+def _large_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
+    """Per bucket of over one block: its ``main_clique``, that clique's ``n_tight`` blocks and ``n_loose`` others."""
+    main = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    sizes = entries.groupBy("bucket", "clique").count().groupBy("bucket")
+    sizes = sizes.agg(F.sum("count").alias("n_rows"), main.alias("main"))
+    n_rows, n_members = F.col("n_rows"), F.coalesce("main.count", F.lit(0))
+    block = F.least(BLOCK_GROWTH * F.sqrt(n_rows), F.lit(block_rows))
+    return sizes.where(n_rows > block).select(
+        "bucket",
+        F.col("main.clique").alias("main_clique"),
+        F.ceil(n_members / block).alias("n_tight"),
+        F.ceil((n_rows - n_members) / block).alias("n_loose"),
+    )
 
 
 def _candidates(cell: pa.RecordBatch, coder: Coder) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """In stripes: rows of the cell, the rows they face, and which of those pairs are candidates here."""
     codes = cell["code"].flatten().to_numpy().reshape(len(cell), -1).T
-    table, sides = cell["table"][0].as_py(), cell["side"].to_numpy()
+    table, sides, cliques = cell["table"][0].as_py(), cell["side"].to_numpy(), cell["clique"].to_numpy()
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     facing = codes.take(right, axis=1)[:, None]
     stripe_rows = STRIPE_COMPARISONS // codes.size + 1
@@ -148,6 +175,7 @@ def _candidates(cell: pa.RecordBatch, coder: Coder) -> Iterator[tuple[np.ndarray
         stripe = left[start : start + stripe_rows]
         differing = np.bitwise_count(codes.take(stripe, axis=1)[:, :, None] ^ facing)
         is_candidate = differing[:table].all(axis=0) & (differing.sum(axis=0, dtype=np.int16) <= coder.radius)
+        is_candidate &= (cliques[stripe, None] != cliques[right]) | (cliques[right] == NO_CLIQUE)
         yield stripe, right, is_candidate if sides[0] else is_candidate & (stripe[:, None] < right)
 
 

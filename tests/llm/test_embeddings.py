@@ -10,8 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelcast.llm import queries
+from panelcast.llm import embedding_dedup, queries
 from panelcast.llm.binary_codes import fit_coder, learn_rotation
+from panelcast.llm.cliques import NO_CLIQUE, Cliques
 from panelcast.llm.embedding_dedup import Indexing, group_near_vectors
 from panelcast.llm.maxscore import Postings, Shard, quantised_terms, search_top_k
 from panelcast.sources.tables import small_table
@@ -77,6 +78,44 @@ def test_a_hot_group_in_blocks_has_exact_counts_and_components(spark):
     assert [(row.component_id, row.kept) for row in found] == [(low, low == key) for key, low in components.items()]
 
 
+def test_all_members_of_a_clique_link():
+    generator = np.random.default_rng(3)
+    centres = units(generator.normal(size=(2, 3)))
+    vectors = at_cosine(np.tile(centres, (1000, 1)), generator.uniform(0.95, 1, (2000, 1)), generator)
+    cliques = Cliques.fit(vectors[:200], 0.93)
+    own = cliques.assign(pa.array(vectors.tolist()))
+    together = (own[:, None] == own) & (own != NO_CLIQUE)
+    assert 0.93 <= (vectors @ vectors.T)[together].min() < 0.935
+    odd = pa.array([None, [], [0.0] * 3, [*cliques.centres[0], 9.0]])
+    assert (cliques.assign(odd) == NO_CLIQUE).all()
+
+
+def test_cliques_and_their_fringes_count_each_link_once(spark):
+    generator = np.random.default_rng(4)
+    others = units(generator.normal(size=(300, 64)))
+    others[1:2] = at_cosine(others[:1], np.float64(0.9), generator)
+    clouds = at_cosine(np.tile(others[:2], (300, 1)), generator.uniform(0.975, 1, (600, 1)), generator)
+    vectors = np.vstack([others, clouds, clouds[:50]])
+    found, is_link = grouped(spark, vectors, generator.integers(2, size=len(vectors)), Indexing(block_rows=32))
+    n_links = np.array([row.n_links for row in found])
+    assert (n_links <= is_link.sum(axis=1)).all() and n_links.sum() >= 0.99 * is_link.sum()
+    assert [row.component_id for row in found] == list(smallest_reachable(range(len(vectors)), is_link).values())
+
+
+def test_a_vast_group_of_near_copies_is_counted_without_its_pairs(spark, monkeypatch):
+    compared, retrieve = [], embedding_dedup._retrieve
+
+    def counting(cells, coder):
+        compared.append(cells.count())
+        return retrieve(cells, coder)
+
+    monkeypatch.setattr(embedding_dedup, "_retrieve", counting)
+    vector = "transform(sequence(1, 16), place -> 1 + hash(id, place) / 2e10) AS embedding"
+    groups = group_near_vectors(spark.range(50_000).selectExpr("id AS vec_id", vector), 0.93)
+    assert groups.groupBy("n_links", "component_id").count().collect() == [(49_999, 0, 50_000)]
+    assert compared == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF]] * 2
     rows = [(10 + n, vector, 0) for n, vector in enumerate(unusable)]
