@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import flag
 from panelcast.functions.statistics import exact_mean
-from panelcast.models.fitting import Learner, ModelSpec, fit_models
+from panelcast.models.fitting import fit_models
 from panelcast.models.model import Model, forecast
 from panelcast.models.runs import DIRECTION_SCORES, OUTCOME, execute_runs, predictions_table
+from panelcast.models.specs import Learner, ModelSpec
 from panelcast.operators.metrics import CALL_THRESHOLD, CELLS, PROB_UP
 from panelcast.operators.selection import labelled_years, pick
 from panelcast.plans.defaults import SMALL_CLASSIFIER, SMALL_REGRESSOR, TEST_YEARS, TRAIN_YEARS

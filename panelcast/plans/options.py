@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from panelcast.models.fitting import Learner, ModelSpec
 from panelcast.models.runs import PREDICTION_TYPES, RunSpec
+from panelcast.models.specs import Learner, ModelSpec
 from panelcast.operators.cleaning import null_non_finite, with_year
 from panelcast.operators.encoding import numeric_features
 from panelcast.operators.selection import Years, side_condition

@@ -5,9 +5,10 @@ Given a ``work_dir``, each continues from its checkpoint and handles only the fi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.models.fitting import Learner, ModelSpec, fit_model
+from panelcast.models.fitting import fit_model
 from panelcast.models.model import forecast
 from panelcast.models.runs import FIGURES_FILE, Run, save_run
+from panelcast.models.specs import Learner, ModelSpec
 from panelcast.operators.selection import labelled_years
 from panelcast.plans.defaults import FORECAST_SETTINGS, TRAIN_YEARS
 from panelcast.plans.stored import flattened_rows

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.boosting import Boosting
-from panelcast.models.fitting import Learner, ModelSpec, fit_model
+from panelcast.models.fitting import fit_model
 from panelcast.models.isolation import mark_outliers
 from panelcast.models.model import forecast
 from panelcast.models.permutation import IMPORTANCE_COLUMNS, shuffle_features
 from panelcast.models.runs import Run, RunSpec, execute_runs, figures_table, predictions_table, save_run
+from panelcast.models.specs import Learner, ModelSpec
 from panelcast.operators.metrics import ERRORS
 from panelcast.operators.prepare import prepare_new_rows
 from panelcast.operators.selection import in_years, labelled_years

@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from panelcast.models import shared_passes
 from panelcast.operators.segments import LONG_GROUP_SETTING
 from panelcast.session import build_session
 from tests.odd_tables import write_odd_tables
@@ -54,6 +55,19 @@ def setting(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """For each pass over binned rows during a test, how many models it grew."""
+    counts, grow_level = [], shared_passes._grow_level
+
+    def counted(blocks, models):
+        counts.append(len(models))
+        grow_level(blocks, models)
+
+    monkeypatch.setattr(shared_passes, "_grow_level", counted)
+    return counts
+
+
 @pytest.fixture(params=["whole", "cut"])
 def either_way(request, setting):
     """Run a test once as it is and once with every group of over 24 rows treated as hot."""
