@@ -25,7 +25,7 @@ def test_mixed_models_on_continuous_columns_equal_those_of_mllib(spark, monkeypa
     specs = [
         ModelSpec(FEATURES, learner=SMALL),
         ModelSpec(FEATURES[::-1], F.col("c") > 0, replace(SMALL, n_trees=3, depth=4, n_bins=16)),
-        ModelSpec(FEATURES[:4], learner=replace(SMALL, loss="logistic"), direction=True),
+        ModelSpec(FEATURES[3::-1], learner=replace(SMALL, loss="logistic"), direction=True),
     ]
     together = fit_models(rows, specs)
     assert len(passes) == SMALL.n_trees * SMALL.depth
