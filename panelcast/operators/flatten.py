@@ -36,7 +36,7 @@ def fill_groups(rows: DataFrame, segments: Segments) -> DataFrame:
         candidates.append(f"last({name}, true) OVER ({seen}) AS _later_{i}")
         candidates.append(f"first({name}, true) OVER ({whole}) AS _final_{i}")
     keys = map(quoted, (*segments.partition, *segments.order))
-    filled = segments.assign(rows).selectExpr(*keys, *candidates)
+    filled = segments.spread(segments.assign(rows)).selectExpr(*keys, *candidates)
     choices = "_later_{0}, _final_{0}"
     if segments.is_split:
         beyond = F.broadcast(_values_beyond_segments(rows, segments, values))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from panelcast.functions.cleaning import quoted
 from panelcast.schema import ROW_ID
 
 SEGMENT = "_segment"
@@ -25,6 +26,8 @@ SEGMENTS_PER_PARTITION = 16
 SAMPLES_PER_SEGMENT = 32
 # Bounds the sample, the cuts and every table with one row per segment, whatever the input size.
 MAX_SEGMENTS = 65_536
+# So many rows with all their features can be sorted within a task's memory.
+TASK_ROWS = 150_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,6 +42,7 @@ class Segments:
     most_segments: int = 1
     is_long: Column | None = None
     number: Column | None = None
+    n_rows: int = 0
 
     @classmethod
     def plan(
@@ -53,7 +57,7 @@ class Segments:
         n_rows = rows.count() if n_rows is None else n_rows
         long_group = int(settings.get(LONG_GROUP_SETTING, str(LONG_GROUP_ROWS)))
         if n_rows <= long_group:
-            return cls(keys, order)
+            return cls(keys, order, n_rows=n_rows)
 
         n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
         n_segments = min(SEGMENTS_PER_PARTITION * n_partitions, MAX_SEGMENTS)
@@ -66,12 +70,12 @@ class Segments:
             F.to_json(F.sort_array(F.flatten(F.collect_list("cuts")))),
         ).first()
         if not long_groups:
-            return cls(keys, order)
+            return cls(keys, order, n_rows=n_rows)
 
         # As a constant the cuts reach each executor once; joined on, they would be copied per row.
         constant = F.from_json(F.lit(all_cuts), ArrayType(rows.select(*keys, *order).schema))
         number = _count_up_to(constant, F.struct(*keys, *order), most_cuts * len(long_groups))
-        return cls(keys, order, most_cuts + 1, group.isin(long_groups), number)
+        return cls(keys, order, most_cuts + 1, group.isin(long_groups), number, n_rows)
 
     @property
     def is_split(self) -> bool:
@@ -87,6 +91,10 @@ class Segments:
         """Add ``SEGMENT``, which ascends along the order of a long group and is null in the others."""
         return rows.withColumn(SEGMENT, F.when(self.is_long, self.number)) if self.is_split else rows
 
+    def spread(self, assigned: DataFrame) -> DataFrame:
+        """Shuffle assigned rows for their windows, in tasks of bounded size."""
+        return in_bounded_tasks(assigned, self.n_rows, self.partition)
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join with a table of one row per key, salting the keys of long groups."""
         if not self.is_split:
@@ -97,6 +105,18 @@ class Segments:
         return salted.join(copies, self.partition, how).drop(SEGMENT)
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Partition ``n_rows`` rows by their keys, about ``TASK_ROWS`` at most to a task.
+
+    Left alone, Spark sizes tasks by compressed bytes. Sparse rows, and rows that are about to gain many
+    columns, take many times that in memory, and every sort then spills.
+    """
+    if n_rows <= TASK_ROWS:
+        return rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores * math.ceil(n_rows / TASK_ROWS / n_cores), *map(quoted, keys))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = ROW_ID
 ) -> DataFrame:

@@ -61,10 +61,11 @@ class Series:
         steps[POSITION] = F.lit(1)
         series = series.add({COPY: F.lit(False)})
         if not segments.is_split:
+            series = replace(series, rows=segments.spread(series.rows))
             return series.add({name: series._running_sum(step) for name, step in steps.items()})
 
         together = series.rows.unionByName(series._copies(steps), allowMissingColumns=True)
-        return replace(series, rows=together).add(
+        return replace(series, rows=segments.spread(together)).add(
             {
                 name: F.coalesce(F.last(name, True).over(series.running), F.lit(0))
                 + series._running_sum(F.when(~F.col(COPY), step))
