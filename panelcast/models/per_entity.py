@@ -1,19 +1,23 @@
-"""One small boosted model per entity, all fitted at once by grouped aggregation.
+"""One small boosted model per entity, all fitted at once.
 
-An entity has few rows and daily returns are mostly noise, so its trees have a single split. A round
-sums the residuals per entity, column and bin and appends each entity's best split to a table of
-models. The sums are combined before the shuffle, so an entity may have any number of rows.
+An entity has few rows and daily returns are mostly noise, so its trees have a single split. One shuffle
+brings each entity's rows together for all its rounds. Hot entities get the same trees by grouped
+aggregation: a round sums the residuals per entity, column and bin and appends each entity's best split
+to a table of models. The sums are combined before the shuffle, so an entity may have any number of rows.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import exact_mean
+from panelcast.models.bins import as_matrix
 from panelcast.operators.encoding import learn_layout
-from panelcast.operators.segments import Segments
+from panelcast.operators.segments import Segments, in_bounded_tasks
 from panelcast.schema import ENTITY, PREDICTION, ROW_ID, TARGET
 from panelcast.sources.folders import materialize, materialize_steps
 
@@ -49,21 +53,68 @@ def entity_predictions(
         label, tests = F.when(trains, F.col(TARGET)).alias("label"), test.alias("tests")
         examples = rows.where(trains | test).select(ROW_ID, ENTITY, label, tests, cells)
         by_entity = Segments.plan(examples, [ENTITY], [ROW_ID])
+        named = examples.where(F.col(ENTITY).isNotNull())
+        ordinary = named.where(~by_entity.is_long) if by_entity.is_split else named
+        groups = in_bounded_tasks(ordinary, by_entity.n_rows, [ENTITY]).groupBy(ENTITY)
+        found = groups.applyInArrow(boost, examples.select(ROW_ID, F.col("label").alias(PREDICTION)).schema)
+        if not by_entity.is_split:
+            return found
+        return found.union(_boost_by_aggregation(named.where(by_entity.is_long), by_entity, min_rows, settings))
 
-        is_wanted = (F.count("label") >= min_rows) & F.bool_or("tests")
-        models = examples.groupBy(ENTITY).agg(F.when(is_wanted, exact_mean("label")).alias("base")).dropna()
-        models = materialize(models.withColumn("stumps", F.array().cast(STUMPS)))
-        binned = materialize(_binned(examples, by_entity, settings.n_bins))
-        for _ in range(settings.n_trees):
-            fitted = by_entity.join(binned.where(F.col("label").isNotNull()), models)
-            best = _best_stumps(fitted.withColumn("residual", F.col("label") - _forecast()), settings)
-            grown = F.array_compact(F.array_append("stumps", F.col("stump")))
-            models = materialize(models.join(best, ENTITY, "left").select(ENTITY, "base", grown.alias("stumps")))
-        return by_entity.join(binned.where("tests"), models).select(ROW_ID, _forecast().alias(PREDICTION))
+    def boost(entity: pa.Table) -> pa.Table:
+        return _boost_entity(entity.sort_by(ROW_ID), min_rows, settings)
 
     return materialize_steps(rows.sparkSession, steps)
 
 
+def _boost_entity(entity: pa.Table, min_rows: int, settings: Stumps) -> pa.Table:
+    """The predictions for one entity's test rows."""
+    trains, tests = entity["label"].is_valid().to_numpy(), entity["tests"].fill_null(False).to_numpy()
+    labels = entity["label"].to_numpy()[trains]
+    if len(labels) < max(min_rows, 1) or not tests.any():
+        return pa.table({ROW_ID: entity[ROW_ID][:0], PREDICTION: np.empty(0)})
+
+    cells, n_bins, n_rows = as_matrix(entity["cells"]), settings.n_bins, len(labels)
+    ordered = np.sort(cells[:, trains])
+    ranks = np.ceil(np.outer((~np.isnan(ordered)).sum(axis=1), np.arange(1, n_bins) / n_bins)).astype(int)
+    edges = np.take_along_axis(ordered, ranks - 1, axis=1)
+    bins = np.where(np.isnan(cells), n_bins, sum(edge[:, None] < cells for edge in edges.T))
+    places = (bins[:, trains] + (n_bins + 1) * np.arange(len(bins))[:, None]).ravel()
+
+    def left_sums(values: np.ndarray) -> np.ndarray:
+        sums = np.bincount(places, np.tile(values, len(bins)), (n_bins + 1) * len(bins))
+        return sums.reshape(-1, n_bins + 1).cumsum(axis=1).ravel()
+
+    n_left = left_sums(np.ones(n_rows))
+    allowed = np.flatnonzero(np.minimum(n_left, n_rows - n_left) >= max(settings.min_leaf_rows, 1))
+    n_left, n_right = n_left[allowed], n_rows - n_left[allowed]
+    forecasts = np.full(len(entity), labels.mean() if np.ptp(labels) else labels[0])
+    for _ in range(settings.n_trees if len(allowed) else 0):
+        residuals = labels - forecasts[trains]
+        sums = left_sums(residuals)[allowed]
+        left, right = sums / n_left, (residuals.sum() - sums) / n_right
+        gains = (left - right) ** 2 * (n_left * n_right / n_rows)
+        best = gains.astype(np.float32).argmax()
+        if gains[best] > 0:
+            column, last_left_bin = divmod(allowed[best], n_bins + 1)
+            forecasts += settings.learning_rate * np.where(bins[column] <= last_left_bin, left[best], right[best])
+    return pa.table({ROW_ID: entity[ROW_ID].filter(tests), PREDICTION: forecasts[tests]})
+
+
+def _boost_by_aggregation(examples: DataFrame, by_entity: Segments, min_rows: int, settings: Stumps) -> DataFrame:
+    """The predictions for the test rows of entities of any size."""
+    is_wanted = (F.count("label") >= min_rows) & F.bool_or("tests")
+    models = examples.groupBy(ENTITY).agg(F.when(is_wanted, exact_mean("label")).alias("base")).dropna()
+    models = materialize(models.withColumn("stumps", F.array().cast(STUMPS)))
+    binned = materialize(_binned(examples, by_entity, settings.n_bins))
+    for _ in range(settings.n_trees):
+        fitted = by_entity.join(binned.where(F.col("label").isNotNull()), models)
+        best = _best_stumps(fitted.withColumn("residual", F.col("label") - _forecast()), settings)
+        grown = F.array_compact(F.array_append("stumps", F.col("stump")))
+        models = materialize(models.join(best, ENTITY, "left").select(ENTITY, "base", grown.alias("stumps")))
+    return by_entity.join(binned.where("tests"), models).select(ROW_ID, _forecast().alias(PREDICTION))
+
+
 def _binned(examples: DataFrame, by_entity: Segments, n_bins: int) -> DataFrame:
     """Replace ``cells`` by ``bins`` between the quantiles of the entity's training rows."""
     quantiles = F.percentile_approx("value", [edge / n_bins for edge in range(1, n_bins)])
