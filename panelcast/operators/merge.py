@@ -30,7 +30,7 @@ class MergedPanel:
     def __init__(self, raw: DataFrame, folder: str) -> None:
         spark = raw.sparkSession
         self.raw = raw
-        self.table = UpsertTable(spark, f"{folder}/flattened", PANEL.group)
+        self.table = UpsertTable(spark, f"{folder}/flattened", PANEL.group, gathers=False)
         self.sources = UpsertTable(spark, f"{folder}/sources", MERGED.order, YEAR_MONTH)
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", (ROW_ID,), REASON)
 
@@ -64,7 +64,7 @@ class RefreshedPanel:
 
     def __init__(self, raw: DataFrame, folder: str) -> None:
         self.merged = MergedPanel(raw, folder)
-        self.table = UpsertTable(raw.sparkSession, f"{folder}/prepared", PANEL.group)
+        self.table = UpsertTable(raw.sparkSession, f"{folder}/prepared", PANEL.group, gathers=False)
 
     def refresh(self, updates: DataFrame) -> None:
         """Apply the updates. Applying them again, after a stop or not, changes nothing."""

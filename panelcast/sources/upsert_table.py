@@ -29,7 +29,8 @@ class UpsertTable:
     """The rows a batch holds for a key replace all earlier rows of that key.
 
     The key must determine the ``split_by`` column. Without ``keys`` batches only append. The table
-    can be read as of its last ``kept_commits``; repeating a batch needs two.
+    can be read as of its last ``kept_commits``; repeating a batch needs two. A table that ``gathers``
+    shuffles each batch by part, for fewer files; one with few parts and wide rows is better off without.
     """
 
     spark: SparkSession
@@ -37,6 +38,7 @@ class UpsertTable:
     keys: tuple[str, ...] = ()
     split_by: str = YEAR
     kept_commits: int = 2
+    gathers: bool = True
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the committed batches, ascending."""
@@ -100,7 +102,8 @@ class UpsertTable:
 
     def _write(self, batch: int, rows: DataFrame) -> Layers:
         folder = f"{LAYER}={batch:012d}_{unique_name()}"
-        parts = self._own.write_parts(rows.hint("rebalance", self.split_by), f"{self.path}/{folder}", self.split_by)
+        arranged = rows.hint("rebalance", self.split_by) if self.gathers else rows
+        parts = self._own.write_parts(arranged, f"{self.path}/{folder}", self.split_by)
         return {part: [f"{folder}/{part}"] for part in parts}
 
     def _resolve(self, layers: Layers, schema: StructType) -> DataFrame:
