@@ -45,12 +45,15 @@ class StreamJob(ABC):
 
     def _handle(self, arrivals: DataFrame, batch: int) -> None:
         with releasing_scratch(self.spark):
-            prepared = self.prepare(arrivals).persist()
+            prepared = self._hold(self.prepare(arrivals))
             try:
                 self.process(prepared, batch)
             finally:
                 prepared.unpersist()
 
+    def _hold(self, prepared: DataFrame) -> DataFrame:
+        return prepared.persist()
+
     def _table(self, name: str, *keys: str, split_by: str = YEAR_MONTH) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", keys, split_by)
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.models.model import Model
 from panelcast.operators.cleaning import REASON, rejected_rows, valid_rows, with_month
+from panelcast.operators.segments import in_bounded_tasks
 from panelcast.schema import PANEL, ROW_ID, TARGET, VALUES
+from panelcast.sources.folders import materialize
 from panelcast.streaming.batches import StreamJob, with_stored
 
 
@@ -27,13 +29,17 @@ class FlattenStream(StreamJob):
     def process(self, arrivals: DataFrame, batch: int) -> None:
         self.quarantine.upsert(batch, rejected_rows(arrivals))
         state = self._state_columns()
-        single = valid_rows(arrivals).selectExpr(
+        single = in_bounded_tasks(valid_rows(arrivals), arrivals.count(), PANEL.group).selectExpr(
             *PANEL.group, *(f"{of_row} AS {name}" for name, (of_row, _) in state.items())
         )
         merged = (F.expr(f"{of_group} AS {name}") for name, (_, of_group) in state.items())
         changed = with_stored(single, self.groups, batch).groupBy(*PANEL.group).agg(*merged)
         self.groups.upsert(batch, self._finish(with_month(changed)))
 
+    def _hold(self, prepared: DataFrame) -> DataFrame:
+        # Spark's cache spends four bytes on every null, which makes sparse rows many times larger than their files.
+        return materialize(prepared)
+
     def _state_columns(self) -> dict[str, tuple[str, str]]:
         """Per stored column, SQL for it on a single row and SQL that merges it."""
         state = {"first_row_id": (ROW_ID, "min(first_row_id)"), "n_rows": ("1L", "sum(n_rows)")}
