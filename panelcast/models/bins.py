@@ -1,9 +1,9 @@
-"""Where trees may split each column, and training rows as one byte per column."""
+"""Where trees may split each column, and training rows as at most one byte per column."""
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.models.inputs import MISSING, QUANTILES, rare_cuts
+from panelcast.models.levels import Field, n_bits
 
 CHUNK_ROWS = 2**15
 # All values of a column are summed up in about so many weighted points; a chunk gives at least its own few.
@@ -66,17 +67,28 @@ class Bins:
         wanted = set(places)
         return list(dict.fromkeys([*places, *(i for i, source in enumerate(self.sources) if source in wanted)]))
 
+    @cached_property
+    def fields(self) -> list[Field]:
+        """Where each column lies in a binned row. Columns of few bins share a byte, and are summed as one."""
+        fields, taken = [], [0] * len(self.edges)
+        for n_bins in (len(edges) + 1 for edges in self.edges):
+            byte = next(own for own, n_taken in enumerate(taken) if n_taken + n_bits(n_bins) <= 8)
+            fields.append((byte, taken[byte], n_bins))
+            taken[byte] += n_bits(n_bins)
+        return fields
+
     def blocks(self, examples: DataFrame, n_parts: int, block_rows: int) -> RDD:
-        """Per block of rows, the bins of their ``cells`` by column and their ``labels`` by model, NaN for null.
+        """Per block of rows, the bins of their ``cells`` by byte and their ``labels`` by model, NaN for null.
 
         Rows are binned before they are shuffled, and sorted so that their sums don't depend on their files.
         """
+        n_bytes = 1 + max((byte for byte, _, _ in self.fields), default=0)
 
         def to_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in _chunks(batches, CHUNK_ROWS):
-                cells, bins = _filled(chunk["cells"]), np.empty((len(chunk), len(self.edges)), np.uint8)
-                for column, (source, edges) in enumerate(zip(self.sources, self.edges)):
-                    bins[:, column] = edges.searchsorted(cells[source])
+                cells, bins = _filled(chunk["cells"]), np.zeros((len(chunk), n_bytes), np.uint8)
+                for source, edges, (byte, shift, _) in zip(self.sources, self.edges, self.fields):
+                    bins[:, byte] |= edges.searchsorted(cells[source]).astype(np.uint8) << shift
                 yield from pa.table({"bins": [row.tobytes() for row in bins], "labels": chunk["labels"]}).to_batches()
 
         binned = examples.mapInArrow(to_bytes, "bins binary, labels array<double>")

@@ -1,7 +1,8 @@
 """One level of a boosted tree: the sums that tasks make for it, and the splits that follow from them.
 
 Node n has the children 2n + 1 and 2n + 2. A sum of residuals is the real part of a complex number whose
-imaginary part counts them, so that one addition serves both.
+imaginary part counts them, so that one addition serves both. A node's sums list the bins of one column
+after those of another.
 """
 
 from collections.abc import Iterable, Sequence
@@ -15,8 +16,12 @@ MAX_DEPTH = 8
 # Gains this close are equal but for the order of their additions; the first column and bin wins.
 TIE = 1e-10
 
+# Where a row holds a column's bin: the byte and its lowest bit there; then the column's number of bins.
+Field = tuple[int, int, int]
 # Per node of whole levels, its column and last left bin; without a split all its rows go left.
 Splits = list[tuple[int, int] | None]
+# Splits, and a value for each place in the level below them.
+Tree = tuple[Splits, list[float]]
 # A node's total and, if it is worth splitting, the column, the last left bin and the left child's total.
 Choice = tuple[complex, tuple[int, int, complex] | None]
 
@@ -24,72 +29,138 @@ Choice = tuple[complex, tuple[int, int, complex] | None]
 class Level(NamedTuple):
     """The ``nodes`` below ``splits`` whose sums a model wants.
 
-    ``recent`` holds the splits and leaf steps of the trees that the stored errors don't reflect yet.
+    ``recent`` holds the trees whose steps the stored errors don't reflect yet. A root whose sums are known but
+    for a ``correction`` wants the sums of that tree's values instead, uncounted; most of them are 0.
     """
 
-    columns: list[int]
-    recent: list[tuple[Splits, list[float]]]
+    columns: list[Field]
+    recent: list[Tree]
     splits: Splits
     nodes: list[int]
     is_logistic: bool
     min_leaf_rows: int
     least_gain: float
+    correction: Tree | None = None
 
+    @property
+    def n_sums(self) -> int:
+        """How many sums the level has in all."""
+        return len(self.nodes) * sum(n_bins for _, _, n_bins in self.columns)
 
-def errors_after(level: Level, bins: np.ndarray, errors: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
-    """What the recent trees leave of the errors of some rows of a block."""
-    errors = errors[rows]
+
+def n_bits(n_bins: int) -> int:
+    """The bits that it takes to tell so many bins apart."""
+    return max(n_bins - 1, 1).bit_length()
+
+
+def errors_after(level: Level, bins: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """What the recent trees leave of the errors of some rows."""
     for splits, steps in level.recent:
-        errors = errors - np.take(steps, _reached(splits, bins)[rows])
+        errors = errors - np.take(steps, _reached(splits, level.columns, bins))
     return errors
 
 
-def add_sums(sums: np.ndarray, level: Level, bins: np.ndarray, errors: np.ndarray, signs: np.ndarray | None) -> None:
-    """Add a block's residuals to ``sums`` by column, node and bin. Rows whose error is NaN aren't the model's."""
-    starts = np.full(len(level.splits) + 1, -1)
-    starts[np.subtract(level.nodes, len(level.splits))] = MAX_BINS * np.arange(len(level.nodes))
-    starts = starts.take(_reached(level.splits, bins))
-    is_wanted = (starts >= 0) & ~np.isnan(errors)
+def empty_sums(level: Level) -> dict[int, np.ndarray]:
+    """For each byte that holds some of the level's columns, room for sums by node and value of that byte."""
+    used = {byte for byte, _, _ in level.columns}
+    return dict(zip(used, np.zeros((len(used), len(level.nodes) * MAX_BINS), complex)))
+
+
+def add_sums(
+    sums: dict[int, np.ndarray], level: Level, bins: np.ndarray, errors: np.ndarray, signs: np.ndarray | None
+) -> None:
+    """Add a block's residuals to ``empty_sums``. Rows whose error is NaN aren't the model's."""
+    if level.correction:
+        _add_corrections(sums, level, bins, errors)
+        return
+    slots = [0] * (len(level.splits) + 1)
+    for slot, node in enumerate(level.nodes, start=1):
+        slots[node - len(level.splits)] = slot
+    slots = _reached(level.splits, level.columns, bins, slots)
+    is_wanted = (slots > 0) & ~np.isnan(errors)
     rows = slice(None) if is_wanted.all() else np.flatnonzero(is_wanted)
-    residuals = errors_after(level, bins, errors, rows)
+    bins = bins if isinstance(rows, slice) else _gathered(bins, sums, rows)
+    residuals = errors_after(level, bins, errors[rows])
     if level.is_logistic:
         residuals = signs[rows] - np.tanh(signs[rows] - residuals)
-    starts, counted = starts[rows], residuals + 1j
-    for own, column in zip(sums.reshape(len(sums), -1), level.columns):
-        np.add.at(own, starts + (bins[column] if isinstance(rows, slice) else bins[column].take(rows)), counted)
+    starts, counted = (slots[rows] - 1).astype(np.uint16) * MAX_BINS, residuals + 1j
+    cells = np.empty(len(starts), np.intp)
+    for byte, own in sums.items():
+        cells[:] = starts + bins[byte] if len(level.nodes) > 1 else bins[byte]
+        np.add.at(own, cells, counted)
+
+
+def by_column(level: Level, sums: dict[int, np.ndarray]) -> np.ndarray:
+    """Each node's sums by column and bin, from those by byte."""
+    columns = []
+    for byte, shift, n_bins in level.columns:
+        own = sums[byte].reshape(len(level.nodes), -1, 1 << n_bits(n_bins), 1 << shift)[:, :, :n_bins]
+        columns.append(own[:, 0, :, 0] if 2 * n_bins > MAX_BINS else own.sum(axis=(1, 3)))
+    return np.concatenate(columns, axis=1)
 
 
 def choose_splits(level: Level, sums: Iterable[np.ndarray]) -> list[Choice]:
-    """For each node's sums by column and bin, the split that lowers the squared error most."""
-    return [_choice(own, level.columns, level.min_leaf_rows, level.least_gain) for own in sums]
+    """For each node's sums, the split that lowers the squared error most."""
+    starts = np.cumsum([0, *(n_bins for _, _, n_bins in level.columns)])
+    return [_choice(own, starts, level.min_leaf_rows, level.least_gain) for own in sums]
 
 
-def _choice(sums: np.ndarray, columns: Sequence[int], min_leaf_rows: int, least_gain: float) -> Choice:
-    whole = complex(sums[0].sum())
+def _choice(sums: np.ndarray, starts: np.ndarray, min_leaf_rows: int, least_gain: float) -> Choice:
+    whole = complex(sums[: starts[1]].sum())
     if whole.imag < 2 * min_leaf_rows:
         return whole, None
-    left = sums.cumsum(axis=1).ravel()
-    n_left = left.imag.copy()
-    balance = n_left * (whole.imag - n_left)
+    # About their mean, every column's residuals add up to 0, so one running sum serves all columns.
+    mean, left = whole.real / whole.imag, sums.copy()
+    left.real -= mean * sums.imag
+    left.imag[starts[1:-1]] -= whole.imag
+    left = left.cumsum()
+    balance = left.imag * (whole.imag - left.imag)
     balance[balance < min_leaf_rows * (whole.imag - min_leaf_rows)] = np.inf
-    gains = np.square(left.real - n_left * (whole.real / whole.imag)) / balance
+    gains = np.square(left.real) / balance
     highest = gains.max()
     if not highest > least_gain:
         return whole, None
     best = int((gains >= highest * (1 - TIE)).argmax())
-    return whole, (columns[best // MAX_BINS], best % MAX_BINS, complex(left[best]))
+    column = int(starts.searchsorted(best, "right")) - 1
+    return whole, (column, best - int(starts[column]), complex(sums[starts[column] : best + 1].sum()))
+
+
+def _add_corrections(sums: dict[int, np.ndarray], level: Level, bins: np.ndarray, errors: np.ndarray) -> None:
+    splits, values = level.correction
+    corrections = np.take(values, _reached(splits, level.columns, bins))
+    rows = np.flatnonzero((corrections != 0) & ~np.isnan(errors))
+    corrections = corrections[rows]
+    for byte, own in sums.items():
+        own += np.bincount(bins[byte].take(rows, mode="wrap"), corrections, MAX_BINS)
+
+
+def _gathered(bins: np.ndarray, used: Iterable[int], rows: np.ndarray) -> np.ndarray:
+    """Some rows of a block, of which only the ``used`` bytes are filled in."""
+    gathered = np.empty((len(bins), len(rows)), np.uint8)
+    for byte in used:
+        bins[byte].take(rows, out=gathered[byte], mode="wrap")
+    return gathered
 
 
-def _reached(splits: Splits, bins: np.ndarray) -> np.ndarray:
-    """Each row's place in the level below the splits."""
-    return np.broadcast_to(_place_below(0, splits, bins), bins.shape[1])
+def _reached(
+    splits: Splits, columns: Sequence[Field], bins: np.ndarray, names: Sequence[int] = range(2**MAX_DEPTH)
+) -> np.ndarray:
+    """Each row's place in the level below the splits, or the byte that ``names`` gives that place."""
+    return np.broadcast_to(_name_below(0, splits, columns, bins, names), bins.shape[1])
 
 
-def _place_below(node: int, splits: Splits, bins: np.ndarray) -> np.ndarray | np.uint8:
+def _name_below(
+    node: int, splits: Splits, columns: Sequence[Field], bins: np.ndarray, names: Sequence[int]
+) -> np.ndarray:
     if node >= len(splits):
-        return np.uint8(node - len(splits))
-    left = _place_below(2 * node + 1, splits, bins)
+        return np.array(names[node - len(splits)], np.uint8)
+    left = _name_below(2 * node + 1, splits, columns, bins, names)
     if splits[node] is None:
         return left
     column, last_left_bin = splits[node]
-    return left + (bins[column] > last_left_bin).view(np.uint8) * (_place_below(2 * node + 2, splits, bins) - left)
+    byte, shift, n_bins = columns[column]
+    own = bins[byte] if 2 * n_bins > MAX_BINS else bins[byte] & ((1 << n_bits(n_bins)) - 1 << shift)
+    reached = (own > last_left_bin << shift).view(np.uint8)
+    reached *= _name_below(2 * node + 2, splits, columns, bins, names) - left
+    reached += left
+    return reached

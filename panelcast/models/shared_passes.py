@@ -2,8 +2,9 @@
 
 MLlib needs a job per level of every tree of every model, and sums every row in each. Here a job grows a
 level of all models at once: tasks sum residuals per node, column and bin, and only for the smaller child of
-each split, since the other has the rest of its parent's sums. Every tree sees all its model's rows and
-columns and the current residuals, at any size, and the result is an MLlib model.
+each split, since the other has the rest of its parent's sums. A regression's next root follows likewise from
+the smaller leaves. Every tree sees all its model's rows and columns and the current residuals, at any size,
+and the result is an MLlib model.
 """
 
 import gc
@@ -25,7 +26,19 @@ from panelcast.functions.threads import in_threads
 from panelcast.models.bins import Bins
 from panelcast.models.boosting import LOSSES, Boosting, Node, assemble_trees
 from panelcast.models.inputs import MISSING, Inputs
-from panelcast.models.levels import MAX_BINS, MAX_DEPTH, Choice, Level, Splits, add_sums, choose_splits, errors_after
+from panelcast.models.levels import (
+    MAX_BINS,
+    MAX_DEPTH,
+    Choice,
+    Level,
+    Splits,
+    Tree,
+    add_sums,
+    by_column,
+    choose_splits,
+    empty_sums,
+    errors_after,
+)
 from panelcast.models.model import Model
 from panelcast.models.specs import Learner, ModelSpec
 from panelcast.operators.encoding import Layout, learn_layouts
@@ -41,14 +54,18 @@ GROUP_MODELS = 16
 # After so many trees the cached errors are brought up to date, and written to the shared folder.
 UPDATE_TREES = 5
 CHECKPOINT_TREES = 50
-# Where the tasks' sums of a pass hold more numbers than this, Spark adds them up before they are collected.
+# Every so many trees a root is summed from all rows, so that rounding errors don't build up.
+FRESH_ROOT_TREES = 20
+# Python's own storage levels compress the blocks, and every pass would have to unpack them.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+# Where a pass sends more numbers than this beyond two tasks' sums per model, Spark adds them up first.
 COLLECTED_SUMS = 2**22
 # A gain below this share of the target's variance is rounding noise.
 NOISE = 1e-20
 # A worker that tracks more objects than this has loaded libraries since it last set them aside.
 TASK_OBJECTS = 20_000
 
-# Bins by column and row, and per model its rows' errors and, for a classifier, their labels as -1 or 1.
+# Bins by byte and row, and per model its rows' errors and, for a classifier, their labels as -1 or 1.
 Block = tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray | None]]]
 
 
@@ -119,18 +136,20 @@ class _Growth:
         self.base = 2 * mean - 1 if self.is_logistic else mean
         self.trees: list[tuple[Splits, dict[int, complex]]] = []
         self.totals: dict[int, complex] = {}
+        # The sums of the deepest nodes that have any; between two trees, the root's but for its correction.
         self.parents: dict[int, np.ndarray] = {}
         self.places = self.layout.places_in(table.layout)
-        columns = bins.columns_of(self.places)
-        root = Level(columns, [], [], [0], False, self.settings.min_leaf_rows, NOISE * variance)
-        self.level = root if variance and columns else None
+        self.columns = bins.columns_of(self.places)
+        fields = [bins.fields[column] for column in self.columns]
+        root = Level(fields, [], [], [0], False, self.settings.min_leaf_rows, NOISE * variance)
+        self.level = root if variance and fields else None
 
     def take_sums(self, sums: np.ndarray) -> None:
         """Grow by a level, given the sums of its wanted nodes."""
-        found = dict(zip(self.level.nodes, sums.swapaxes(0, 1)))
+        found = dict(zip(self.level.nodes, sums + self.parents[0] if self.level.correction else sums))
         for node in filter(None, self.level.nodes):
-            found[node + 1 if node % 2 else node - 1] = self.parents[(node - 1) // 2] - found[node]
-        self.parents = found
+            found[node + 1 if node % 2 else node - 1] = self.parents.pop((node - 1) // 2) - found[node]
+        self.parents |= found
         self.take_choices(zip(found, choose_splits(self.level, found.values())))
 
     def take_choices(self, choices: Iterable[tuple[int, Choice]]) -> None:
@@ -145,7 +164,7 @@ class _Growth:
                 if children[larger].imag >= 2 * self.settings.min_leaf_rows:
                     wanted += [smaller] if node in self.parents else [smaller, larger]
         if wanted and len(splits) + 1 < 2**self.settings.depth:
-            self.level = self.level._replace(splits=splits, nodes=wanted)
+            self.level = self.level._replace(splits=splits, nodes=wanted, correction=None)
         else:
             self._close_tree(splits)
 
@@ -159,16 +178,30 @@ class _Growth:
     def _close_tree(self, splits: Splits) -> None:
         steps = [0.0] * (len(splits) + 1)
         for node, total in sorted(self.totals.items()):
-            while node < len(splits):
-                node = 2 * node + 1
-            steps[node - len(splits)] = self._step(len(self.trees), total, self.penalise_first)
-        self.trees.append((splits, self.totals))
-        self.totals, self.parents = {}, {}
+            steps[_leftmost(node, splits)] = self._step(len(self.trees), total, self.penalise_first)
         recent = [*self.level.recent, (splits, steps)]
-        root = self.level._replace(recent=recent, splits=[], nodes=[0], is_logistic=self.is_logistic)
+        root = self.level._replace(recent=recent, splits=[], nodes=[0], is_logistic=self.is_logistic, correction=None)
+        known = {}
+        if self.parents and not self.is_logistic and len(self.trees) % FRESH_ROOT_TREES:
+            known[0], correction = self._next_root(splits, steps)
+            root = root._replace(correction=correction)
+        self.trees.append((splits, self.totals))
+        self.totals, self.parents = {}, known
         first_splits, _ = self.trees[0]
         self.level = root if any(first_splits) and len(self.trees) < self.settings.n_trees else None
 
+    def _next_root(self, splits: Splits, steps: Sequence[float]) -> tuple[np.ndarray, Tree]:
+        """The root's sums if each last split's rows all took its larger leaf's step, and what corrects the others."""
+        root, corrections = 0, [0.0] * len(steps)
+        for node, sums in self.parents.items():
+            leaves = [child for child in (2 * node + 1, 2 * node + 2) if child in self.totals] or [node, node]
+            leaves.sort(key=lambda leaf: self.totals[leaf].imag)
+            smaller, larger = (_leftmost(leaf, splits) for leaf in leaves)
+            root += sums
+            root.real -= steps[larger] * sums.imag
+            corrections[smaller] = steps[larger] - steps[smaller]
+        return root, (splits, corrections)
+
     def _step(self, number: int, total: complex, penalised: bool) -> float:
         penalty = self.settings.l2 / LOSSES[self.settings.loss][1] if penalised else 0.0
         return (self.settings.learning_rate if number else 1.0) * total.real / (total.imag + penalty)
@@ -179,22 +212,39 @@ class _Growth:
         value, n_rows = (0.0 if number else self.base) + self._step(number, totals[node], True), int(totals[node].imag)
         if node >= len(splits) or splits[node] is None:
             return Node(value, n_rows)
-        column, last_left_bin = splits[node]
+        place, last_left_bin = splits[node]
+        column = self.columns[place]
         children = (self._node(number, 2 * node + 1), self._node(number, 2 * node + 2))
         own_column = self.places.index(self.bins.sources[column])
         return Node(value, n_rows, own_column, self.bins.edges[column][last_left_bin], children)
 
 
+def _leftmost(node: int, splits: Splits) -> int:
+    """The first place beneath a node in the level below the splits, which is where a leaf's rows end."""
+    while node < len(splits):
+        node = 2 * node + 1
+    return node - len(splits)
+
+
+def _task_grid(n_rows: int, n_models: int, n_cores: int, task_rows: int) -> tuple[int, int]:
+    """Into how many parts to cut the rows, and into how many groups the models; each pair is a task.
+
+    Every part sends sums for every model, so the rows are cut only for the cores that the groups leave idle.
+    """
+    n_groups = math.ceil(n_models / GROUP_MODELS)
+    n_parts = max(min(n_rows // MIN_TASK_ROWS, max(n_cores // n_groups, 2)), math.ceil(n_rows / task_rows))
+    return n_parts, min(max(n_cores // n_parts, n_groups), n_models)
+
+
 def _fit(tables: Sequence[Examples], bins: Sequence[Bins], task_rows: int, penalise_first: bool = False) -> list[Model]:
     spark = tables[0].rows.sparkSession
     work = [sum(n_train for n_train, _, _ in table.summaries) for table in tables]
     firsts = accumulate((len(table.specs) for table in tables), initial=0)
 
     def start(table: Examples, own: Bins, own_work: int, first: int) -> tuple[list[_Growth], list[RDD]]:
-        n_cores, n_models = spark.sparkContext.defaultParallelism * own_work // sum(work), len(table.specs)
-        n_parts = max(min(table.n_rows // MIN_TASK_ROWS, max(n_cores, 2)), math.ceil(table.n_rows / task_rows))
-        n_groups = min(max(n_cores // n_parts, math.ceil(n_models / GROUP_MODELS)), n_models)
-        models = [_Growth(table, place, own, n_parts, penalise_first) for place in range(n_models)]
+        n_cores = spark.sparkContext.defaultParallelism * own_work // sum(work)
+        n_parts, n_groups = _task_grid(table.n_rows, len(table.specs), n_cores, task_rows)
+        models = [_Growth(table, place, own, n_parts, penalise_first) for place in range(len(table.specs))]
         starts = [(first + place, place, model.base, model.is_logistic) for place, model in enumerate(models)]
         blocks = own.blocks(table.rows, n_parts, BLOCK_ROWS)
         return models, [blocks.map(partial(_first_errors, starts[group::n_groups])) for group in range(n_groups)]
@@ -208,7 +258,7 @@ def _fit(tables: Sequence[Examples], bins: Sequence[Bins], task_rows: int, penal
 
 def _grow(blocks: RDD, models: Sequence[_Growth]) -> None:
     """Grow all models to their end. An RDD holds the blocks, because planning a query would double a pass's cost."""
-    cached, unsaved_trees = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
+    cached, unsaved_trees = [blocks.persist(BLOCK_STORAGE)], 0
     # Otherwise every task of every pass would be sent the plans that made the blocks.
     blocks.checkpoint()
     try:
@@ -216,7 +266,7 @@ def _grow(blocks: RDD, models: Sequence[_Growth]) -> None:
             n_recent = max(len(model.level.recent) for model in growing.values())
             if n_recent >= min(UPDATE_TREES, CHECKPOINT_TREES):
                 update = partial(_updated, {number: model.level for number, model in growing.items()})
-                cached.append(cached[-1].mapPartitions(update).persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(cached[-1].mapPartitions(update).persist(BLOCK_STORAGE))
                 for model in growing.values():
                     model.level = model.level._replace(recent=[])
                 unsaved_trees += n_recent
@@ -235,11 +285,10 @@ def _grow_level(blocks: RDD, models: Mapping[int, _Growth]) -> None:
     """One pass. Sums that are complete within a task stay there, and only their splits are collected."""
     levels = {number: model.level for number, model in models.items()}
     complete = {number for number, model in models.items() if model.n_parts == 1}
-    spread = [model for model in models.values() if model.n_parts > 1]
     results, sums = blocks.mapPartitions(partial(_sums, levels, complete)), {}
-    if MAX_BINS * sum(own.n_parts * len(own.level.nodes) * len(own.level.columns) for own in spread) > COLLECTED_SUMS:
+    if sum(max(own.n_parts - 2, 0) * own.level.n_sums for own in models.values()) > COLLECTED_SUMS:
         results = results.reduceByKey(add, len(models))
-    for number, result in blocks.context.runJob(results, iter):
+    for number, result in blocks.context.runJob(results, iter, range(results.getNumPartitions())):
         if number in complete:
             models[number].take_choices(zip(levels[number].nodes, result))
         elif number in sums:
@@ -266,7 +315,7 @@ def _updated(levels: Mapping[int, Level], blocks: Iterable[Block]) -> Iterator[B
     """The blocks with the errors that the recent trees leave, and without the finished models."""
     for bins, members in blocks:
         kept = {
-            number: (errors_after(levels[number], bins, errors, slice(None)), signs)
+            number: (errors_after(levels[number], bins, errors), signs)
             for number, (errors, signs) in members.items()
             if number in levels
         }
@@ -275,7 +324,7 @@ def _updated(levels: Mapping[int, Level], blocks: Iterable[Block]) -> Iterator[B
 
 
 def _sums(levels: Mapping[int, Level], complete: set[int], blocks: Iterable[Block]) -> Iterator[tuple]:
-    """Per model, the sums of its level by column, node and bin, or the choices if the sums are ``complete``."""
+    """Per model, the sums of its level by node, column and bin, or the choices if the sums are ``complete``."""
     # Workers collect garbage after every task, which takes as long as the task if it has to visit their libraries.
     if len(gc.get_objects()) > TASK_OBJECTS:
         gc.freeze()
@@ -284,7 +333,8 @@ def _sums(levels: Mapping[int, Level], complete: set[int], blocks: Iterable[Bloc
         for number in members.keys() & levels.keys():
             level = levels[number]
             if number not in sums:
-                sums[number] = np.zeros((len(level.columns), len(level.nodes), MAX_BINS), complex)
+                sums[number] = empty_sums(level)
             add_sums(sums[number], level, bins, *members[number])
-    for number, own in sums.items():
-        yield number, choose_splits(levels[number], own.swapaxes(0, 1)) if number in complete else own
+    for number in list(sums):
+        own = by_column(levels[number], sums.pop(number))
+        yield number, choose_splits(levels[number], own) if number in complete else own

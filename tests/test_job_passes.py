@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from panelcast.configuration import read_configurations
+from panelcast.models import shared_passes
 from panelcast.models.boosting import Boosting
 from panelcast.plans import configured, training
 from panelcast.plans.catalog import JOBS
@@ -41,6 +42,21 @@ CASES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def lean_passes(monkeypatch):
+    """Require of every pass that it finds its blocks uncompressed and sums only the bins that exist."""
+    grow_level = shared_passes._grow_level
+
+    def checked(blocks, models):
+        assert blocks.getStorageLevel().deserialized
+        for model in models.values():
+            n_bins = sum(len(model.bins.edges[column]) + 1 for column in model.columns)
+            assert model.level.n_sums == len(model.level.nodes) * n_bins
+        grow_level(blocks, models)
+
+    monkeypatch.setattr(shared_passes, "_grow_level", checked)
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_a_jobs_models_share_their_passes(spark, tiny_data, passes, name):
     arguments, expected = CASES[name]
