@@ -1,9 +1,11 @@
 """Repeatable random draws."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHUFFLE_ROUNDS = 24
+XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 def uniform_draw(seed: int, *keys: Column | str) -> Column:
@@ -27,3 +29,29 @@ def shuffled_place(place: Column, n_places: int, key: Column) -> Column:
         return F.when(F.xxhash64(key, number, F.greatest(current, partner)) < 0, partner).otherwise(current)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), place.cast("long"), swap)
+
+
+def round_keys(key: Column) -> Column:
+    """What ``shuffled_places`` needs to know of a permutation."""
+    return F.array(*(F.xxhash64(key, F.lit(number)) for number in range(1, SHUFFLE_ROUNDS + 1)))
+
+
+def shuffled_places(places: np.ndarray, n_places: int, keys: np.ndarray) -> np.ndarray:
+    """``shuffled_place`` within a task: for each row of ``round_keys``, where its permutation sends the places."""
+    for key in keys.T[:, :, None]:
+        partners = key % n_places - places
+        partners += (partners >> 63) & n_places
+        places = places ^ ((places ^ partners) & (_xxhash64(np.maximum(places, partners), key) >> 63))
+    return places
+
+
+def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The XXH64 of 64-bit integers, signed like Spark's."""
+    first, second, third, fourth, fifth = map(np.uint64, XXH64_PRIMES)
+    mixed = values.view(np.uint64) * second
+    mixed = (mixed << 31 | mixed >> 33) * first ^ (seeds.view(np.uint64) + fifth + 8)
+    mixed = (mixed << 27 | mixed >> 37) * first + fourth
+    for shift, prime in ((33, second), (29, third)):
+        mixed ^= mixed >> shift
+        mixed *= prime
+    return (mixed ^ mixed >> 32).view(np.int64)

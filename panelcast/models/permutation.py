@@ -1,12 +1,21 @@
 """Permutation importance: how much a model's error grows when one feature is shuffled among the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import quoted
-from panelcast.functions.draws import shuffled_place
+from panelcast.functions.draws import round_keys, shuffled_place, shuffled_places
+from panelcast.models.detours import forecast_changes, read_trees
+from panelcast.models.inputs import MISSING
 from panelcast.models.model import Model
 from panelcast.operators.encoding import text_features
 from panelcast.operators.selection import pick
@@ -18,6 +27,10 @@ IMPORTANCE_COLUMNS = """
     feature string, repeat_no int, n_test long, n_splits long, n_changed long,
     base_mse double, shuffled_mse double, mse_increase double
 """
+CHANGE_COLUMNS = "feature int, repeat_no int, n_changed long, increase double"
+# A block of rows receives about so many shuffled values, and a task about so many blocks at most.
+BLOCK_VALUES = 2**20
+TASK_BLOCKS = 8
 
 
 def shuffle_features(
@@ -25,8 +38,9 @@ def shuffle_features(
 ) -> DataFrame:
     """``IMPORTANCE_COLUMNS`` per feature and repeat on labelled rows; a text feature moves as a whole.
 
-    The rows are numbered once, and every shuffle is a keyed permutation of those numbers. All shuffles
-    then share one exchange, in which only the moving values travel.
+    The rows are numbered once, and every shuffle is a keyed permutation of those numbers, in which only the
+    moving values travel. A boosted regression follows its numeric features through just the branches that they
+    change; otherwise each shuffled row is forecast anew.
     """
     layout = model.layout
     names = [*layout.numeric, *text_features(rows, features)]
@@ -35,35 +49,23 @@ def shuffle_features(
     scored = model.predict(rows, "base").select(
         ROW_ID,
         F.col(target).alias("actual"),
-        ((F.col("base") - F.col(target)) ** 2).alias("base_error"),
+        (F.col("base") - F.col(target)).alias("miss"),
         layout.vector().alias("cells"),
         F.array(*texts).cast("array<string>").alias("texts"),
     )
     scored = number_stored_rows(materialize(scored.orderBy(ROW_ID)), "place")
-    n_rows, base_mse = scored.agg(F.count("*"), F.avg("base_error")).first()
+    n_rows, n_labelled, base_mse = scored.agg(F.count("*"), F.count("miss"), F.avg(F.col("miss") ** 2)).first()
 
-    start, end = (pick("feature", [span[side] for span in spans], "int") for side in (0, 1))
-    own = F.struct(F.slice("cells", start + 1, end - start).alias("cells"), F.get("texts", "feature").alias("text"))
-    recipient = shuffled_place(F.col("place"), n_rows, F.xxhash64(F.lit(seed), "feature", "repeat_no"))
-    gifts = (
-        scored.withColumn("feature", _each(range(len(names))))
-        .withColumn("repeat_no", _each(range(1, n_repeats + 1)))
-        .select(recipient.alias("place"), F.struct("feature", "repeat_no", own.alias("value")).alias("gift"))
-    )
-    # Naming the count keeps Spark from merging these partitions, which are small but slow to score.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    received = gifts.repartition(n_tasks, "place").join(scored, "place").select("*", "gift.*")
-    before, after = F.slice("cells", 1, start), F.slice("cells", end + 1, len(layout.names))
-    rescored = model.predict(received, "shuffled", F.concat(before, "value.cells", after))
+    n_followed = len(layout.numeric) if isinstance(model.fitted, GBTRegressionModel) else 0
+    changes = _by_forecasts(scored, n_rows, model, dict(list(enumerate(spans))[n_followed:]), n_repeats, seed)
+    if n_followed and n_rows and n_repeats > 0:
+        changes = changes.unionByName(_by_detours(scored, n_rows, model, n_repeats, seed))
 
-    counts = model.split_counts()
-    base, error = F.lit(base_mse).cast("double"), (F.col("shuffled") - F.col("actual")) ** 2
+    counts, base = model.split_counts(), F.lit(base_mse).cast("double")
     return (
-        rescored.groupBy("feature", "repeat_no")
-        .agg(
-            F.count_if(F.col("value") != own).alias("n_changed"),
-            F.avg(error - F.col("base_error")).alias("mse_increase"),
-        )
+        changes.groupBy("feature", "repeat_no")
+        .agg(F.sum("n_changed").alias("n_changed"), F.sum("increase").alias("increase"))
+        .withColumn("mse_increase", F.try_divide("increase", F.lit(n_labelled)))
         .select(
             pick("feature", names, "string").alias("feature"),
             "repeat_no",
@@ -77,5 +79,95 @@ def shuffle_features(
     )
 
 
-def _each(numbers: range) -> Column:
+def _by_forecasts(
+    scored: DataFrame, n_rows: int, model: Model, spans: Mapping[int, tuple[int, int]], n_repeats: int, seed: int
+) -> DataFrame:
+    """``CHANGE_COLUMNS`` per row and shuffle of the features whose ``spans`` of columns are given."""
+    every_span = [spans.get(feature, (0, 0)) for feature in range(max(spans, default=0) + 1)]
+    start, end = (pick("feature", [span[side] for span in every_span], "int") for side in (0, 1))
+    own = F.struct(F.slice("cells", start + 1, end - start).alias("cells"), F.get("texts", "feature").alias("text"))
+    gifts = _per_shuffle(scored, spans, n_repeats, seed).select(
+        shuffled_place(F.col("place"), n_rows, F.col("key")).alias("place"),
+        F.struct("feature", "repeat_no", own.alias("value")).alias("gift"),
+    )
+    # Naming the count keeps Spark from merging these partitions, which are small but slow to score.
+    n_tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    received = gifts.repartition(n_tasks, "place").join(scored, "place").select("*", "gift.*")
+    before, after = F.slice("cells", 1, start), F.slice("cells", end + 1, len(model.layout.names))
+    return model.predict(received, "shuffled", F.concat(before, "value.cells", after)).select(
+        "feature",
+        "repeat_no",
+        (F.col("value") != own).cast("long").alias("n_changed"),
+        ((F.col("shuffled") - F.col("actual")) ** 2 - F.col("miss") ** 2).alias("increase"),
+    )
+
+
+def _by_detours(scored: DataFrame, n_rows: int, model: Model, n_repeats: int, seed: int) -> DataFrame:
+    """``CHANGE_COLUMNS`` per block of rows and shuffle of a boosted regression's numeric features."""
+    spark, n_features, filler = scored.sparkSession, len(model.layout.numeric), model.inputs.filler
+    shuffles = _per_shuffle(spark.range(1), range(n_features), n_repeats, seed)
+    found = sorted(shuffles.select("feature", "repeat_no", round_keys(F.col("key"))).collect())
+    features, repeats, keys = zip(*found)
+    trees, block_rows = read_trees(spark, model), math.ceil(BLOCK_VALUES / (len(model.layout.names) * n_repeats))
+
+    def rescore(block: pa.Table, gifts: pa.Table) -> pa.Table:
+        block = block.sort_by("place")
+        cells = _comparable(block["cells"])
+        others = cells[:, :, None].repeat(n_repeats, axis=2)
+        for slots, values in zip(gifts["slots"].to_pylist(), gifts["values"].to_pylist()):
+            others.put(np.frombuffer(slots, np.int32), np.frombuffer(values))
+        n_changed = (others.view(np.int64) != cells.view(np.int64)[:, :, None]).sum(axis=0)
+        changes = forecast_changes(trees, *(np.where(np.abs(own) < MISSING, own, filler) for own in (cells, others)))
+        misses, is_labelled = block["miss"].to_numpy()[:, None, None], block["miss"].is_valid().to_numpy()
+        increases = (changes * (changes + 2 * misses))[is_labelled].sum(axis=0)
+        return pa.table(
+            {
+                "feature": pa.array(features, pa.int32()),
+                "repeat_no": pa.array(repeats, pa.int32()),
+                "n_changed": n_changed[:n_features].ravel(),
+                "increase": increases[:n_features].ravel(),
+            }
+        )
+
+    n_blocks = math.ceil(n_rows / block_rows)
+    n_tasks = max(min(n_blocks, 2 * spark.sparkContext.defaultParallelism), math.ceil(n_blocks / TASK_BLOCKS))
+    send = partial(_gifts, np.reshape(keys, (n_features, n_repeats, -1)), n_rows, block_rows)
+    gifts = scored.select("place", "cells").repartition(n_tasks, "place")
+    gifts = gifts.mapInArrow(send, "block long, slots binary, values binary")
+    blocks = scored.selectExpr(f"place DIV {block_rows} AS block", "place", "miss", "cells")
+    blocks, gifts = (own.repartition(n_tasks, "block").groupBy("block") for own in (blocks, gifts))
+    return blocks.cogroup(gifts).applyInArrow(rescore, CHANGE_COLUMNS)
+
+
+def _gifts(
+    keys: np.ndarray, n_rows: int, block_rows: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The values that rows send to each block, with their slots there by row, column and repeat."""
+    (n_features, n_repeats, _), step = keys.shape, 2 * block_rows
+    for batch in (whole[first : first + step] for whole in batches for first in range(0, len(whole), step)):
+        cells, places = _comparable(batch["cells"]), batch["place"].to_numpy()
+        blocks, rows = np.divmod(np.concatenate([shuffled_places(places, n_rows, own) for own in keys]), block_rows)
+        slots = (rows * (cells.shape[1] * n_repeats) + np.arange(len(rows))[:, None]).astype(np.int32)
+        order = blocks.astype(np.min_scalar_type(n_rows // block_rows)).argsort(axis=None, kind="stable")
+        slots, values = slots.take(order), cells.T[:n_features].repeat(n_repeats, axis=0).take(order)
+        sizes = np.bincount(blocks.ravel())
+        parts = [slice(*ends) for ends in pairwise([0, *sizes[sizes > 0].cumsum()])]
+        packed = ([own[part].tobytes() for part in parts] for own in (slots, values))
+        yield pa.record_batch([np.flatnonzero(sizes), *packed], ["block", "slots", "values"])
+
+
+def _comparable(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists as a matrix in which equal values have equal bits. Null is NaN with a minus sign."""
+    cells = pc.list_flatten(lists)
+    values, is_null = (own.to_numpy(zero_copy_only=False) for own in (cells, cells.is_null()))
+    return np.select([is_null, np.isnan(values)], [-np.nan, np.nan], values + 0.0).reshape(len(lists), -1)
+
+
+def _per_shuffle(rows: DataFrame, features: Iterable[int], n_repeats: int, seed: int) -> DataFrame:
+    """A copy of each row per ``feature`` and ``repeat_no``, with the ``key`` of that shuffle."""
+    copies = rows.withColumn("feature", _each(features)).withColumn("repeat_no", _each(range(1, n_repeats + 1)))
+    return copies.withColumn("key", F.xxhash64(F.lit(seed), "feature", "repeat_no"))
+
+
+def _each(numbers: Iterable[int]) -> Column:
     return F.explode(F.lit(list(numbers)).cast("array<int>"))
