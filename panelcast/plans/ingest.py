@@ -4,14 +4,14 @@ import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import quoted
 from panelcast.operators import csv_lines
 from panelcast.operators.prepare import prepare
 from panelcast.operators.selection import pick
-from panelcast.plans.stored import prepared_panel
+from panelcast.plans.stored import prepared_rows
 from panelcast.schema import FILE_NAME, LINE_TEXT, ORIGIN, RAW_PANEL, ROW_ID, YEAR
 from panelcast.sources import csv_files
 from panelcast.sources.folders import job_folder, materialize, store
@@ -72,13 +72,18 @@ def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(csv_lines.with_row_ids(materialize(csv_lines.records(typed))))
 
 
-def prepared_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export the prepared panel as CSV by year, verify the files, and return their control totals."""
-    panel = prepared_panel(spark, data_dir, work_dir).rows
+def prepared_csv_export(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Export the prepared panel as CSV by year, verify the files, and return their control totals.
+
+    The panel is read once, and its checksum taken on the way to the files. ``compression`` may be "none".
+    """
+    panel, written = prepared_rows(spark, data_dir, work_dir), Observation()
     folder = job_folder(spark, "prepared_csv_export", work_dir)
-    csv_files.write_csv(panel, folder, YEAR)
+    csv_files.write_csv(panel.observe(written, *_checksum(panel)), folder, YEAR, compression=compression)
     exported = csv_files.read_csv(spark, folder, panel.schema)
-    require_same_rows(panel, exported)
+    require_same_rows(panel, exported, written)
 
     doubles = [name for name, kind in panel.dtypes if kind == "double"]
     return (
@@ -101,14 +106,19 @@ def _store_records(typed: DataFrame, folder: str) -> DataFrame:
     return csv_lines.records(store(typed.withColumn(LINE_TEXT, kept_text), f"{folder}/records", csv_lines.IS_LOADED))
 
 
-def require_same_rows(original: DataFrame, copy: DataFrame) -> None:
-    """Raise unless both tables have the same row count and the same checksum over all cells."""
-    # The hash skips nulls, so it is also told which cells are null.
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, original.columns))
-
-    def checksum(rows: DataFrame) -> Row:
-        return rows.selectExpr("count(*)", f"sum(cast(xxhash64({cells}) AS decimal(20)))").first()
+def require_same_rows(original: DataFrame, copy: DataFrame, observed: Observation | None = None) -> None:
+    """Raise unless both tables have the same row count and the same checksum over all cells.
 
-    expected, found = checksum(original), checksum(copy)
+    The original isn't read again if its checksum was ``observed``.
+    """
+    figures = _checksum(original)
+    expected = observed.get if observed else original.agg(*figures).first().asDict()
+    found = copy.agg(*figures).first().asDict()
     if expected != found:
-        raise ValueError(f"rows were lost or changed: wrote {expected[0]}, read back {found[0]}")
+        raise ValueError(f"rows were lost or changed: wrote {expected['n_rows']}, read back {found['n_rows']}")
+
+
+def _checksum(rows: DataFrame) -> list[Column]:
+    # The hash skips nulls, so it is also told which cells are null.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
+    return [F.count("*").alias("n_rows"), F.expr(f"sum(cast(xxhash64({cells}) AS decimal(20)))").alias("total")]

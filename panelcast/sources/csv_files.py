@@ -24,6 +24,8 @@ LOSSLESS_CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Digits hardly repeat, so a longer search for repeats costs much time and saves little.
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 def lay_out_lines(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
@@ -109,9 +111,9 @@ def _with_serials(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("serial", F.monotonically_increasing_id())
 
 
-def write_csv(rows: DataFrame, path: str, *split_by: str) -> None:
+def write_csv(rows: DataFrame, path: str, *split_by: str, compression: str = "none") -> None:
     """Write a table as CSV files with headers, one folder per value of ``split_by``."""
-    rows.write.options(**LOSSLESS_CSV).partitionBy(*split_by).csv(path)
+    rows.write.options(**LOSSLESS_CSV, **FAST_GZIP).partitionBy(*split_by).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
