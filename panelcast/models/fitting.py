@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +95,12 @@ def _fit_estimator(rows: DataFrame, spec: ModelSpec) -> Model | None:
     # In a fixed order, the rows' sums don't depend on the files that they came in.
     cells = cells.repartition(_n_tasks(spark, n_rows)).sortWithinPartitions(LABEL, "cells")
     require_checkpoints(spark)
-    model = Model(inputs, estimator.fit(inputs.attach(cells, F.col("cells"))), *summary)
+    # An estimator scans its input several times, and each scan would sort and encode the rows again.
+    vectors = inputs.attach(cells, F.col("cells")).drop("cells").persist(StorageLevel.DISK_ONLY)
+    try:
+        model = Model(inputs, estimator.fit(vectors), *summary)
+    finally:
+        vectors.unpersist()
     if not is_boosted:
         return model
     return replace(model, fitted=spec.learner.penalise(spark, model.fitted)) if any(model.split_counts()) else constant
