@@ -18,13 +18,14 @@ from typing import Self
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import exact_mean, population_variance
 from panelcast.functions.threads import in_threads
 from panelcast.models.bins import Bins
 from panelcast.models.boosting import LOSSES, Boosting, Node, assemble_trees
+from panelcast.models.held import Held, hold, opened
 from panelcast.models.inputs import MISSING, Inputs
 from panelcast.models.levels import (
     MAX_BINS,
@@ -43,7 +44,7 @@ from panelcast.models.model import Model
 from panelcast.models.specs import Learner, ModelSpec
 from panelcast.operators.encoding import Layout, learn_layouts
 from panelcast.operators.selection import any_of
-from panelcast.sources.folders import require_checkpoints
+from panelcast.sources.folders import OwnFiles, mounted_path, releasing_scratch, require_checkpoints
 
 BLOCK_ROWS = 2**16
 # A task should hold enough rows to outweigh the sums that it sends, and few enough to be cheap to redo.
@@ -66,7 +67,7 @@ NOISE = 1e-20
 TASK_OBJECTS = 20_000
 
 # Bins by byte and row, and per model its rows' errors and, for a classifier, their labels as -1 or 1.
-Block = tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray | None]]]
+Block = tuple[Held, dict[int, tuple[Held, Held | None]]]
 
 
 @dataclass(frozen=True, eq=False)
@@ -246,36 +247,42 @@ def _fit(tables: Sequence[Examples], bins: Sequence[Bins], task_rows: int, penal
         n_parts, n_groups = _task_grid(table.n_rows, len(table.specs), n_cores, task_rows)
         models = [_Growth(table, place, own, n_parts, penalise_first) for place in range(len(table.specs))]
         starts = [(first + place, place, model.base, model.is_logistic) for place, model in enumerate(models)]
-        blocks = own.blocks(table.rows, n_parts, BLOCK_ROWS)
-        return models, [blocks.map(partial(_first_errors, starts[group::n_groups])) for group in range(n_groups)]
+        blocks, groups = own.blocks(table.rows, n_parts, BLOCK_ROWS), (starts[n::n_groups] for n in range(n_groups))
+        return models, [blocks.map(partial(_first_errors, group, folder)) for group in groups]
 
-    started = in_threads(spark, [partial(start, *own) for own in zip(tables, bins, work, firsts)])
-    models = [model for own, _ in started for model in own]
     require_checkpoints(spark)
-    _grow(spark.sparkContext.union([group for _, groups in started for group in groups]), models)
+    with releasing_scratch(spark) as scratch:
+        folder = mounted_path(spark, scratch)
+        started = in_threads(spark, [partial(start, *own) for own in zip(tables, bins, work, firsts)])
+        models = [model for own, _ in started for model in own]
+        _grow(spark, spark.sparkContext.union([group for _, groups in started for group in groups]), models, scratch)
     return in_threads(spark, [model.model for model in models])
 
 
-def _grow(blocks: RDD, models: Sequence[_Growth]) -> None:
+def _grow(spark: SparkSession, blocks: RDD, models: Sequence[_Growth], scratch: str) -> None:
     """Grow all models to their end. An RDD holds the blocks, because planning a query would double a pass's cost."""
-    cached, unsaved_trees = [blocks.persist(BLOCK_STORAGE)], 0
+    cached, unsaved_trees, updates = [blocks.persist(BLOCK_STORAGE)], 0, OwnFiles(spark)
     # Otherwise every task of every pass would be sent the plans that made the blocks.
     blocks.checkpoint()
     try:
         while growing := {number: model for number, model in enumerate(models) if model.level}:
             n_recent = max(len(model.level.recent) for model in growing.values())
             if n_recent >= min(UPDATE_TREES, CHECKPOINT_TREES):
-                update = partial(_updated, {number: model.level for number, model in growing.items()})
+                latest = updates.new_folder(scratch)
+                folder = mounted_path(spark, latest)
+                update = partial(_updated, {number: model.level for number, model in growing.items()}, folder)
                 cached.append(cached[-1].mapPartitions(update).persist(BLOCK_STORAGE))
                 for model in growing.values():
                     model.level = model.level._replace(recent=[])
                 unsaved_trees += n_recent
-                if unsaved_trees >= CHECKPOINT_TREES:
+                # The files of the earlier errors may go only if no lost partition would be recomputed from them.
+                if folder or unsaved_trees >= CHECKPOINT_TREES:
                     cached[-1].checkpoint()
                     unsaved_trees = 0
             _grow_level(cached[-1], growing)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
+                updates.release(keep=[latest])
     finally:
         for own in cached:
             own.unpersist()
@@ -299,7 +306,9 @@ def _grow_level(blocks: RDD, models: Mapping[int, _Growth]) -> None:
         models[number].take_sums(own)
 
 
-def _first_errors(starts: Sequence[tuple[int, int, float, bool]], block: tuple[np.ndarray, np.ndarray]) -> Block:
+def _first_errors(
+    starts: Sequence[tuple[int, int, float, bool]], folder: str | None, block: tuple[np.ndarray, np.ndarray]
+) -> Block:
     (bins, labels), members = block, {}
     for number, place, base, is_logistic in starts:
         target = 2 * labels[place] - 1 if is_logistic else labels[place]
@@ -307,20 +316,22 @@ def _first_errors(starts: Sequence[tuple[int, int, float, bool]], block: tuple[n
         if is_logistic and (np.abs(known) != 1).any():
             raise ValueError("the logistic loss needs a target of 0 or 1")
         if len(known):
-            members[number] = (target - base, np.where(target > 0, 1, -1).astype(np.int8) if is_logistic else None)
-    return bins, members
+            signs = hold(np.where(target > 0, 1, -1).astype(np.int8), folder) if is_logistic else None
+            members[number] = (hold(target - base, folder), signs)
+    return hold(bins, folder), members
 
 
-def _updated(levels: Mapping[int, Level], blocks: Iterable[Block]) -> Iterator[Block]:
+def _updated(levels: Mapping[int, Level], folder: str | None, blocks: Iterable[Block]) -> Iterator[Block]:
     """The blocks with the errors that the recent trees leave, and without the finished models."""
-    for bins, members in blocks:
+    for held, members in blocks:
+        bins = opened(held)
         kept = {
-            number: (errors_after(levels[number], bins, errors), signs)
+            number: (hold(errors_after(levels[number], bins, opened(errors)), folder), signs)
             for number, (errors, signs) in members.items()
             if number in levels
         }
         if kept:
-            yield bins, kept
+            yield held, kept
 
 
 def _sums(levels: Mapping[int, Level], complete: set[int], blocks: Iterable[Block]) -> Iterator[tuple]:
@@ -329,12 +340,13 @@ def _sums(levels: Mapping[int, Level], complete: set[int], blocks: Iterable[Bloc
     if len(gc.get_objects()) > TASK_OBJECTS:
         gc.freeze()
     sums = {}
-    for bins, members in blocks:
+    for held, members in blocks:
+        bins = opened(held)
         for number in members.keys() & levels.keys():
             level = levels[number]
             if number not in sums:
                 sums[number] = empty_sums(level)
-            add_sums(sums[number], level, bins, *members[number])
+            add_sums(sums[number], level, bins, *map(opened, members[number]))
     for number in list(sums):
         own = by_column(levels[number], sums.pop(number))
         yield number, choose_splits(levels[number], own) if number in complete else own

@@ -136,6 +136,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The name by which the operating system knows ``path``; None on storage such as HDFS or S3."""
+    files, location = _locate(spark, path)
+    address = files.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)
