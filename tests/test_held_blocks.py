@@ -1,6 +1,7 @@
 """Passes find their rows in the shared folder where it is mounted, and in Spark's cache where it isn't."""
 
 import os
+import pickle
 
 import numpy as np
 
@@ -37,3 +38,17 @@ def test_mapped_blocks_outlive_a_lost_cache_and_give_the_models_of_cached_ones(s
     for one, other in zip(mapped, fitting.fit_models(rows, specs), strict=True):
         both = frame(forecast(rows, one=one, other=other))
         np.testing.assert_array_equal(both.one, both.other)
+
+
+def test_a_tasks_input_fills_two_packets_and_does_not_grow_with_its_rows(spark, monkeypatch):
+    sizes, grow_level = [], shared_passes._grow_level
+
+    def watched(blocks, models):
+        grow_level(blocks, models)
+        sizes.extend(len(pickle.dumps(part)) for part in blocks.glom().collect())
+
+    monkeypatch.setattr(shared_passes, "_grow_level", watched)
+    monkeypatch.setattr(shared_passes, "UPDATE_TREES", 1)
+    for n_rows in (100, 30_000):
+        fitting.fit_model(table(spark, examples(n_rows)), ModelSpec(FEATURES, learner=Boosting(n_trees=2, depth=1)))
+    assert len(sizes) == 4 and all(2 * 2**16 < size < 3 * 2**16 for size in sizes)
