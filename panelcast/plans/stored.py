@@ -15,6 +15,7 @@ from panelcast.operators.cleaning import with_year
 from panelcast.operators.features import PANEL_FEATURES, with_features
 from panelcast.operators.flatten import flatten
 from panelcast.schema import YEAR
+from panelcast.session import wide_rows
 from panelcast.sources import folders
 from panelcast.sources.tables import read_feature_sets, read_table, table_path
 
@@ -94,7 +95,8 @@ class _Place:
     def get_or_build(self, build: Callable[[], DataFrame], rebuild: bool) -> StoredPanel:
         if not rebuild and (stored := self.get()):
             return stored
-        path, rows = f"{self.folder}/{folders.unique_name()}", build()
-        rows.write.partitionBy(YEAR).parquet(path)
+        with wide_rows(self.spark):
+            path, rows = f"{self.folder}/{folders.unique_name()}", build()
+            rows.write.partitionBy(YEAR).parquet(path)
         folders.write_json(self.spark, f"{path}/{SCHEMA_FILE}", rows.schema.jsonValue())
         return self.get()

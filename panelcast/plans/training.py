@@ -21,6 +21,7 @@ from panelcast.plans.defaults import FORECAST_SETTINGS, TEST_SETTINGS, TEST_YEAR
 from panelcast.plans.options import LEARNERS, RunOptions
 from panelcast.plans.stored import all_features, flattened_panel, prepared_panel
 from panelcast.schema import DATE, PREDICTION, RETURN, ROW_KEY, SCORING_COLUMNS, SIGNAL, TARGET, YEAR
+from panelcast.session import wide_rows
 from panelcast.sources.folders import job_folder, materialize, resumable_folder, store
 from panelcast.sources.tables import read_feature_sets, read_table, small_table, table_path
 
@@ -49,7 +50,8 @@ def model_eval_run(
     spec = options.spec("eval", rows, data_dir)
     if not (options.table or options.test_rule):
         history = flattened_panel(spark, data_dir, work_dir).rows.drop(YEAR)
-        feed = materialize(prepare_new_rows(history, read_table(spark, data_dir, "panel_unlabeled")))
+        with wide_rows(spark):
+            feed = materialize(prepare_new_rows(history, read_table(spark, data_dir, "panel_unlabeled")))
         rows = rows.withColumn("is_new", F.lit(False)).unionByName(feed.withColumn("is_new", F.lit(True)))
         spec = replace(spec, model=replace(spec.model, train=spec.model.train & ~F.col("is_new")), test=F.col("is_new"))
     runs = execute_runs(rows, [spec], job_folder(spark, "model_eval_run", work_dir))

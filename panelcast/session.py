@@ -1,9 +1,11 @@
 """Spark settings that suit the panel."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+FUSED_FIELDS_SETTING = "spark.sql.codegen.maxFields"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,7 +15,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Fused code for the panel's 41 columns is a single method that the JVM compiles late or never.
-    "spark.sql.codegen.maxFields": "30",
+    FUSED_FIELDS_SETTING: "30",
 }
 
 
@@ -23,3 +25,19 @@ def build_session(
     """Start or join a session; leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("panelcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Leave steps on many columns unfused meanwhile, also in a session that ``build_session`` didn't make.
+
+    No result depends on this. A limit that is already set stays, and the session is left as it was found.
+    """
+    if spark.conf.get(FUSED_FIELDS_SETTING, None):
+        yield
+        return
+    spark.conf.set(FUSED_FIELDS_SETTING, SETTINGS[FUSED_FIELDS_SETTING])
+    try:
+        yield
+    finally:
+        spark.conf.unset(FUSED_FIELDS_SETTING)
