@@ -17,6 +17,7 @@ from panelcast.models.inputs import MISSING, QUANTILES, rare_cuts
 from panelcast.models.levels import Field, n_bits
 
 CHUNK_ROWS = 2**15
+SLICE_ROWS = 2**10
 # All values of a column are summed up in about so many weighted points; a chunk gives at least its own few.
 COLUMN_POINTS = 2**16
 CHUNK_POINTS = 32
@@ -114,14 +115,18 @@ def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _filled(cells: pa.ChunkedArray) -> np.ndarray:
-    matrix = as_matrix(cells)
-    return np.where(np.abs(matrix) < MISSING, matrix, MISSING)
+    """``as_matrix`` with ``MISSING`` for null, made in slices so that the whole is in memory only once."""
+    matrix = np.empty((len(cells[0]), len(cells)))
+    for start in range(0, len(cells), SLICE_ROWS):
+        own = as_matrix(cells[start : start + SLICE_ROWS])
+        matrix[:, start : start + SLICE_ROWS] = np.where(np.abs(own) < MISSING, own, MISSING)
+    return matrix
 
 
 def _points(step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per column, the middle and length of every run of ``step`` sorted values. Extremes and nulls stand apart."""
     for chunk in _chunks(batches, CHUNK_ROWS):
-        for place, values in enumerate(np.sort(_filled(chunk["cells"]))):
+        for place, values in enumerate(map(np.sort, _filled(chunk["cells"]))):
             n_known = values.searchsorted(MISSING)
             n_runs = max(math.ceil(n_known / step), CHUNK_POINTS)
             ends = np.union1d(np.arange(n_runs + 1) * n_known // n_runs, [1, max(n_known - 1, 0), len(values)])
