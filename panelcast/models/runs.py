@@ -28,6 +28,7 @@ from panelcast.operators.metrics import CELLS, ERRORS, direction_figures, regres
 from panelcast.operators.segments import Segments
 from panelcast.operators.strategy import score_signal
 from panelcast.schema import DATE, ENTITY, PREDICTION, ROW_ID, ROW_KEY, SIGNAL, TARGET
+from panelcast.session import wide_rows
 from panelcast.sources import folders
 
 IMPORTANCE_FILE = "feature_importance.csv"
@@ -151,7 +152,7 @@ def execute_runs(
         if n_offered and (n_test or spec.test is None)
     }
     attempt, n_rows = f"{folder}/{folders.unique_name()}", max(sizes[::2], default=0)
-    with folders.releasing_scratch(spark) as scratch:
+    with wide_rows(spark), folders.releasing_scratch(spark) as scratch:
         filters = {
             key: partial(_inliers, panel, waiting[key].model, f"{attempt}/run={key}", f"{scratch}/inliers_{key}")
             for key in figures

@@ -3,6 +3,10 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from panelcast.models.boosting import Boosting
+from panelcast.models.fitting import fit_model
+from panelcast.models.runs import RunSpec, execute_runs
+from panelcast.models.specs import ModelSpec
 from panelcast.plans.stored import prepared_panel
 from panelcast.session import FUSED_FIELDS_SETTING, SETTINGS, wide_rows
 
@@ -41,3 +45,12 @@ def test_the_panel_is_prepared_unfused(spark, tmp_path, limits):
     )
     assert prepared_panel(spark, str(tmp_path)).rows.count() == 50
     assert limits == [LIMIT, LIMIT] and spark.conf.get(FUSED_FIELDS_SETTING, None) is None
+
+
+def test_outliers_are_marked_and_models_fitted_unfused(spark, tmp_path, limits):
+    keys = ("id AS row_id", "date_add('2010-01-01', int(id)) AS trade_date", "'one' AS entity_id")
+    rows = spark.range(100).selectExpr(*keys, "sin(id) AS group_e_all_sg90", "sin(id) / 100 AS t1_return")
+    spec = ModelSpec(["group_e_all_sg90"], learner=Boosting(n_trees=1, depth=1))
+    assert fit_model(rows, spec).n_trees == 1
+    assert all(execute_runs(rows, [RunSpec(spec, remove_outliers=True)], str(tmp_path)))
+    assert set(limits) == {LIMIT} and spark.conf.get(FUSED_FIELDS_SETTING, None) is None
