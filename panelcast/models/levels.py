@@ -24,6 +24,8 @@ Splits = list[tuple[int, int] | None]
 Tree = tuple[Splits, list[float]]
 # A node's total and, if it is worth splitting, the column, the last left bin and the left child's total.
 Choice = tuple[complex, tuple[int, int, complex] | None]
+# A bit for each of a level's sums, then the residuals and counts of those that aren't 0.
+Packed = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Level(NamedTuple):
@@ -99,6 +101,24 @@ def by_column(level: Level, sums: dict[int, np.ndarray]) -> np.ndarray:
     return np.concatenate(columns, axis=1)
 
 
+def packed(sums: np.ndarray) -> Packed:
+    """Sums as a task sends them. Nothing is rounded: a small node fills few bins, and most counts fit two bytes."""
+    is_filled = sums.ravel() != 0
+    filled = sums.take(np.flatnonzero(is_filled))
+    counts = filled.imag.astype(np.min_scalar_type(int(filled.imag.max(initial=0))))
+    return np.packbits(is_filled), filled.real.copy(), counts
+
+
+def added_up(level: Level, parts: Iterable[Packed]) -> np.ndarray:
+    """Each node's sums by column and bin, from the ``packed`` sums of parts of its rows."""
+    sums = np.zeros(level.n_sums, complex)
+    for bits, residuals, counts in parts:
+        filled = residuals.astype(complex)
+        filled.imag = counts
+        np.add.at(sums, np.flatnonzero(np.unpackbits(bits).view(bool)), filled)
+    return sums.reshape(len(level.nodes), -1)
+
+
 def choose_splits(level: Level, sums: Iterable[np.ndarray]) -> list[Choice]:
     """For each node's sums, the split that lowers the squared error most."""
     starts = np.cumsum([0, *(n_bins for _, _, n_bins in level.columns)])

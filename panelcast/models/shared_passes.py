@@ -9,11 +9,12 @@ and the result is an MLlib model.
 
 import gc
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
-from operator import add
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -35,10 +36,12 @@ from panelcast.models.levels import (
     Splits,
     Tree,
     add_sums,
+    added_up,
     by_column,
     choose_splits,
     empty_sums,
     errors_after,
+    packed,
 )
 from panelcast.models.model import Model
 from panelcast.models.specs import Learner, ModelSpec
@@ -294,18 +297,24 @@ def _grow_level(blocks: RDD, models: Mapping[int, _Growth]) -> None:
     """One pass. Sums that are complete within a task stay there, and only their splits are collected."""
     levels = {number: model.level for number, model in models.items()}
     complete = {number for number, model in models.items() if model.n_parts == 1}
-    results, sums = blocks.mapPartitions(partial(_sums, levels, complete)), {}
+    results, found = blocks.mapPartitions(partial(_sums, levels, complete)), defaultdict(list)
     if sum(max(own.n_parts - 2, 0) * own.level.n_sums for own in models.values()) > COLLECTED_SUMS:
-        results = results.reduceByKey(add, len(models))
+        results = results.partitionBy(len(models), list(models).index)
+        results = results.mapPartitions(partial(_merged, levels, complete))
     for number, result in blocks.context.runJob(results, iter, range(results.getNumPartitions())):
+        found[number].append(result)
+    for number, parts in found.items():
         if number in complete:
-            models[number].take_choices(zip(levels[number].nodes, result))
-        elif number in sums:
-            sums[number] += result
+            models[number].take_choices(zip(levels[number].nodes, *parts))
         else:
-            sums[number] = result
-    for number, own in sums.items():
-        models[number].take_sums(own)
+            models[number].take_sums(added_up(levels[number], parts))
+
+
+def _merged(levels: Mapping[int, Level], complete: set[int], results: Iterable[tuple]) -> Iterator[tuple]:
+    """The results of all tasks for one model, added up as they arrive."""
+    for number, own in groupby(results, itemgetter(0)):
+        parts = map(itemgetter(1), own)
+        yield number, next(parts) if number in complete else packed(added_up(levels[number], parts))
 
 
 def _first_errors(
@@ -356,4 +365,4 @@ def _sums(levels: Mapping[int, Level], complete: set[int], blocks: Iterable[Bloc
             add_sums(sums[number], level, bins, *map(opened, members[number]))
     for number in list(sums):
         own = by_column(levels[number], sums.pop(number))
-        yield number, choose_splits(levels[number], own) if number in complete else own
+        yield number, choose_splits(levels[number], own) if number in complete else packed(own)

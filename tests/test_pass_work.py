@@ -53,3 +53,12 @@ def test_many_models_fill_the_cores_before_their_rows_are_cut():
     assert shared_passes._task_grid(800_000, 50, 12, shared_passes.TASK_ROWS) == (3, 4)
     assert shared_passes._task_grid(800_000, 1, 12, shared_passes.TASK_ROWS) == (12, 1)
     assert shared_passes._task_grid(20 * shared_passes.TASK_ROWS, 50, 12, shared_passes.TASK_ROWS) == (20, 4)
+
+
+def test_sums_travel_without_their_empty_bins_and_arrive_unchanged():
+    random, level = np.random.default_rng(0), levels.Level([(0, 0, 255), (1, 0, 250)], [], [], [1, 2], False, 1, 0.0)
+    dense = random.normal(size=(2, 505)) + 1j * random.integers(1, 2**33, (2, 505))
+    sparse = (dense.real + 3j) * (random.random(dense.shape) < 0.1)
+    parts = [dense, sparse, dense.real + 0j, 1j * sparse.imag, np.zeros_like(dense)]
+    np.testing.assert_array_equal(levels.added_up(level, map(levels.packed, parts)), sum(parts))
+    assert sum(own.nbytes for own in levels.packed(sparse)) < sparse.nbytes / 10
