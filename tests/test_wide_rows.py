@@ -7,6 +7,7 @@ from panelcast.models.boosting import Boosting
 from panelcast.models.fitting import fit_model
 from panelcast.models.runs import RunSpec, execute_runs
 from panelcast.models.specs import ModelSpec
+from panelcast.plans import training
 from panelcast.plans.stored import prepared_panel
 from panelcast.session import FUSED_FIELDS_SETTING, SETTINGS, wide_rows
 
@@ -54,3 +55,8 @@ def test_outliers_are_marked_and_models_fitted_unfused(spark, tmp_path, limits):
     assert fit_model(rows, spec).n_trees == 1
     assert all(execute_runs(rows, [RunSpec(spec, remove_outliers=True)], str(tmp_path)))
     assert set(limits) == {LIMIT} and spark.conf.get(FUSED_FIELDS_SETTING, None) is None
+
+
+def test_the_whole_panel_is_forecast_unfused(spark, tiny_data, limits):
+    training.model_reload_scoring(spark, tiny_data, learner=Boosting(n_trees=1, depth=1))
+    assert set(limits) == {LIMIT} and spark.conf.get(FUSED_FIELDS_SETTING, None) is None
