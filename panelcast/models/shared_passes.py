@@ -5,16 +5,22 @@ level of all models at once: tasks sum residuals per node, column and bin, and o
 each split, since the other has the rest of its parent's sums. A regression's next root follows likewise from
 the smaller leaves. Every tree sees all its model's rows and columns and the current residuals, at any size,
 and the result is an MLlib model.
+
+A long fit takes no job per level where it can be helped: a team of tasks then shares a model's rows and makes all
+its passes in one barrier stage. The sums, and so the trees, are the same.
 """
 
+from __future__ import annotations
+
 import gc
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
+from types import SimpleNamespace
 from typing import Self
 
 import numpy as np
@@ -45,6 +51,7 @@ from panelcast.models.levels import (
 )
 from panelcast.models.model import Model
 from panelcast.models.specs import Learner, ModelSpec
+from panelcast.models.teams import Member, barrier_slots, deal, in_teams
 from panelcast.operators.encoding import Layout, learn_layouts
 from panelcast.operators.selection import any_of
 from panelcast.sources.folders import OwnFiles, mounted_path, releasing_scratch, require_checkpoints
@@ -70,6 +77,13 @@ BLANK_BYTES = 140_000
 NOISE = 1e-20
 # A worker that tracks more objects than this has loaded libraries since it last set them aside.
 TASK_OBJECTS = 20_000
+# Gathering a team and copying its rows takes seconds, which only a fit of more levels than this wins back.
+TEAM_LEVELS = 64
+# Every member of a team reads the sums of all others, and holds at most so many bytes of bins and errors.
+MAX_TEAM_TASKS = 32
+MEMBER_BYTES = 2**28
+# What a row costs besides its columns, in bytes or in the work of as many columns.
+ROW_COST = 10
 
 # Bins by byte and row, and per model its rows' errors and, for a classifier, their labels as -1 or 1.
 Block = tuple[Held, dict[int, tuple[Held, Held | None]]]
@@ -134,11 +148,13 @@ class _Growth:
     """The trees of one model so far, and the ``level`` that it needs next; None once it is finished."""
 
     def __init__(self, table: Examples, place: int, bins: Bins, n_parts: int, penalise_first: bool) -> None:
-        self.settings, self.layout = table.specs[place].learner, table.layouts[place]
-        self.spark, self.summary = table.rows.sparkSession, table.summaries[place]
+        # The bare values can travel to a task, which the learner's methods can't.
+        self.settings, self.layout = SimpleNamespace(**asdict(table.specs[place].learner)), table.layouts[place]
+        self.penalty = self.settings.l2 / LOSSES[self.settings.loss][1]
+        self.summary = tuple(table.summaries[place])
         self.bins, self.n_parts, self.penalise_first = bins, n_parts, penalise_first
         self.is_logistic = self.settings.loss == "logistic"
-        _, mean, variance = self.summary
+        self.n_rows, mean, variance = self.summary
         self.base = 2 * mean - 1 if self.is_logistic else mean
         self.trees: list[tuple[Splits, dict[int, complex]]] = []
         self.totals: dict[int, complex] = {}
@@ -149,6 +165,8 @@ class _Growth:
         fields = [bins.fields[column] for column in self.columns]
         root = Level(fields, [], [], [0], False, self.settings.min_leaf_rows, NOISE * variance)
         self.level = root if variance and fields else None
+        self.n_levels = self.settings.n_trees * self.settings.depth
+        self.n_bytes = self.n_rows * (len(fields) + ROW_COST)
 
     def take_sums(self, sums: np.ndarray) -> None:
         """Grow by a level, given the sums of its wanted nodes."""
@@ -174,12 +192,9 @@ class _Growth:
         else:
             self._close_tree(splits)
 
-    def model(self) -> Model:
-        """The finished model."""
-        roots, fitted = [self._node(number) for number in range(len(self.trees))], None
-        if roots and roots[0].children:
-            fitted = assemble_trees(self.spark, roots, len(self.layout.names), self.is_logistic)
-        return Model(Inputs(self.layout, MISSING), fitted, *self.summary)
+    def roots(self) -> list[Node]:
+        """The finished trees."""
+        return [self._node(number) for number in range(len(self.trees))]
 
     def _close_tree(self, splits: Splits) -> None:
         steps = [0.0] * (len(splits) + 1)
@@ -209,7 +224,7 @@ class _Growth:
         return root, (splits, corrections)
 
     def _step(self, number: int, total: complex, penalised: bool) -> float:
-        penalty = self.settings.l2 / LOSSES[self.settings.loss][1] if penalised else 0.0
+        penalty = self.penalty if penalised else 0.0
         return (self.settings.learning_rate if number else 1.0) * total.real / (total.imag + penalty)
 
     def _node(self, number: int, node: int = 0) -> Node:
@@ -225,6 +240,13 @@ class _Growth:
         return Node(value, n_rows, own_column, self.bins.edges[column][last_left_bin], children)
 
 
+def _finished_model(spark: SparkSession, grown: _Growth) -> Model:
+    roots, fitted = grown.roots(), None
+    if roots and roots[0].children:
+        fitted = assemble_trees(spark, roots, len(grown.layout.names), grown.is_logistic)
+    return Model(Inputs(grown.layout, MISSING), fitted, *grown.summary)
+
+
 def _leftmost(node: int, splits: Splits) -> int:
     """The first place beneath a node in the level below the splits, which is where a leaf's rows end."""
     while node < len(splits):
@@ -260,8 +282,67 @@ def _fit(tables: Sequence[Examples], bins: Sequence[Bins], task_rows: int, penal
         folder = mounted_path(spark, scratch)
         started = in_threads(spark, [partial(start, *own) for own in zip(tables, bins, work, firsts)])
         models = [model for own, _ in started for model in own]
-        _grow(spark, spark.sparkContext.union([group for _, groups in started for group in groups]), models, scratch)
-    return in_threads(spark, [model.model for model in models])
+        blocks = spark.sparkContext.union([group for _, groups in started for group in groups])
+        growing = {number: model for number, model in enumerate(models) if model.level}
+        if folder and (grid := _team_grid(list(growing.values()), barrier_slots(spark))):
+            _grow_in_teams(spark, blocks, growing, *grid, folder)
+        else:
+            _grow(spark, blocks, models, scratch)
+    return in_threads(spark, [partial(_finished_model, spark, model) for model in models])
+
+
+def _team_grid(models: Sequence[_Growth], n_slots: int) -> tuple[int, int] | None:
+    """How many teams to form, and of how many tasks; None if the fit is too short or too large for them."""
+    if all(model.n_levels <= TEAM_LEVELS for model in models):
+        return None
+    n_bytes = max(model.n_bytes for model in models)
+    most = min(max(max(model.n_rows for model in models) // MIN_TASK_ROWS, 1), MAX_TEAM_TASKS)
+    fewest = max(math.ceil(n_bytes / MEMBER_BYTES), min(most, 2))
+    if fewest > min(n_slots, MAX_TEAM_TASKS):
+        return None
+    n_busy_teams = round(sum(model.n_bytes for model in models) / n_bytes)
+    size = max(min(n_slots // n_busy_teams, most), fewest)
+    return min(n_slots // size, len(models)), size
+
+
+def _grow_in_teams(
+    spark: SparkSession, blocks: RDD, models: Mapping[int, _Growth], n_teams: int, size: int, folder: str
+) -> None:
+    """Grow all models to their end in one stage. The driver sees only the names of the blocks' files."""
+    names = blocks.collect()
+    fits = [
+        (number, model, [(bins, *members[number]) for bins, members in names if number in members])
+        for number, model in models.items()
+    ]
+    shares = deal(fits, [model.n_bytes * model.n_levels for model in models.values()], n_teams)
+    for number, trees in in_teams(spark, _grow_as_member, shares, size, folder):
+        models[number].trees = trees
+
+
+def _grow_as_member(member: Member, fit: tuple[int, _Growth, list[tuple]]) -> tuple[int, list]:
+    """Sum this member's rows for every level. All members add up the same sums, and so choose the same splits."""
+    number, model, held = fit
+    blocks = list(_own_blocks(member, held))
+    while model.level:
+        blocks = [(bins, errors_after(model.level, bins, errors), signs) for bins, errors, signs in blocks]
+        model.level = level = model.level._replace(recent=[])
+        sums = empty_sums(level)
+        for block in blocks:
+            add_sums(sums, level, *block)
+        own = by_column(level, sums)
+        model.take_sums(added_up(level, member.swap(packed(own))) if member.size > 1 else own)
+    return number, model.trees
+
+
+def _own_blocks(member: Member, held: Sequence[tuple]) -> Iterator[tuple]:
+    """A member's slice of every block, joined into blocks of bins, errors and signs again."""
+    for several in batched(held, member.size):
+        slices = []
+        for block in several:
+            bins, errors, signs = map(opened, block)
+            rows = slice(*(len(errors) * rank // member.size for rank in (member.rank, member.rank + 1)))
+            slices.append([None if own is None else own[..., rows] for own in (bins, errors, signs)])
+        yield tuple(None if own[0] is None else np.concatenate(own, axis=-1) for own in zip(*slices))
 
 
 def _grow(spark: SparkSession, blocks: RDD, models: Sequence[_Growth], scratch: str) -> None:
