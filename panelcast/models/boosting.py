@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.model import COLUMN_PARAMETERS
+from panelcast.models.scoring import Branch
 from panelcast.sources.folders import releasing_scratch
 from panelcast.sources.tables import small_table
 
@@ -99,6 +100,10 @@ class Node(NamedTuple):
         """The variance of the children's values over the node's rows."""
         return sum(child.n_rows * (child.value - self.value) ** 2 for child in self.children) / self.n_rows
 
+    def branch(self) -> Branch:
+        """The tree from here down, with only what a forecast needs."""
+        return [self.column, float(self.threshold), *map(Node.branch, self.children)] if self.children else self.value
+
 
 def assemble_trees(spark: SparkSession, roots: Sequence[Node], n_columns: int, classifies: bool = False) -> Transformer:
     """The MLlib model that adds up the given trees, made by way of its saved form."""

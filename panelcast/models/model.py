@@ -1,6 +1,7 @@
 """A fitted model: forecasting with it, describing it and keeping it in a folder."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.inputs import VECTOR, Inputs
+from panelcast.models.scoring import Branch, tree_forecast
 from panelcast.operators.encoding import Layout
 from panelcast.schema import PREDICTION, TARGET
 from panelcast.sources import folders
@@ -32,7 +34,8 @@ SPLIT = re.compile(r"If \(feature (\d+) ")
 class Model:
     """An MLlib model with its inputs and a summary of its training target.
 
-    Where there was nothing to learn, ``fitted`` is None and the forecast is the target's mean.
+    Where there was nothing to learn, ``fitted`` is None and the forecast is the target's mean. Where the library
+    grew the trees itself, it keeps them in ``trees`` too, and forecasts with those.
     """
 
     inputs: Inputs
@@ -40,6 +43,7 @@ class Model:
     n_train: int
     target_mean: float
     target_variance: float
+    trees: Sequence[Branch] = ()
 
     @property
     def layout(self) -> Layout:
@@ -55,7 +59,11 @@ class Model:
         """Add the forecast, or a classifier's chance of a 1, from the features or an array of ``cells``."""
         if self.fitted is None:
             return rows.withColumn(name, F.lit(self.target_mean))
-        result = vector_to_array(F.col(CHANCES))[1] if self.fitted.hasParam("probabilityCol") else F.col(FORECAST)
+        classifies = self.fitted.hasParam("probabilityCol")
+        if self.trees:
+            cells = self.layout.vector() if cells is None else cells
+            return rows.withColumn(name, tree_forecast(self.trees, cells, classifies))
+        result = vector_to_array(F.col(CHANCES))[1] if classifies else F.col(FORECAST)
         scored = self.fitted.transform(self.inputs.attach(rows, cells))
         return scored.withColumn(name, result).drop(*COLUMN_PARAMETERS.values())
 

@@ -244,7 +244,7 @@ def _finished_model(spark: SparkSession, grown: _Growth) -> Model:
     roots, fitted = grown.roots(), None
     if roots and roots[0].children:
         fitted = assemble_trees(spark, roots, len(grown.layout.names), grown.is_logistic)
-    return Model(Inputs(grown.layout, MISSING), fitted, *grown.summary)
+    return Model(Inputs(grown.layout, MISSING), fitted, *grown.summary, [root.branch() for root in roots])
 
 
 def _leftmost(node: int, splits: Splits) -> int:
