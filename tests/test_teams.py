@@ -59,3 +59,19 @@ def test_a_team_starts_again_when_a_member_fails(spark, tmp_path):
 
     assert teams.in_teams(spark, work, [[10]], 2, str(tmp_path)) == [([10, 11], [0, -1])]
     assert (tmp_path / "failed").exists()
+
+
+def test_members_copy_only_their_models_rows_and_bytes():
+    bins, errors = np.arange(40, dtype=np.uint8).reshape(4, 10), np.where(np.arange(10) % 2, np.arange(10), np.nan)
+    shares = [next(shared_passes._own_blocks(teams.Member(rank, 2), [(bins, errors, None)], [3])) for rank in (0, 1)]
+    assert [own.tolist() for own, _, _ in shares] == [[[31, 33, 35]], [[37, 39]]]
+    assert [own.tolist() for _, own, _ in shares] == [[1, 3, 5], [7, 9]]
+
+
+def test_models_on_parts_of_one_binned_table_are_the_same_in_teams(spark, monkeypatch, passes):
+    rows = table(spark, examples(2000))
+    specs = [ModelSpec(FEATURES, F.col("c") < 0.5, LONG), ModelSpec(FEATURES[:0:-1], F.col("c") > 0, LONG)]
+    in_teams = shared_passes.fit_together(rows, specs)
+    assert not passes
+    monkeypatch.setattr(shared_passes, "barrier_slots", lambda _: 0)
+    assert_same_models(rows, in_teams, shared_passes.fit_together(rows, specs))
