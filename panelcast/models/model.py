@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.inputs import VECTOR, Inputs
-from panelcast.models.scoring import Branch, tree_forecast
+from panelcast.models.scoring import Branch, errors_by_tree, tree_forecast
 from panelcast.operators.encoding import Layout
 from panelcast.schema import PREDICTION, TARGET
 from panelcast.sources import folders
@@ -73,6 +73,8 @@ class Model:
         (base,) = labelled.agg(F.avg((F.col(LABEL) - self.target_mean) ** 2)).first()
         if base is None or self.fitted is None:
             return [] if base is None else [base]
+        if self.trees:
+            return [base, *errors_by_tree(self.trees, labelled, self.layout.vector(), F.col(LABEL))]
         return [base, *self.fitted.evaluateEachIteration(self.inputs.attach(labelled), "squared")]
 
     def split_counts(self) -> list[int]:

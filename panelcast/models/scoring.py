@@ -4,11 +4,12 @@ MLlib follows each row down each tree on its own. Comparing a whole column with
 although every row then visits every node.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.bins import as_matrix
@@ -29,6 +30,22 @@ def tree_forecast(trees: Sequence[Branch], cells: Column, classifies: bool) -> C
     return forecast(cells)
 
 
+def errors_by_tree(trees: Sequence[Branch], rows: DataFrame, cells: Column, target: Column) -> list[float]:
+    """The mean squared error of the first tree, the first two and so on, in one scan."""
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squares, n_rows = np.zeros(len(trees)), 0
+        for batch in batches:
+            targets = batch["target"].to_numpy()
+            squares += [np.square(own - targets).sum() for own in accumulate(_leaf_values(trees, batch["cells"]))]
+            n_rows += len(batch)
+        yield pa.record_batch({"tree": range(len(trees)), "squares": squares, "n_rows": [n_rows] * len(trees)})
+
+    labelled = rows.select(cells.alias("cells"), target.alias("target"))
+    sums = labelled.mapInArrow(summed, "tree long, squares double, n_rows long")
+    return [error for _, error in sorted(sums.groupBy("tree").agg(F.sum("squares") / F.sum("n_rows")).collect())]
+
+
 def _leaf_values(trees: Sequence[Branch], lists: pa.Array) -> Iterator[np.ndarray]:
     """Tree by tree, the value of each row's leaf."""
     matrix = as_matrix(pa.chunked_array([lists]))

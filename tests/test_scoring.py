@@ -29,3 +29,12 @@ def test_saved_trees_forecast_in_batches_what_mllib_does(spark, tmp_path, capsys
     assert model.predict(unseen.where("row_id < 0")).collect() == []
     model.predict(unseen).explain()
     assert "ArrowEvalPython" in capsys.readouterr().out
+
+
+def test_errors_by_tree_are_summed_in_batches_and_equal_mllibs(spark, monkeypatch, setting):
+    rows = table(spark, examples(1000)).repartition(3)
+    model = fit_model(rows, ModelSpec(FEATURES, learner=Boosting(n_trees=4, depth=2, l2=0.5)))
+    expected = mllib_only(model).staged_errors(rows)
+    monkeypatch.delattr(type(model.fitted), "evaluateEachIteration")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    np.testing.assert_allclose(model.staged_errors(rows), expected, rtol=1e-12)
