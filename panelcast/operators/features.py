@@ -128,13 +128,12 @@ def add_price(series: Series) -> Series:
 
 def add_bands(series: Series, size: int = BAND_ROWS, price: str = PRICE) -> Series:
     """Moving average, sample deviation and Bollinger bands, which use the population deviation."""
-    frame = series.trailing(size)
-    mean = F.avg(price).over(frame)
-    width = BAND_DEVIATIONS * F.stddev_pop(price).over(frame)
+    series = _with_trailing(series, size, _mean=F.avg(price), _spread=F.stddev_pop(price), _std=F.stddev_samp(price))
+    mean, width = F.col("_mean"), BAND_DEVIATIONS * F.col("_spread")
     return series.add(
         {
             f"mean_{price}_{size}": mean,
-            f"std_{price}_{size}": F.stddev_samp(price).over(frame),
+            f"std_{price}_{size}": F.col("_std"),
             f"upper_bb_{price}_{size}": mean + width,
             f"lower_bb_{price}_{size}": mean - width,
         }
@@ -146,9 +145,8 @@ def add_drawdowns(series: Series, size: int = BAND_ROWS, price: str = PRICE) ->
 
     A window that opens on a missing price has no range.
     """
-    frame = series.trailing(size)
-    has_range = F.first(price).over(frame).isNotNull()
-    high, low = F.max(price).over(frame), F.min(price).over(frame)
+    series = _with_trailing(series, size, _opening=F.first(price), _high=F.max(price), _low=F.min(price))
+    has_range, high, low = F.col("_opening").isNotNull(), F.col("_high"), F.col("_low")
     shares = {
         "drawdown_min": F.try_divide(high - low, low),
         "drawdown_max": F.try_divide(high - low, high),
@@ -212,6 +210,11 @@ def _log_return(returns: str) -> Column:
     return F.log(1 + F.col(returns))
 
 
+def _with_trailing(series: Series, size: int, **figures: Column) -> Series:
+    """Aggregates over the last ``size`` rows as working columns; Spark computes one anew wherever it is spelled out."""
+    return series.add({name: figure.over(series.trailing(size)) for name, figure in figures.items()})
+
+
 def _with_recent(series: Series) -> Series:
     """Gather today's return and the five before it, once for all features that read them."""
     if "_recent_0" in series.rows.columns:

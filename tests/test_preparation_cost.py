@@ -1,7 +1,10 @@
 """Preparing the panel does no work whose result is thrown away."""
 
+import re
+
 import pyarrow.parquet as pq
 
+from panelcast.operators.features import add_bands, add_drawdowns, add_price, with_features
 from panelcast.plans.stored import prepared_panel
 
 KEYS = ("id AS row_id", "date_add('2010-01-01', int(id)) AS trade_date", "'one' AS entity_id")
@@ -14,3 +17,10 @@ def test_only_scores_and_labels_are_stored_with_dictionaries(spark, tmp_path):
     columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
     coded = [own for own in columns if own["has_dictionary_page"]]
     assert [own["path_in_schema"] for own in coded if own["physical_type"] == "DOUBLE"] == ["global_all"]
+
+
+def test_each_figure_of_the_price_window_is_computed_once(spark, capsys):
+    rows = spark.range(30).selectExpr(*KEYS, "id / 1e3 AS t0_return")
+    with_features(rows, add_price, add_bands, add_drawdowns).explain()
+    figures = re.findall(r"(\w+)\(price_est#\d+[^()]*\) windowspecdefinition", capsys.readouterr().out)
+    assert sorted(figures) == ["avg", "first", "max", "min", "stddev_pop", "stddev_samp"]
