@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from panelcast.models.boosting import Boosting
+from panelcast.models.boosting import Boosting, Node, assemble_trees
 from panelcast.models.fitting import fit_model
 from panelcast.models.model import Model, forecast
 from panelcast.models.specs import ModelSpec
@@ -38,3 +40,11 @@ def test_errors_by_tree_are_summed_in_batches_and_equal_mllibs(spark, monkeypatc
     monkeypatch.delattr(type(model.fitted), "evaluateEachIteration")
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     np.testing.assert_allclose(model.staged_errors(rows), expected, rtol=1e-12)
+
+
+def test_trees_become_an_mllib_model_without_jobs_that_write_them(spark, monkeypatch):
+    for form in ("parquet", "text"):
+        monkeypatch.delattr(DataFrameWriter, form)
+    stump = Node(0.0, 4, 1, 0.5, (Node(-1.0, 3), Node(3.0, 1)))
+    model = assemble_trees(spark, [stump, Node(0.25, 4)], 2)
+    assert [model.predict(Vectors.dense(9, value)) for value in (0.5, 0.6)] == [-0.75, 3.25]
